@@ -1,0 +1,127 @@
+"""Rehearsals, on copies of the stored tables, of what happens to ``calculate`` in production."""
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blotter.app import Verb, run
+from blotter.jobs.maintenance import copy_tables
+from blotter.jobs.show import show
+from blotter.metrics import CITIES, STANDARD_METRICS, STATES, STOLEN_OR_UNKNOWN
+from blotter.operators.joins import union_all
+from blotter.operators.totals import merge_totals
+from blotter.plans import shared_sql as sql
+from blotter.plans.application import CALCULATE_BATCH_JOB_SQL
+from blotter.settings import Mode, Settings
+from blotter.sources.datasets import read_messages
+from blotter.sources.replay import Replay
+from blotter.sources.streams import MessageBus
+from blotter.storage.scratch import scratch_folder
+from blotter.storage.steps import Step
+from blotter.storage.tables import batch_table, read_tallies, totals_table
+from blotter.storage.warehouse import Table, Warehouse
+from blotter.streaming.calculate import MetricWriter
+
+
+class DrillFailure(RuntimeError):
+    """The failure that a drill brings about on purpose."""
+
+
+def calculate_batch_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append to the stored per-batch tables across a failure between two writes of a batch."""
+    feed, settings = _set_up(spark, data_dir, map(batch_table, STANDARD_METRICS))
+    warehouse = Warehouse(spark, settings.warehouse)
+    _fail_and_restart(spark, Mode.BATCH, settings, feed, metric_writer=_pausing(warehouse, _fail))
+    return read_tallies(warehouse.snapshot(), batch_table, STANDARD_METRICS)
+
+
+CALCULATE_BATCH_RESTART_SQL = f"FROM {sql.STORED_BATCHES} UNION ALL ({CALCULATE_BATCH_JOB_SQL})"
+
+
+def calculate_all_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continue the stored totals across a failure between a merge and the record of its progress."""
+    feed, settings = _set_up(spark, data_dir, map(totals_table, [STATES, CITIES]))
+    _fail_and_restart(spark, Mode.ALL, settings, feed, acknowledge=_fail)
+    tables = Warehouse(spark, settings.warehouse).snapshot()
+    totals = read_tallies(tables, totals_table, [STATES, CITIES])
+    # Keys that were stored twice become one row with the first merge, which an empty feed lacks.
+    united = merge_totals(totals, totals.limit(0), "metric", "place")
+    return united.select("metric", "place", "count", "time")
+
+
+CALCULATE_ALL_RESTART_SQL = f"""
+SELECT metric, place, coalesce(stored.count, 0) + coalesce(fed.count, 0) AS count,
+    coalesce(fed.time, stored.time) AS time
+FROM {sql.totals(sql.STORED_TOTALS)} AS stored
+FULL JOIN {sql.totals(sql.BUS_TALLIES)} AS fed USING (metric, place)
+"""
+
+
+def show_during_calculate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report from a second session while ``calculate`` is writing to the same tables.
+
+    Each report begins at the worst moment, when a micro-batch has written one table but not yet the
+    others, and runs while the job goes on. A last one follows the job. ``report`` numbers them from
+    0, and report n shows exactly the first n micro-batches in all its sections.
+    """
+    tables = [totals_table(STATES), totals_table(CITIES), batch_table(STOLEN_OR_UNKNOWN)]
+    feed, settings = _set_up(spark, data_dir, tables)
+    reader = Warehouse(spark.newSession(), settings.warehouse)
+    with ThreadPoolExecutor(max_workers=1) as beside_the_job:
+        reports = []
+
+        def begin_report() -> None:
+            reports.append(beside_the_job.submit(show, reader.snapshot(), Mode.ALL, settings))
+
+        writer = _pausing(Warehouse(spark, settings.warehouse), begin_report)
+        while feed.release():
+            run(spark, Verb.CALCULATE, Mode.ALL, settings, metric_writer=writer)
+        during = [report.result() for report in reports]
+    numbered = enumerate([*during, run(spark, Verb.SHOW, Mode.ALL, settings)])
+    # The last report comes first, so that the union belongs to the caller's session.
+    return union_all([rows.select(F.lit(n).alias("report"), "*") for n, rows in numbered][::-1])
+
+
+def _set_up(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> tuple[Replay, Settings]:
+    root = scratch_folder(spark, "drill")
+    feed = Replay.of_rows(read_messages(spark, data_dir), f"{root}/feed", instalments=2)
+    settings = Settings.under(root, sources=(MessageBus(feed.inbox),))
+    copy_tables(Warehouse(spark, data_dir), Warehouse(spark, settings.warehouse), tables)
+    return feed, settings
+
+
+def _fail_and_restart(
+    spark: SparkSession, mode: Mode, settings: Settings, feed: Replay, **failing: Callable
+) -> None:
+    """Store the first half of the feed, fail on the second, restart, and start once more idle."""
+    feed.release()
+    run(spark, Verb.CALCULATE, mode, settings)
+    feed.release()
+    try:
+        run(spark, Verb.CALCULATE, mode, settings, **failing)
+    except StreamingQueryException as error:
+        if DrillFailure.__name__ not in str(error):
+            raise
+    for _ in range(2):
+        run(spark, Verb.CALCULATE, mode, settings)
+
+
+def _pausing(warehouse: Warehouse, interlude: Callable[[], None]) -> MetricWriter:
+    """A metric writer that lets something happen between its first table and the others."""
+
+    def write(changes: Mapping[Table, DataFrame], step: Step) -> None:
+        first, *others = changes.items()
+        with warehouse.commit(step) as commit:
+            commit.merge(*first)
+            interlude()
+            for table, rows in others:
+                commit.merge(table, rows)
+
+    return write
+
+
+def _fail(*_: object) -> None:
+    raise DrillFailure("stopped on purpose")

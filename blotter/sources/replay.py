@@ -1,0 +1,60 @@
+"""Play a recorded feed back into a watched folder, to rehearse or reprocess with a stream job."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blotter.functions.times import HOUR, batch_start, since_epoch
+from blotter.storage import files
+
+
+class Replay:
+    """Recorded rows, unchanged, that reach ``inbox`` in instalments of equal time spans."""
+
+    def __init__(self, spark: SparkSession, folder: str, instalments: int):
+        self.inbox = f"{folder}/inbox"
+        self._spark = spark
+        self._waiting = f"{folder}/waiting"
+        self._numbers = iter(range(instalments))
+        files.make_folder(spark, self.inbox)
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame, folder: str, instalments: int) -> "Replay":
+        """Replay messages or typed records as Parquet files, in the order of ``received_at``."""
+        replay = cls(rows.sparkSession, folder, instalments)
+        numbered = rows.withColumn("instalment", _instalment(rows, "received_at", instalments))
+        numbered.write.partitionBy("instalment").parquet(replay._waiting)
+        return replay
+
+    @classmethod
+    def of_lines(
+        cls, lines: DataFrame, folder: str, instalments: int, batch_seconds: int = HOUR
+    ) -> "Replay":
+        """Replay lines as text files, bundled by the batch in which they landed."""
+        replay = cls(lines.sparkSession, folder, instalments)
+        bundles = lines.select(
+            _instalment(lines, "landed_at", instalments).alias("instalment"),
+            since_epoch(batch_start("landed_at", batch_seconds)).alias("landed"),
+            "line_text",
+        )
+        bundles.write.partitionBy("instalment", "landed").text(replay._waiting)
+        return replay
+
+    def release(self) -> bool:
+        """Move the next instalment into the inbox, all its files at once. False if none is left."""
+        for number in self._numbers:
+            instalment = f"{self._waiting}/instalment={number}"
+            if files.exists(self._spark, instalment):
+                files.move(self._spark, instalment, f"{self.inbox}/{number}")
+                return True
+        return False
+
+
+def _instalment(rows: DataFrame, arrival: str, instalments: int) -> Column:
+    if instalments == 1:
+        return F.lit(0)
+    first, last = rows.agg(since_epoch(F.min(arrival)), since_epoch(F.max(arrival))).first()
+    if first is None:
+        return F.lit(0)
+    # Counted back from the end, so that the last instalment is never the empty one.
+    before_end = last - since_epoch(F.col(arrival))
+    return instalments - 1 - F.floor(before_end * instalments / (last - first + 1))
