@@ -1,11 +1,13 @@
 """Jobs that take raw or doubtful input and write what is usable apart from what is not."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.quality import rule_summary, with_broken_rules
+from blotter.operators.quality import rule_summary, split_by_rules
+from blotter.parallel import side_by_side
 from blotter.schema import load_schema
 from blotter.sources.parsing import accepted, parse_messages, parse_text, rejected, stop_at_rejects
 from blotter.storage.parquet import write_table
@@ -30,9 +32,12 @@ def sort_records(records: DataFrame, rules: Mapping[str, Column], folder: str) -
 
     Quarantined records carry their ``broken_rules``. The summary is taken from the written tables.
     """
-    checked, is_clean = with_broken_rules(records, rules), F.size("broken_rules") == 0
-    quarantine = write_table(checked.where(~is_clean), folder, "quarantine")
-    clean = write_table(checked.where(is_clean).drop("broken_rules"), folder, "clean")
+    clean, faulty = split_by_rules(records, rules)
+    clean, quarantine = side_by_side(
+        records.sparkSession,
+        partial(write_table, clean, folder, "clean"),
+        partial(write_table, faulty, folder, "quarantine"),
+    )
     return rule_summary(quarantine.unionByName(clean, allowMissingColumns=True), list(rules))
 
 

@@ -32,9 +32,7 @@ from blotter.storage.warehouse import Commit, Table, Warehouse
 def copy_tables(source: Warehouse, target: Warehouse, tables: Iterable[Table]) -> None:
     """Give ``target`` the tables as they all stand at one moment in ``source``."""
     snapshot = source.snapshot()
-    with target.commit() as commit:
-        for table in tables:
-            commit.replace(table, snapshot.read(table))
+    target.replace({table: snapshot.read(table) for table in tables})
 
 
 def backfill_batches(
@@ -102,9 +100,7 @@ def repair_replays(source: Warehouse, target: Warehouse, metrics: Sequence[Metri
     """Copy the per-batch tables with each row once; return the rows with their former ``copies``."""
     stored = read_tallies(source.snapshot(), batch_table, metrics)
     repaired = materialize(without_replays(stored), "repaired")
-    with target.commit() as commit:
-        for table, rows in batch_rows(repaired, metrics).items():
-            commit.replace(table, rows)
+    target.replace(batch_rows(repaired, metrics))
     return repaired
 
 

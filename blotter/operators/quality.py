@@ -1,6 +1,8 @@
 """Checks on typed records: faults that distort the metrics, and fields that go missing."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +29,11 @@ def standard_rules() -> dict[str, Column]:
     }
 
 
-def with_broken_rules(records: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Add ``broken_rules``, the names of the rules that a record breaks."""
-    names = F.array(*(F.when(is_broken, name) for name, is_broken in rules.items()))
-    return records.withColumn("broken_rules", F.array_compact(names))
+def split_by_rules(records: DataFrame, rules: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """The records that break no rule, and the others with the names of their ``broken_rules``."""
+    breaks_any = reduce(or_, rules.values()).eqNullSafe(True)
+    names = F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in rules.items())))
+    return records.where(~breaks_any), records.where(breaks_any).withColumn("broken_rules", names)
 
 
 def rule_summary(checked: DataFrame, rules: Sequence[str]) -> DataFrame:

@@ -1,9 +1,12 @@
 """From JSON text to typed records, with a reason for every text that is not one.
 
-``from_json`` alone is too forgiving to decide that. It ignores whatever follows the first value,
-and it takes ``2.0`` in an integer field for an error. So the text is parsed inside an envelope
-that only closes properly around exactly one object, and the fields that are not text are read as
-variants, which keep the JSON type and every digit. All of it is one JVM-side parse per row.
+``from_json`` alone cannot decide that. It ignores whatever follows the first value, takes ``2.0``
+in an integer field for an error, and does not say what kind of error it met. So:
+
+* the text is parsed inside an envelope that closes properly only around exactly one object;
+* integers are read in a wider type and narrowed afterwards;
+* the few texts with an error are parsed a second time, with variants in place of numbers and
+  booleans. Variants take any JSON value and know its type, which tells the reasons apart.
 """
 
 import secrets
@@ -11,16 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DoubleType,
-    IntegralType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from blotter.functions.text import decode_utf8, nan_to_null
 from blotter.schema import RECORD_FIELDS, RECORD_SCHEMA
@@ -35,7 +29,17 @@ _SEAL = f"seal_{secrets.token_hex(8)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_broken",
+    "columnNameOfCorruptRecord": "error",
+}
+
+# The field types that a record can have, and the type in which each is read. A double holds every
+# 32-bit integer, but only a variant holds every 64-bit one.
+_READ_AS = {
+    "string": "string",
+    "boolean": "boolean",
+    "double": "double",
+    "int": "double",
+    "bigint": "variant",
 }
 
 
@@ -52,29 +56,38 @@ def parse_text(
     null, and so are fractions and overflows in integer fields. Text fields take any JSON value.
     Naming only some ``fields`` saves work and changes no verdict.
     """
+    if unknown := {field.dataType.simpleString() for field in schema} - _READ_AS.keys():
+        raise TypeError(f"record fields cannot be of type {', '.join(sorted(unknown))}")
     fields = schema.names if fields is None else fields
     typed = [field for field in schema if not isinstance(field.dataType, StringType)]
-    loose = [StructField(field.name, VariantType()) for field in typed]
-    loose += [field for field in schema if field not in typed and field.name in fields]
-    envelope = (
-        StructType()
-        .add(_SEAL, ArrayType(StructType(loose).add(_SEAL, BooleanType())))
-        .add("_broken", StringType())
-    )
+    read_as = {
+        field.name: _READ_AS[field.dataType.simpleString()]
+        for field in schema
+        if field in typed or field.name in fields
+    }
     sealed = F.concat(F.lit(f'{{"{_SEAL}":['), nan_to_null(text), F.lit(f',{{"{_SEAL}":true}}]}}'))
-    # Behind a generator, the parse is not copied into each filter that is later put on a field.
-    opened = rows.select("*", F.inline(F.array(F.from_json(sealed, envelope, _STRICT_JSON))))
-
-    record, seal = f"get({_SEAL}, 0)", f"get({_SEAL}, 1).{_SEAL}"
-    is_object = F.expr(f"_broken IS NULL AND {record} IS NOT NULL AND {seal}")
-    mistyped = " OR ".join(_mistyped(record, field) for field in typed) or "false"
-    reason = (
-        F.when(is_object, F.when(F.expr(mistyped), WRONG_TYPE))
-        .when(text.rlike(r"[^ \t\r\n]"), MALFORMED)
-        .otherwise(BLANK)
+    first = F.col("_parsed")
+    again = _parse_sealed(sealed, {field.name: "variant" for field in typed})
+
+    def judge(second: Column) -> Column:
+        variants = [field for field in typed if read_as[field.name] == "variant"]
+        return (
+            F.when(_is_one_object(first), F.when(_is_mistyped(first, variants), WRONG_TYPE))
+            .when(_is_one_object(second), F.when(_is_mistyped(second, typed), WRONG_TYPE))
+            .when(text.rlike(r"[^ \t\r\n]"), MALFORMED)
+            .otherwise(BLANK)
+        )
+
+    # Each step is a one-row generator, because Spark would copy a plain expression, and with it the
+    # whole parse, into every filter that is later put on the result.
+    reasons = F.transform(F.array(F.when(first["error"].isNotNull(), again)), judge)
+    records = (
+        rows.withColumn("_parsed", F.explode(F.array(_parse_sealed(sealed, read_as))))
+        .withColumn("reason", F.explode(reasons))
+        .withColumn("_parsed", F.explode(F.array(_record(first))))
     )
-    values = [f"{_value(record, schema[name])} AS `{name}`" for name in fields]
-    return opened.withColumn("reason", reason).selectExpr("*", *values).drop(_SEAL, "_broken")
+    values = [f"{_narrowed(f'_parsed.`{name}`', schema[name])} AS `{name}`" for name in fields]
+    return records.selectExpr("*", *values).drop("_parsed")
 
 
 def parse_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
@@ -98,25 +111,42 @@ def stop_at_rejects(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", F.when(F.col("reason").isNotNull(), error).cast("string"))
 
 
-def _mistyped(record: str, field: StructField) -> str:
-    kind = f"schema_of_variant({record}.`{field.name}`)"
-    if isinstance(field.dataType, BooleanType):
-        return f"{kind} NOT IN ('VOID', 'BOOLEAN')"
-    if isinstance(field.dataType, IntegralType | DoubleType):
-        return f"substring_index({kind}, '(', 1) NOT IN ('VOID', 'BIGINT', 'DECIMAL', 'DOUBLE')"
-    raise TypeError(f"{field.name}: record fields are text, integers, doubles or booleans")
-
-
-def _value(record: str, field: StructField) -> str:
-    value, type_name = f"{record}.`{field.name}`", field.dataType.simpleString()
-    if isinstance(field.dataType, StringType):
-        return value
-    if not isinstance(field.dataType, IntegralType):
-        return f"try_cast({value} AS {type_name})"
-    # A variant prints 2.0 as 2, so its text converts exactly. Only exponent forms are doubles.
-    double = f"try_cast({value} AS DOUBLE)"
-    is_whole_double = f"schema_of_variant({value}) = 'DOUBLE' AND {double} % 1 = 0"
-    return f"""coalesce(
-        try_cast(try_cast({value} AS STRING) AS {type_name}),
-        IF({is_whole_double}, try_cast(try_cast({double} AS DECIMAL(20, 0)) AS {type_name}), NULL)
-    )"""
+def _parse_sealed(sealed: Column, types: dict[str, str]) -> Column:
+    members = "".join(f"`{name}`: {type_name}, " for name, type_name in types.items())
+    envelope = f"{_SEAL} array<struct<{members}{_SEAL}: boolean>>, error string"
+    return F.from_json(sealed, envelope, _STRICT_JSON)
+
+
+def _record(parsed: Column) -> Column:
+    return F.get(parsed[_SEAL], 0)
+
+
+def _is_one_object(parsed: Column) -> Column:
+    return parsed["error"].isNull() & _record(parsed).isNotNull() & F.get(parsed[_SEAL], 1)[_SEAL]
+
+
+def _is_mistyped(parsed: Column, variants: Sequence[StructField]) -> Column:
+    record = _record(parsed)
+
+    def holds_other_than(kinds: str, names: list[str]) -> Column:
+        values = F.array(*(record[name] for name in names)).cast("array<variant>")
+        return F.exists(values, lambda x: ~F.schema_of_variant(x).rlike(f"^(VOID|{kinds})"))
+
+    booleans = [field.name for field in variants if isinstance(field.dataType, BooleanType)]
+    numbers = [field.name for field in variants if field.name not in booleans]
+    no_number = holds_other_than("BIGINT|DECIMAL|DOUBLE", numbers)
+    return no_number | holds_other_than("BOOLEAN", booleans) if booleans else no_number
+
+
+def _narrowed(value: str, field: StructField) -> str:
+    """SQL that brings a value from the type in which it was read to that of its field."""
+    if field.dataType.simpleString() == "int":
+        return f"IF({value} = rint({value}), try_cast({value} AS INT), NULL)"
+    if field.dataType.simpleString() == "bigint":
+        # A variant prints 2.0 as 2, so its text converts exactly. Only exponent forms are doubles.
+        double = f"try_cast({value} AS DOUBLE)"
+        return f"""coalesce(
+            try_cast(try_cast({value} AS STRING) AS BIGINT),
+            IF(schema_of_variant({value}) = 'DOUBLE' AND {double} = rint({double}),
+                try_cast(try_cast({double} AS DECIMAL(20, 0)) AS BIGINT), NULL))"""
+    return value

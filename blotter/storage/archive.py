@@ -49,8 +49,7 @@ class Archive:
         placed = records.select(*RECEIVED_RECORD_SCHEMA.names, "time").withColumns(
             {"batch_date": date_of("time"), "batch_hour": hour_of("time")}
         )
-        # Rebalancing gives a small batch one file and splits a large one over many tasks.
-        append_once(placed.hint("rebalance", "time"), self.root, step, *_BATCH_FOLDERS.names)
+        append_once(placed, self.root, step, *_BATCH_FOLDERS.names)
 
     def read(self, date: str | None = None, hour: str | None = None) -> DataFrame:
         """The records of all batches, or of one date or hour, whose folder alone is listed."""

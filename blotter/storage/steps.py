@@ -20,5 +20,9 @@ class Step:
 
 
 def append_once(rows: DataFrame, path: str, step: Step, *partitions: str) -> None:
-    """Append to a Parquet table under a ``step`` partition, which a replay overwrites."""
-    replace_partitions(rows.withColumn("step", F.lit(str(step))), path, *partitions, "step")
+    """Append to a Parquet table under a ``step`` partition, which a replay overwrites.
+
+    Rows are rebalanced first: a small partition gets one file, a large one is split over tasks.
+    """
+    balanced = rows.hint("rebalance", *partitions)
+    replace_partitions(balanced.withColumn("step", F.lit(str(step))), path, *partitions, "step")

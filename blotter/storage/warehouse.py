@@ -20,11 +20,13 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from blotter.parallel import side_by_side
 from blotter.storage import files
 from blotter.storage.parquet import no_rows
 from blotter.storage.steps import Step
@@ -200,8 +202,12 @@ class Warehouse:
     def merge(self, changes: Mapping[Table, DataFrame], step: Step | None = None) -> None:
         """Merge changes into several tables at once, unless the step is already in them."""
         with self.commit(step) as commit:
-            for table, rows in changes.items():
-                commit.merge(table, rows)
+            side_by_side(self.spark, *(partial(commit.merge, *each) for each in changes.items()))
+
+    def replace(self, contents: Mapping[Table, DataFrame], step: Step | None = None) -> None:
+        """Replace the content of several tables at once, unless the step is already in them."""
+        with self.commit(step) as commit:
+            side_by_side(self.spark, *(partial(commit.replace, *each) for each in contents.items()))
 
     @contextmanager
     def commit(self, step: Step | None = None) -> Iterator[Commit]:

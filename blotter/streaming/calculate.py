@@ -6,7 +6,6 @@ result is the same either way.
 """
 
 from collections.abc import Callable, Mapping
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from blotter.functions.times import batch_time
-from blotter.metrics import condition_counts, key_counts
+from blotter.metrics import KeyCount, condition_counts, key_counts
 from blotter.operators.counts import batch_leaders, tally
+from blotter.parallel import side_by_side
 from blotter.schema import MESSAGE_SCHEMA, RECEIVED_RECORD_SCHEMA, columns
 from blotter.settings import Mode, Settings
 from blotter.sources.parsing import accepted, rejected
@@ -75,6 +75,8 @@ class CalculateJob:
         self._settings = settings
         self._per_batch = settings.metrics if mode is Mode.BATCH else condition_counts(settings.metrics)
         self._totalled = key_counts(settings.metrics) if mode is Mode.ALL else []
+        if not self._per_batch and not self._totalled:
+            raise ValueError(f"mode {mode} stores none of the configured metrics")
         self._warehouse = Warehouse(spark, settings.warehouse)
         self._state = Warehouse(spark, f"{settings.checkpoint}/calculate/counted")
         self._write_archive = archive_writer or Archive(spark, settings.archive).add
@@ -94,28 +96,32 @@ class CalculateJob:
         return start_stream(deliveries, "calculate", self._settings, self._store)
 
     def _store(self, micro_batch: DataFrame, step: Step) -> None:
+        metrics = [*self._totalled, *self._per_batch]
         with cached(micro_batch) as deliveries:
             rejects = rejected(deliveries).select(*_REJECTED_SCHEMA.names)
             append_once(rejects, _rejected_path(self._settings), step)
             records = accepted(deliveries).select(*RECEIVED_RECORD_SCHEMA.names, "time")
-            self._write_archive(records, step)
-            if self._per_batch or self._totalled:
-                self._store_metrics(records, step)
+            with cached(tally(records, metrics, self._settings.batch_seconds)) as tallies:
+                _, metric_rows = side_by_side(
+                    self._spark,
+                    lambda: self._write_archive(records, step),
+                    lambda: self._metric_rows(tallies, step),
+                )
+                self._write_metrics(metric_rows, step)
             if self._acknowledge:
                 self._acknowledge(deliveries.select(*_RECEIPT_SCHEMA.names), step)
 
-    def _store_metrics(self, records: DataFrame, step: Step) -> None:
-        metrics = [*self._totalled, *self._per_batch]
-        with ExitStack() as kept:
-            tallies = kept.enter_context(cached(tally(records, metrics, self._settings.batch_seconds)))
-            rows = totals_rows(tallies, self._totalled) if self._totalled else {}
-            if self._per_batch:
-                leaders = batch_leaders(self._whole_batches(tallies, step), self._per_batch)
-                rows |= batch_rows(kept.enter_context(cached(leaders)), self._per_batch)
-            self._write_metrics(rows, step)
+    def _metric_rows(self, tallies: DataFrame, step: Step) -> dict[Table, DataFrame]:
+        rows = totals_rows(tallies, self._totalled) if self._totalled else {}
+        if self._per_batch:
+            whole = self._whole_batches(tallies, step)
+            for metric in self._per_batch:
+                kept = batch_leaders(whole, [metric]) if isinstance(metric, KeyCount) else whole
+                rows |= batch_rows(kept, [metric])
+        return rows
 
     def _whole_batches(self, tallies: DataFrame, step: Step) -> DataFrame:
-        """The tallies of the batches that this micro-batch touches, with their earlier parts.
+        """The tallies of the batches that this micro-batch spans, with their earlier parts.
 
         A top ten cannot be updated from the top ten alone, so uncut tallies are kept beside the
         checkpoint. They lie in Parquet and not in Spark's state store because any batch may still
@@ -124,8 +130,7 @@ class CalculateJob:
         tallies = tallies.where(F.col("metric").isin([metric.name for metric in self._per_batch]))
         self._state.merge({_UNCUT_TALLIES: tallies}, step)
         first, last = tallies.agg(F.min("time"), F.max("time")).first()
-        in_range = self._state.read(_UNCUT_TALLIES).where(F.col("time").between(first, last))
-        return in_range.join(tallies.select("time").distinct(), "time", "left_semi")
+        return self._state.read(_UNCUT_TALLIES).where(F.col("time").between(first, last))
 
     def _write_receipts(self, receipts: DataFrame, step: Step) -> None:
         append_once(receipts, _receipts_path(self._settings), step)

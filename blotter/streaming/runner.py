@@ -18,6 +18,13 @@ from blotter.storage.steps import Step
 
 BatchHandler = Callable[[DataFrame, Step], None]
 
+# A micro-batch is cached only for moments, which does not repay compressing it; and cached counts
+# should shrink to as few partitions, and so files, as uncached ones.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def delivery_stream(
     spark: SparkSession, settings: Settings, fields: Sequence[str] = RECORD_FIELDS
@@ -52,9 +59,16 @@ def start_stream(
     checkpoint = f"{settings.checkpoint}/{name}"
     writer = _writer_id(stream.sparkSession, checkpoint)
     trigger = {"processingTime": f"{settings.batch_seconds} seconds"}
+
+    def process(micro_batch: DataFrame, number: int) -> None:
+        # This session is the stream's private copy; the caller's settings stay as they are.
+        for key, value in _CACHE_SETTINGS.items():
+            micro_batch.sparkSession.conf.set(key, value)
+        handle(micro_batch, Step(writer, number))
+
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: handle(batch, Step(writer, number)))
+        .foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger if settings.live else {"availableNow": True})
         .start()
