@@ -25,9 +25,9 @@ def batch_start(moment: Column | str, seconds: int = HOUR) -> Column:
     return F.window(moment, f"{seconds} seconds")["start"]
 
 
-def time_text(moment: Column) -> Column:
+def time_text(moment: Column | str) -> Column:
     """A moment on a whole second as ``yyyy-MM-dd HH:mm:ss``."""
-    return moment.cast("string")
+    return F.call_function("string", moment)
 
 
 def batch_time(moment: Column | str, seconds: int = HOUR) -> Column:
@@ -65,7 +65,7 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE} {_CLOCK}\z"), text.try_cast("timestamp_ntz"))
 
 
-def since_epoch(moment: Column, unit: str = "SECOND") -> Column:
+def since_epoch(moment: Column | str, unit: str = "SECOND") -> Column:
     """Whole units from 1970-01-01 UTC to the moment."""
     return F.timestamp_diff(unit, _epoch(), moment)
 

@@ -1,44 +1,42 @@
 """Jobs that take raw or doubtful input and write what is usable apart from what is not."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.quality import rule_summary, split_by_rules
-from blotter.parallel import side_by_side
-from blotter.schema import load_schema
-from blotter.sources.parsing import accepted, parse_messages, parse_text, rejected, stop_at_rejects
-from blotter.storage.parquet import write_table
+from blotter.operators.joins import union_all
+from blotter.operators.quality import filled_fields, rule_summary, with_broken_rules
+from blotter.schema import RECORD_FIELDS, load_schema
+from blotter.sources.parsing import accepted, parse_messages, parse_text, stop_at_rejects
+from blotter.storage.parquet import write_apart
 
 
-def sort_messages(messages: DataFrame, folder: str, strict: bool = False) -> DataFrame:
-    """Write the tables ``records`` and ``quarantine``, and return the latter as read back.
+def sort_messages(
+    messages: DataFrame, folder: str, strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Write the records and the quarantined messages as two tables; return both as read back.
 
-    Every message lands in exactly one of them; the quarantine keeps its bytes and the reason. With
-    ``strict`` a bad message stops the job before any record is written.
+    Every message is parsed once and lands in exactly one of them; the quarantine keeps its bytes
+    and the reason. With ``strict`` a bad message stops the job, and neither table is written.
     """
-    # Judging a message needs none of its text fields, which makes this pass the cheaper one.
-    judged = parse_messages(messages, fields=())
-    rejects = rejected(stop_at_rejects(judged) if strict else judged)
-    quarantine = write_table(rejects.hint("rebalance"), folder, "quarantine")
-    write_table(accepted(parse_messages(messages)).drop("payload"), folder, "records")
-    return quarantine
+    parsed = parse_messages(messages)
+    if strict:
+        parsed = stop_at_rejects(parsed)
+    is_rejected = F.isnotnull("reason")
+    kept = parsed.withColumn("payload", F.when(is_rejected, F.col("payload")))
+    records, quarantine = write_apart(kept, is_rejected, folder)
+    return records.drop("reason", "payload"), quarantine.drop(*RECORD_FIELDS)
 
 
 def sort_records(records: DataFrame, rules: Mapping[str, Column], folder: str) -> DataFrame:
-    """Write the tables ``clean`` and ``quarantine``, and return how often each rule was broken.
+    """Write the clean and the quarantined records, and return how often each rule was broken.
 
     Quarantined records carry their ``broken_rules``. The summary is taken from the written tables.
     """
-    clean, faulty = split_by_rules(records, rules)
-    clean, quarantine = side_by_side(
-        records.sparkSession,
-        partial(write_table, clean, folder, "clean"),
-        partial(write_table, faulty, folder, "quarantine"),
-    )
-    return rule_summary(quarantine.unionByName(clean, allowMissingColumns=True), list(rules))
+    checked = with_broken_rules(records, rules)
+    clean, quarantine = write_apart(checked, F.isnotnull("broken_rules"), folder)
+    return rule_summary(clean.union(quarantine), list(rules))
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema_file: str) -> DataFrame:
@@ -46,3 +44,18 @@ def read_json_lines(spark: SparkSession, folder: str, schema_file: str) -> DataF
     schema = load_schema(spark, schema_file)
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).toDF("_line")
     return accepted(parse_text(lines, F.make_valid_utf8("_line"), schema)).drop("_line")
+
+
+def compare_schema_files(
+    spark: SparkSession, folder: str, schema_files: Mapping[str, str]
+) -> DataFrame:
+    """What each schema would capture from a folder of JSON-lines files, before switching to it.
+
+    Per ``schema_name`` and ``field``: the ``records`` accepted, and in how many it is ``filled``.
+    """
+    return union_all(
+        filled_fields(read_json_lines(spark, folder, schema_file)).select(
+            F.lit(name).alias("schema_name"), "*"
+        )
+        for name, schema_file in schema_files.items()
+    )

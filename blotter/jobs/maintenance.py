@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from blotter.functions.times import HOUR
 from blotter.metrics import KeyCount, Metric
 from blotter.operators.counts import batch_leaders, tally
-from blotter.operators.joins import union_all
 from blotter.operators.stored import daily_rollup, without_replays
 from blotter.operators.totals import folded_spellings, merge_totals, reunite_spellings, totals_of
+from blotter.parallel import side_by_side
 from blotter.sources.landing import cast_export
 from blotter.storage.archive import Archive
 from blotter.storage.parquet import read_if_present, replace_partitions, write_table
@@ -25,8 +25,9 @@ from blotter.storage.tables import (
     staging_table,
     totals_rows,
     totals_table,
+    totals_tables,
 )
-from blotter.storage.warehouse import Commit, Table, Warehouse
+from blotter.storage.warehouse import Snapshot, Table, TableRows, Warehouse
 
 
 def copy_tables(source: Warehouse, target: Warehouse, tables: Iterable[Table]) -> None:
@@ -42,7 +43,8 @@ def backfill_batches(
 
     They take the place of what the stream or an earlier backfill stored for the same batches.
     """
-    leaders = materialize(batch_leaders(tally(records, metrics, batch_seconds), metrics), "backfill")
+    tallies = tally(records, metrics, batch_seconds)
+    leaders = materialize(batch_leaders(tallies, metrics), "backfill")
     warehouse.merge(batch_rows(leaders, metrics))
     return leaders
 
@@ -51,15 +53,13 @@ def rebuild_totals(
     warehouse: Warehouse, records: DataFrame, metrics: Sequence[KeyCount], batch_seconds: int = HOUR
 ) -> None:
     """Replace the metrics' totals and null-key counts by those of ``records``."""
-    tallies = materialize(totals_of(records, metrics, batch_seconds), "totals")
-    warehouse.create(*map(totals_table, metrics), NULL_KEY_COUNTS)
-    with warehouse.commit() as commit:
-        rows = totals_rows(tallies, metrics)
-        is_rebuilt = F.col("metric").isin([metric.name for metric in metrics])
-        of_other_metrics = commit.before.read(NULL_KEY_COUNTS).where(~is_rebuilt)
-        rows[NULL_KEY_COUNTS] = union_all([of_other_metrics, rows[NULL_KEY_COUNTS]])
-        for table, content in rows.items():
-            commit.replace(table, content)
+    warehouse.create(*totals_tables(metrics))
+    tables = warehouse.snapshot()
+    rows = totals_rows(materialize(totals_of(records, metrics, batch_seconds), "totals"), metrics)
+    is_rebuilt = F.col("metric").isin([metric.name for metric in metrics])
+    of_other_metrics = tables.read(NULL_KEY_COUNTS).where(~is_rebuilt)
+    rows[NULL_KEY_COUNTS] = of_other_metrics.unionByName(rows[NULL_KEY_COUNTS])
+    tables.commit(replace=rows)
 
 
 def merge_staged(warehouse: Warehouse, metric: KeyCount) -> DataFrame:
@@ -68,39 +68,53 @@ def merge_staged(warehouse: Warehouse, metric: KeyCount) -> DataFrame:
     Staged rows that are equal throughout are a replayed append and count once. Merging and clearing
     are one commit, so a stop between the two leaves both tables as they were.
     """
-    with warehouse.commit() as commit:
-        staged = read_tallies(commit.before, staging_table, [metric]).distinct()
-        merged = _merge_and_rewrite(commit, staged, [metric])
-        commit.clear(staging_table(metric))
+    tables, staging = warehouse.snapshot(), staging_table(metric)
+    staged = read_tallies(tables, staging_table, [metric]).distinct()
+    merged = _merged_totals(tables, staged, [metric])
+    cleared = {staging: tables.read(staging).limit(0)}
+    tables.commit(
+        merge=_null_key_rows(staged, [metric]), replace=_keyed_rows(merged, [metric]) | cleared
+    )
     return merged
 
 
 def load_export(
-    warehouse: Warehouse, archive: Archive, export: DataFrame, time: str, metrics: Sequence[KeyCount]
+    warehouse: Warehouse,
+    archive: Archive,
+    export: DataFrame,
+    time: str,
+    metrics: Sequence[KeyCount],
 ) -> DataFrame:
     """Archive a bulk export as the batch of that time and add it to the totals; return these.
 
-    The time identifies the load: if it was loaded before, nothing is written or added.
+    The time identifies the load: if it was loaded before, nothing is archived or added.
     """
     moment = datetime.fromisoformat(time)
-    step = Step(f"export-{moment:%Y%m%d%H%M%S}")
-    time = moment.isoformat(sep=" ", timespec="seconds")
-    records = cast_export(export).withColumns(
-        {"time": F.lit(time), "received_at": F.lit(time).cast("timestamp_ntz")}
+    step, batch = Step(f"export-{moment:%Y%m%d%H%M%S}"), F.lit(f"{moment:%Y-%m-%d %H:%M:%S}")
+    warehouse.create(*totals_tables(metrics))
+    tables = warehouse.snapshot()
+    records = cast_export(export.limit(0) if tables.includes(step) else export).withColumns(
+        {"time": batch, "received_at": batch.cast("timestamp_ntz")}
+    )
+    counts = totals_of(records, metrics, batch_seconds=1)
+    _, merged = side_by_side(
+        warehouse.spark,
+        lambda: archive.add(records, step),
+        lambda: _merged_totals(tables, counts, metrics),
     )
-    warehouse.create(*map(totals_table, metrics))
-    with warehouse.commit(step) as commit:
-        if commit.replayed:
-            records = records.limit(0)
-        archive.add(records, step)
-        return _merge_and_rewrite(commit, totals_of(records, metrics, batch_seconds=1), metrics)
+    tables.commit(step, merge=_null_key_rows(counts, metrics), replace=_keyed_rows(merged, metrics))
+    return merged
 
 
 def repair_replays(source: Warehouse, target: Warehouse, metrics: Sequence[Metric]) -> DataFrame:
-    """Copy the per-batch tables with each row once; return the rows with their former ``copies``."""
+    """Write the per-batch tables with each row once; return the rows with their former ``copies``.
+
+    The source can be its own target. The repaired rows become the tables' starting content.
+    """
     stored = read_tallies(source.snapshot(), batch_table, metrics)
+    before = target.snapshot()
     repaired = materialize(without_replays(stored), "repaired")
-    target.replace(batch_rows(repaired, metrics))
+    before.commit(replace=batch_rows(repaired, metrics))
     return repaired
 
 
@@ -124,12 +138,16 @@ def reunite_totals(warehouse: Warehouse, metric: KeyCount, folder: str) -> DataF
     return reunited
 
 
-def _merge_and_rewrite(commit: Commit, counts: DataFrame, metrics: Sequence[KeyCount]) -> DataFrame:
-    stored = read_tallies(commit.before, totals_table, metrics)
+def _merged_totals(tables: Snapshot, counts: DataFrame, metrics: Sequence[KeyCount]) -> DataFrame:
+    stored = read_tallies(tables, totals_table, metrics)
     merged = merge_totals(stored, counts.dropna(subset="place"), "metric", "place")
-    merged = materialize(merged, "merged")
-    totals = totals_rows(merged, metrics)
-    for table in map(totals_table, metrics):
-        commit.replace(table, totals[table])
-    commit.merge(NULL_KEY_COUNTS, totals_rows(counts, metrics)[NULL_KEY_COUNTS])
-    return merged
+    return materialize(merged, "merged")
+
+
+def _keyed_rows(tallies: DataFrame, metrics: Sequence[KeyCount]) -> dict[Table, DataFrame]:
+    rows = totals_rows(tallies, metrics)
+    return {table: rows[table] for table in map(totals_table, metrics)}
+
+
+def _null_key_rows(tallies: DataFrame, metrics: Sequence[KeyCount]) -> TableRows:
+    return {NULL_KEY_COUNTS: totals_rows(tallies, metrics)[NULL_KEY_COUNTS]}

@@ -1,65 +1,71 @@
 """The ``show`` job: report the leading values and the overall counts from the stored metrics."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.metrics import ConditionCount, KeyCount, Metric, condition_counts
-from blotter.operators.counts import sum_counts
+from blotter.operators.counts import of_metrics, sum_counts
 from blotter.operators.joins import union_all
 from blotter.operators.ranking import most_frequent_first, top_per_group
 from blotter.settings import Mode, Settings
-from blotter.storage.tables import batch_table, read_tallies, totals_table
+from blotter.storage.tables import batch_table, totals_table
 from blotter.storage.warehouse import Snapshot
 
 
-def build_report(snapshot: Snapshot, mode: Mode, settings: Settings) -> DataFrame:
+def build_report(tables: Snapshot, mode: Mode, settings: Settings) -> DataFrame:
     """A section per metric: ``metric``, ``rank``, ``heading``, ``place``, ``count`` and ``time``.
 
     In batch mode a value's count is the sum of its per-batch rows. These were cut before they were
     stored, so the sum is a lower bound. In all mode the running totals are shown as stored, with
     their time. A condition's count is the sum over all batches, and null if none has run.
     """
+    order = [*most_frequent_first("place"), F.desc("time")]
     sections = [
-        _candidates(snapshot, mode, metric).withColumn("heading", F.lit(_heading(metric)))
+        _candidates(tables, mode, metric)
+        .orderBy(*order)
+        .limit(settings.report_rows)
+        .withColumns({"metric": F.lit(metric.name), "heading": F.lit(_heading(metric))})
         for metric in _reported(mode, settings)
     ]
-    order = [*most_frequent_first("place"), F.desc("time")]
-    leaders = top_per_group(union_all(sections), ["metric"], order, settings.report_rows)
-    return leaders.select("metric", "rank", "heading", "place", "count", "time")
+    ranked = top_per_group(union_all(sections), ["metric"], order, settings.report_rows)
+    return ranked.select("metric", "rank", "heading", "place", "count", "time")
 
 
-def print_report(report: DataFrame, mode: Mode, settings: Settings) -> None:
-    """Print each section under its heading. The report is computed once; its rows are few."""
-    rows = report.sparkSession.createDataFrame(report.toArrow().sort_by("rank"))
+def show(tables: Snapshot, mode: Mode, settings: Settings) -> DataFrame:
+    """Print each section under its heading, and return the few rows that were printed.
+
+    The tables are read once, and all sections reflect the same commit.
+    """
+    rows = build_report(tables, mode, settings).toArrow().sort_by("rank")
+    report = tables.spark.createDataFrame(rows)
     for metric in _reported(mode, settings):
-        if isinstance(metric, KeyCount):
-            shown = [F.col("place").alias(_heading(metric)), "count"]
-            shown += ["time"] if mode is Mode.ALL else []
-        else:
-            shown = [F.col("count").alias(_heading(metric))]
-        section = rows.where(F.col("metric") == metric.name).select(*shown)
+        section = of_metrics(report, [metric]).select(*_printed_columns(mode, metric))
         section.show(settings.report_rows, truncate=False)
-
-
-def show(snapshot: Snapshot, mode: Mode, settings: Settings) -> DataFrame:
-    """Print the report and return it. All sections reflect the same commit."""
-    report = build_report(snapshot, mode, settings)
-    print_report(report, mode, settings)
     return report
 
 
-def _candidates(snapshot: Snapshot, mode: Mode, metric: Metric) -> DataFrame:
-    if isinstance(metric, KeyCount) and mode is Mode.ALL:
-        return read_tallies(snapshot, totals_table, [metric])
-    batches, nothing = read_tallies(snapshot, batch_table, [metric]), F.lit(None).cast("string")
+def _candidates(tables: Snapshot, mode: Mode, metric: Metric) -> DataFrame:
     if isinstance(metric, ConditionCount):
-        labels = {"metric": F.lit(metric.name), "place": nothing, "time": nothing}
-        return sum_counts(batches).withColumns(labels)
-    return sum_counts(batches, "metric", "place").withColumn("time", nothing)
+        rows = sum_counts(tables.read(batch_table(metric)))
+        return rows.selectExpr("string(NULL) AS place", "count", "string(NULL) AS time")
+    if mode is Mode.ALL:
+        return tables.read(totals_table(metric)).withColumnRenamed(metric.field, "place")
+    rows = sum_counts(tables.read(batch_table(metric)), metric.field)
+    return rows.selectExpr(f"{metric.field} AS place", "count", "string(NULL) AS time")
+
+
+def _printed_columns(mode: Mode, metric: Metric) -> list[Column | str]:
+    if not isinstance(metric, KeyCount):
+        return [F.col("count").alias(_heading(metric))]
+    leaders = [F.col("place").alias(_heading(metric)), "count"]
+    return [*leaders, "time"] if mode is Mode.ALL else leaders
 
 
 def _reported(mode: Mode, settings: Settings) -> list[Metric]:
-    return condition_counts(settings.metrics) if mode is Mode.STATUS else list(settings.metrics)
+    metrics = condition_counts(settings.metrics) if mode is Mode.STATUS else list(settings.metrics)
+    if not metrics:
+        raise ValueError(f"mode {mode} reports none of the configured metrics")
+    return metrics
 
 
 def _heading(metric: Metric) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from blotter.functions.packed import status_pattern
+from blotter.schema import check_name
 
 
 @dataclass(frozen=True)
@@ -18,6 +19,7 @@ class KeyCount:
     heading: str = ""
 
     def __post_init__(self) -> None:
+        check_name(self.field)
         if self.top_n < 1:
             raise ValueError(f"top_n of {self.field} must be at least 1")
 
@@ -40,15 +42,18 @@ class ConditionCount:
     test: str | Callable[[Column], Column]
     heading: str = ""
 
+    def __post_init__(self) -> None:
+        check_name(self.name)
+
     def passes(self) -> Column:
         """Whether the record's field passes the test; never null."""
         value = F.col(self.field)
         outcome = value.rlike(self.test) if isinstance(self.test, str) else self.test(value)
-        return value.isNotNull() & outcome.eqNullSafe(True)
+        return F.isnotnull(value) & outcome.eqNullSafe(True)
 
     def counts(self) -> Column:
         """Whether the record adds to the metric; never null."""
-        return F.col("incident_id").isNotNull() & self.passes()
+        return F.isnotnull("incident_id") & self.passes()
 
 
 Metric = KeyCount | ConditionCount

@@ -81,13 +81,13 @@ def monthly_casualties(records: DataFrame) -> DataFrame:
     latest = greatest_per_key(reports.where(has_id), "incident_id", order)
     month = F.when(parse_date(F.col("date")).isNotNull(), month_of("date"))
     incidents = latest.unionByName(reports.where(~has_id))
-    return incidents.groupBy("state", month.alias("month")).agg(*casualty_sums(F.lit(1)))
+    return incidents.groupBy("state", month.alias("month")).agg(*casualty_sums())
 
 
-def casualty_sums(weight: Column) -> list[Column]:
-    """Aggregates ``incidents``, ``killed`` and ``injured``. Null and negative numbers count as 0."""
+def casualty_sums(weight: str = "1") -> list[Column]:
+    """Sums ``incidents``, ``killed`` and ``injured``. Null and negative numbers count as 0."""
     return [
-        F.sum(weight).alias("incidents"),
-        F.sum(weight * F.greatest("n_killed", F.lit(0))).alias("killed"),
-        F.sum(weight * F.greatest("n_injured", F.lit(0))).alias("injured"),
+        F.expr(f"sum({weight}) AS incidents"),
+        F.expr(f"sum({weight} * greatest(n_killed, 0)) AS killed"),
+        F.expr(f"sum({weight} * greatest(n_injured, 0)) AS injured"),
     ]

@@ -8,11 +8,11 @@ any shuffle, so a value that dominates the feed costs no more than any other.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.times import HOUR, batch_start, time_text
-from blotter.metrics import ConditionCount, KeyCount, Metric, key_counts
+from blotter.metrics import ConditionCount, KeyCount, Metric, condition_counts, key_counts
 from blotter.operators.ranking import most_frequent_first, number_rows, top_per_group
 
 
@@ -48,26 +48,29 @@ def count_per_batch(records: DataFrame, field: str, batch_seconds: int = HOUR) -
     return records.groupBy(field, batch_start("received_at", batch_seconds).alias("start")).count()
 
 
-def contributions(metrics: Sequence[Metric]) -> Column:
-    """Generator of what a record adds to each metric: ``metric``, ``place`` and a ``count``."""
+def contributions(records: DataFrame, metrics: Sequence[Metric], *kept: str) -> DataFrame:
+    """What each record adds to each metric: ``metric``, ``place`` and a ``count`` of 0 or 1."""
 
-    def contribution(metric: Metric) -> Column:
-        keyed = isinstance(metric, KeyCount)
-        place, count = (F.col(metric.field), F.lit(1)) if keyed else (F.lit(None), metric.counts())
-        return F.struct(
-            F.lit(metric.name).alias("metric"),
-            place.cast("string").alias("place"),
-            count.cast("long").alias("count"),
-        )
+    def contribution(metric: Metric) -> str:
+        if isinstance(metric, KeyCount):
+            return f"'{metric.name}', string({metric.field}), 1L"
+        return f"'{metric.name}', string(NULL), bigint(_counts_{metric.name})"
 
-    return F.inline(F.array(*map(contribution, metrics)))
+    tested = records.withColumns({f"_counts_{x.name}": x.counts() for x in condition_counts(metrics)})
+    stacked = f"stack({len(metrics)}, {', '.join(map(contribution, metrics))})"
+    return tested.selectExpr(*kept, f"{stacked} AS (metric, place, count)")
 
 
 def tally(records: DataFrame, metrics: Sequence[Metric], batch_seconds: int = HOUR) -> DataFrame:
     """The tallies of all metrics for every batch that holds records, in one scan and shuffle."""
     batched = records.withColumn("time", batch_start("received_at", batch_seconds))
-    summed = sum_counts(batched.select("time", contributions(metrics)), "metric", "time", "place")
-    return summed.withColumn("time", time_text(F.col("time")))
+    summed = sum_counts(contributions(batched, metrics, "time"), "metric", "time", "place")
+    return summed.withColumn("time", time_text("time"))
+
+
+def of_metrics(tallies: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """The tallies of some of the metrics."""
+    return tallies.where(F.col("metric").isin([metric.name for metric in metrics]))
 
 
 def sum_counts(rows: DataFrame, *keys: str) -> DataFrame:
@@ -102,5 +105,5 @@ def sliding_counts(
     windows = panes.groupBy(window, field).agg(
         F.sum("count").alias("count"), F.sum("flagged").alias("flagged")
     )
-    edges = [time_text(F.col(f"window.{edge}")).alias(f"window_{edge}") for edge in ("start", "end")]
+    edges = [time_text(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end")]
     return windows.select(*edges, field, "count", "flagged")

@@ -21,7 +21,7 @@ def running_totals(records: DataFrame, field: str, batch_seconds: int = HOUR) ->
     in_time = Window.partitionBy(field).orderBy("start")
     return count_per_batch(records, field, batch_seconds).select(
         field,
-        time_text(F.col("start")).alias("time"),
+        time_text("start").alias("time"),
         F.col("count").alias("added"),
         F.sum("count").over(in_time).alias("count"),
         time_text(F.lag("start").over(in_time)).alias("previous_time"),
@@ -67,7 +67,7 @@ def condition_history(
         F.count("*").alias("records"), F.count(F.when(metric.counts(), 1)).alias("count")
     )
     batches = batches.withColumns(
-        {"time": time_text(F.col("start")), "start": since_epoch(F.col("start"))}
+        {"time": time_text("start"), "start": since_epoch("start")}
     )
     # Each batch also speaks for the silent intervals between its predecessor and itself.
     first = F.coalesce(F.col("earlier_start") + batch_seconds, "start")

@@ -1,8 +1,6 @@
 """Checks on typed records: faults that distort the metrics, and fields that go missing."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,24 +27,20 @@ def standard_rules() -> dict[str, Column]:
     }
 
 
-def split_by_rules(records: DataFrame, rules: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
-    """The records that break no rule, and the others with the names of their ``broken_rules``."""
-    breaks_any = reduce(or_, rules.values()).eqNullSafe(True)
-    names = F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in rules.items())))
-    return records.where(~breaks_any), records.where(breaks_any).withColumn("broken_rules", names)
+def with_broken_rules(records: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Add the names of each record's ``broken_rules``, joined by commas; null if it breaks none."""
+    names = F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in rules.items()))
+    return records.withColumn("broken_rules", F.nullif(names, F.lit("")))
 
 
 def rule_summary(checked: DataFrame, rules: Sequence[str]) -> DataFrame:
     """Per ``rule``, how many records were ``checked`` and how many ``failed``."""
     figures = [
-        F.struct(
-            F.lit(rule).alias("rule"),
-            F.count("*").alias("checked"),
-            F.count_if(F.array_contains("broken_rules", rule)).alias("failed"),
-        )
+        f"""struct('{rule}' AS rule, count(*) AS checked,
+            count_if(find_in_set('{rule}', broken_rules) > 0) AS failed)"""
         for rule in rules
     ]
-    return checked.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    return checked.selectExpr(f"inline(array({', '.join(figures)}))")
 
 
 def daily_completeness(records: DataFrame) -> DataFrame:
@@ -64,13 +58,13 @@ def daily_completeness(records: DataFrame) -> DataFrame:
     )
 
 
-def filled_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+def filled_fields(records: DataFrame) -> DataFrame:
     """Per ``field``, the number of ``records`` and in how many of them it is ``filled``."""
     figures = [
-        F.expr(f"struct('{name}' AS field, count(*) AS records, count(`{name}`) AS filled)")
-        for name in fields
+        f"struct('{name}' AS field, count(*) AS records, count(`{name}`) AS filled)"
+        for name in records.columns
     ]
-    return records.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    return records.selectExpr(f"inline(array({', '.join(figures)}))")
 
 
 def _gaps(field: StructField) -> Column:

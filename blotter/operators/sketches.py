@@ -84,4 +84,4 @@ def delivery_delays(
         F.max(delay).alias("max_us"),
     )
     quantiles = [F.col("quantiles")[i].alias(f"p{p}_us") for i, p in enumerate(percents)]
-    return batches.select(time_text(F.col("start")).alias("time"), "deliveries", *quantiles, "max_us")
+    return batches.select(time_text("start").alias("time"), "deliveries", *quantiles, "max_us")

@@ -95,7 +95,7 @@ def longest_pauses(stored: DataFrame, n: int) -> DataFrame:
     successive = with_earlier(times.dropna(), Running("moment", F.max)).dropna()
     pauses = successive.select(
         F.timestamp_diff("SECOND", "moment", "earlier_moment").alias("minus_seconds"),
-        time_text(F.col("earlier_moment")).alias("last_time"),
+        time_text("earlier_moment").alias("last_time"),
         F.col("time").alias("next_time"),
     )
     longest = pauses.orderBy("minus_seconds", "last_time").limit(n)

@@ -11,6 +11,11 @@ from blotter.metrics import KeyCount
 from blotter.operators.counts import contributions
 
 
+def sum_totals(counts: DataFrame, *keys: str) -> DataFrame:
+    """One total per key, from any number of rows with a ``count`` and a ``time``."""
+    return counts.groupBy(*keys).agg(F.sum("count").alias("count"), F.max("time").alias("time"))
+
+
 def merge_totals(totals: DataFrame, counts: DataFrame, *keys: str) -> DataFrame:
     """Add batch counts to totals: matched keys grow, new keys are inserted, the rest is kept.
 
@@ -18,17 +23,17 @@ def merge_totals(totals: DataFrame, counts: DataFrame, *keys: str) -> DataFrame:
     key become one. ``added`` and ``action`` say what happened to each key. This is a union and one
     aggregation rather than an outer join, so repeated and hot keys shrink before the shuffle.
     """
-    both = totals.select(*keys, "count", "time", F.lit(False).alias("is_new")).unionByName(
-        counts.select(*keys, "count", "time", F.lit(True).alias("is_new"))
-    )
-    is_new = F.col("is_new")
-    action = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated")
-    return both.groupBy(*keys).agg(
-        F.sum("count").alias("count"),
-        F.coalesce(F.max(F.when(is_new, F.col("time"))), F.max("time")).alias("time"),
-        F.sum(F.when(is_new, F.col("count")).otherwise(0)).alias("added"),
-        action.otherwise("kept").alias("action"),
-    )
+    stored = totals.selectExpr(*keys, "count", "time", "false AS is_new")
+    new = counts.selectExpr(*keys, "count", "time", "true AS is_new")
+    figures = [
+        "sum(count) AS count",
+        "coalesce(max(time) FILTER (WHERE is_new), max(time)) AS time",
+        "sum(IF(is_new, count, 0)) AS added",
+        """CASE WHEN bool_and(is_new) THEN 'inserted'
+                WHEN bool_or(is_new) THEN 'updated'
+                ELSE 'kept' END AS action""",
+    ]
+    return stored.union(new).groupBy(*keys).agg(*map(F.expr, figures))
 
 
 def totals_of(
@@ -36,7 +41,7 @@ def totals_of(
 ) -> DataFrame:
     """The tallies that merging all batches of the records in turn would give, in one pass."""
     totals = (
-        records.select("received_at", contributions(metrics))
+        contributions(records, metrics, "received_at")
         .groupBy("metric", "place")
         .agg(F.sum("count").alias("count"), F.max("received_at").alias("latest"))
     )
@@ -45,8 +50,7 @@ def totals_of(
 
 def folded_spellings(totals: DataFrame, key: str) -> DataFrame:
     """One total per stored spelling of a key, with the ``folded`` name it is a spelling of."""
-    spellings = totals.groupBy(key).agg(F.sum("count").alias("count"), F.max("time").alias("time"))
-    return spellings.withColumn("folded", fold_name(F.col(key)))
+    return sum_totals(totals, key).withColumn("folded", fold_name(F.col(key)))
 
 
 def reunite_spellings(spellings: DataFrame, key: str) -> DataFrame:

@@ -5,10 +5,13 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# Beyond this, the pieces of one input split are too small to repay starting a task for each.
+_MAX_TASKS_PER_SPLIT = 8
+
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once. All have ended before any error is raised.
@@ -20,3 +23,15 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def tasks_to_fill_cores(scan: DataFrame) -> int | None:
+    """Over how many tasks to spread a scan that would leave most cores idle; None for any other."""
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    return min(cores, splits * _MAX_TASKS_PER_SPLIT) if 0 < 2 * splits <= cores else None
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small scan out to idle cores before costly work on each row. A large one stays put."""
+    tasks = tasks_to_fill_cores(scan)
+    return scan.repartition(tasks) if tasks else scan

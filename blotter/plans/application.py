@@ -1,26 +1,32 @@
-"""The application end to end: ``calculate`` in each mode and from each source, and ``show``."""
+"""The application end to end: ``calculate`` in each mode, and ``show``."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.app import Verb, run
 from blotter.functions.times import HOUR
+from blotter.jobs.audit import archived_batches
+from blotter.jobs.maintenance import copy_tables
+from blotter.jobs.show import show
 from blotter.metrics import CITIES, STATES, STOLEN_OR_UNKNOWN, ConditionCount, KeyCount
+from blotter.operators.joins import union_all
 from blotter.plans import shared_sql as sql
 from blotter.settings import Mode, Settings
-from blotter.sources.datasets import read_lines, read_messages, recorded_bus, recorded_incidents
-from blotter.sources.replay import Replay
-from blotter.sources.streams import MessageBus, WatchedFolder
+from blotter.sources.datasets import recorded_bus, recorded_incidents
 from blotter.storage.archive import Archive
 from blotter.storage.scratch import scratch_folder
+from blotter.storage.steps import Step
 from blotter.storage.tables import batch_table, read_tallies, totals_table
-from blotter.storage.warehouse import Warehouse
-from blotter.streaming.calculate import CalculateJob, read_receipts
+from blotter.storage.warehouse import TableRows, Warehouse
 
 
 def calculate_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the messages; store each batch's top states, top cities and stolen-or-unknown count."""
-    return _stored_batches(spark, _calculate(spark, data_dir, Mode.BATCH))
+    settings = _calculate(spark, data_dir, Mode.BATCH)
+    tables = Warehouse(spark, settings.warehouse).snapshot()
+    return read_tallies(tables, batch_table, settings.metrics)
 
 
 CALCULATE_BATCH_JOB_SQL = f"""
@@ -45,8 +51,7 @@ UNION ALL SELECT metric, place, time, count FROM tallies WHERE metric = 'gun_sto
 
 def calculate_status_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the messages and store nothing but the stolen-or-unknown count; list the batches."""
-    settings = _calculate(spark, data_dir, Mode.STATUS)
-    return _archived_and_counted(spark, settings)
+    return archived_batches(spark, _calculate(spark, data_dir, Mode.STATUS))
 
 
 CALCULATE_STATUS_ONLY_SQL = f"""
@@ -56,47 +61,6 @@ FROM {sql.BUS_RECORDS} GROUP BY 1
 """
 
 
-def calculate_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calculate in batch mode on a watched folder, where the later files land during a stop."""
-    root = scratch_folder(spark, "folder")
-    files = Replay.of_lines(read_lines(spark, data_dir), f"{root}/feed", instalments=2)
-    settings = Settings.under(root, sources=(WatchedFolder(files.inbox),))
-    for _ in range(2):
-        files.release()
-        run(spark, Verb.CALCULATE, Mode.BATCH, settings)
-    return _stored_batches(spark, settings)
-
-
-CALCULATE_FROM_FOLDER_SQL = f"""
-SELECT metric, time, place, count
-FROM {sql.top_ten(sql.tallies(sql.LINE_RECORDS, "landed_at"), "metric, time")}
-"""
-
-
-def calculate_live_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the messages to a live job that cuts batches by the clock and acknowledges them.
-
-    The job itself has no end; it is stopped here once the recording has run out. Per batch, the
-    result has the deliveries ``acknowledged``, the ``rejected`` and the ``archived`` ones among
-    them, and the stolen-or-unknown ``count``. Batch times are those of the run.
-    """
-    root = scratch_folder(spark, "live")
-    bus = Replay.of_rows(read_messages(spark, data_dir), f"{root}/feed", instalments=2)
-    settings = Settings.under(root, sources=(MessageBus(bus.inbox),), live=True, batch_seconds=1)
-    subscription = CalculateJob(spark, Mode.ALL, settings).start()
-    try:
-        while bus.release():
-            subscription.processAllAvailable()
-    finally:
-        subscription.stop()
-    receipts = (
-        read_receipts(spark, settings)
-        .groupBy("time")
-        .agg(F.count("*").alias("acknowledged"), F.count("reason").alias("rejected"))
-    )
-    return receipts.join(_archived_and_counted(spark, settings), "time", "left").fillna(0)
-
-
 def custom_metric_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calculate other metrics on six-hour batches of typed records, through the caller's writers."""
     root = scratch_folder(spark, "custom")
@@ -196,19 +160,37 @@ SELECT metric, rank, place, count, time FROM {_totals_report_sql(sql.totals("tal
 """
 
 
-def _calculate(spark: SparkSession, data_dir: str, mode: Mode) -> Settings:
-    """Run ``calculate`` over the recorded messages into new tables, and say where these are."""
-    settings = Settings.under(scratch_folder(spark, "calculate"), sources=(recorded_bus(data_dir),))
-    run(spark, Verb.CALCULATE, mode, settings)
-    return settings
+def show_during_calculate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report from a second session while ``calculate`` is adding to copies of the stored tables.
 
+    One report runs beside each micro-batch's metric writes, and a last one follows the job.
+    ``report`` numbers them from 0; report n shows exactly the first n micro-batches throughout.
+    """
+    settings = _new_deployment(spark, data_dir)
+    writing, reading = (Warehouse(x, settings.warehouse) for x in (spark, spark.newSession()))
+    tables = [totals_table(STATES), totals_table(CITIES), batch_table(STOLEN_OR_UNKNOWN)]
+    copy_tables(Warehouse(spark, data_dir), writing, tables)
+    during = []
+    with ThreadPoolExecutor(max_workers=1) as beside_the_job:
 
-def _stored_batches(spark: SparkSession, settings: Settings) -> DataFrame:
-    tables = Warehouse(spark, settings.warehouse).snapshot()
-    return read_tallies(tables, batch_table, settings.metrics)
+        def report_and_write(rows: TableRows, step: Step) -> None:
+            during.append(beside_the_job.submit(show, reading.snapshot(), Mode.ALL, settings))
+            writing.merge(rows, step)
 
+        run(spark, Verb.CALCULATE, Mode.ALL, settings, metric_writer=report_and_write)
+    reports = [*(report.result() for report in during), run(spark, Verb.SHOW, Mode.ALL, settings)]
+    numbered = [rows.select(F.lit(n).alias("report"), "*") for n, rows in enumerate(reports)]
+    # The last report comes first, so that the union belongs to the caller's session.
+    return union_all(reversed(numbered))
 
-def _archived_and_counted(spark: SparkSession, settings: Settings) -> DataFrame:
-    sizes = Archive(spark, settings.archive).batch_sizes().withColumnRenamed("records", "archived")
-    statuses = Warehouse(spark, settings.warehouse).read(batch_table(STOLEN_OR_UNKNOWN))
-    return sizes.join(statuses, "time")
+
+def _new_deployment(spark: SparkSession, data_dir: str) -> Settings:
+    bus = recorded_bus(spark, data_dir)
+    return Settings.under(scratch_folder(spark, "calculate"), sources=(bus,))
+
+
+def _calculate(spark: SparkSession, data_dir: str, mode: Mode) -> Settings:
+    """Run ``calculate`` over the recorded messages into new tables, and say where these are."""
+    settings = _new_deployment(spark, data_dir)
+    run(spark, Verb.CALCULATE, mode, settings)
+    return settings

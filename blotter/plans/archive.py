@@ -16,7 +16,7 @@ from blotter.plans import shared_sql as sql
 from blotter.schema import RECORD_FIELDS
 from blotter.settings import Settings
 from blotter.sources.datasets import read_incidents, recorded_bus
-from blotter.storage.archive import Archive, files_per_day
+from blotter.storage.archive import Archive, files_per_day, without_repeats
 from blotter.storage.scratch import materialize, scratch_folder
 from blotter.streaming.calculate import start_archiving
 from blotter.streaming.runner import finish
@@ -24,10 +24,10 @@ from blotter.streaming.runner import finish
 
 def archive_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the message stream by date, hour and batch, and read all of it back."""
-    settings = Settings.under(scratch_folder(spark, "archive"), sources=(recorded_bus(data_dir),))
+    settings = Settings.under(scratch_folder(spark, "archive"), sources=(recorded_bus(spark, data_dir),))
     finish(start_archiving(spark, settings))
     archived = Archive(spark, settings.archive).read()
-    return archived.select("batch_date", "batch_hour", "time", *RECORD_FIELDS)
+    return archived.selectExpr("batch_date", "batch_hour", "time", *RECORD_FIELDS)
 
 
 ARCHIVE_FEED_STREAM_SQL = f"""
@@ -48,7 +48,7 @@ def archive_paths_in_zone(
     batches = read_incidents(spark, data_dir).groupBy(batch_start("received_at").alias("start"))
     time = time_text(in_zone(F.col("start"), zone))
     named = batches.count().select(
-        since_epoch(F.col("start"), "MILLISECOND").alias("batch_ms"),
+        since_epoch("start", "MILLISECOND").alias("batch_ms"),
         date_of(time).alias("batch_date"),
         hour_of(time).alias("batch_hour"),
         time.alias("time"),
@@ -77,7 +77,7 @@ def archive_rewrite_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     before = materialize(archive.batch_sizes().toDF("time", "records_before"), "before")
     last_day = before.agg(date_of(F.max("time"))).first()[0]
     if last_day:
-        archive.rewrite_day(last_day, lambda records: records.distinct())
+        archive.rewrite_day(last_day, without_repeats)
     rewritten = (date_of("time") == F.lit(last_day)).alias("rewritten")
     sizes = before.join(archive.batch_sizes(), "time")
     return sizes.select("time", rewritten, "records_before", "records")

@@ -7,6 +7,7 @@ from blotter.functions.packed import entries
 from blotter.metrics import STOLEN_OR_UNKNOWN, ConditionCount
 from blotter.operators import breakdowns
 from blotter.operators.counts import count_by, count_conditions, count_passing
+from blotter.parallel import spread
 from blotter.plans import shared_sql as sql
 from blotter.sources.datasets import read_incidents, read_messages
 from blotter.sources.parsing import accepted, parse_messages
@@ -121,7 +122,7 @@ GROUP BY state, city_or_county QUALIFY rank <= 3
 
 def repeat_inflation_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far redelivered messages and repeated reports inflate each state's count."""
-    deliveries = parse_messages(read_messages(spark, data_dir), ["incident_id", "state"])
+    deliveries = parse_messages(spread(read_messages(spark, data_dir)), ["incident_id", "state"])
     return breakdowns.repeat_inflation(accepted(deliveries), "state")
 
 

@@ -5,24 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
 
 from blotter.functions.text import nan_count, nan_inside_word, nan_to_null
-from blotter.jobs.intake import read_json_lines, sort_messages, sort_records
-from blotter.operators.joins import union_all
-from blotter.operators.quality import daily_completeness, filled_fields, standard_rules
+from blotter.jobs.intake import sort_messages, sort_records
+from blotter.operators.quality import daily_completeness, standard_rules
+from blotter.parallel import spread
 from blotter.plans import shared_sql as sql
-from blotter.schema import LANDING_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA, save_schema
+from blotter.schema import LANDING_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
 from blotter.sources.datasets import read_export, read_incidents, read_lines, read_messages
 from blotter.sources.landing import cast_export
 from blotter.sources.parsing import accepted, parse_messages
 from blotter.storage.parquet import write_table
 from blotter.storage.scratch import scratch_folder
 
-_SCHEMAS = {"record": RECORD_SCHEMA, "landing": LANDING_SCHEMA}
-
 
 def parse_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the bus's payloads into typed records, leaving out the messages that are none."""
-    records = accepted(parse_messages(read_messages(spark, data_dir)))
-    return records.select("message_id", "received_at", *RECORD_FIELDS)
+    records = accepted(parse_messages(spread(read_messages(spark, data_dir))))
+    return records.selectExpr("message_id", "received_at", *RECORD_FIELDS)
 
 
 PARSE_FEED_RECORDS_SQL = f"SELECT message_id, received_at, {sql.FIELDS} FROM {sql.BUS_RECORDS}"
@@ -30,7 +28,8 @@ PARSE_FEED_RECORDS_SQL = f"SELECT message_id, received_at, {sql.FIELDS} FROM {sq
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each message that is no record, with the reason and its bytes, for repair and replay."""
-    quarantine = sort_messages(read_messages(spark, data_dir), scratch_folder(spark, "messages"))
+    messages = spread(read_messages(spark, data_dir))
+    _, quarantine = sort_messages(messages, scratch_folder(spark, "messages"))
     return quarantine.select("message_id", "received_at", "reason", "payload")
 
 
@@ -59,31 +58,6 @@ FROM feed_lines
 """
 
 
-def read_with_schema_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read JSON-lines files under each of two schema files, and compare what the schemas capture."""
-    root = scratch_folder(spark, "schemas")
-    read_lines(spark, data_dir).select("line_text").write.text(f"{root}/lines")
-    captured = []
-    for name, schema in _SCHEMAS.items():
-        save_schema(spark, schema, f"{root}/{name}.json")
-        records = read_json_lines(spark, f"{root}/lines", schema_file=f"{root}/{name}.json")
-        filled = filled_fields(records, schema.names)
-        captured.append(filled.select(F.lit(name).alias("schema_name"), "*"))
-    return union_all(captured)
-
-
-READ_WITH_SCHEMA_FILE_SQL = " UNION ALL ".join(
-    f"""
-SELECT '{name}' AS schema_name, field, records, filled
-FROM (
-    SELECT count(*) AS records, count(COLUMNS({schema.names}))
-    FROM {sql.parsed("feed_lines", "line_text", schema)} WHERE reason IS NULL
-) UNPIVOT (filled FOR field IN ({sql.FIELDS}))
-"""
-    for name, schema in _SCHEMAS.items()
-)
-
-
 def cast_landing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a bulk export as typed records, each naming the fields that did not convert."""
     records = cast_export(read_export(spark, data_dir))

@@ -6,9 +6,13 @@ from blotter.metrics import CITIES, STATES
 from blotter.operators.sketches import frequent_places
 from blotter.plans import shared_sql as sql
 from blotter.settings import Settings
-from blotter.sources.datasets import read_incidents, read_lines, recorded_bus, recorded_incidents
-from blotter.sources.replay import Replay
-from blotter.sources.streams import Source, WatchedFolder
+from blotter.sources.datasets import (
+    read_incidents,
+    recorded_bus,
+    recorded_folder,
+    recorded_incidents,
+)
+from blotter.sources.streams import Source
 from blotter.storage.scratch import scratch_folder
 from blotter.storage.tables import read_tallies, totals_table
 from blotter.storage.warehouse import Warehouse
@@ -40,9 +44,8 @@ GROUP BY 1, 2, 3
 
 def combined_sources_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed one table of state totals from the message bus and the watched folder at once."""
-    files = Replay.of_lines(read_lines(spark, data_dir), scratch_folder(spark, "feed"), instalments=1)
-    files.release()
-    settings, warehouse = _deployment(spark, recorded_bus(data_dir), WatchedFolder(files.inbox))
+    sources = recorded_bus(spark, data_dir), recorded_folder(spark, data_dir)
+    settings, warehouse = _deployment(spark, *sources)
     finish(counters.start_source_totals(spark, settings))
     return warehouse.read(counters.source_totals_table(settings))
 
@@ -59,7 +62,7 @@ WHERE state IS NOT NULL GROUP BY state
 
 def stream_counts_without_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep state and city totals in which a message that is delivered again counts once."""
-    settings, warehouse = _deployment(spark, recorded_bus(data_dir))
+    settings, warehouse = _deployment(spark, recorded_bus(spark, data_dir))
     finish(start_distinct_totals(spark, settings))
     return read_tallies(warehouse.snapshot(), totals_table, [STATES, CITIES]).drop("time")
 
@@ -73,7 +76,7 @@ UNPIVOT (place FOR metric IN (state, city_or_county)) GROUP BY ALL
 
 def stream_publish_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count records by the hour in which they were published, and set late deliveries apart."""
-    settings, warehouse = _deployment(spark, recorded_bus(data_dir))
+    settings, warehouse = _deployment(spark, recorded_bus(spark, data_dir))
     finish(counters.start_published_counts(spark, settings))
     return warehouse.read(counters.PUBLISHED_COUNTS)
 
@@ -88,7 +91,7 @@ FROM {sql.BUS_RECORDS} GROUP BY 1, 2
 
 def stream_upsert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every incident's current version: start from the archived records, upsert the feed."""
-    settings, warehouse = _deployment(spark, recorded_bus(data_dir))
+    settings, warehouse = _deployment(spark, recorded_bus(spark, data_dir))
     corrections.seed_incidents(warehouse, read_incidents(spark, data_dir))
     finish(corrections.start_upserts(spark, settings))
     return corrections.read_current_incidents(warehouse).select(
@@ -111,7 +114,7 @@ FROM versions QUALIFY origin = max(origin) OVER (PARTITION BY incident_id)
 
 def stream_corrected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep state totals in which a correction replaces the earlier report, also across states."""
-    settings, warehouse = _deployment(spark, recorded_bus(data_dir))
+    settings, warehouse = _deployment(spark, recorded_bus(spark, data_dir))
     finish(corrections.start_corrected_totals(spark, settings))
     return corrections.read_corrected_totals(warehouse)
 

@@ -5,6 +5,7 @@ rejected message, not as a changed column type.
 """
 
 import json
+import re
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -12,6 +13,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from blotter.storage import files
 
 
+def check_name(name: str) -> None:
+    """Refuse a name that could not stand as it is in a table's or a column's name."""
+    if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
+        raise ValueError(f"{name!r} must be a letter followed by letters, digits or underscores")
+
+
 def columns(**types: str) -> StructType:
     """A schema of nullable columns, from names and Spark type names."""
     schema = StructType()

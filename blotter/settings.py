@@ -8,10 +8,10 @@ from typing import Any
 
 from blotter.functions.times import HOUR, MINUTE
 from blotter.metrics import STANDARD_METRICS, ConditionCount, KeyCount, Metric
-from blotter.sources.streams import MessageBus, RecordFolder, Source, WatchedFolder
+from blotter.sources.streams import LineLog, MessageBus, RecordFolder, Source, WatchedFolder
 
 _FOLDERS = ("warehouse", "archive", "set_aside", "checkpoint")
-_SOURCE_KINDS = {"bus": MessageBus, "folder": WatchedFolder, "records": RecordFolder}
+_SOURCE_KINDS = {kind.name: kind for kind in (MessageBus, WatchedFolder, LineLog, RecordFolder)}
 
 
 class Mode(StrEnum):
@@ -85,7 +85,7 @@ class Settings:
     def from_file(cls, path: str) -> "Settings":
         """Read a TOML file whose keys are the attributes above; ``root`` stands for all folders.
 
-        Each ``[[sources]]`` has a ``kind`` (``bus``, ``folder`` or ``records``). Each
+        Each ``[[sources]]`` has a ``kind`` (``bus``, ``folder``, ``lines`` or ``records``). Each
         ``[[metrics]]`` is a condition count if it has a ``test``, and else a count per value.
         """
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))

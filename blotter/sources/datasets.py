@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.parallel import tasks_to_fill_cores
 from blotter.schema import LANDING_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA, RECEIVED_RECORD_SCHEMA
-from blotter.sources.streams import MessageBus, RecordFolder
+from blotter.sources.streams import LineLog, MessageBus, RecordFolder
 from blotter.storage.parquet import read_table, table_path
 
 
@@ -27,9 +28,16 @@ def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incident_landing", LANDING_SCHEMA)
 
 
-def recorded_bus(data_dir: str) -> MessageBus:
+def recorded_bus(spark: SparkSession, data_dir: str) -> MessageBus:
     """The recorded deliveries as a stream source, read where they lie."""
-    return MessageBus(_as_pattern(data_dir, "feed_messages"))
+    tasks = tasks_to_fill_cores(read_messages(spark, data_dir))
+    return MessageBus(_as_pattern(data_dir, "feed_messages"), parse_tasks=tasks)
+
+
+def recorded_folder(spark: SparkSession, data_dir: str) -> LineLog:
+    """The recorded lines of the watched folder as a stream source, read where they lie."""
+    tasks = tasks_to_fill_cores(read_lines(spark, data_dir))
+    return LineLog(_as_pattern(data_dir, "feed_lines"), name="folder", parse_tasks=tasks)
 
 
 def recorded_incidents(data_dir: str) -> RecordFolder:

@@ -10,11 +10,11 @@ in an integer field for an error, and does not say what kind of error it met. So
 """
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from blotter.functions.text import decode_utf8, nan_to_null
 from blotter.schema import RECORD_FIELDS, RECORD_SCHEMA
@@ -22,15 +22,21 @@ from blotter.schema import RECORD_FIELDS, RECORD_SCHEMA
 BLANK = "blank"
 MALFORMED = "malformed"
 WRONG_TYPE = "wrong_type"
+REASONS = (BLANK, MALFORMED, WRONG_TYPE)
 
 # Random, so that no message can close the envelope itself and hide text behind it.
 _SEAL = f"seal_{secrets.token_hex(8)}"
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
+_SEALED_TEXT = f"""concat('{{"{_SEAL}":[', _text, ',{{"{_SEAL}":true}}]}}')"""
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'error')"""
+
+# SQL on the ``parsed`` envelope.
+_RECORD = f"get(parsed.{_SEAL}, 0)"
+_IS_ONE_OBJECT = f"""(
+    parsed.error IS NULL AND {_RECORD} IS NOT NULL AND get(parsed.{_SEAL}, 1).{_SEAL} IS TRUE)"""
 
 # The field types that a record can have, and the type in which each is read. A double holds every
 # 32-bit integer, but only a variant holds every 64-bit one.
@@ -56,38 +62,27 @@ def parse_text(
     null, and so are fractions and overflows in integer fields. Text fields take any JSON value.
     Naming only some ``fields`` saves work and changes no verdict.
     """
-    if unknown := {field.dataType.simpleString() for field in schema} - _READ_AS.keys():
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    if unknown := set(types.values()) - _READ_AS.keys():
         raise TypeError(f"record fields cannot be of type {', '.join(sorted(unknown))}")
-    fields = schema.names if fields is None else fields
-    typed = [field for field in schema if not isinstance(field.dataType, StringType)]
-    read_as = {
-        field.name: _READ_AS[field.dataType.simpleString()]
-        for field in schema
-        if field in typed or field.name in fields
-    }
-    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), nan_to_null(text), F.lit(f',{{"{_SEAL}":true}}]}}'))
-    first = F.col("_parsed")
-    again = _parse_sealed(sealed, {field.name: "variant" for field in typed})
-
-    def judge(second: Column) -> Column:
-        variants = [field for field in typed if read_as[field.name] == "variant"]
-        return (
-            F.when(_is_one_object(first), F.when(_is_mistyped(first, variants), WRONG_TYPE))
-            .when(_is_one_object(second), F.when(_is_mistyped(second, typed), WRONG_TYPE))
-            .when(text.rlike(r"[^ \t\r\n]"), MALFORMED)
-            .otherwise(BLANK)
-        )
-
-    # Each step is a one-row generator, because Spark would copy a plain expression, and with it the
-    # whole parse, into every filter that is later put on the result.
-    reasons = F.transform(F.array(F.when(first["error"].isNotNull(), again)), judge)
-    records = (
-        rows.withColumn("_parsed", F.explode(F.array(_parse_sealed(sealed, read_as))))
-        .withColumn("reason", F.explode(reasons))
-        .withColumn("_parsed", F.explode(F.array(_record(first))))
+    wanted = {name: types[name] for name in (schema.names if fields is None else fields)}
+    checked = {name: kind for name, kind in types.items() if kind != "string"}
+    unchecked = {name: kind for name, kind in checked.items() if _READ_AS[kind] == "variant"}
+    read_as = {name: _READ_AS[kind] for name, kind in (wanted | checked).items()}
+
+    fault = rf"""CASE
+        WHEN {_IS_ONE_OBJECT} THEN IF({_is_mistyped(checked)}, '{WRONG_TYPE}', NULL)
+        WHEN _text RLIKE '[^ \t\r\n]' THEN '{MALFORMED}'
+        ELSE '{BLANK}' END"""
+    second_look = _parse(dict.fromkeys(checked, "variant"), fault)
+    reason = f"IF(NOT {_IS_ONE_OBJECT} OR {_is_mistyped(unchecked)}, {second_look}[0], NULL)"
+    # A generator, because Spark would copy a plain expression, and with it the whole parse, into
+    # every filter that is later put on the result.
+    judged = rows.withColumn("_text", nan_to_null(text)).selectExpr(
+        "*", f"inline({_parse(read_as, f'struct({reason}, {_RECORD})')}) AS (reason, _record)"
     )
-    values = [f"{_narrowed(f'_parsed.`{name}`', schema[name])} AS `{name}`" for name in fields]
-    return records.selectExpr("*", *values).drop("_parsed")
+    values = [f"{_narrowed(name, kind)} AS `{name}`" for name, kind in wanted.items()]
+    return judged.selectExpr("* EXCEPT (_text, _record)", *values)
 
 
 def parse_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
@@ -97,12 +92,12 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The parsed rows that are records."""
-    return parsed.where(F.col("reason").isNull()).drop("reason")
+    return parsed.where("reason IS NULL").drop("reason")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The parsed rows that are not records, as they came in and with their ``reason``."""
-    return parsed.where(F.col("reason").isNotNull()).drop(*RECORD_FIELDS)
+    return parsed.where("reason IS NOT NULL").drop(*RECORD_FIELDS)
 
 
 def stop_at_rejects(parsed: DataFrame) -> DataFrame:
@@ -111,38 +106,30 @@ def stop_at_rejects(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", F.when(F.col("reason").isNotNull(), error).cast("string"))
 
 
-def _parse_sealed(sealed: Column, types: dict[str, str]) -> Column:
-    members = "".join(f"`{name}`: {type_name}, " for name, type_name in types.items())
+def _parse(types: Mapping[str, str], outcome: str) -> str:
+    """SQL for an array of one ``outcome``, which may look at the ``parsed`` text many times."""
+    members = "".join(f"`{name}`: {kind}, " for name, kind in types.items())
     envelope = f"{_SEAL} array<struct<{members}{_SEAL}: boolean>>, error string"
-    return F.from_json(sealed, envelope, _STRICT_JSON)
-
-
-def _record(parsed: Column) -> Column:
-    return F.get(parsed[_SEAL], 0)
-
-
-def _is_one_object(parsed: Column) -> Column:
-    return parsed["error"].isNull() & _record(parsed).isNotNull() & F.get(parsed[_SEAL], 1)[_SEAL]
-
-
-def _is_mistyped(parsed: Column, variants: Sequence[StructField]) -> Column:
-    record = _record(parsed)
+    parsed = f"from_json({_SEALED_TEXT}, '{envelope}', {_STRICT_JSON})"
+    return f"transform(array({parsed}), parsed -> {outcome})"
 
-    def holds_other_than(kinds: str, names: list[str]) -> Column:
-        values = F.array(*(record[name] for name in names)).cast("array<variant>")
-        return F.exists(values, lambda x: ~F.schema_of_variant(x).rlike(f"^(VOID|{kinds})"))
 
-    booleans = [field.name for field in variants if isinstance(field.dataType, BooleanType)]
-    numbers = [field.name for field in variants if field.name not in booleans]
-    no_number = holds_other_than("BIGINT|DECIMAL|DOUBLE", numbers)
-    return no_number | holds_other_than("BOOLEAN", booleans) if booleans else no_number
+def _is_mistyped(types: Mapping[str, str]) -> str:
+    """SQL for whether one of these fields, read as variants, holds a value of another kind."""
+    tests = [
+        f"schema_of_variant({_RECORD}.`{name}`) NOT RLIKE "
+        f"'^(VOID|{'BOOLEAN' if kind == 'boolean' else 'BIGINT|DECIMAL|DOUBLE'})'"
+        for name, kind in types.items()
+    ]
+    return " OR ".join(tests) or "false"
 
 
-def _narrowed(value: str, field: StructField) -> str:
-    """SQL that brings a value from the type in which it was read to that of its field."""
-    if field.dataType.simpleString() == "int":
+def _narrowed(name: str, kind: str) -> str:
+    """SQL that brings a field from the type in which it was read to its own."""
+    value = f"_record.`{name}`"
+    if kind == "int":
         return f"IF({value} = rint({value}), try_cast({value} AS INT), NULL)"
-    if field.dataType.simpleString() == "bigint":
+    if kind == "bigint":
         # A variant prints 2.0 as 2, so its text converts exactly. Only exponent forms are doubles.
         double = f"try_cast({value} AS DOUBLE)"
         return f"""coalesce(

@@ -4,24 +4,69 @@ A delivery has its ``source``, an envelope (``message_id``, ``published_at``, ``
 ``payload``), the ``reason`` to reject it, which is null for a record, and the record's fields.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from blotter.functions.times import utc_moment
-from blotter.schema import MESSAGE_SCHEMA, RECEIVED_RECORD_SCHEMA, RECORD_FIELDS
+from blotter.operators.joins import union_all
+from blotter.schema import (
+    LINE_SCHEMA,
+    MESSAGE_SCHEMA,
+    RECEIVED_RECORD_SCHEMA,
+    RECORD_FIELDS,
+    check_name,
+)
 from blotter.sources.parsing import parse_messages
 
-# A backlog is worked off in micro-batches of at most this much input.
-MAX_BYTES_PER_TRIGGER = 128 * 1024**3
+# A backlog is worked off in micro-batches of at most this much input per core of the cluster.
+MAX_TRIGGER_BYTES_PER_CORE = 64 * 1024**2
 
 
 @dataclass(frozen=True)
-class MessageBus:
+class Source(ABC):
+    """Something that a stream job reads.
+
+    Attributes:
+        path: Folder to watch, with all its subfolders.
+        name: Tells the sources of one job apart.
+        options: For Spark's stream reader, such as ``maxFilesPerTrigger``.
+        parse_tasks: Spread each micro-batch over this many tasks for parsing. That costs a shuffle
+            and pays where the input comes in far fewer files or partitions than there are cores.
+    """
+
+    path: str | None = None
+    name: str = "source"
+    options: Mapping[str, str] = field(default_factory=dict)
+    parse_tasks: int | None = None
+
+    def __post_init__(self) -> None:
+        check_name(self.name)
+
+    @abstractmethod
+    def read(self, spark: SparkSession, fields: Sequence[str]) -> DataFrame:
+        """The stream of deliveries, with these fields of the record."""
+
+    def _files(self, spark: SparkSession) -> DataStreamReader:
+        # Spark would silently skip a file that is moved in with a modification time a week old.
+        defaults = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        if "maxFilesPerTrigger" not in self.options:
+            cores = spark.sparkContext.defaultParallelism
+            defaults["maxBytesPerTrigger"] = cores * MAX_TRIGGER_BYTES_PER_CORE
+        return spark.readStream.options(**{**defaults, **self.options})
+
+    def _parsed(self, messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+        if self.parse_tasks:
+            messages = messages.repartition(self.parse_tasks)
+        return parse_messages(messages, fields)
+
+
+@dataclass(frozen=True)
+class MessageBus(Source):
     """Messages whose binary payload is one record.
 
     By default they are read from Parquet files under ``path``. For a broker, leave ``path`` out,
@@ -29,16 +74,13 @@ class MessageBus:
     expressions, for instance ``columns={"payload": "value", "published_at": "timestamp", ...}``.
     """
 
-    path: str | None = None
+    name: str = "bus"
     format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
     columns: Mapping[str, str] = field(default_factory=dict)
-    name: str = "bus"
 
     def read(self, spark: SparkSession, fields: Sequence[str]) -> DataFrame:
-        """The stream of parsed messages."""
         if self.path:
-            reader = _file_stream(spark, self.options).schema(MESSAGE_SCHEMA)
+            reader = self._files(spark).schema(MESSAGE_SCHEMA)
         else:
             reader = spark.readStream.options(**self.options)
         messages = reader.load(self.path, self.format).selectExpr(
@@ -46,48 +88,47 @@ class MessageBus:
         )
         zoned = [name for name, type_name in messages.dtypes if type_name == "timestamp"]
         in_utc = messages.withColumns({name: utc_moment(F.col(name)) for name in zoned})
-        return parse_messages(in_utc, fields)
+        return self._parsed(in_utc, fields)
 
 
 @dataclass(frozen=True)
-class WatchedFolder:
+class WatchedFolder(Source):
     """Text files with one record per line, each file taken once.
 
     A line is received when its file was last modified. Copying files changes that, so files under
     a folder ``landed=<seconds since 1970>`` count as received at that time instead.
     """
 
-    path: str
-    options: Mapping[str, str] = field(default_factory=dict)
     name: str = "folder"
 
     def read(self, spark: SparkSession, fields: Sequence[str]) -> DataFrame:
-        """The stream of parsed lines."""
         stated = F.regexp_extract("_metadata.file_path", r"/landed=(-?\d+)/", 1).try_cast("long")
         modified = F.col("_metadata.file_modification_time")
         landed_at = utc_moment(F.coalesce(F.timestamp_seconds(stated), modified))
-        lines = _file_stream(spark, self.options).text(self.path, lineSep="\n")
-        messages = lines.select(
-            F.lit(None).cast("long").alias("message_id"),
-            landed_at.alias("published_at"),
-            landed_at.alias("received_at"),
-            F.col("value").cast("binary").alias("payload"),
-        )
-        return parse_messages(messages, fields)
+        lines = self._files(spark).text(self.path, lineSep="\n")
+        return self._parsed(_as_messages(lines, F.col("value"), landed_at), fields)
 
 
 @dataclass(frozen=True)
-class RecordFolder:
+class LineLog(Source):
+    """Parquet files in which the lines of a watched folder were recorded with their landing time."""
+
+    name: str = "lines"
+
+    def read(self, spark: SparkSession, fields: Sequence[str]) -> DataFrame:
+        lines = self._files(spark).schema(LINE_SCHEMA).parquet(self.path)
+        return self._parsed(_as_messages(lines, F.col("line_text"), F.col("landed_at")), fields)
+
+
+@dataclass(frozen=True)
+class RecordFolder(Source):
     """Parquet files of records that are already typed and have their ``received_at``."""
 
-    path: str
-    options: Mapping[str, str] = field(default_factory=dict)
     name: str = "records"
 
     def read(self, spark: SparkSession, fields: Sequence[str]) -> DataFrame:
-        """The stream of records, in an empty envelope."""
-        reader = _file_stream(spark, self.options).schema(RECEIVED_RECORD_SCHEMA)
-        return reader.parquet(self.path).selectExpr(
+        records = self._files(spark).schema(RECEIVED_RECORD_SCHEMA).parquet(self.path)
+        return records.selectExpr(
             "CAST(NULL AS BIGINT) AS message_id",
             "received_at AS published_at",
             "received_at",
@@ -97,22 +138,19 @@ class RecordFolder:
         )
 
 
-Source = MessageBus | WatchedFolder | RecordFolder
-
-
 def read_deliveries(
     spark: SparkSession, sources: Sequence[Source], fields: Sequence[str] = RECORD_FIELDS
 ) -> DataFrame:
     """One stream of the deliveries of all sources. Spark records each source's own progress."""
-    streams = [
+    return union_all(
         source.read(spark, fields).withColumn("source", F.lit(source.name)) for source in sources
-    ]
-    return reduce(DataFrame.unionByName, streams)
+    )
 
 
-def _file_stream(spark: SparkSession, options: Mapping[str, str]) -> DataStreamReader:
-    # Spark would silently skip a file that is moved in with a modification time over a week old.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    if "maxFilesPerTrigger" not in options:
-        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
-    return reader.options(**options)
+def _as_messages(lines: DataFrame, text: Column, landed_at: Column) -> DataFrame:
+    return lines.select(
+        F.lit(None).cast("long").alias("message_id"),
+        landed_at.alias("published_at"),
+        landed_at.alias("received_at"),
+        text.cast("binary").alias("payload"),
+    )

@@ -7,11 +7,12 @@
 A batch can arrive spread over several micro-batches. Each writes its own ``step`` folder inside
 the batch, so a replay overwrites exactly what it wrote before and late records rewrite nothing.
 
-The archive never deletes. What retention retires, or a rewrite supersedes, is entered in a log
-that :meth:`Archive.read` honours; freeing the space is left to the storage's lifecycle rules.
+Retention deletes nothing. It enters batches in a log that :meth:`Archive.read` honours, and from
+which the storage's lifecycle rules can free the space.
 """
 
 import math
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,15 +25,16 @@ from blotter.storage import files
 from blotter.storage.parquet import no_rows, read_if_present, replace_partitions
 from blotter.storage.steps import Step, append_once
 
+ARCHIVED_COLUMNS = (*RECEIVED_RECORD_SCHEMA.names, "time")
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 _BATCH_FOLDERS = columns(batch_date="string", batch_hour="string", time="string")
 _DAY_SCHEMA = StructType([*RECEIVED_RECORD_SCHEMA, *_BATCH_FOLDERS])
 _SCHEMA = StructType([*_DAY_SCHEMA, *columns(step="string")])
 _RETIRED_SCHEMA = columns(time="string", records="long")
-_SUPERSEDED_SCHEMA = columns(time="string", step="string")
+_EMPTIED_SCHEMA = columns(time="string", step="string")
 
-_WHOLE_BATCH = Step("whole")
+_HISTORY = Step("history")
 
 
 class Archive:
@@ -42,14 +44,11 @@ class Archive:
         self.spark = spark
         self.root = root
         self._retired_log = f"{root}/_logs/retired"
-        self._superseded_log = f"{root}/_logs/superseded"
+        self._emptied_log = f"{root}/_logs/emptied"
 
-    def add(self, records: DataFrame, step: Step = _WHOLE_BATCH) -> None:
+    def add(self, records: DataFrame, step: Step = _HISTORY) -> None:
         """Archive records under their batches, replacing what the same step wrote there before."""
-        placed = records.select(*RECEIVED_RECORD_SCHEMA.names, "time").withColumns(
-            {"batch_date": date_of("time"), "batch_hour": hour_of("time")}
-        )
-        append_once(placed, self.root, step, *_BATCH_FOLDERS.names)
+        append_once(_placed(records), self.root, step, *_BATCH_FOLDERS.names)
 
     def read(self, date: str | None = None, hour: str | None = None) -> DataFrame:
         """The records of all batches, or of one date or hour, whose folder alone is listed."""
@@ -60,28 +59,33 @@ class Archive:
         if not files.exists(self.spark, path):
             return no_rows(self.spark, _SCHEMA)
         records = self.spark.read.schema(_SCHEMA).option("basePath", self.root).parquet(path)
-        if retired_until := self._retired_until():
+        if retired_until := self.retired_until():
             records = records.where(F.col("time") > retired_until)
-        if files.exists(self.spark, self._superseded_log):
-            superseded = self.spark.read.schema(_SUPERSEDED_SCHEMA).parquet(self._superseded_log)
-            records = records.join(superseded, _SUPERSEDED_SCHEMA.names, "left_anti")
+        if files.exists(self.spark, self._emptied_log):
+            emptied = self.spark.read.schema(_EMPTIED_SCHEMA).parquet(self._emptied_log)
+            records = records.join(emptied, _EMPTIED_SCHEMA.names, "left_anti")
         return records
 
-    def batch_sizes(self) -> DataFrame:
-        """``time`` and ``records`` of every batch. Only Parquet footers are read."""
-        return self.read().groupBy("time").agg(F.count("*").alias("records"))
+    def batch_sizes(self, date: str | None = None) -> DataFrame:
+        """``time`` and ``records`` of every batch, or of one date's. No record field is read."""
+        return self.read(date).groupBy("time").agg(F.count("*").alias("records"))
 
     def rewrite_day(self, date: str, reprocess: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the batches of one day by ``reprocess`` of their records; touch no other file.
 
-        A batch for which ``reprocess`` returns no record at all stays as it is.
+        ``reprocess`` may change and drop records, but must leave each its ``time`` and ``step``.
         """
-        self.add(reprocess(self.read(date).select(*RECEIVED_RECORD_SCHEMA.names, "time")))
-        steps = self.read(date).select("time", "step").distinct()
-        is_whole = F.col("step") == str(_WHOLE_BATCH)
-        superseded = steps.where(~is_whole).join(steps.where(is_whole), "time", "left_semi")
-        if not superseded.isEmpty():
-            superseded.write.mode("append").parquet(self._superseded_log)
+        before = self.read(date)
+        old_files = set(before.inputFiles())
+        records = _placed(reprocess(before.selectExpr(*ARCHIVED_COLUMNS, "step")), "step")
+        folders = [*_BATCH_FOLDERS.names, "step"]
+        replace_partitions(records.hint("rebalance", *folders), self.root, *folders)
+
+        # Spark overwrites only the folders that get a record. Readers must skip any others.
+        after = self.read(date)
+        if stale := {posixpath.basename(x) for x in old_files.intersection(after.inputFiles())}:
+            emptied = after.where(F.col("_metadata.file_name").isin(stale)).select("time", "step")
+            emptied.distinct().write.mode("append").parquet(self._emptied_log)
 
     def retire_all_but(self, newest: int) -> None:
         """Keep that many of the latest batches, and log the older ones as retired.
@@ -91,8 +95,7 @@ class Archive:
         if newest < 1:
             raise ValueError("retention must keep at least one batch")
         sizes = self.batch_sizes()
-        last_to_go = sizes.orderBy(F.desc("time")).offset(newest).first()
-        if last_to_go:
+        if last_to_go := sizes.orderBy(F.desc("time")).offset(newest).first():
             retired = sizes.where(F.col("time") <= last_to_go["time"])
             retired.write.mode("append").parquet(self._retired_log)
 
@@ -100,8 +103,14 @@ class Archive:
         """The log of retired batches: ``time``, and the ``records`` that went with it."""
         return read_if_present(self.spark, self._retired_log, _RETIRED_SCHEMA)
 
+    def retired_until(self) -> str | None:
+        """The time of the last retired batch; None while the archive holds the whole history."""
+        if not files.exists(self.spark, self._retired_log):
+            return None
+        return self.retired().agg(F.max("time")).first()[0]
+
     def compact_into(self, target: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-        """Copy the archive into a folder per day, in files of about ``file_bytes``; return the copy.
+        """Copy the archive into a folder per day, in files of about ``file_bytes``; return it.
 
         A day never gets more files than it had, and each file is written by its own task.
         """
@@ -115,20 +124,27 @@ class Archive:
             slot = F.create_map(*slots)[F.col("batch_date")]
             spread = F.xxhash64("_metadata.file_path", "_metadata.row_index")
             placed = records.withColumn("task", (slot[0] + F.pmod(spread, slot[1])).cast("int"))
-            by_task = placed.repartitionById(tasks, "task").select(*_DAY_SCHEMA.names)
+            by_task = placed.repartitionById(tasks, "task").selectExpr(*_DAY_SCHEMA.names)
             in_order = by_task.sortWithinPartitions("batch_date", "time")
             replace_partitions(in_order, target, "batch_date")
         return read_if_present(self.spark, target, _DAY_SCHEMA)
 
-    def _retired_until(self) -> str | None:
-        if not files.exists(self.spark, self._retired_log):
-            return None
-        return self.retired().agg(F.max("time")).first()[0]
-
 
 def files_per_day(archived: DataFrame) -> DataFrame:
     """``files`` and ``bytes`` per ``batch_date`` of an archive, or its compacted copy, as read."""
+    if not archived.inputFiles():
+        return no_rows(archived.sparkSession, columns(batch_date="string", files="long", bytes="long"))
     sizes = archived.select("batch_date", "_metadata.file_path", "_metadata.file_size").distinct()
     return sizes.groupBy("batch_date").agg(
         F.count("*").alias("files"), F.sum("file_size").alias("bytes")
     )
+
+
+def without_repeats(records: DataFrame) -> DataFrame:
+    """For :meth:`Archive.rewrite_day`: equal records once, in the first step that had them."""
+    return records.groupBy(*ARCHIVED_COLUMNS).agg(F.min("step").alias("step"))
+
+
+def _placed(records: DataFrame, *others: str) -> DataFrame:
+    folders = {"batch_date": date_of("time"), "batch_hour": hour_of("time")}
+    return records.selectExpr(*ARCHIVED_COLUMNS, *others).withColumns(folders)

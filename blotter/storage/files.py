@@ -1,10 +1,16 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import posixpath
+import threading
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file, but local disks and object stores do not. There,
+# this lock at least keeps the streams of one application from taking the same name.
+_RENAMING = threading.Lock()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -12,12 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    system, target = _resolve(spark, path)
-    system.mkdirs(target)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, target = _resolve(spark, path)
@@ -29,34 +29,21 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small file appear whole or not at all. An existing file is never replaced."""
-    draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
-    system, target = _resolve(spark, draft)
-    stream = system.create(target)
+    """Make a small file appear whole or not at all. An existing file is a ``FileExistsError``."""
+    system, target = _resolve(spark, path)
+    _, draft = _resolve(spark, f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}")
+    stream = system.create(draft)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    try:
-        move(spark, draft, path)
-    except FileExistsError:
-        remove_own(spark, draft)
-        raise
-
-
-def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename a file or folder to a name that is still free."""
-    system, target = _resolve(spark, destination)
-    if system.exists(target) or not system.rename(_resolve(spark, source)[1], target):
-        raise FileExistsError(destination)
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete what the caller itself created, under a fresh name, earlier in this run."""
-    system, target = _resolve(spark, path)
-    system.delete(target, True)
+    with _RENAMING:
+        if not system.exists(target) and system.rename(draft, target):
+            return
+    system.delete(draft, False)
+    raise FileExistsError(path) if system.exists(target) else OSError(f"cannot write {path}")
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

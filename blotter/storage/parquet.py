@@ -1,6 +1,7 @@
 """Plain Parquet tables, each at ``<folder>/<name>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.storage import files
@@ -22,19 +23,32 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return read_table(rows.sparkSession, folder, name, rows.schema)
 
 
+def write_apart(rows: DataFrame, is_faulty: Column, folder: str) -> tuple[DataFrame, DataFrame]:
+    """In one pass, write the new tables ``table=clean`` and ``table=quarantine``; return them."""
+    labelled = rows.withColumn("table", F.when(is_faulty, "quarantine").otherwise("clean"))
+    labelled.write.partitionBy("table").parquet(folder)
+    clean, quarantine = (
+        read_if_present(rows.sparkSession, f"{folder}/table={name}", rows.schema)
+        for name in ("clean", "quarantine")
+    )
+    return clean, quarantine
+
+
 def replace_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
     """Write the partitions that ``rows`` holds and leave all others, so a rerun adds nothing."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Overwriting moves every partition a second time, which a table's first load can be spared.
+    mode = "overwrite" if files.exists(rows.sparkSession, path) else "append"
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partitions).parquet(path)
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table that may not have been written to yet."""
     if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
+        return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
     return no_rows(spark, schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<{schema.simpleString()}>)) LIMIT 0")

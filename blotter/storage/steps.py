@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from blotter.storage.parquet import replace_partitions
+from blotter.storage.parquet import read_if_present, replace_partitions
 
 
 @dataclass(frozen=True)
@@ -26,3 +27,19 @@ def append_once(rows: DataFrame, path: str, step: Step, *partitions: str) -> Non
     """
     balanced = rows.hint("rebalance", *partitions)
     replace_partitions(balanced.withColumn("step", F.lit(str(step))), path, *partitions, "step")
+
+
+@dataclass(frozen=True)
+class SideTable:
+    """Rows that a stream sets aside: a plain Parquet table ``<folder>/<name>`` that only grows."""
+
+    name: str
+    schema: StructType
+
+    def append(self, folder: str, rows: DataFrame, step: Step) -> None:
+        """Add the rows of one step, in place of those that it added before."""
+        append_once(rows.selectExpr(*self.schema.names), f"{folder}/{self.name}", step)
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """All rows so far."""
+        return read_if_present(spark, f"{folder}/{self.name}", self.schema)

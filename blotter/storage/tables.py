@@ -13,15 +13,16 @@ table                  columns                    holds
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from blotter.metrics import KeyCount, Metric
+from blotter.operators.counts import of_metrics
 from blotter.operators.joins import union_all
 from blotter.operators.totals import merge_totals
 from blotter.schema import columns
-from blotter.storage.warehouse import Snapshot, Table
+from blotter.storage.warehouse import Snapshot, Table, append_rows
 
 NULL_KEY_COUNTS = Table("null_key_counts", columns(metric="string", count="long", time="string"))
 
@@ -34,8 +35,8 @@ def batch_table(metric: Metric) -> Table:
     """
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        revisions = changes.withColumn("latest", F.max("commit").over(Window.partitionBy("time")))
-        return stored.unionByName(revisions.where("commit = latest").select(*stored.columns))
+        revisions = changes.selectExpr("*", "max(commit) OVER (PARTITION BY time) AS _latest")
+        return append_rows(stored, revisions.where("commit = _latest").drop("_latest"))
 
     return Table(f"{metric.name}_batch", _stored_schema(metric), merge)
 
@@ -50,6 +51,11 @@ def totals_table(metric: KeyCount) -> Table:
     )
 
 
+def totals_tables(metrics: Sequence[KeyCount]) -> list[Table]:
+    """All tables that :func:`totals_rows` fills for these metrics."""
+    return [*map(totals_table, metrics), NULL_KEY_COUNTS] if metrics else []
+
+
 def staging_table(metric: KeyCount) -> Table:
     """Batch counts that were written but not merged yet. Merging appends."""
     return Table(f"{metric.name}_staging", _stored_schema(metric))
@@ -61,11 +67,8 @@ def sums_table(
     """A table with one row per key. Merging adds to ``sums`` and keeps the greatest ``latest``."""
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(changes.drop("commit"))
-            .groupBy(*keys)
-            .agg(*(F.sum(x).alias(x) for x in sums), *(F.max(x).alias(x) for x in latest))
-        )
+        figures = [*(F.sum(x).alias(x) for x in sums), *(F.max(x).alias(x) for x in latest)]
+        return append_rows(stored, changes).groupBy(*keys).agg(*figures)
 
     types = {column: "long" if column in sums else "string" for column in (*keys, *sums, *latest)}
     return Table(name, columns(**types), merge)
@@ -78,27 +81,16 @@ def batch_rows(tallies: DataFrame, metrics: Sequence[Metric]) -> dict[Table, Dat
 
 def totals_rows(tallies: DataFrame, metrics: Sequence[KeyCount]) -> dict[Table, DataFrame]:
     """Deal tallies out to the totals tables, and those of null keys to their side table."""
-    has_key = F.col("place").isNotNull()
-    rows = {totals_table(metric): _as_stored(tallies.where(has_key), metric) for metric in metrics}
-    unkeyed = tallies.where(~has_key & F.col("metric").isin([metric.name for metric in metrics]))
-    return {**rows, NULL_KEY_COUNTS: unkeyed.select(*NULL_KEY_COUNTS.schema.names)}
+    keyed = [_as_stored(tallies.where("place IS NOT NULL"), metric) for metric in metrics]
+    unkeyed = of_metrics(tallies, metrics).where("place IS NULL")
+    return dict(zip(totals_tables(metrics), [*keyed, unkeyed.select("metric", "count", "time")]))
 
 
 def read_tallies(
     snapshot: Snapshot, table_of: Callable[[Metric], Table], metrics: Sequence[Metric]
 ) -> DataFrame:
-    """All rows of the metrics' per-batch or totals tables, as tallies."""
-    return union_all(
-        snapshot.read(table_of(metric)).select(
-            F.lit(metric.name).alias("metric"),
-            "time",
-            (F.col(metric.field) if isinstance(metric, KeyCount) else F.lit(None))
-            .cast("string")
-            .alias("place"),
-            "count",
-        )
-        for metric in metrics
-    )
+    """All rows of the metrics' per-batch, totals or staging tables, as tallies."""
+    return union_all(_as_tallies(snapshot.read(table_of(metric)), metric) for metric in metrics)
 
 
 def _stored_schema(metric: Metric) -> StructType:
@@ -107,5 +99,10 @@ def _stored_schema(metric: Metric) -> StructType:
 
 
 def _as_stored(tallies: DataFrame, metric: Metric) -> DataFrame:
-    rows = tallies.where(F.col("metric") == metric.name).withColumnRenamed("place", metric.field)
-    return rows.select(*_stored_schema(metric).names)
+    key = [f"place AS {metric.field}"] if isinstance(metric, KeyCount) else []
+    return of_metrics(tallies, [metric]).selectExpr(*key, "count", "time")
+
+
+def _as_tallies(stored: DataFrame, metric: Metric) -> DataFrame:
+    key = metric.field if isinstance(metric, KeyCount) else "string(NULL)"
+    return stored.selectExpr(f"'{metric.name}' AS metric", "time", f"{key} AS place", "count")

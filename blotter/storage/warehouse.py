@@ -1,25 +1,21 @@
-"""Metric tables on plain Parquet that can be merged into while they are being read.
+"""Metric tables as Parquet folders that can be added to while they are being read.
 
 Parquet has no ``MERGE``, and overwriting a table in place loses it in a crash and breaks its
-readers. So each write goes to a new folder, and a small numbered manifest names the folders that
-make up each table::
+readers. So Spark writes each change to a new folder, and a small numbered file lists the folders
+that count::
 
-    <root>/_manifests/0000000007.json
+    <root>/_commits/0000000007.json
     <root>/state_totals/commit=0000000007-<random>/part-*.parquet
 
-Publishing the manifest is the commit. All tables of a micro-batch therefore change together, and
-since the manifest also names each writer's last step, a replayed micro-batch is not added twice.
-A plain ``<root>/<name>.parquet`` left by earlier runs is the table's starting content; it is read
-where it lies and never changed.
+All tables of a micro-batch therefore change together, and since the file also names each writer's
+last step, a replayed micro-batch is not added twice. A plain ``<root>/<name>.parquet`` left by
+earlier runs is the table's starting content. Nothing is ever changed or deleted once written.
 """
 
-import copy
 import json
-import time
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,13 +27,21 @@ from blotter.storage import files
 from blotter.storage.parquet import no_rows
 from blotter.storage.steps import Step
 
+# A table's change folders are folded into one whenever this many of like size have gathered.
+FOLD_EVERY = 8
+
 
 class MissingTableError(LookupError):
     """The table was neither created in this warehouse nor left there by earlier runs."""
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer committed first. Nothing was changed, and the work can be run again."""
+    """Another writer changed the same table first. The work had no effect and can be run again."""
+
+
+def append_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The plainest way to merge: keep all rows of both."""
+    return stored.unionByName(changes.drop("commit"))
 
 
 @dataclass(frozen=True)
@@ -45,16 +49,31 @@ class Table:
     """A named table, and what merging changes into it means.
 
     ``merge(stored, changes)`` gives the current rows. ``changes`` has an extra column ``commit``
-    that sorts in the order of writing. Changes are also merged among themselves, into an empty
-    ``stored``, so the outcome must not depend on how they are grouped. Columns that the schema
-    declares non-nullable are checked on every write.
+    that sorts in the order of writing. The changes of one commit must be valid content on their
+    own, such as one row per key, and the outcome must not depend on how commits are grouped.
+    Columns that the schema declares non-nullable are checked on every write.
     """
 
     name: str
     schema: StructType = field(compare=False)
-    merge: Callable[[DataFrame, DataFrame], DataFrame] = field(
-        default=lambda stored, changes: stored.unionByName(changes.drop("commit")), compare=False
-    )
+    merge: Callable[[DataFrame, DataFrame], DataFrame] = field(default=append_rows, compare=False)
+
+
+TableRows = Mapping[Table, DataFrame]
+
+
+@dataclass(frozen=True)
+class Folders:
+    """Where a table's rows lie, relative to the root, and how many merges its changes hold."""
+
+    stored: str | None = None
+    changes: list[str] = field(default_factory=list)
+    merges: int = 0
+
+    @property
+    def in_use(self) -> list[str]:
+        """The folders that readers open. Others of the table are left over from earlier commits."""
+        return [self.stored, *self.changes] if self.stored else self.changes
 
 
 @dataclass(frozen=True)
@@ -63,131 +82,131 @@ class Snapshot:
 
     spark: SparkSession
     root: str
-    version: int
-    manifest: dict
+    version: int = 0
+    tables: Mapping[str, Folders] = field(default_factory=dict)
+    steps: Mapping[str, int] = field(default_factory=dict)
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a table."""
-        entry = self.entry(table)
-        if table.name not in self.manifest["tables"] and not entry["stored"]:
+        folders = self._folders(table.name)
+        if table.name not in self.tables and not folders.stored:
             raise MissingTableError(f"no table {table.name} in {self.root}")
-        rows = no_rows(self.spark, table.schema)
-        if entry["stored"]:
-            rows = self.spark.read.schema(table.schema).parquet(f"{self.root}/{entry['stored']}")
-        if entry["changes"]:
-            rows = table.merge(rows, self.read_changes(table, entry["changes"]))
-        return rows.select(*table.schema.names)
+        if len(folders.in_use) < 2:
+            return self._read_folder(table, *folders.in_use)
+        stored = self._read_folder(table, folders.stored)
+        merged = table.merge(stored, self._read_changes(table, folders.changes))
+        return merged.selectExpr(*table.schema.names)
 
     def includes(self, step: Step) -> bool:
         """Whether that step's changes are already in the tables."""
-        return self.manifest["steps"].get(step.writer, -1) >= step.number
-
-    def entry(self, table: Table) -> dict:
-        """The folders of a table, relative to the root, and how many merges they hold."""
-        if table.name in self.manifest["tables"]:
-            return self.manifest["tables"][table.name]
-        plain = f"{table.name}.parquet"
-        return _entry(stored=plain if files.exists(self.spark, f"{self.root}/{plain}") else None)
+        return self.steps.get(step.writer, -1) >= step.number
 
-    def read_changes(self, table: Table, folders: list[str]) -> DataFrame:
-        """The rows of some change folders, with the ``commit`` that wrote them."""
-        schema = StructType([*table.schema, StructField("commit", StringType())])
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
-
-
-class Commit:
-    """Writes, at most one per table, that become visible together.
-
-    If the step is already in the tables, the writes do nothing.
-    """
+    def latest(self) -> "Snapshot":
+        """The tables as they are now."""
+        # Versions have no gaps, so a few probes find the last one without listing them all.
+        version, stride = self.version, 1
+        while stride:
+            if files.exists(self.spark, self._commit_path(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version == self.version:
+            return self
+        listed = json.loads(files.read_text(self.spark, self._commit_path(version)))
+        tables = {name: Folders(**folders) for name, folders in listed["tables"].items()}
+        return Snapshot(self.spark, self.root, version, tables, listed["steps"])
 
-    def __init__(self, before: Snapshot, step: Step | None, fan_in: int):
-        self.before = before
-        self.replayed = step is not None and before.includes(step)
-        self.manifest = copy.deepcopy(before.manifest)
-        self.written: list[str] = []
-        self._fan_in = fan_in
-        self._name = f"{before.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        if step is not None and not self.replayed:
-            self.manifest["steps"][step.writer] = step.number
-
-    def create(self, table: Table) -> None:
-        """Create the table if it is missing, and keep it if it exists."""
-        self.manifest["tables"].setdefault(table.name, self.before.entry(table))
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        if not self.replayed:
-            self.manifest["tables"][table.name] = _entry(stored=self._write(table, rows))
-
-    def clear(self, table: Table) -> None:
-        """Leave the table without rows."""
-        if not self.replayed:
-            self.manifest["tables"][table.name] = _entry(stored=None)
-
-    def merge(self, table: Table, changes: DataFrame) -> None:
-        """Merge changes into the table, at a cost that follows their size and not the table's.
-
-        Every ``fan_in``-th merge takes in the small folders before it, every ``fan_in**2``-th
-        also the larger ones, and so on. Readers thus open few folders, and no row is rewritten
-        more than a few times.
+    def create(self, *tables: Table) -> None:
+        """Create the tables that are missing, and keep those that exist."""
+        if missing := [table.name for table in tables if table.name not in self.tables]:
+            self._publish({name: self._folders(name) for name in missing}, step=None)
+
+    def commit(
+        self,
+        step: Step | None = None,
+        merge: TableRows | None = None,
+        replace: TableRows | None = None,
+    ) -> None:
+        """Merge into some tables and replace the content of others, all together or not at all.
+
+        Nothing happens if the step is already in the tables.
         """
-        if self.replayed:
+        if step and self.includes(step):
             return
-        entry = self.before.entry(table)
-        kept, merges = len(entry["changes"]), entry["merges"] + 1
-        span = self._fan_in
-        while merges % span == 0:
-            kept, span = kept - (self._fan_in - 1), span * self._fan_in
-        if taken_in := entry["changes"][kept:]:
-            latest = changes.select(*table.schema.names, F.lit(self._name).alias("commit"))
-            together = self.before.read_changes(table, taken_in).unionByName(latest)
-            changes = table.merge(no_rows(self.before.spark, table.schema), together)
-        folders = [*entry["changes"][:kept], self._write(table, changes)]
-        self.manifest["tables"][table.name] = {**entry, "changes": folders, "merges": merges}
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        checked = {
-            column.name: F.coalesce(
-                column.name, F.raise_error(F.lit(f"{table.name}.{column.name} must not be null"))
-            )
-            for column in table.schema
-            if not column.nullable
+        name = f"{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        writes = {
+            table.name: partial(write, table, rows, name)
+            for write, tables in ((self._merged, merge), (self._replaced, replace))
+            for table, rows in (tables or {}).items()
         }
-        folder = f"{table.name}/commit={self._name}"
-        self.written.append(folder)
-        rows.select(*table.schema.names).withColumns(checked).write.parquet(
-            f"{self.before.root}/{folder}"
-        )
+        self._publish(dict(zip(writes, side_by_side(self.spark, *writes.values()))), step)
+
+    def _replaced(self, table: Table, rows: DataFrame, commit: str) -> Folders:
+        return Folders(stored=self._write(table, rows, commit))
+
+    def _merged(self, table: Table, changes: DataFrame, commit: str) -> Folders:
+        """Write only the changes, so the cost follows their size and not the table's."""
+        before = self._folders(table.name)
+        kept = len(before.changes) - _folders_to_fold(before.merges + 1)
+        if folded := before.changes[kept:]:
+            newest = changes.select(*table.schema.names, F.lit(commit).alias("commit"))
+            together = self._read_changes(table, folded).unionByName(newest)
+            changes = table.merge(no_rows(self.spark, table.schema), together)
+        folder = self._write(table, changes, commit)
+        return Folders(before.stored, [*before.changes[:kept], folder], before.merges + 1)
+
+    def _write(self, table: Table, rows: DataFrame, commit: str) -> str:
+        def not_null(name: str) -> str:
+            return f"nvl(`{name}`, raise_error('{table.name}.{name} must not be null')) AS `{name}`"
+
+        checked = [f"`{x.name}`" if x.nullable else not_null(x.name) for x in table.schema]
+        folder = f"{table.name}/commit={commit}"
+        rows.selectExpr(*checked).write.parquet(f"{self.root}/{folder}")
         return folder
 
+    def _publish(self, changed: Mapping[str, Folders], step: Step | None) -> None:
+        """Write the next commit file. Commits that others made to other tables are kept."""
+        current = self.latest()
+        if any(current.tables.get(name) != self.tables.get(name) for name in changed):
+            raise ConcurrentWriteError(f"another writer changed {', '.join(changed)}")
+        tables = {name: asdict(folders) for name, folders in {**current.tables, **changed}.items()}
+        steps = {**current.steps, step.writer: step.number} if step else current.steps
+        text = json.dumps({"tables": tables, "steps": steps}, indent=1)
+        try:
+            files.publish_text(self.spark, self._commit_path(current.version + 1), text)
+        except FileExistsError:
+            self._publish(changed, step)
+
+    def _folders(self, name: str) -> Folders:
+        if name in self.tables:
+            return self.tables[name]
+        plain = f"{name}.parquet"
+        return Folders(stored=plain if files.exists(self.spark, f"{self.root}/{plain}") else None)
+
+    def _read_folder(self, table: Table, folder: str | None = None) -> DataFrame:
+        if folder is None:
+            return no_rows(self.spark, table.schema)
+        return self.spark.read.schema(table.schema).parquet(f"{self.root}/{folder}")
+
+    def _read_changes(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        schema = StructType([*table.schema, StructField("commit", StringType())])
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
 
-class Warehouse:
-    """The tables under one folder, for one writer at a time and any number of readers.
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:010d}.json"
 
-    Folders that this object wrote, and that a later commit made obsolete, are deleted once
-    readers have had ``grace_seconds`` to finish. Folders from other runs are never deleted.
-    """
 
-    def __init__(
-        self, spark: SparkSession, root: str, fan_in: int = 8, grace_seconds: float = 6 * 3600
-    ):
-        if fan_in < 2:
-            raise ValueError("fan_in must be at least 2")
-        self.spark = spark
-        self.root = root
-        self._fan_in = fan_in
-        self._grace_seconds = grace_seconds
-        self._last_needed: dict[str, float] = {}
+@dataclass(frozen=True)
+class Warehouse:
+    """The tables under one folder, always as of the latest commit."""
+
+    spark: SparkSession
+    root: str
 
     def snapshot(self) -> Snapshot:
-        """The tables as of the latest commit."""
-        version = self._latest_version()
-        manifest = {"tables": {}, "steps": {}}
-        if version:
-            manifest = json.loads(files.read_text(self.spark, self._manifest_path(version)))
-        return Snapshot(self.spark, self.root, version, manifest)
+        """The tables at this moment, to read several of them or to change them by what they hold."""
+        return Snapshot(self.spark, self.root).latest()
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of a table."""
@@ -195,68 +214,22 @@ class Warehouse:
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are missing, and keep those that exist."""
-        with self.commit() as commit:
-            for table in tables:
-                commit.create(table)
+        self.snapshot().create(*tables)
 
-    def merge(self, changes: Mapping[Table, DataFrame], step: Step | None = None) -> None:
+    def merge(self, changes: TableRows, step: Step | None = None) -> None:
         """Merge changes into several tables at once, unless the step is already in them."""
-        with self.commit(step) as commit:
-            side_by_side(self.spark, *(partial(commit.merge, *each) for each in changes.items()))
+        self.snapshot().commit(step, merge=changes)
 
-    def replace(self, contents: Mapping[Table, DataFrame], step: Step | None = None) -> None:
+    def replace(self, contents: TableRows, step: Step | None = None) -> None:
         """Replace the content of several tables at once, unless the step is already in them."""
-        with self.commit(step) as commit:
-            side_by_side(self.spark, *(partial(commit.replace, *each) for each in contents.items()))
+        self.snapshot().commit(step, replace=contents)
 
-    @contextmanager
-    def commit(self, step: Step | None = None) -> Iterator[Commit]:
-        """Publish the writes of the ``with`` block together, or none of them if it fails."""
-        commit = Commit(self.snapshot(), step, self._fan_in)
-        try:
-            yield commit
-        except Exception:
-            self._remove(commit.written)
-            raise
-        if commit.manifest != commit.before.manifest:
-            self._publish(commit)
-            self._remove_obsolete(commit)
-
-    def _publish(self, commit: Commit) -> None:
-        path = self._manifest_path(commit.before.version + 1)
-        try:
-            files.publish_text(self.spark, path, json.dumps(commit.manifest, indent=1))
-        except FileExistsError as error:
-            self._remove(commit.written)
-            raise ConcurrentWriteError(f"another writer changed {self.root}") from error
-
-    def _remove_obsolete(self, commit: Commit) -> None:
-        now = time.monotonic()
-        self._last_needed.update(dict.fromkeys(commit.written, now))
-        for entry in commit.before.manifest["tables"].values():
-            for folder in self._last_needed.keys() & {entry["stored"], *entry["changes"]}:
-                self._last_needed[folder] = now
-        deadline = now - self._grace_seconds
-        self._remove([folder for folder, last in self._last_needed.items() if last < deadline])
-
-    def _remove(self, own_folders: list[str]) -> None:
-        for folder in own_folders:
-            files.remove_own(self.spark, f"{self.root}/{folder}")
-            self._last_needed.pop(folder, None)
-
-    def _latest_version(self) -> int:
-        # Versions have no gaps, so a few probes find the last one without listing them all.
-        version, stride = 0, 1
-        while stride:
-            if files.exists(self.spark, self._manifest_path(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        return version
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/_manifests/{version:010d}.json"
+def _folders_to_fold(merge_number: int) -> int:
+    """As with carrying in counting: every 8th merge takes in 7 folders, every 64th 7 more.
 
-
-def _entry(stored: str | None) -> dict:
-    return {"stored": stored, "changes": [], "merges": 0}
+    Readers thus open few folders, and no row is rewritten more than a few times.
+    """
+    if merge_number % FOLD_EVERY:
+        return 0
+    return FOLD_EVERY - 1 + _folders_to_fold(merge_number // FOLD_EVERY)

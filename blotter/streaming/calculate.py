@@ -5,7 +5,8 @@ as when a backlog is worked off, and one batch can be spread over many micro-bat
 result is the same either way.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,24 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from blotter.functions.times import batch_time
-from blotter.metrics import KeyCount, condition_counts, key_counts
-from blotter.operators.counts import batch_leaders, tally
+from blotter.metrics import condition_counts, key_counts
+from blotter.operators.counts import batch_leaders, of_metrics, sum_counts, tally
+from blotter.operators.totals import sum_totals
 from blotter.parallel import side_by_side
 from blotter.schema import MESSAGE_SCHEMA, RECEIVED_RECORD_SCHEMA, columns
 from blotter.settings import Mode, Settings
 from blotter.sources.parsing import accepted, rejected
-from blotter.storage.archive import Archive
-from blotter.storage.parquet import read_if_present
-from blotter.storage.steps import Step, append_once
-from blotter.storage.tables import (
-    NULL_KEY_COUNTS,
-    batch_rows,
-    batch_table,
-    sums_table,
-    totals_rows,
-    totals_table,
-)
-from blotter.storage.warehouse import Table, Warehouse
+from blotter.storage.archive import ARCHIVED_COLUMNS, Archive
+from blotter.storage.steps import SideTable, Step
+from blotter.storage.tables import batch_rows, batch_table, sums_table, totals_rows, totals_tables
+from blotter.storage.warehouse import Snapshot, TableRows, Warehouse
 from blotter.streaming.runner import (
     BatchHandler,
     cached,
@@ -39,12 +33,19 @@ from blotter.streaming.runner import (
     start_stream,
 )
 
-MetricWriter = Callable[[Mapping[Table, DataFrame], Step], None]
+MetricWriter = Callable[[TableRows, Step], None]
 
-_REJECTED_SCHEMA = StructType([*columns(source="string", reason="string"), *MESSAGE_SCHEMA])
-_RECEIPT_SCHEMA = columns(source="string", message_id="long", time="string", reason="string")
+# Messages that are no records, with their original bytes.
+REJECTED = SideTable(
+    "rejected", StructType([*columns(source="string", reason="string"), *MESSAGE_SCHEMA])
+)
+# Deliveries that a live job has stored, and that the bus may therefore forget.
+RECEIPTS = SideTable(
+    "receipts", columns(source="string", message_id="long", time="string", reason="string")
+)
 
-_UNCUT_TALLIES = sums_table("tallies", keys=["metric", "time", "place"], sums=["count"])
+_TALLY_KEY = ("metric", "time", "place")
+_UNCUT = sums_table("tallies", keys=_TALLY_KEY, sums=["count"])
 
 
 class CalculateJob:
@@ -56,9 +57,9 @@ class CalculateJob:
     Args:
         archive_writer: Gets the records, each with the ``time`` of its batch.
         metric_writer: Gets rows for each metric's table. Those for a per-batch table are the whole
-            content of their batches so far; those for a totals table are to be added.
+            content of their batches so far; those for a totals table, one per key, are to be added.
         acknowledge: Gets ``source``, ``message_id``, ``time`` and ``reason`` of all deliveries once
-            they are stored. A live job by default keeps these as receipts.
+            they are stored. A live job by default keeps these as ``RECEIPTS``.
     """
 
     def __init__(
@@ -70,70 +71,58 @@ class CalculateJob:
         metric_writer: MetricWriter | None = None,
         acknowledge: BatchHandler | None = None,
     ):
-        mode = Mode(mode)
+        mode, metrics = Mode(mode), settings.metrics
         self._spark = spark
         self._settings = settings
-        self._per_batch = settings.metrics if mode is Mode.BATCH else condition_counts(settings.metrics)
-        self._totalled = key_counts(settings.metrics) if mode is Mode.ALL else []
+        self._per_batch = metrics if mode is Mode.BATCH else condition_counts(metrics)
+        self._totalled = key_counts(metrics) if mode is Mode.ALL else []
         if not self._per_batch and not self._totalled:
             raise ValueError(f"mode {mode} stores none of the configured metrics")
         self._warehouse = Warehouse(spark, settings.warehouse)
-        self._state = Warehouse(spark, f"{settings.checkpoint}/calculate/counted")
+        self._counted = Warehouse(spark, f"{settings.checkpoint}/calculate/counted")
         self._write_archive = archive_writer or Archive(spark, settings.archive).add
         self._write_metrics = metric_writer or self._warehouse.merge
-        self._acknowledge = acknowledge or (self._write_receipts if settings.live else None)
+        self._acknowledge = acknowledge or (self._keep_receipts if settings.live else None)
 
     def start(self) -> StreamingQuery:
         """Create the missing tables, then start the stream or resume it from its checkpoint."""
-        tables = [*map(batch_table, self._per_batch), *map(totals_table, self._totalled)]
-        self._warehouse.create(*tables, *[NULL_KEY_COUNTS] if self._totalled else [])
+        self._warehouse.create(*map(batch_table, self._per_batch), *totals_tables(self._totalled))
         deliveries = delivery_stream(self._spark, self._settings).withColumns(
             {
                 "time": batch_time("received_at", self._settings.batch_seconds),
-                "payload": F.when(F.col("reason").isNotNull(), F.col("payload")),
+                "payload": F.expr("IF(reason IS NULL, NULL, payload)"),
             }
         )
         return start_stream(deliveries, "calculate", self._settings, self._store)
 
-    def _store(self, micro_batch: DataFrame, step: Step) -> None:
-        metrics = [*self._totalled, *self._per_batch]
-        with cached(micro_batch) as deliveries:
-            rejects = rejected(deliveries).select(*_REJECTED_SCHEMA.names)
-            append_once(rejects, _rejected_path(self._settings), step)
-            records = accepted(deliveries).select(*RECEIVED_RECORD_SCHEMA.names, "time")
-            with cached(tally(records, metrics, self._settings.batch_seconds)) as tallies:
-                _, metric_rows = side_by_side(
-                    self._spark,
-                    lambda: self._write_archive(records, step),
-                    lambda: self._metric_rows(tallies, step),
-                )
-                self._write_metrics(metric_rows, step)
+    def _store(self, deliveries: DataFrame, step: Step) -> None:
+        records = accepted(deliveries).selectExpr(*ARCHIVED_COLUMNS)
+        with ExitStack() as caches:
+            caches.enter_context(cached(deliveries))
+            # Being the first action, this parses the micro-batch for all that follow.
+            REJECTED.append(self._settings.set_aside, rejected(deliveries), step)
+            _, metric_rows = side_by_side(
+                self._spark,
+                lambda: self._write_archive(records, step),
+                lambda: self._count(records, step, caches),
+            )
+            self._write_metrics(metric_rows, step)
             if self._acknowledge:
-                self._acknowledge(deliveries.select(*_RECEIPT_SCHEMA.names), step)
+                self._acknowledge(deliveries.select(*RECEIPTS.schema.names), step)
 
-    def _metric_rows(self, tallies: DataFrame, step: Step) -> dict[Table, DataFrame]:
-        rows = totals_rows(tallies, self._totalled) if self._totalled else {}
-        if self._per_batch:
-            whole = self._whole_batches(tallies, step)
-            for metric in self._per_batch:
-                kept = batch_leaders(whole, [metric]) if isinstance(metric, KeyCount) else whole
-                rows |= batch_rows(kept, [metric])
-        return rows
-
-    def _whole_batches(self, tallies: DataFrame, step: Step) -> DataFrame:
-        """The tallies of the batches that this micro-batch spans, with their earlier parts.
-
-        A top ten cannot be updated from the top ten alone, so uncut tallies are kept beside the
-        checkpoint. They lie in Parquet and not in Spark's state store because any batch may still
-        get a late record; the filter on the time lets the scan skip the batches that did not.
-        """
-        tallies = tallies.where(F.col("metric").isin([metric.name for metric in self._per_batch]))
-        self._state.merge({_UNCUT_TALLIES: tallies}, step)
-        first, last = tallies.agg(F.min("time"), F.max("time")).first()
-        return self._state.read(_UNCUT_TALLIES).where(F.col("time").between(first, last))
+    def _count(self, records: DataFrame, step: Step, caches: ExitStack) -> TableRows:
+        """The rows for all metric tables, computed together and held in ``caches``."""
+        metrics = [*self._totalled, *self._per_batch]
+        tallies = caches.enter_context(cached(tally(records, metrics, self._settings.batch_seconds)))
+        counted, uncut = self._counted.snapshot(), of_metrics(tallies, self._per_batch)
+        leaders = batch_leaders(_whole_batches(uncut, counted, step), self._per_batch).drop("rank")
+        totals = sum_totals(of_metrics(tallies, self._totalled), "metric", "place")
+        stored = caches.enter_context(cached(leaders.unionByName(totals)))
+        side_by_side(self._spark, stored.count, lambda: counted.commit(step, {_UNCUT: uncut}))
+        return batch_rows(stored, self._per_batch) | totals_rows(stored, self._totalled)
 
-    def _write_receipts(self, receipts: DataFrame, step: Step) -> None:
-        append_once(receipts, _receipts_path(self._settings), step)
+    def _keep_receipts(self, receipts: DataFrame, step: Step) -> None:
+        RECEIPTS.append(self._settings.set_aside, receipts, step)
 
 
 def start_archiving(spark: SparkSession, settings: Settings) -> StreamingQuery:
@@ -143,19 +132,17 @@ def start_archiving(spark: SparkSession, settings: Settings) -> StreamingQuery:
     return start_stream(batched, "archive", settings, Archive(spark, settings.archive).add)
 
 
-def read_rejected(spark: SparkSession, settings: Settings) -> DataFrame:
-    """The messages that the job set aside, with their original bytes and the reason."""
-    return read_if_present(spark, _rejected_path(settings), _REJECTED_SCHEMA)
+def _whole_batches(tallies: DataFrame, counted: Snapshot, step: Step) -> DataFrame:
+    """The tallies of the batches that a micro-batch adds to, with their earlier parts.
 
-
-def read_receipts(spark: SparkSession, settings: Settings) -> DataFrame:
-    """The deliveries that a live job has stored, and that the bus may therefore forget."""
-    return read_if_present(spark, _receipts_path(settings), _RECEIPT_SCHEMA)
-
-
-def _rejected_path(settings: Settings) -> str:
-    return f"{settings.set_aside}/rejected"
-
-
-def _receipts_path(settings: Settings) -> str:
-    return f"{settings.set_aside}/receipts"
+    A top ten cannot be updated from the top ten alone, so uncut tallies are kept beside the
+    checkpoint. They lie in Parquet and not in Spark's state store because any batch may still get
+    a late record; the range of times lets the scan skip the batches that did not.
+    """
+    if _UNCUT.name not in counted.tables:
+        return tallies
+    first, last = tallies.selectExpr("min(time)", "max(time)").first()
+    in_range = counted.read(_UNCUT).where(F.col("time").between(first, last))
+    earlier = in_range.join(tallies.select("time").distinct(), "time", "left_semi")
+    unrecorded = tallies.limit(0) if counted.includes(step) else tallies
+    return sum_counts(unrecorded.unionByName(earlier), *_TALLY_KEY)

@@ -6,7 +6,7 @@ delivery nor a replay can bring an old version back.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -15,14 +15,14 @@ from blotter.operators.breakdowns import casualty_sums
 from blotter.operators.ranking import greatest_per_key
 from blotter.schema import MESSAGE_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
 from blotter.settings import Settings
-from blotter.storage.parquet import read_if_present
-from blotter.storage.steps import Step, append_once
+from blotter.storage.steps import SideTable, Step
 from blotter.storage.tables import sums_table
 from blotter.storage.warehouse import Table, Warehouse
 from blotter.streaming.runner import cached, record_stream, start_stream
 
 _REPORT_ORDER = ("published_at", "message_id", "received_at")
 _ARCHIVE_ORDER = ("received_at", "n_killed", "n_injured", "state", "city_or_county", "gun_stolen")
+_COUNTED_FIELDS = ("incident_id", "state", "n_killed", "n_injured")
 
 # Up to this many ids, 8 bytes each, are sent to all executors to spare a shuffle of the table.
 MAX_BROADCAST_IDS = 2_000_000
@@ -35,26 +35,28 @@ def _versions_table(name: str, fields: Sequence[str]) -> Table:
         untouched = stored.join(changes.select("incident_id"), "incident_id", "left_anti")
         return untouched.unionByName(_latest_reports(changes.drop("commit")))
 
-    columns = [*(RECORD_SCHEMA[x] for x in fields), *(MESSAGE_SCHEMA[x] for x in _REPORT_ORDER)]
-    return Table(name, StructType(columns), merge)
+    envelope = [MESSAGE_SCHEMA[name] for name in _REPORT_ORDER]
+    schema = StructType([*(RECORD_SCHEMA[name] for name in fields), *envelope])
+    return Table(name, schema.add("fingerprint", "long"), merge)
 
 
 CURRENT_INCIDENTS = _versions_table("current_incidents", RECORD_FIELDS)
-COUNTED_VERSIONS = _versions_table(
-    "counted_versions", ["incident_id", "state", "n_killed", "n_injured"]
-)
+WITHOUT_ID = SideTable("without_id", CURRENT_INCIDENTS.schema)
+
+COUNTED_VERSIONS = _versions_table("counted_versions", _COUNTED_FIELDS)
 CORRECTED_TOTALS = sums_table("corrected_totals", ["state"], ["incidents", "killed", "injured"])
 
 
 def seed_incidents(warehouse: Warehouse, archived: DataFrame) -> None:
-    """Start ``CURRENT_INCIDENTS`` with each incident's last archived record; only the first time."""
-    order = [*_ARCHIVE_ORDER, F.xxhash64(*RECORD_FIELDS)]
-    latest = greatest_per_key(archived.dropna(subset="incident_id"), "incident_id", order)
-    unpublished = latest.selectExpr(
+    """Create ``CURRENT_INCIDENTS`` with each incident's last archived record, unless it exists."""
+    tables = warehouse.snapshot()
+    if CURRENT_INCIDENTS.name in tables.tables:
+        return
+    records = archived.dropna(subset="incident_id").select("*", _fingerprint(RECORD_FIELDS))
+    unpublished = greatest_per_key(records, "incident_id", [*_ARCHIVE_ORDER, "fingerprint"]).selectExpr(
         "*", "CAST(NULL AS TIMESTAMP_NTZ) AS published_at", "CAST(NULL AS BIGINT) AS message_id"
     )
-    with warehouse.commit(Step(f"seed-{CURRENT_INCIDENTS.name}")) as commit:
-        commit.replace(CURRENT_INCIDENTS, unpublished)
+    tables.commit(replace={CURRENT_INCIDENTS: unpublished})
 
 
 def start_upserts(spark: SparkSession, settings: Settings) -> StreamingQuery:
@@ -63,24 +65,19 @@ def start_upserts(spark: SparkSession, settings: Settings) -> StreamingQuery:
     warehouse.create(CURRENT_INCIDENTS)
 
     def store(micro_batch: DataFrame, step: Step) -> None:
-        has_id = F.col("incident_id").isNotNull()
         with cached(micro_batch) as reports:
-            append_once(reports.where(~has_id), _without_id_path(settings), step)
-            warehouse.merge({CURRENT_INCIDENTS: _latest_reports(reports.where(has_id))}, step)
+            WITHOUT_ID.append(settings.set_aside, reports.where("incident_id IS NULL"), step)
+            latest = _latest_reports(reports.where("incident_id IS NOT NULL"))
+            warehouse.merge({CURRENT_INCIDENTS: latest}, step)
 
-    stream = record_stream(spark, settings, *CURRENT_INCIDENTS.schema.names)
-    return start_stream(stream, CURRENT_INCIDENTS.name, settings, store)
+    reports = _report_stream(spark, settings, RECORD_FIELDS)
+    return start_stream(reports, CURRENT_INCIDENTS.name, settings, store)
 
 
 def read_current_incidents(warehouse: Warehouse) -> DataFrame:
     """Every incident's current version, and its ``origin``: the ``feed`` or the ``archive``."""
-    origin = F.when(F.col("published_at").isNull(), "archive").otherwise("feed")
-    return warehouse.read(CURRENT_INCIDENTS).withColumn("origin", origin)
-
-
-def read_reports_without_id(spark: SparkSession, settings: Settings) -> DataFrame:
-    """The reports that :func:`start_upserts` could not tie to an incident."""
-    return read_if_present(spark, _without_id_path(settings), CURRENT_INCIDENTS.schema)
+    origin = F.expr("IF(published_at IS NULL, 'archive', 'feed')")
+    return warehouse.read(CURRENT_INCIDENTS).withColumn("origin", origin).drop("fingerprint")
 
 
 def start_corrected_totals(
@@ -88,40 +85,52 @@ def start_corrected_totals(
 ) -> StreamingQuery:
     """Keep ``CORRECTED_TOTALS``: incidents and casualties per state, by current versions only.
 
-    For the incidents that a micro-batch reports on, the versions counted so far are taken off the
-    totals and the current ones put on. Totals and versions are committed together.
+    Where a micro-batch brings a newer report, the version counted so far is taken off the totals
+    and the new one put on. Totals and versions are committed together.
     """
     warehouse = Warehouse(spark, settings.warehouse)
     warehouse.create(COUNTED_VERSIONS, CORRECTED_TOTALS)
 
     def store(micro_batch: DataFrame, step: Step) -> None:
-        with cached(_latest_reports(micro_batch)) as reports, warehouse.commit(step) as commit:
+        tables = warehouse.snapshot()
+        with cached(_latest_reports(micro_batch)) as reports:
             ids = reports.select("incident_id")
             if reports.count() <= max_broadcast_ids:
                 ids = F.broadcast(ids)
-            counted = commit.before.read(COUNTED_VERSIONS).join(ids, "incident_id", "left_semi")
-            with cached(counted):
-                commit.merge(CORRECTED_TOTALS, _difference(counted, reports))
-            commit.merge(COUNTED_VERSIONS, reports)
+            counted = tables.read(COUNTED_VERSIONS).join(ids, "incident_id", "left_semi")
+            difference = _difference(counted, reports)
+            tables.commit(step, merge={CORRECTED_TOTALS: difference, COUNTED_VERSIONS: reports})
 
-    stream = record_stream(spark, settings, *COUNTED_VERSIONS.schema.names)
-    return start_stream(stream.dropna(subset="incident_id"), CORRECTED_TOTALS.name, settings, store)
+    reports = _report_stream(spark, settings, _COUNTED_FIELDS).dropna(subset="incident_id")
+    return start_stream(reports, CORRECTED_TOTALS.name, settings, store)
 
 
 def read_corrected_totals(warehouse: Warehouse) -> DataFrame:
     """The totals of the states that still have an incident."""
-    return warehouse.read(CORRECTED_TOTALS).where(F.col("incidents") > 0)
+    return warehouse.read(CORRECTED_TOTALS).where("incidents > 0")
 
 
-def _latest_reports(reports: DataFrame) -> DataFrame:
-    return greatest_per_key(reports, "incident_id", _REPORT_ORDER)
+def _report_stream(spark: SparkSession, settings: Settings, fields: Sequence[str]) -> DataFrame:
+    return record_stream(spark, settings, *fields, *_REPORT_ORDER).select("*", _fingerprint(fields))
 
 
-def _difference(counted: DataFrame, reports: DataFrame) -> DataFrame:
-    current = _latest_reports(counted.unionByName(reports))
-    signed = current.withColumn("sign", F.lit(1)).unionByName(counted.withColumn("sign", F.lit(-1)))
-    return signed.dropna(subset="state").groupBy("state").agg(*casualty_sums(F.col("sign")))
+def _fingerprint(fields: Sequence[str]) -> Column:
+    """Decides between versions that nothing else orders, so that every retry picks the same one."""
+    return F.expr(f"xxhash64({', '.join(fields)}) AS fingerprint")
 
 
-def _without_id_path(settings: Settings) -> str:
-    return f"{settings.set_aside}/without_id"
+def _latest_reports(reports: DataFrame) -> DataFrame:
+    return greatest_per_key(reports, "incident_id", [*_REPORT_ORDER, "fingerprint"])
+
+
+def _difference(counted: DataFrame, reports: DataFrame) -> DataFrame:
+    """What the totals gain and lose, from at most two versions per incident."""
+    versions = counted.withColumn("was_counted", F.lit(1)).unionByName(
+        reports.withColumn("was_counted", F.lit(0))
+    )
+    newest_first = Window.partitionBy("incident_id").orderBy(
+        *map(F.desc, [*_REPORT_ORDER, "fingerprint"])
+    )
+    is_current = (F.row_number().over(newest_first) == 1).cast("int")
+    signed = versions.withColumn("sign", is_current - F.col("was_counted"))
+    return signed.dropna(subset="state").groupBy("state").agg(*casualty_sums(weight="sign"))

@@ -17,8 +17,7 @@ from blotter.operators.counts import sliding_counts
 from blotter.operators.sketches import FREQUENT_SUMMARY_SCHEMA, add_to_frequent_summary
 from blotter.schema import RECEIVED_RECORD_SCHEMA, columns
 from blotter.settings import Settings
-from blotter.storage.parquet import read_if_present
-from blotter.storage.steps import Step, append_once
+from blotter.storage.steps import SideTable, Step
 from blotter.storage.tables import sums_table
 from blotter.storage.warehouse import Table, Warehouse
 from blotter.streaming.runner import cached, record_stream, start_stream
@@ -26,16 +25,20 @@ from blotter.streaming.runner import cached, record_stream, start_stream
 WINDOW_COUNTS = sums_table(
     "window_counts", keys=["window_start", "window_end", "state"], sums=["count", "flagged"]
 )
-PUBLISHED_COUNTS = sums_table("published_counts", keys=["time", "state"], sums=["on_time", "late"])
-FREQUENT_CITIES = Table("frequent_cities", FREQUENT_SUMMARY_SCHEMA)
 
-_LATE_SCHEMA = StructType(
-    [*columns(message_id="long", published_at="timestamp_ntz"), *RECEIVED_RECORD_SCHEMA]
+PUBLISHED_COUNTS = sums_table("published_counts", keys=["time", "state"], sums=["on_time", "late"])
+LATE_RECORDS = SideTable(
+    "late",
+    StructType([*columns(message_id="long", published_at="timestamp_ntz"), *RECEIVED_RECORD_SCHEMA]),
 )
 
+FREQUENT_CITIES = Table("frequent_cities", FREQUENT_SUMMARY_SCHEMA)
+# With this many counters, no city's count is off by more than 0.05% of the stream.
+FREQUENT_CITIES_CAPACITY = 2000
+
 
 def start_window_counts(spark: SparkSession, settings: Settings) -> StreamingQuery:
-    """Keep ``WINDOW_COUNTS``: records and stolen-or-unknown records per state and sliding window."""
+    """Keep ``WINDOW_COUNTS``: all and stolen-or-unknown records per state and sliding window."""
 
     def count(records: DataFrame) -> DataFrame:
         return sliding_counts(
@@ -70,7 +73,7 @@ def start_source_totals(spark: SparkSession, settings: Settings) -> StreamingQue
 
 
 def start_published_counts(spark: SparkSession, settings: Settings) -> StreamingQuery:
-    """Keep ``PUBLISHED_COUNTS`` by the batch in which messages were published; set late ones aside.
+    """Keep ``PUBLISHED_COUNTS`` by when messages were published, and set ``LATE_RECORDS`` aside.
 
     Lateness is judged by a delivery's own two times. A watermark would judge it by what happened to
     be read before, and so give another answer for another order of rows.
@@ -79,39 +82,38 @@ def start_published_counts(spark: SparkSession, settings: Settings) -> Streaming
     warehouse.create(PUBLISHED_COUNTS)
 
     def store(micro_batch: DataFrame, step: Step) -> None:
+        is_late = F.col("late_record").isNotNull()
         with cached(micro_batch) as records:
-            is_late = F.col("late_record").isNotNull()
-            append_once(records.where(is_late).select("late_record.*"), _late_path(settings), step)
+            late = records.where(is_late).select("late_record.*")
+            LATE_RECORDS.append(settings.set_aside, late, step)
             counts = records.groupBy("start", "state").agg(
                 F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late")
             )
-            counts = counts.withColumn("time", time_text(F.col("start")))
-            warehouse.merge({PUBLISHED_COUNTS: counts}, step)
+            warehouse.merge({PUBLISHED_COUNTS: counts.withColumn("time", time_text("start"))}, step)
 
     waited = F.timestamp_diff("SECOND", "start", "received_at")
-    missed = waited >= settings.batch_seconds + settings.lateness_seconds
+    has_missed = waited >= settings.batch_seconds + settings.lateness_seconds
+    whole_record = F.expr(f"struct({', '.join(LATE_RECORDS.schema.names)})")
     stream = (
-        record_stream(spark, settings, *_LATE_SCHEMA.names)
+        record_stream(spark, settings, *LATE_RECORDS.schema.names)
         .withColumn("start", batch_start("published_at", settings.batch_seconds))
-        .select("start", "state", F.when(missed, F.struct(*_LATE_SCHEMA.names)).alias("late_record"))
+        .select("start", "state", F.when(has_missed, whole_record).alias("late_record"))
     )
     return start_stream(stream, PUBLISHED_COUNTS.name, settings, store)
 
 
-def read_late_records(spark: SparkSession, settings: Settings) -> DataFrame:
-    """The records that :func:`start_published_counts` counted as late."""
-    return read_if_present(spark, _late_path(settings), _LATE_SCHEMA)
-
-
-def start_frequent_cities(spark: SparkSession, settings: Settings, capacity: int) -> StreamingQuery:
-    """Keep ``FREQUENT_CITIES``, a summary of at most ``capacity`` counters for any number of names."""
+def start_frequent_cities(
+    spark: SparkSession, settings: Settings, capacity: int = FREQUENT_CITIES_CAPACITY
+) -> StreamingQuery:
+    """Keep ``FREQUENT_CITIES``: at most ``capacity`` counters, for any number of names."""
     warehouse = Warehouse(spark, settings.warehouse)
     warehouse.create(FREQUENT_CITIES)
 
     def store(names: DataFrame, step: Step) -> None:
-        with cached(names.groupBy("place").count()) as counts, warehouse.commit(step) as commit:
-            summary = commit.before.read(FREQUENT_CITIES)
-            commit.replace(FREQUENT_CITIES, add_to_frequent_summary(summary, counts, capacity))
+        tables = warehouse.snapshot()
+        with cached(names.groupBy("place").count()) as counts:
+            summary = add_to_frequent_summary(tables.read(FREQUENT_CITIES), counts, capacity)
+            tables.commit(step, replace={FREQUENT_CITIES: summary})
 
     stream = record_stream(spark, settings, "city_or_county").dropna().toDF("place")
     return start_stream(stream, FREQUENT_CITIES.name, settings, store)
@@ -125,7 +127,3 @@ def _start_adding(
     return start_stream(
         stream, table.name, settings, lambda rows, step: warehouse.merge({table: count(rows)}, step)
     )
-
-
-def _late_path(settings: Settings) -> str:
-    return f"{settings.set_aside}/late"

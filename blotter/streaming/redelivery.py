@@ -11,7 +11,7 @@ from blotter.metrics import key_counts
 from blotter.operators.totals import totals_of
 from blotter.settings import Settings
 from blotter.storage.steps import Step
-from blotter.storage.tables import NULL_KEY_COUNTS, totals_rows, totals_table
+from blotter.storage.tables import totals_rows, totals_tables
 from blotter.storage.warehouse import Warehouse
 from blotter.streaming.runner import cached, record_stream, start_stream
 
@@ -21,6 +21,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -31,7 +32,7 @@ def start_distinct_totals(spark: SparkSession, settings: Settings) -> StreamingQ
     """
     metrics = key_counts(settings.metrics)
     warehouse = Warehouse(spark, settings.warehouse)
-    warehouse.create(*map(totals_table, metrics), NULL_KEY_COUNTS)
+    warehouse.create(*totals_tables(metrics))
 
     def store(messages: DataFrame, step: Step) -> None:
         with cached(totals_of(messages, metrics, settings.batch_seconds)) as tallies:

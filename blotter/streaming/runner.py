@@ -45,7 +45,7 @@ def record_stream(spark: SparkSession, settings: Settings, *columns: str) -> Dat
     Spark cannot prune columns across ``foreachBatch``, so each job names the ones it needs here.
     """
     fields = [name for name in columns if name in RECORD_FIELDS]
-    return accepted(delivery_stream(spark, settings, fields)).select(*columns)
+    return accepted(delivery_stream(spark, settings, fields)).selectExpr(*columns)
 
 
 def start_stream(

@@ -56,13 +56,12 @@ def start_spike_alerts(
 
     def store(records: DataFrame, step: Step) -> None:
         counted = count_per_batch(records, "state", settings.batch_seconds)
-        counted = counted.select("state", time_text(F.col("start")).alias("time"), "count")
-        with cached(counted) as counts, warehouse.commit(step) as commit:
-            changed_from = counts.agg(F.min("time")).first()[0]
-            if changed_from:
-                alerts = _revised(commit.before, counts, changed_from, rule, settings.batch_seconds)
-                commit.replace(STATE_ALERTS, alerts)
-                commit.merge(STATE_LEVELS, counts)
+        counted = counted.select("state", time_text("start").alias("time"), "count")
+        tables = warehouse.snapshot()
+        with cached(counted) as counts:
+            if changed_from := counts.agg(F.min("time")).first()[0]:
+                alerts = _revised(tables, counts, changed_from, rule, settings.batch_seconds)
+                tables.commit(step, merge={STATE_LEVELS: counts}, replace={STATE_ALERTS: alerts})
 
     stream = record_stream(spark, settings, "received_at", "state")
     return start_stream(stream, STATE_ALERTS.name, settings, store)
