@@ -8,30 +8,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, IntegralType
 
-_NUMBER = r"\A[+-]?(\d++)(?:\.(\d++))?(?:[eE]([+-]?\d++))?\z"
-_PLAIN_WHOLE_NUMBER = r"\A[+-]?\d++(?:\.0++)?\z"
+_NUMBER = r"r'\A[+-]?(\d++)(?:\.(\d++))?(?:[eE]([+-]?\d++))?\z'"
+_PLAIN_WHOLE_NUMBER = r"r'\A[+-]?\d++(?:\.0++)?\z'"
+_BOOLEAN = r"r'(?i)\A(true|false)\z'"
 
 
-def from_text(text: Column, data_type: DataType) -> Column:
+def from_text(column: str, data_type: DataType) -> Column:
     """Convert to a boolean, a finite double or a whole number within the given integer type."""
+    text = f"`{column}`"
     if isinstance(data_type, BooleanType):
-        return F.when(text.rlike(r"(?i)\A(true|false)\z"), text.cast(data_type))
+        return F.expr(f"IF({text} RLIKE {_BOOLEAN}, try_cast({text} AS BOOLEAN), NULL)")
     if isinstance(data_type, DoubleType):
-        value = text.try_cast(data_type)
-        return F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
+        value = f"try_cast({text} AS DOUBLE)"
+        return F.expr(f"IF({text} RLIKE {_NUMBER} AND abs({value}) < double('inf'), {value}, NULL)")
     if isinstance(data_type, IntegralType):
-        return _whole_number(text, data_type)
+        return _whole_number(text, data_type.simpleString())
     raise TypeError(f"no strict conversion from text to {data_type.simpleString()}")
 
 
-def _whole_number(text: Column, data_type: DataType) -> Column:
+def _whole_number(text: str, kind: str) -> Column:
     # Wholeness is read off the digits: a double or decimal would lose a fraction far to the right.
-    whole_part, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3))
-    significant = F.length(F.rtrim(F.concat(whole_part, fraction), F.lit("0")))
-    before_point = F.length(whole_part).cast("long") + exponent.try_cast("int")
-    return (
-        F.when(text.rlike(_PLAIN_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type))
-        .when(~text.rlike(_NUMBER), None)
-        .when(significant == 0, F.lit(0).cast(data_type))
-        .when(significant <= before_point, text.try_cast("decimal(20,0)").try_cast(data_type))
-    )
+    whole_part, fraction, exponent = (f"regexp_extract({text}, {_NUMBER}, {n})" for n in (1, 2, 3))
+    significant = f"length(trim(TRAILING '0' FROM {whole_part} || {fraction}))"
+    before_point = f"bigint(length({whole_part})) + try_cast({exponent} AS INT)"
+    return F.expr(f"""CASE
+        WHEN {text} RLIKE {_PLAIN_WHOLE_NUMBER}
+            THEN try_cast(substring_index({text}, '.', 1) AS {kind})
+        WHEN {text} NOT RLIKE {_NUMBER} THEN NULL
+        WHEN {significant} = 0 THEN CAST(0 AS {kind})
+        WHEN {significant} <= {before_point}
+            THEN try_cast(try_cast({text} AS DECIMAL(20, 0)) AS {kind})
+        END""")

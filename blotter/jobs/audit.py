@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.metrics import STOLEN_OR_UNKNOWN, ConditionCount
+from blotter.metrics import STOLEN_OR_UNKNOWN, ConditionCount, key_counts
+from blotter.operators.counts import contributions
 from blotter.settings import Settings
 from blotter.storage.archive import Archive
-from blotter.storage.tables import batch_table
+from blotter.storage.tables import batch_table, read_tallies, totals_table
 from blotter.storage.warehouse import Warehouse
 from blotter.streaming.calculate import RECEIPTS
 
@@ -30,3 +31,19 @@ def acknowledged_batches(
     receipts = RECEIPTS.read(spark, settings.set_aside).groupBy("time")
     counted = receipts.agg(F.count("*").alias("acknowledged"), F.count("reason").alias("rejected"))
     return counted.join(archived_batches(spark, settings, metric), "time", "left").fillna(0)
+
+
+def reconcile_totals(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Per ``metric`` and ``place``: the ``stored`` total, the ``archived`` records, the difference.
+
+    Records are archived before they are counted, so a running job shows small negative differences
+    for a moment. Counts that the tables started with have no records and show as positive ones.
+    """
+    metrics = key_counts(settings.metrics)
+    stored = read_tallies(Warehouse(spark, settings.warehouse).snapshot(), totals_table, metrics)
+    archived = contributions(Archive(spark, settings.archive).whole_history(), metrics)
+    both = stored.selectExpr("metric", "place", "count AS stored", "0L AS archived").union(
+        archived.dropna().selectExpr("metric", "place", "0L AS stored", "count AS archived")
+    )
+    sums = both.groupBy("metric", "place").agg(*(F.sum(x).alias(x) for x in ("stored", "archived")))
+    return sums.selectExpr("*", "stored - archived AS difference")

@@ -61,14 +61,35 @@ def leading_cities_per_state(records: DataFrame, n: int) -> DataFrame:
     )
 
 
-def repeat_inflation(deliveries: DataFrame, key: str) -> DataFrame:
-    """Per key, the ``deliveries`` that the metrics count, against distinct messages and incidents."""
-    counted = deliveries.groupBy(key).agg(
-        F.count("*").alias("deliveries"),
-        F.count_distinct("message_id").alias("messages"),
-        F.count_distinct("incident_id").alias("incidents"),
+def participant_outcomes(people: DataFrame, *keys: str) -> DataFrame:
+    """Per group of unpacked participants: the ``people``, and how many had each outcome.
+
+    A status can name several outcomes, as ``Injured, Arrested`` does.
+    """
+    outcomes = [
+        F.count_if(F.col("participant_status").contains(outcome)).alias(outcome.lower())
+        for outcome in ("Killed", "Injured", "Arrested")
+    ]
+    return people.groupBy(*keys).agg(F.count("*").alias("people"), *outcomes)
+
+
+def casualty_mismatches(records: DataFrame, key: str) -> DataFrame:
+    """Per key, how often the casualty numbers disagree with the participants' statuses.
+
+    Only records that give both numbers and some status are ``compared``.
+    """
+    stated = records.dropna(subset=["n_killed", "n_injured", "participant_status"])
+    judged = stated.selectExpr(
+        key,
+        "n_killed <> regexp_count(participant_status, 'Killed') AS killed",
+        "n_injured <> regexp_count(participant_status, 'Injured') AS injured",
+    )
+    return judged.groupBy(key).agg(
+        F.count("*").alias("compared"),
+        F.count_if("killed").alias("killed_differs"),
+        F.count_if("injured").alias("injured_differs"),
+        F.expr("count_if(killed OR injured) / count(*) AS mismatch_share"),
     )
-    return counted.withColumn("inflation", F.try_divide("deliveries", "incidents"))
 
 
 def monthly_casualties(records: DataFrame) -> DataFrame:

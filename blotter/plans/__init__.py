@@ -4,3 +4,25 @@ A plan only wires the library's parts together. It never changes the data folder
 writes goes to a new folder under ``spark.checkpoint.dir``. Where its result can be stated exactly,
 the constant ``<PLAN>_SQL`` next to it does so in DuckDB's dialect, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def find_plans() -> dict[str, Plan]:
+    """All plans of this package by name: its public functions of a session and a data folder."""
+    modules = [importlib.import_module(f"{__name__}.{x.name}") for x in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.app import Verb, run
 from blotter.functions.times import HOUR
-from blotter.jobs.audit import archived_batches
+from blotter.jobs.audit import archived_batches, reconcile_totals
 from blotter.jobs.maintenance import copy_tables
 from blotter.jobs.show import show
 from blotter.metrics import CITIES, STATES, STOLEN_OR_UNKNOWN, ConditionCount, KeyCount
@@ -184,6 +184,23 @@ def show_during_calculate(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(reversed(numbered))
 
 
+def reconcile_totals_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continue copies of the stored totals, then show how much of each the archive accounts for."""
+    settings = _new_deployment(spark, data_dir)
+    tables = map(totals_table, [STATES, CITIES])
+    copy_tables(Warehouse(spark, data_dir), Warehouse(spark, settings.warehouse), tables)
+    run(spark, Verb.CALCULATE, Mode.ALL, settings)
+    return reconcile_totals(spark, settings)
+
+
+RECONCILE_TOTALS_WITH_ARCHIVE_SQL = f"""
+SELECT metric, place, coalesce(earlier.count, 0) + coalesce(fed.count, 0) AS stored,
+    coalesce(fed.count, 0) AS archived, coalesce(earlier.count, 0) AS difference
+FROM {sql.totals(sql.STORED_TOTALS)} AS earlier
+FULL JOIN {sql.totals(sql.BUS_TALLIES)} AS fed USING (metric, place)
+"""
+
+
 def _new_deployment(spark: SparkSession, data_dir: str) -> Settings:
     bus = recorded_bus(spark, data_dir)
     return Settings.under(scratch_folder(spark, "calculate"), sources=(bus,))

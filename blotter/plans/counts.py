@@ -7,10 +7,8 @@ from blotter.functions.packed import entries
 from blotter.metrics import STOLEN_OR_UNKNOWN, ConditionCount
 from blotter.operators import breakdowns
 from blotter.operators.counts import count_by, count_conditions, count_passing
-from blotter.parallel import spread
 from blotter.plans import shared_sql as sql
-from blotter.sources.datasets import read_incidents, read_messages
-from blotter.sources.parsing import accepted, parse_messages
+from blotter.sources.datasets import read_incidents
 
 
 def _count_by_sql(field: str) -> str:
@@ -120,20 +118,6 @@ GROUP BY state, city_or_county QUALIFY rank <= 3
 """
 
 
-def repeat_inflation_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far redelivered messages and repeated reports inflate each state's count."""
-    deliveries = parse_messages(spread(read_messages(spark, data_dir)), ["incident_id", "state"])
-    return breakdowns.repeat_inflation(accepted(deliveries), "state")
-
-
-REPEAT_INFLATION_BY_STATE_SQL = f"""
-SELECT state, count(*) AS deliveries, count(DISTINCT message_id) AS messages,
-    count(DISTINCT incident_id) AS incidents,
-    count(*) / nullif(count(DISTINCT incident_id), 0) AS inflation
-FROM {sql.BUS_RECORDS} GROUP BY state
-"""
-
-
 def casualties_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count incidents, deaths and injuries per state and month, by each incident's latest report."""
     return breakdowns.monthly_casualties(read_incidents(spark, data_dir))
@@ -148,3 +132,19 @@ SELECT state, CASE WHEN {sql.IS_REAL_DATE} THEN date[1:7] END AS month, count(*)
     sum(greatest(n_killed, 0))::BIGINT AS killed, sum(greatest(n_injured, 0))::BIGINT AS injured
 FROM latest GROUP BY 1, 2
 """
+
+
+def casualty_mismatches_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per state how often a report's casualty numbers disagree with its participants."""
+    return breakdowns.casualty_mismatches(read_incidents(spark, data_dir), "state")
+
+
+CASUALTY_MISMATCHES_BY_STATE_SQL = """
+SELECT state, count(*) AS compared, count(*) FILTER (killed) AS killed_differs,
+    count(*) FILTER (injured) AS injured_differs, avg((killed OR injured)::INT) AS mismatch_share
+FROM (
+    SELECT state, n_killed <> len(string_split(participant_status, 'Killed')) - 1 AS killed,
+        n_injured <> len(string_split(participant_status, 'Injured')) - 1 AS injured
+    FROM incidents)
+WHERE killed IS NOT NULL AND injured IS NOT NULL GROUP BY state
+"""

@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from blotter.functions.text import nan_count, nan_inside_word, nan_to_null
 from blotter.jobs.intake import sort_messages, sort_records
 from blotter.operators.quality import daily_completeness, standard_rules
 from blotter.parallel import spread
 from blotter.plans import shared_sql as sql
-from blotter.schema import LANDING_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
+from blotter.schema import ALL_TEXT_SCHEMA, LANDING_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
 from blotter.sources.datasets import read_export, read_incidents, read_lines, read_messages
-from blotter.sources.landing import cast_export
-from blotter.sources.parsing import accepted, parse_messages
+from blotter.sources.landing import cast_export, recover_messages
+from blotter.sources.parsing import accepted, parse_messages, rejected
 from blotter.storage.parquet import write_table
 from blotter.storage.scratch import scratch_folder
 
@@ -73,18 +73,38 @@ def _cast_sql(field: StructField) -> str:
         AND isfinite({value}) AND try_cast({text} AS DOUBLE) = {value} THEN {value} END"""
 
 
-_CASTS = {field.name: _cast_sql(field) for field in RECORD_SCHEMA if field not in LANDING_SCHEMA}
-_FAILURES = [
-    f"CASE WHEN trim({name}, ' ') NOT IN ('', 'NaN') AND ({cast}) IS NULL THEN '{name}' END"
-    for name, cast in _CASTS.items()
-]
+def _casts_sql(rows: str, given: StructType) -> str:
+    casts = {field.name: _cast_sql(field) for field in RECORD_SCHEMA if field not in given}
+    failures = [
+        f"CASE WHEN trim({name}, ' ') NOT IN ('', 'NaN') AND ({cast}) IS NULL THEN '{name}' END"
+        for name, cast in casts.items()
+    ]
+    return f"""(
+        SELECT * REPLACE ({", ".join(f"{cast} AS {name}" for name, cast in casts.items())}),
+            concat_ws(',', {", ".join(failures)}) AS failed_fields
+        FROM {rows})"""
+
 
 CAST_LANDING_RECORDS_SQL = f"""
 SELECT * REPLACE (
-        if(isnan(congressional_district), NULL, congressional_district) AS congressional_district,
-        {", ".join(f"{cast} AS {name}" for name, cast in _CASTS.items())}),
-    concat_ws(',', {", ".join(_FAILURES)}) AS failed_fields
-FROM incident_landing
+    if(isnan(congressional_district), NULL, congressional_district) AS congressional_district)
+FROM {_casts_sql("incident_landing", LANDING_SCHEMA)}
+"""
+
+
+def recover_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the records of messages that were rejected only for a quoted or mistyped value."""
+    quarantine = rejected(parse_messages(spread(read_messages(spark, data_dir)), fields=()))
+    records = recover_messages(quarantine)
+    return records.selectExpr("message_id", "received_at", *RECORD_FIELDS, "failed_fields")
+
+
+_MISTYPED_SQL = f"""(
+    SELECT message_id, received_at, payload FROM {sql.MESSAGES} WHERE reason = 'wrong_type')"""
+
+RECOVER_QUARANTINED_MESSAGES_SQL = f"""
+SELECT message_id, received_at, {sql.FIELDS}, failed_fields
+FROM {_casts_sql(sql.parsed(_MISTYPED_SQL, sql.PAYLOAD_TEXT, ALL_TEXT_SCHEMA), ALL_TEXT_SCHEMA)}
 """
 
 

@@ -11,7 +11,7 @@ _UTF8_PIECE = (
     "(?:[0-7].)+|(?:C[2-9A-F]|D.)[89AB].|(?:E0[AB].|ED[89].|E[1-9A-CEF][89AB].)(?:[89AB].)?"
     "|(?:F0[9AB].|F48.|F[1-3][89AB].)(?:[89AB].){0,2}|.."
 )
-_PAYLOAD_TEXT = f"""coalesce(try(decode(payload)), array_to_string([
+PAYLOAD_TEXT = f"""coalesce(try(decode(payload)), array_to_string([
     CASE WHEN encode(decode(unhex(piece), 'ignore')) = unhex(piece)
          THEN decode(unhex(piece), 'ignore') ELSE chr(65533) END
     FOR piece IN regexp_extract_all(hex(payload), '{_UTF8_PIECE}')], ''))"""
@@ -38,7 +38,7 @@ IS_FLAGGED = f"(incident_id IS NOT NULL AND {has_status('Unknown|Stolen')})"
 
 
 def parsed(table: str, text: str, schema: StructType = RECORD_SCHEMA) -> str:
-    """The rows of a table with the record fields of their JSON text and a ``reason`` to reject."""
+    """A table's rows with their JSON text's ``names``, record fields and ``reason`` to reject."""
     mistyped = " OR ".join(
         f"json_type({_member(field)}) NOT IN ('NULL', {_json_types(field)})"
         for field in schema
@@ -56,10 +56,10 @@ def parsed(table: str, text: str, schema: StructType = RECORD_SCHEMA) -> str:
             SELECT *, list_reverse(json_keys(object)) AS names,
                 list_reverse(json_extract(object, '$.*')) AS contents
             FROM objects)
-        SELECT * EXCLUDE (text, object, names, contents),
+        SELECT * EXCLUDE (text, object, contents),
             CASE WHEN NOT regexp_matches(coalesce(text, ''), '[^ \t\r\n]') THEN 'blank'
                  WHEN object IS NULL THEN 'malformed'
-                 WHEN {mistyped} THEN 'wrong_type' END AS reason,
+                 WHEN {mistyped or "false"} THEN 'wrong_type' END AS reason,
             {", ".join(f"{_typed(field)} AS {field.name}" for field in schema)}
         FROM members)"""
 
@@ -105,7 +105,7 @@ def _typed(field: StructField) -> str:
     return value
 
 
-MESSAGES = parsed("feed_messages", _PAYLOAD_TEXT)
+MESSAGES = parsed("feed_messages", PAYLOAD_TEXT)
 BUS_RECORDS = f"(SELECT * EXCLUDE (reason) FROM {MESSAGES} WHERE reason IS NULL)"
 LINE_RECORDS = f"(SELECT * FROM {parsed('feed_lines', 'line_text')} WHERE reason IS NULL)"
 BUS_TALLIES = tallies(BUS_RECORDS)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators.breakdowns import status_by_gun_type
+from blotter.operators.breakdowns import participant_outcomes, status_by_gun_type
 from blotter.operators.unpack import GUN_FIELDS, PARTICIPANT_FIELDS, guns, participants
 from blotter.sources.datasets import read_incidents
 
@@ -62,3 +62,18 @@ SELECT gun_type, count(*) AS guns, count(*) FILTER (status = 'Stolen') AS n_stol
     n_stolen / nullif(n_stolen + n_not_stolen, 0) AS stolen_share
 FROM ({UNPACK_GUNS_SQL}) GROUP BY gun_type
 """
+
+
+def outcomes_by_role_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the victims and suspects of each age group who were killed, injured or arrested."""
+    fields = ["participant_type", "participant_age_group"]
+    return participant_outcomes(participants(read_incidents(spark, data_dir)), *fields)
+
+
+OUTCOMES_BY_ROLE_AND_AGE_SQL = f"""
+SELECT participant_type, participant_age_group, count(*) AS people,
+    count(*) FILTER (participant_status LIKE '%Killed%') AS killed,
+    count(*) FILTER (participant_status LIKE '%Injured%') AS injured,
+    count(*) FILTER (participant_status LIKE '%Arrested%') AS arrested
+FROM ({UNPACK_PARTICIPANTS_SQL}) GROUP BY ALL
+"""

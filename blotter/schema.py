@@ -8,7 +8,7 @@ import json
 import re
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from blotter.storage import files
 
@@ -60,13 +60,11 @@ RECORD_SCHEMA = columns(
 )
 RECORD_FIELDS = tuple(RECORD_SCHEMA.names)
 
+_ALL_TEXT = dict.fromkeys(RECORD_FIELDS, "string")
+ALL_TEXT_SCHEMA = columns(**_ALL_TEXT)
+
 # Bulk exports carry every field as text, except the congressional district.
-LANDING_SCHEMA = StructType(
-    [
-        field if field.name == "congressional_district" else StructField(field.name, StringType())
-        for field in RECORD_SCHEMA
-    ]
-)
+LANDING_SCHEMA = columns(**_ALL_TEXT | {"congressional_district": "double"})
 
 RECEIVED_RECORD_SCHEMA = StructType([*RECORD_SCHEMA, *columns(received_at="timestamp_ntz")])
 

@@ -1,13 +1,13 @@
-"""From bulk exports in the all-text landing schema to typed records."""
+"""From records whose fields are text to typed records: bulk exports, and mistyped messages."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from blotter.functions.casts import from_text
-from blotter.schema import RECORD_SCHEMA
-
-_MISSING = ("", "NaN")
+from blotter.functions.text import decode_utf8
+from blotter.schema import ALL_TEXT_SCHEMA, RECORD_SCHEMA
+from blotter.sources.parsing import WRONG_TYPE, parse_text
 
 
 def cast_export(export: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFrame:
@@ -16,18 +16,29 @@ def cast_export(export: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFr
     ``failed_fields`` names such fields, joined by commas. Empty text and ``NaN`` are how exports
     say 'missing', so they become null without failing.
     """
-    converted, failures = {}, []
-    for field in schema:
-        raw = F.col(field.name)
-        if export.schema[field.name].dataType != field.dataType:
-            text = F.trim(raw)
-            converted[field.name] = from_text(text, field.dataType)
-            failed = F.col(f"typed_{field.name}").isNull() & ~text.isin(*_MISSING)
-            failures.append(F.when(failed, field.name))
-        elif isinstance(field.dataType, DoubleType):
-            converted[field.name] = F.when(~F.isnan(raw), raw)
-    typed = export.withColumns({f"typed_{name}": value for name, value in converted.items()})
-    return typed.select(
-        *(F.col(f"typed_{name}").alias(name) if name in converted else name for name in schema.names),
-        F.concat_ws(",", *failures).alias("failed_fields"),
+    given = export.schema
+    as_text = [field for field in schema if given[field.name].dataType != field.dataType]
+    doubles = [name for name in schema.names if isinstance(given[name].dataType, DoubleType)]
+    texts = {f"_{field.name}": F.trim(field.name) for field in as_text}
+    values = {field.name: from_text(f"_{field.name}", field.dataType) for field in as_text}
+    failures = [
+        F.expr(f"IF(`{name}` IS NULL AND `_{name}` NOT IN ('', 'NaN'), '{name}', NULL)")
+        for name in values
+    ]
+    return (
+        export.withColumns(texts)
+        .withColumns(values | {name: F.nanvl(name, F.lit(None)) for name in doubles})
+        .withColumn("failed_fields", F.concat_ws(",", *failures))
+        .drop(*texts)
     )
+
+
+def recover_messages(quarantine: DataFrame) -> DataFrame:
+    """Make records of the messages that were rejected only for a value of the wrong type.
+
+    They are read like an export, so a quoted number converts and anything worse is named in
+    ``failed_fields``. Blank and malformed messages hold no record and are left out.
+    """
+    mistyped = quarantine.where(F.col("reason") == WRONG_TYPE).drop("reason")
+    as_text = parse_text(mistyped, decode_utf8(F.col("payload")), ALL_TEXT_SCHEMA)
+    return cast_export(as_text.drop("reason", "payload"))

@@ -37,6 +37,10 @@ _EMPTIED_SCHEMA = columns(time="string", step="string")
 _HISTORY = Step("history")
 
 
+class IncompleteArchiveError(RuntimeError):
+    """The archive does not hold all the records that the totals have counted."""
+
+
 class Archive:
     """Typed records, each with its ``received_at`` and the ``time`` of its batch."""
 
@@ -59,16 +63,24 @@ class Archive:
         if not files.exists(self.spark, path):
             return no_rows(self.spark, _SCHEMA)
         records = self.spark.read.schema(_SCHEMA).option("basePath", self.root).parquet(path)
-        if retired_until := self.retired_until():
+        if retired_until := self._retired_until():
             records = records.where(F.col("time") > retired_until)
         if files.exists(self.spark, self._emptied_log):
             emptied = self.spark.read.schema(_EMPTIED_SCHEMA).parquet(self._emptied_log)
             records = records.join(emptied, _EMPTIED_SCHEMA.names, "left_anti")
         return records
 
-    def batch_sizes(self, date: str | None = None) -> DataFrame:
-        """``time`` and ``records`` of every batch, or of one date's. No record field is read."""
-        return self.read(date).groupBy("time").agg(F.count("*").alias("records"))
+    def whole_history(self) -> DataFrame:
+        """All records ever archived, for a recount. It fails where that would come out too low."""
+        if not files.exists(self.spark, self.root):
+            raise IncompleteArchiveError(f"there is no archive at {self.root}")
+        if retired_until := self._retired_until():
+            raise IncompleteArchiveError(f"the batches up to {retired_until} were retired")
+        return self.read()
+
+    def batch_sizes(self) -> DataFrame:
+        """``time`` and ``records`` of every batch. No field of a record is read."""
+        return self.read().groupBy("time").agg(F.count("*").alias("records"))
 
     def rewrite_day(self, date: str, reprocess: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the batches of one day by ``reprocess`` of their records; touch no other file.
@@ -103,18 +115,15 @@ class Archive:
         """The log of retired batches: ``time``, and the ``records`` that went with it."""
         return read_if_present(self.spark, self._retired_log, _RETIRED_SCHEMA)
 
-    def retired_until(self) -> str | None:
-        """The time of the last retired batch; None while the archive holds the whole history."""
-        if not files.exists(self.spark, self._retired_log):
-            return None
-        return self.retired().agg(F.max("time")).first()[0]
+    def compact_into(
+        self, target: str, date: str | None = None, file_bytes: int = TARGET_FILE_BYTES
+    ) -> DataFrame:
+        """Copy all days, or one, into a folder per day under ``target``; return what lies there.
 
-    def compact_into(self, target: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-        """Copy the archive into a folder per day, in files of about ``file_bytes``; return it.
-
-        A day never gets more files than it had, and each file is written by its own task.
+        A day gets files of about ``file_bytes``, but never more than it had, and each file is
+        written by its own task. Only one row per day is collected to plan that.
         """
-        records = self.read()
+        records = self.read(date)
         slots, tasks = [], 0
         for day in files_per_day(records).collect():
             wanted = min(day["files"], math.ceil(day["bytes"] / file_bytes))
@@ -129,6 +138,11 @@ class Archive:
             replace_partitions(in_order, target, "batch_date")
         return read_if_present(self.spark, target, _DAY_SCHEMA)
 
+    def _retired_until(self) -> str | None:
+        if not files.exists(self.spark, self._retired_log):
+            return None
+        return self.retired().agg(F.max("time")).first()[0]
+
 
 def files_per_day(archived: DataFrame) -> DataFrame:
     """``files`` and ``bytes`` per ``batch_date`` of an archive, or its compacted copy, as read."""
