@@ -1,9 +1,9 @@
 """Batch times and calendar text.
 
 Moments are ``TIMESTAMP_NTZ`` values that mean UTC. A batch is known by its start, written
-``yyyy-MM-dd HH:mm:ss``, so that text order is time order. Everything here avoids ``date_trunc``
-and ``date_format``: both pass through the session's zone and move times that fall into a
-daylight-saving gap.
+``yyyy-MM-dd HH:mm:ss``, so that text order is time order. Everything here avoids ``date_trunc``,
+``date_format`` and ``timestamp_diff``: they pass through the session's zone and move times that
+fall into a daylight-saving gap.
 """
 
 from datetime import datetime, timedelta
@@ -65,9 +65,19 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE} {_CLOCK}\z"), text.try_cast("timestamp_ntz"))
 
 
-def since_epoch(moment: Column | str, unit: str = "SECOND") -> Column:
-    """Whole units from 1970-01-01 UTC to the moment."""
-    return F.timestamp_diff(unit, _epoch(), moment)
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from one moment to another; negative if ``end`` is the earlier."""
+    return (end - start).cast("long")
+
+
+def microseconds_between(start: Column, end: Column) -> Column:
+    """Microseconds from one moment to another; negative if ``end`` is the earlier."""
+    return ((end - start).cast("decimal(19, 6)") * 1_000_000).cast("long")
+
+
+def since_epoch(moment: Column) -> Column:
+    """Whole seconds from 1970-01-01 UTC to the moment."""
+    return seconds_between(_epoch(), moment)
 
 
 def utc_moment(instant: Column) -> Column:

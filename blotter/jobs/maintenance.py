@@ -125,7 +125,8 @@ def fold_days(
     stored = read_tallies(warehouse.snapshot(), batch_table, metrics)
     days = daily_rollup(stored.where(F.col("time").startswith(date)) if date else stored)
     replace_partitions(days.hint("rebalance", "batch_date"), path, "batch_date")
-    return read_if_present(warehouse.spark, path, days.schema)
+    # Spark reads the partition of an empty text back as null.
+    return read_if_present(warehouse.spark, path, days.schema).fillna("", "batch_date")
 
 
 def reunite_totals(warehouse: Warehouse, metric: KeyCount, folder: str) -> DataFrame:

@@ -67,7 +67,7 @@ def condition_history(
         F.count("*").alias("records"), F.count(F.when(metric.counts(), 1)).alias("count")
     )
     batches = batches.withColumns(
-        {"time": time_text("start"), "start": since_epoch("start")}
+        {"time": time_text("start"), "start": since_epoch(F.col("start"))}
     )
     # Each batch also speaks for the silent intervals between its predecessor and itself.
     first = F.coalesce(F.col("earlier_start") + batch_seconds, "start")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from blotter.functions.times import HOUR, batch_start, time_text
+from blotter.functions.times import HOUR, batch_start, microseconds_between, time_text
 from blotter.operators.counts import sum_counts
 from blotter.operators.ranking import most_frequent_first
 from blotter.schema import columns
@@ -76,7 +76,7 @@ def delivery_delays(
     Each quantile is a delay that occurred, off its exact rank by at most ``1 / accuracy`` of the
     batch's deliveries.
     """
-    delay = F.timestamp_diff("MICROSECOND", "published_at", "received_at")
+    delay = microseconds_between(F.col("published_at"), F.col("received_at"))
     percents = (50, 95, 99)
     batches = messages.groupBy(batch_start("received_at", batch_seconds).alias("start")).agg(
         F.count("*").alias("deliveries"),

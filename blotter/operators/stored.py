@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.times import date_of, parse_time, time_text
+from blotter.functions.times import date_of, parse_time, seconds_between, time_text
 from blotter.metrics import ConditionCount, KeyCount, Metric
 from blotter.operators.counts import sum_counts
 from blotter.operators.timeline import Running, with_earlier
@@ -94,7 +94,7 @@ def longest_pauses(stored: DataFrame, n: int) -> DataFrame:
     times = stored.select("time").distinct().withColumn("moment", parse_time(F.col("time")))
     successive = with_earlier(times.dropna(), Running("moment", F.max)).dropna()
     pauses = successive.select(
-        F.timestamp_diff("SECOND", "moment", "earlier_moment").alias("minus_seconds"),
+        seconds_between(F.col("moment"), F.col("earlier_moment")).alias("minus_seconds"),
         time_text("earlier_moment").alias("last_time"),
         F.col("time").alias("next_time"),
     )

@@ -48,7 +48,7 @@ def archive_paths_in_zone(
     batches = read_incidents(spark, data_dir).groupBy(batch_start("received_at").alias("start"))
     time = time_text(in_zone(F.col("start"), zone))
     named = batches.count().select(
-        since_epoch("start", "MILLISECOND").alias("batch_ms"),
+        (since_epoch(F.col("start")) * 1000).alias("batch_ms"),
         date_of(time).alias("batch_date"),
         hour_of(time).alias("batch_hour"),
         time.alias("time"),

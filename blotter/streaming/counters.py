@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from blotter.functions.times import batch_start, batch_time, time_text
+from blotter.functions.times import batch_start, batch_time, seconds_between, time_text
 from blotter.metrics import STOLEN_OR_UNKNOWN
 from blotter.operators.counts import sliding_counts
 from blotter.operators.sketches import FREQUENT_SUMMARY_SCHEMA, add_to_frequent_summary
@@ -91,7 +91,7 @@ def start_published_counts(spark: SparkSession, settings: Settings) -> Streaming
             )
             warehouse.merge({PUBLISHED_COUNTS: counts.withColumn("time", time_text("start"))}, step)
 
-    waited = F.timestamp_diff("SECOND", "start", "received_at")
+    waited = seconds_between(F.col("start"), F.col("received_at"))
     has_missed = waited >= settings.batch_seconds + settings.lateness_seconds
     whole_record = F.expr(f"struct({', '.join(LATE_RECORDS.schema.names)})")
     stream = (
