@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.app import Verb, run
 from blotter.jobs import audit, maintenance
+from blotter.jobs.archive import compact, drop_repeats, expire
 from blotter.metrics import KeyCount, key_counts
 from blotter.plans import find_plans
 from blotter.schema import LANDING_SCHEMA
 from blotter.settings import Mode, Settings
-from blotter.storage.archive import Archive, files_per_day, without_repeats
+from blotter.storage.archive import Archive
 from blotter.storage.warehouse import Warehouse
 from blotter.streaming import calculate, corrections, counters, redelivery, spikes
 from blotter.streaming.runner import finish
@@ -110,19 +111,19 @@ def _fold_days(spark: SparkSession, settings: Settings, target: str, date: str |
     maintenance.fold_days(Warehouse(spark, settings.warehouse), settings.metrics, target, date)
 
 
-def _drop_repeats(spark: SparkSession, settings: Settings, date: str) -> None:
-    """Rewrite one day of the archive without its exact repeats."""
-    Archive(spark, settings.archive).rewrite_day(date, without_repeats)
+def _drop_repeats(spark: SparkSession, settings: Settings, date: str) -> DataFrame:
+    """Rewrite one day of the archive without its exact repeats, and list its batches."""
+    return drop_repeats(Archive(spark, settings.archive), date).where("rewritten")
 
 
 def _compact(spark: SparkSession, settings: Settings, target: str, date: str | None) -> DataFrame:
     """Copy the archive into few large files per day, for all days or for one."""
-    return files_per_day(Archive(spark, settings.archive).compact_into(target, date))
+    return compact(Archive(spark, settings.archive), target, date)
 
 
-def _expire(spark: SparkSession, settings: Settings, keep: int) -> None:
-    """Keep the given number of newest batches in the archive, and retire the others."""
-    Archive(spark, settings.archive).retire_all_but(keep)
+def _expire(spark: SparkSession, settings: Settings, keep: int) -> DataFrame:
+    """Keep the given number of newest batches in the archive; retire the others and list them."""
+    return expire(Archive(spark, settings.archive), keep).where("NOT kept")
 
 
 def _plan(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame | None:

@@ -107,14 +107,14 @@ def load_export(
 
 
 def repair_replays(source: Warehouse, target: Warehouse, metrics: Sequence[Metric]) -> DataFrame:
-    """Write the per-batch tables with each row once; return the rows with their former ``copies``.
+    """Write the per-batch rows left by earlier runs once each; return them with their ``copies``.
 
-    The source can be its own target. The repaired rows become the tables' starting content.
+    The source can be its own target. Batches that ``calculate`` has added since hold no replays and
+    are left alone, so that late records can still revise them.
     """
-    stored = read_tallies(source.snapshot(), batch_table, metrics)
-    before = target.snapshot()
+    stored = read_tallies(source.snapshot().starting_content(), batch_table, metrics)
     repaired = materialize(without_replays(stored), "repaired")
-    before.commit(replace=batch_rows(repaired, metrics))
+    target.snapshot().commit(restate=batch_rows(repaired, metrics))
     return repaired
 
 

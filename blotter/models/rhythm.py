@@ -33,7 +33,9 @@ class Rhythm:
         return F.greatest(level * F.lit(self.weekday_factors)[F.weekday(moment)], F.lit(0.0))
 
 
-def _medians(rows: DataFrame, value: Column, slot: Column, slots: int, default: float) -> list[float]:
+def _medians(
+    rows: DataFrame, value: Column, slot: Column, slots: int, default: float
+) -> list[float]:
     """The median value in each slot. A slot without rows gets the median of all rows."""
     values = rows.select(slot.alias("slot"), value.cast("double").alias("value")).dropna()
     medians = dict(values.rollup("slot").agg(F.percentile_approx("value", 0.5)).collect())

@@ -40,7 +40,8 @@ class StateMap:
             .groupBy(*_PYRAMID_CELL, "state")
             .agg((-F.sum("count")).alias("minus_votes"))
         )
-        winners = votes.groupBy(*_PYRAMID_CELL).agg(F.min(F.struct("minus_votes", "state")).alias("won"))
+        most_voted = F.min(F.struct("minus_votes", "state")).alias("won")
+        winners = votes.groupBy(*_PYRAMID_CELL).agg(most_voted)
         is_backed = (-F.col("won.minus_votes") >= min_records) | (F.col("level") == _TOP_LEVEL)
         cells = winners.where(is_backed).select(*_PYRAMID_CELL, "won.state")
         return cls(materialize(cells, "state_map"))
@@ -62,7 +63,7 @@ def _cells_above() -> Column:
     y = f"cell_y + {90 * CELLS_PER_DEGREE}"
     x = f"cell_x + {180 * CELLS_PER_DEGREE}"
     cells = [
-        F.expr(f"struct({level} AS level, shiftright({y}, {level}) AS y, shiftright({x}, {level}) AS x)")
+        f"struct({level} AS level, shiftright({y}, {level}) AS y, shiftright({x}, {level}) AS x)"
         for level in range(_TOP_LEVEL + 1)
     ]
-    return F.inline(F.array(*cells))
+    return F.inline(F.array(*map(F.expr, cells)))

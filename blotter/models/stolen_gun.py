@@ -50,7 +50,7 @@ class StolenGunModel:
         return cls(base_rate, regression.fit(_hashed(examples)))
 
     def score(self, records: DataFrame) -> DataFrame:
-        """Add ``score``, the estimated chance that a gun was stolen. The status itself is not used."""
+        """Add ``score``, the chance that a gun was stolen, estimated without its status."""
         if self.regression is None:
             return records.withColumn("score", F.lit(self.base_rate))
         scored = self.regression.transform(_hashed(records.select("*", _traits())))

@@ -49,7 +49,7 @@ def status_by_gun_type(guns: DataFrame) -> DataFrame:
 
 
 def leading_cities_per_state(records: DataFrame, n: int) -> DataFrame:
-    """Each state's ``n`` most frequent cities, and how far their names are shared between states."""
+    """Each state's ``n`` most frequent cities, and how far states share their names."""
     pairs = records.dropna(subset=["state", "city_or_county"]).groupBy("state", "city_or_county")
     counts = pairs.count()
     names = counts.groupBy("city_or_county").agg(
@@ -93,9 +93,10 @@ def casualty_mismatches(records: DataFrame, key: str) -> DataFrame:
 
 
 def monthly_casualties(records: DataFrame) -> DataFrame:
-    """Incidents and casualties per state and ``month`` of occurrence, by each incident's last report.
+    """Incidents and casualties per state and ``month`` of occurrence.
 
-    Records without an id cannot be matched to other reports, so each counts as an incident.
+    Only an incident's last report counts. Records without an id cannot be matched to other reports,
+    so each counts as an incident.
     """
     order = ["received_at", "n_killed", "n_injured", "state", "date"]
     reports, has_id = records.select("incident_id", *order), F.col("incident_id").isNotNull()

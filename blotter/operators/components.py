@@ -48,7 +48,7 @@ def connected_groups(members: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFr
 
 
 def _join_up_chunks(members: DataFrame, chunk_rows: int) -> DataFrame:
-    """Per chunk, a row for each node and each key, labelled with the least node it reaches there."""
+    """Per chunk, a row for each node and key, labelled with the least node it reaches there."""
 
     # The helpers are nested so that executors need not import this package.
     def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -66,8 +66,8 @@ def _join_up_chunks(members: DataFrame, chunk_rows: int) -> DataFrame:
         encoded = chunk["key"].dictionary_encode().combine_chunks()
         keys, key_numbers = encoded.dictionary, encoded.indices.fill_null(-1).to_numpy()
         has_key, first_key = key_numbers >= 0, len(nodes)
-        size = len(nodes) + len(keys)
-        labels = nodes[least_reachable(size, node_numbers[has_key], first_key + key_numbers[has_key])]
+        left, right = node_numbers[has_key], first_key + key_numbers[has_key]
+        labels = nodes[least_reachable(len(nodes) + len(keys), left, right)]
         no_keys, no_nodes = pa.nulls(len(nodes), keys.type), pa.nulls(len(keys), pa.int64())
         yield pa.record_batch({"node": nodes, "key": no_keys, "label": labels[:first_key]})
         yield pa.record_batch({"node": no_nodes, "key": keys, "label": labels[first_key:]})

@@ -56,9 +56,9 @@ def contributions(records: DataFrame, metrics: Sequence[Metric], *kept: str) ->
             return f"'{metric.name}', string({metric.field}), 1L"
         return f"'{metric.name}', string(NULL), bigint(_counts_{metric.name})"
 
-    tested = records.withColumns({f"_counts_{x.name}": x.counts() for x in condition_counts(metrics)})
+    tests = {f"_counts_{metric.name}": metric.counts() for metric in condition_counts(metrics)}
     stacked = f"stack({len(metrics)}, {', '.join(map(contribution, metrics))})"
-    return tested.selectExpr(*kept, f"{stacked} AS (metric, place, count)")
+    return records.withColumns(tests).selectExpr(*kept, f"{stacked} AS (metric, place, count)")
 
 
 def tally(records: DataFrame, metrics: Sequence[Metric], batch_seconds: int = HOUR) -> DataFrame:

@@ -49,8 +49,8 @@ def leaders_after_each_batch(
     boards = with_earlier(
         changed, Running("board", F.collect_list, lambda found: _best(F.flatten(found), size))
     )
-    after = _best(F.concat("earlier_board", "board"), size)
-    return boards.select("time", "earlier_board", F.posexplode(after).alias("index", "entry")).select(
+    after = F.posexplode(_best(F.concat("earlier_board", "board"), size)).alias("index", "entry")
+    return boards.select("time", "earlier_board", after).select(
         "time",
         (F.col("index") + 1).alias("rank"),
         F.col("entry.name").alias(field),

@@ -73,4 +73,6 @@ def _gaps(field: StructField) -> Column:
         missing += f" OR isnan(`{field.name}`)"
     if isinstance(field.dataType, StringType):
         blank = f"count_if(ltrim(`{field.name}`) = '')"
-    return F.expr(f"struct('{field.name}' AS field, count_if({missing}) AS missing, {blank} AS blank)")
+    return F.expr(
+        f"struct('{field.name}' AS field, count_if({missing}) AS missing, {blank} AS blank)"
+    )

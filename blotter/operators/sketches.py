@@ -46,9 +46,9 @@ def frequent_places(summary: DataFrame, share: float, capacity: int) -> DataFram
 
 
 def daily_incident_sketches(records: DataFrame, key: str, log_buckets: int = 14) -> DataFrame:
-    """Per key and ``batch_date``, the ``records`` with an id and a HyperLogLog ``sketch`` of the ids.
+    """Per key and ``batch_date``, the ``records`` with an id and a ``sketch`` of the ids.
 
-    With 2**14 buckets a sketch takes at most 16 kB and has a standard error under 1%.
+    A HyperLogLog sketch with 2**14 buckets takes at most 16 kB and has a standard error under 1%.
     """
     days = records.dropna(subset="incident_id").groupBy(
         key, F.col("received_at").cast("date").alias("batch_date")
@@ -60,7 +60,7 @@ def daily_incident_sketches(records: DataFrame, key: str, log_buckets: int = 14)
 
 
 def distinct_incident_estimates(sketches: DataFrame, key: str) -> DataFrame:
-    """From daily sketches alone, the distinct incidents per key and ``period``: a day, or ``all``."""
+    """From daily sketches alone, distinct incidents per key and ``period``: a day or ``all``."""
     periods = sketches.withColumn("period", F.explode(F.array("batch_date", F.lit("all"))))
     return periods.groupBy(key, "period").agg(
         F.sum("records").alias("records"),

@@ -50,10 +50,8 @@ def _with_earlier(rows: DataFrame, figures: Sequence[Running], levels: Sequence[
 
 
 def _summarise_preceding(rows: DataFrame, figures: Sequence[Running], *within: Column) -> DataFrame:
-    preceding = Window.partitionBy(*within).orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    in_time = Window.partitionBy(*within).orderBy("time")
+    preceding = in_time.rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns(
-        {
-            f"earlier_{figure.column}": figure.finish(figure.aggregate(figure.column).over(preceding))
-            for figure in figures
-        }
+        {f"earlier_{x.column}": x.finish(x.aggregate(x.column).over(preceding)) for x in figures}
     )

@@ -11,6 +11,8 @@ from blotter.schema import RECORD_FIELDS
 GUN_FIELDS = ("gun_stolen", "gun_type")
 PARTICIPANT_FIELDS = tuple(name for name in RECORD_FIELDS if name.startswith("participant_"))
 
+_REPORT = ("incident_id", "received_at")
+
 
 def unpack(records: DataFrame, fields: Sequence[str], index: str, keep: Sequence[str]) -> DataFrame:
     """One row per record and ``index`` found in any of the fields, with each field's value for it.
@@ -33,12 +35,12 @@ def unpack(records: DataFrame, fields: Sequence[str], index: str, keep: Sequence
 
 def guns(records: DataFrame) -> DataFrame:
     """One row per gun, with its ``status`` and ``gun_type``."""
-    unpacked = unpack(records, GUN_FIELDS, "gun_index", keep=["incident_id", "received_at"])
+    unpacked = unpack(records, GUN_FIELDS, "gun_index", keep=_REPORT)
     return unpacked.withColumnRenamed("gun_stolen", "status")
 
 
 def participants(records: DataFrame) -> DataFrame:
     """One row per person. The age is a number if it is one to three digits, and else null."""
-    people = unpack(records, PARTICIPANT_FIELDS, "person_index", keep=["incident_id", "received_at"])
+    people = unpack(records, PARTICIPANT_FIELDS, "person_index", keep=_REPORT)
     age = F.col("participant_age")
     return people.withColumn("participant_age", F.when(age.rlike(r"\A\d{1,3}\z"), age.cast("int")))

@@ -17,7 +17,8 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 def find_plans() -> dict[str, Plan]:
     """All plans of this package by name: its public functions of a session and a data folder."""
-    modules = [importlib.import_module(f"{__name__}.{x.name}") for x in pkgutil.iter_modules(__path__)]
+    found = pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in modules

@@ -23,7 +23,7 @@ from blotter.storage.warehouse import TableRows, Warehouse
 
 
 def calculate_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the messages; store each batch's top states, top cities and stolen-or-unknown count."""
+    """Archive the messages; store each batch's top states, top cities and status count."""
     settings = _calculate(spark, data_dir, Mode.BATCH)
     tables = Warehouse(spark, settings.warehouse).snapshot()
     return read_tallies(tables, batch_table, settings.metrics)
@@ -62,7 +62,7 @@ FROM {sql.BUS_RECORDS} GROUP BY 1
 
 
 def custom_metric_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calculate other metrics on six-hour batches of typed records, through the caller's writers."""
+    """Calculate other metrics on six-hour batches of records, through the caller's writers."""
     root = scratch_folder(spark, "custom")
     metrics = (
         KeyCount("location_description", top_n=3),
@@ -107,7 +107,8 @@ def _totals_report_sql(totals: str, batches: str) -> str:
     return f"""(
     WITH sums AS (
         FROM {totals} UNION ALL
-        SELECT 'gun_stolen', NULL, sum(count)::BIGINT, NULL FROM {batches} WHERE metric = 'gun_stolen')
+        SELECT 'gun_stolen', NULL, sum(count)::BIGINT, NULL
+        FROM {batches} WHERE metric = 'gun_stolen')
     FROM {sql.top_ten("sums", "metric", ties="place, time DESC")})"""
 
 

@@ -1,30 +1,23 @@
 """The life of the archive: written from the stream, reprocessed, compacted and expired."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from blotter.functions.times import (
-    batch_start,
-    batch_time,
-    date_of,
-    hour_of,
-    in_zone,
-    since_epoch,
-    time_text,
-)
+
+from blotter.functions.times import batch_time
+from blotter.jobs.archive import compact, drop_repeats, expire, paths_in_zone
 from blotter.plans import shared_sql as sql
 from blotter.schema import RECORD_FIELDS
 from blotter.settings import Settings
 from blotter.sources.datasets import read_incidents, recorded_bus
-from blotter.storage.archive import Archive, files_per_day, without_repeats
-from blotter.storage.scratch import materialize, scratch_folder
+from blotter.storage.archive import Archive
+from blotter.storage.scratch import scratch_folder
 from blotter.streaming.calculate import start_archiving
 from blotter.streaming.runner import finish
 
 
 def archive_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the message stream by date, hour and batch, and read all of it back."""
-    settings = Settings.under(scratch_folder(spark, "archive"), sources=(recorded_bus(spark, data_dir),))
+    bus = recorded_bus(spark, data_dir)
+    settings = Settings.under(scratch_folder(spark, "archive"), sources=(bus,))
     finish(start_archiving(spark, settings))
     archived = Archive(spark, settings.archive).read()
     return archived.selectExpr("batch_date", "batch_hour", "time", *RECORD_FIELDS)
@@ -40,29 +33,16 @@ FROM {sql.BUS_RECORDS}
 def archive_paths_in_zone(
     spark: SparkSession, data_dir: str, zone: str = "America/Chicago"
 ) -> DataFrame:
-    """Find the batches that ``clash`` in an archive whose paths are named in local time.
-
-    When clocks go back, two batches get the same path and the later overwrites the earlier. That is
-    why this package's own archive goes by UTC.
-    """
-    batches = read_incidents(spark, data_dir).groupBy(batch_start("received_at").alias("start"))
-    time = time_text(in_zone(F.col("start"), zone))
-    named = batches.count().select(
-        (since_epoch(F.col("start")) * 1000).alias("batch_ms"),
-        date_of(time).alias("batch_date"),
-        hour_of(time).alias("batch_hour"),
-        time.alias("time"),
-        F.format_string("stream-data/%s/%s/%s.parquet", date_of(time), hour_of(time), time).alias("path"),
-        F.col("count").alias("records"),
-    )
-    return named.withColumn("clash", F.expr("count(*) OVER (PARTITION BY path) > 1"))
+    """Name each batch's path in local time, and find those that clash when clocks go back."""
+    return paths_in_zone(read_incidents(spark, data_dir), zone)
 
 
 ARCHIVE_PATHS_IN_ZONE_SQL = """
 WITH batches AS (
     SELECT date_trunc('hour', received_at) AS start, count(*) AS records FROM incidents GROUP BY 1),
 named AS (
-    SELECT *, strftime(timezone('America/Chicago', timezone('UTC', start)), '%Y-%m-%d %H:%M:%S') AS time
+    SELECT *,
+        strftime(timezone('America/Chicago', timezone('UTC', start)), '%Y-%m-%d %H:%M:%S') AS time
     FROM batches)
 SELECT epoch_ms(start) AS batch_ms, time[1:10] AS batch_date, time[12:13] AS batch_hour, time,
     concat_ws('/', 'stream-data', batch_date, batch_hour, time || '.parquet') AS path, records,
@@ -72,15 +52,8 @@ FROM named
 
 
 def archive_rewrite_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reprocess the archive's latest day without its exact repeats, leaving all other days alone."""
-    archive = _archive_history(spark, data_dir)
-    before = materialize(archive.batch_sizes().toDF("time", "records_before"), "before")
-    last_day = before.agg(date_of(F.max("time"))).first()[0]
-    if last_day:
-        archive.rewrite_day(last_day, without_repeats)
-    rewritten = (date_of("time") == F.lit(last_day)).alias("rewritten")
-    sizes = before.join(archive.batch_sizes(), "time")
-    return sizes.select("time", rewritten, "records_before", "records")
+    """Reprocess the archive's latest day without its exact repeats; leave other days alone."""
+    return drop_repeats(_archive_history(spark, data_dir))
 
 
 ARCHIVE_REWRITE_BATCHES_SQL = f"""
@@ -96,30 +69,12 @@ FROM batches
 
 def archive_compact_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the archive's many small files into few per day, and count what each day holds."""
-    archive = _archive_history(spark, data_dir)
-    compacted = archive.compact_into(scratch_folder(spark, "compacted"))
-    days = compacted.groupBy("batch_date").agg(
-        F.count_distinct("time").alias("batches"),
-        F.count("*").alias("records"),
-        F.count_distinct("incident_id").alias("incidents"),
-    )
-    for name, records in (("files_before", archive.read()), ("files_after", compacted)):
-        files = files_per_day(records).select("batch_date", F.col("files").alias(name))
-        days = days.join(files, "batch_date")
-    return days
+    return compact(_archive_history(spark, data_dir), scratch_folder(spark, "compacted"))
 
 
 def archive_expire_batches(spark: SparkSession, data_dir: str, newest: int = 72) -> DataFrame:
     """Keep the archive's newest batches, retire the others, and show what a reader still finds."""
-    archive = _archive_history(spark, data_dir)
-    archive.retire_all_but(newest)
-    remaining = archive.batch_sizes().toDF("time", "remaining")
-    return remaining.join(archive.retired(), "time", "full").select(
-        "time",
-        F.coalesce("records", "remaining").alias("records"),
-        F.col("records").isNull().alias("kept"),
-        F.coalesce("remaining", F.lit(0)).alias("remaining"),
-    )
+    return expire(_archive_history(spark, data_dir), newest)
 
 
 ARCHIVE_EXPIRE_BATCHES_SQL = f"""

@@ -119,7 +119,7 @@ GROUP BY state, city_or_county QUALIFY rank <= 3
 
 
 def casualties_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count incidents, deaths and injuries per state and month, by each incident's latest report."""
+    """Count incidents, deaths and injuries per state and month, by the latest reports."""
     return breakdowns.monthly_casualties(read_incidents(spark, data_dir))
 
 

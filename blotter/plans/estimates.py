@@ -18,7 +18,7 @@ from blotter.storage.warehouse import Warehouse
 
 
 def approx_distinct_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct incidents per state, by day and overall, from small stored daily sketches."""
+    """Estimate distinct incidents per state, by day and overall, from stored daily sketches."""
     path = scratch_folder(spark, "sketches")
     daily = sketches.daily_incident_sketches(read_incidents(spark, data_dir), "state")
     replace_partitions(daily, path, "batch_date")
@@ -63,5 +63,5 @@ def forecast_status_count(spark: SparkSession, data_dir: str, days: int = 14) ->
 
 
 def _is_held_out() -> Column:
-    """Every fifth incident is scored but not learned from. Going by id keeps its reports together."""
+    """Every fifth incident, with all its reports, is scored but not learned from."""
     return (F.col("incident_id") % 5).eqNullSafe(0)

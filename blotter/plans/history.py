@@ -61,20 +61,22 @@ FROM {sql.top_ten("standings", "time")}
 
 
 def top_ten_truncation_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the per-batch top-ten cut understates each place and moves it in the ranking."""
+    """Measure how far the per-batch top-ten cut understates each place and changes its rank."""
     return history.truncation_error(read_incidents(spark, data_dir), [STATES, CITIES])
 
 
 TOP_TEN_TRUNCATION_ERROR_SQL = f"""
 WITH ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY metric, time ORDER BY count DESC, place NULLS FIRST) AS rank
+    SELECT *,
+        row_number() OVER (PARTITION BY metric, time ORDER BY count DESC, place NULLS FIRST) AS rank
     FROM {sql.tallies("incidents")} WHERE metric <> 'gun_stolen'),
 compared AS (
     SELECT metric, place, sum(count)::BIGINT AS true_count,
         sum(if(rank <= 10, count, 0))::BIGINT AS stored_count
     FROM ranked GROUP BY ALL)
 SELECT *, true_count - stored_count AS lost,
-    row_number() OVER (PARTITION BY metric ORDER BY true_count DESC, place NULLS FIRST) AS true_rank,
+    row_number() OVER (PARTITION BY metric ORDER BY true_count DESC, place NULLS FIRST)
+        AS true_rank,
     row_number() OVER (PARTITION BY metric ORDER BY stored_count DESC, place NULLS FIRST)
         AS stored_rank
 FROM compared

@@ -132,15 +132,17 @@ SELECT rule, checked, failed FROM (
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track per day how often each field is missing, to notice when a publisher stops sending it."""
+    """Track per day how often each field is missing, to notice when a publisher drops it."""
     return daily_completeness(read_incidents(spark, data_dir))
 
 
 FIELD_COMPLETENESS_SQL = " UNION ALL ".join(
     f"""
-SELECT strftime(received_at, '%Y-%m-%d') AS batch_date, '{field.name}' AS field, count(*) AS records,
+SELECT strftime(received_at, '%Y-%m-%d') AS batch_date, '{field.name}' AS field,
+    count(*) AS records,
     count(*) FILTER ({field.name} IS NULL
-        OR {f"isnan({field.name})" if isinstance(field.dataType, DoubleType) else "false"}) AS missing,
+        OR {f"isnan({field.name})" if isinstance(field.dataType, DoubleType) else "false"}
+    ) AS missing,
     count(*) FILTER (
         {f"trim({field.name}, ' ') = ''" if isinstance(field.dataType, StringType) else "false"}
     ) AS blank,

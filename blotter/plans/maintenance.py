@@ -18,7 +18,8 @@ from blotter.storage.warehouse import Table, Warehouse
 def backfill_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the three per-batch tables for the whole history of records in one run."""
     warehouse = Warehouse(spark, scratch_folder(spark, "backfill"))
-    rows = maintenance.backfill_batches(warehouse, read_incidents(spark, data_dir), STANDARD_METRICS)
+    records = read_incidents(spark, data_dir)
+    rows = maintenance.backfill_batches(warehouse, records, STANDARD_METRICS)
     return rows.select("metric", "time", "rank", "place", "count")
 
 
@@ -51,7 +52,8 @@ WITH stored AS (
     FROM city_or_county_totals GROUP BY 1),
 staged AS (
     SELECT city_or_county, sum(count)::BIGINT AS count, max(time) AS time
-    FROM (SELECT DISTINCT * FROM city_or_county_staging WHERE city_or_county IS NOT NULL) GROUP BY 1)
+    FROM (SELECT DISTINCT * FROM city_or_county_staging WHERE city_or_county IS NOT NULL)
+    GROUP BY 1)
 SELECT city_or_county, coalesce(stored.count, 0) + coalesce(staged.count, 0) AS count,
     coalesce(staged.time, stored.time) AS time,
     CASE WHEN stored.time IS NULL THEN 'inserted' WHEN staged.time IS NULL THEN 'kept'
@@ -105,7 +107,7 @@ FROM {sql.STORED_BATCHES} GROUP BY 1, 2, 3
 
 
 def place_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reunite city totals that are split over spellings differing in case, spaces or Unicode form."""
+    """Reunite city totals split over spellings that differ in case, spaces or Unicode form."""
     folder = scratch_folder(spark, "spellings")
     return maintenance.reunite_totals(Warehouse(spark, data_dir), CITIES, folder)
 

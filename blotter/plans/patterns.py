@@ -13,7 +13,7 @@ def link_incidents_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotspot_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find contiguous areas with many incidents from their coordinates, whatever places are named."""
+    """Find contiguous areas with many incidents by coordinates, however places are named."""
     return hotspots(read_incidents(spark, data_dir), cells_per_degree=100, min_records=3)
 
 
@@ -41,7 +41,8 @@ FROM cells JOIN least USING (cell_y, cell_x)
 
 def frequent_characteristic_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the combinations of characteristics that at least one record in a hundred has."""
-    return frequent_label_sets(read_incidents(spark, data_dir), "incident_characteristics", one_in=100)
+    records = read_incidents(spark, data_dir)
+    return frequent_label_sets(records, "incident_characteristics", one_in=100)
 
 
 FREQUENT_CHARACTERISTIC_SETS_SQL = """

@@ -72,7 +72,8 @@ def tallies(records: str, arrival: str = "received_at") -> str:
         UNION ALL
         SELECT 'city_or_county', time, city_or_county, count(*) FROM batched GROUP BY ALL
         UNION ALL
-        SELECT 'gun_stolen', time, NULL, count(*) FILTER ({IS_FLAGGED}) FROM batched GROUP BY time)"""
+        SELECT 'gun_stolen', time, NULL, count(*) FILTER ({IS_FLAGGED})
+        FROM batched GROUP BY time)"""
 
 
 def top_ten(rows: str, within: str, ties: str = "place NULLS FIRST") -> str:
@@ -94,7 +95,8 @@ def _member(field: StructField) -> str:
 
 
 def _json_types(field: StructField) -> str:
-    return "'BOOLEAN'" if isinstance(field.dataType, BooleanType) else "'BIGINT', 'UBIGINT', 'DOUBLE'"
+    is_boolean = isinstance(field.dataType, BooleanType)
+    return "'BOOLEAN'" if is_boolean else "'BIGINT', 'UBIGINT', 'DOUBLE'"
 
 
 def _typed(field: StructField) -> str:

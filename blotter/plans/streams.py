@@ -83,7 +83,8 @@ def stream_publish_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_PUBLISH_HOUR_COUNTS_SQL = f"""
 SELECT {sql.hour("published_at")} AS time, state,
-    count(*) FILTER (received_at < date_trunc('hour', published_at) + INTERVAL 90 MINUTE) AS on_time,
+    count(*) FILTER (received_at < date_trunc('hour', published_at) + INTERVAL 90 MINUTE)
+        AS on_time,
     count(*) - on_time AS late
 FROM {sql.BUS_RECORDS} GROUP BY 1, 2
 """
@@ -141,7 +142,8 @@ SELECT judged.state, {sql.hour("judged.start")} AS time, judged.count,
     coalesce(sum(earlier.count), 0)::BIGINT AS previous_count
 FROM counts AS judged LEFT JOIN counts AS earlier ON earlier.state = judged.state
     AND earlier.start >= judged.start - INTERVAL 24 HOUR AND earlier.start < judged.start
-WHERE judged.state IS NOT NULL AND judged.start >= (SELECT min(start) FROM counts) + INTERVAL 24 HOUR
+WHERE judged.state IS NOT NULL
+    AND judged.start >= (SELECT min(start) FROM counts) + INTERVAL 24 HOUR
 GROUP BY 1, 2, 3 HAVING judged.count >= 3 AND 8 * judged.count > previous_count
 """
 
@@ -149,7 +151,7 @@ GROUP BY 1, 2, 3 HAVING judged.count >= 3 AND 8 * judged.count > previous_count
 def approx_frequent_cities(
     spark: SparkSession, data_dir: str, share: float = 0.005, capacity: int = 2000
 ) -> DataFrame:
-    """Track the cities with a given share of the stream in bounded memory, and miss none of them."""
+    """Track the cities with a given share of the stream in bounded memory, missing none."""
     settings, warehouse = _deployment(spark, recorded_incidents(data_dir))
     finish(counters.start_frequent_cities(spark, settings, capacity))
     frequent = frequent_places(warehouse.read(counters.FREQUENT_CITIES), share, capacity)

@@ -44,7 +44,8 @@ def unpack_participants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UNPACK_PARTICIPANTS_SQL = rf"""
-SELECT * REPLACE (try_cast(regexp_extract(participant_age, '^\d{{1,3}}$') AS INT) AS participant_age)
+SELECT *
+    REPLACE (try_cast(regexp_extract(participant_age, '^\d{{1,3}}$') AS INT) AS participant_age)
     RENAME (number AS person_index)
 FROM {_unpacked_sql(PARTICIPANT_FIELDS)}
 """

@@ -111,7 +111,7 @@ class WatchedFolder(Source):
 
 @dataclass(frozen=True)
 class LineLog(Source):
-    """Parquet files in which the lines of a watched folder were recorded with their landing time."""
+    """Parquet files that record the lines of a watched folder, each with its landing time."""
 
     name: str = "lines"
 

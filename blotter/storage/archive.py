@@ -12,10 +12,9 @@ which the storage's lifecycle rules can free the space.
 """
 
 import math
-import posixpath
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,7 +31,8 @@ _BATCH_FOLDERS = columns(batch_date="string", batch_hour="string", time="string"
 _DAY_SCHEMA = StructType([*RECEIVED_RECORD_SCHEMA, *_BATCH_FOLDERS])
 _SCHEMA = StructType([*_DAY_SCHEMA, *columns(step="string")])
 _RETIRED_SCHEMA = columns(time="string", records="long")
-_EMPTIED_SCHEMA = columns(time="string", step="string")
+_SUPERSEDED_SCHEMA = columns(file="string")
+_FILES_SCHEMA = columns(batch_date="string", files="long", bytes="long")
 
 _HISTORY = Step("history")
 
@@ -48,7 +48,7 @@ class Archive:
         self.spark = spark
         self.root = root
         self._retired_log = f"{root}/_logs/retired"
-        self._emptied_log = f"{root}/_logs/emptied"
+        self._superseded_log = f"{root}/_logs/superseded"
 
     def add(self, records: DataFrame, step: Step = _HISTORY) -> None:
         """Archive records under their batches, replacing what the same step wrote there before."""
@@ -65,9 +65,11 @@ class Archive:
         records = self.spark.read.schema(_SCHEMA).option("basePath", self.root).parquet(path)
         if retired_until := self._retired_until():
             records = records.where(F.col("time") > retired_until)
-        if files.exists(self.spark, self._emptied_log):
-            emptied = self.spark.read.schema(_EMPTIED_SCHEMA).parquet(self._emptied_log)
-            records = records.join(emptied, _EMPTIED_SCHEMA.names, "left_anti")
+        if files.exists(self.spark, self._superseded_log):
+            superseded = self.spark.read.schema(_SUPERSEDED_SCHEMA).parquet(self._superseded_log)
+            own_file = records.metadataColumn("_metadata")["file_path"]
+            is_listed = _within_archive(own_file) == _within_archive(superseded["file"])
+            records = records.join(superseded, is_listed, "left_anti")
         return records
 
     def whole_history(self) -> DataFrame:
@@ -94,10 +96,9 @@ class Archive:
         replace_partitions(records.hint("rebalance", *folders), self.root, *folders)
 
         # Spark overwrites only the folders that get a record. Readers must skip any others.
-        after = self.read(date)
-        if stale := {posixpath.basename(x) for x in old_files.intersection(after.inputFiles())}:
-            emptied = after.where(F.col("_metadata.file_name").isin(stale)).select("time", "step")
-            emptied.distinct().write.mode("append").parquet(self._emptied_log)
+        if left_over := old_files.intersection(self.read(date).inputFiles()):
+            superseded = self.spark.createDataFrame(zip(left_over), _SUPERSEDED_SCHEMA)
+            superseded.write.mode("append").parquet(self._superseded_log)
 
     def retire_all_but(self, newest: int) -> None:
         """Keep that many of the latest batches, and log the older ones as retired.
@@ -147,16 +148,16 @@ class Archive:
 def files_per_day(archived: DataFrame) -> DataFrame:
     """``files`` and ``bytes`` per ``batch_date`` of an archive, or its compacted copy, as read."""
     if not archived.inputFiles():
-        return no_rows(archived.sparkSession, columns(batch_date="string", files="long", bytes="long"))
+        return no_rows(archived.sparkSession, _FILES_SCHEMA)
     sizes = archived.select("batch_date", "_metadata.file_path", "_metadata.file_size").distinct()
     return sizes.groupBy("batch_date").agg(
         F.count("*").alias("files"), F.sum("file_size").alias("bytes")
     )
 
 
-def without_repeats(records: DataFrame) -> DataFrame:
-    """For :meth:`Archive.rewrite_day`: equal records once, in the first step that had them."""
-    return records.groupBy(*ARCHIVED_COLUMNS).agg(F.min("step").alias("step"))
+def _within_archive(path: Column) -> Column:
+    """The part of a file's path that stays the same when the archive is moved."""
+    return F.substring_index(path, "/batch_date=", -1)
 
 
 def _placed(records: DataFrame, *others: str) -> DataFrame:

@@ -86,17 +86,26 @@ class Snapshot:
     tables: Mapping[str, Folders] = field(default_factory=dict)
     steps: Mapping[str, int] = field(default_factory=dict)
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was created here or left here by earlier runs."""
+        return table.name in self.tables or self._folders(table.name).stored is not None
+
     def read(self, table: Table) -> DataFrame:
         """The rows of a table."""
-        folders = self._folders(table.name)
-        if table.name not in self.tables and not folders.stored:
+        if not self.has(table):
             raise MissingTableError(f"no table {table.name} in {self.root}")
+        folders = self._folders(table.name)
         if len(folders.in_use) < 2:
             return self._read_folder(table, *folders.in_use)
         stored = self._read_folder(table, folders.stored)
         merged = table.merge(stored, self._read_changes(table, folders.changes))
         return merged.selectExpr(*table.schema.names)
 
+    def starting_content(self) -> "Snapshot":
+        """For reading only: the tables without the changes that were merged into them."""
+        tables = {name: Folders(folders.stored) for name, folders in self.tables.items()}
+        return Snapshot(self.spark, self.root, self.version, tables)
+
     def includes(self, step: Step) -> bool:
         """Whether that step's changes are already in the tables."""
         return self.steps.get(step.writer, -1) >= step.number
@@ -126,17 +135,23 @@ class Snapshot:
         step: Step | None = None,
         merge: TableRows | None = None,
         replace: TableRows | None = None,
+        restate: TableRows | None = None,
     ) -> None:
-        """Merge into some tables and replace the content of others, all together or not at all.
+        """Change several tables, all together or not at all.
 
-        Nothing happens if the step is already in the tables.
+        Args:
+            step: If it is already in the tables, nothing happens.
+            merge: Changes to merge into tables.
+            replace: The whole new content of tables.
+            restate: The new starting content of tables that keep the changes merged so far.
         """
         if step and self.includes(step):
             return
         name = f"{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        ways = [(self._merged, merge), (self._replaced, replace), (self._restated, restate)]
         writes = {
             table.name: partial(write, table, rows, name)
-            for write, tables in ((self._merged, merge), (self._replaced, replace))
+            for write, tables in ways
             for table, rows in (tables or {}).items()
         }
         self._publish(dict(zip(writes, side_by_side(self.spark, *writes.values()))), step)
@@ -144,6 +159,10 @@ class Snapshot:
     def _replaced(self, table: Table, rows: DataFrame, commit: str) -> Folders:
         return Folders(stored=self._write(table, rows, commit))
 
+    def _restated(self, table: Table, rows: DataFrame, commit: str) -> Folders:
+        before = self._folders(table.name)
+        return Folders(self._write(table, rows, commit), before.changes, before.merges)
+
     def _merged(self, table: Table, changes: DataFrame, commit: str) -> Folders:
         """Write only the changes, so the cost follows their size and not the table's."""
         before = self._folders(table.name)
@@ -205,7 +224,7 @@ class Warehouse:
     root: str
 
     def snapshot(self) -> Snapshot:
-        """The tables at this moment, to read several of them or to change them by what they hold."""
+        """The tables at this moment, to read several or to change them by what they hold."""
         return Snapshot(self.spark, self.root).latest()
 
     def read(self, table: Table) -> DataFrame:

@@ -6,7 +6,6 @@ result is the same either way.
 """
 
 from collections.abc import Callable
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from blotter.sources.parsing import accepted, rejected
 from blotter.storage.archive import ARCHIVED_COLUMNS, Archive
 from blotter.storage.steps import SideTable, Step
 from blotter.storage.tables import batch_rows, batch_table, sums_table, totals_rows, totals_tables
-from blotter.storage.warehouse import Snapshot, TableRows, Warehouse
+from blotter.storage.warehouse import Snapshot, Table, TableRows, Warehouse
 from blotter.streaming.runner import (
     BatchHandler,
     cached,
@@ -44,8 +43,12 @@ RECEIPTS = SideTable(
     "receipts", columns(source="string", message_id="long", time="string", reason="string")
 )
 
+# A top ten cannot be updated from the top ten alone, so uncut tallies are kept beside the
+# checkpoint. They lie in Parquet and not in Spark's state store, because no watermark could ever
+# evict them: any batch may still get a late record.
 _TALLY_KEY = ("metric", "time", "place")
-_UNCUT = sums_table("tallies", keys=_TALLY_KEY, sums=["count"])
+_EARLIER = sums_table("earlier_tallies", keys=_TALLY_KEY, sums=["count"])
+_LATEST = Table("latest_tallies", _EARLIER.schema)
 
 
 class CalculateJob:
@@ -97,29 +100,32 @@ class CalculateJob:
 
     def _store(self, deliveries: DataFrame, step: Step) -> None:
         records = accepted(deliveries).selectExpr(*ARCHIVED_COLUMNS)
-        with ExitStack() as caches:
-            caches.enter_context(cached(deliveries))
+        with cached(deliveries):
             # Being the first action, this parses the micro-batch for all that follow.
             REJECTED.append(self._settings.set_aside, rejected(deliveries), step)
             _, metric_rows = side_by_side(
                 self._spark,
                 lambda: self._write_archive(records, step),
-                lambda: self._count(records, step, caches),
+                lambda: self._metric_rows(self._count(records, step)),
             )
             self._write_metrics(metric_rows, step)
             if self._acknowledge:
                 self._acknowledge(deliveries.select(*RECEIPTS.schema.names), step)
 
-    def _count(self, records: DataFrame, step: Step, caches: ExitStack) -> TableRows:
-        """The rows for all metric tables, computed together and held in ``caches``."""
-        metrics = [*self._totalled, *self._per_batch]
-        tallies = caches.enter_context(cached(tally(records, metrics, self._settings.batch_seconds)))
-        counted, uncut = self._counted.snapshot(), of_metrics(tallies, self._per_batch)
-        leaders = batch_leaders(_whole_batches(uncut, counted, step), self._per_batch).drop("rank")
-        totals = sum_totals(of_metrics(tallies, self._totalled), "metric", "place")
-        stored = caches.enter_context(cached(leaders.unionByName(totals)))
-        side_by_side(self._spark, stored.count, lambda: counted.commit(step, {_UNCUT: uncut}))
-        return batch_rows(stored, self._per_batch) | totals_rows(stored, self._totalled)
+    def _count(self, records: DataFrame, step: Step) -> Snapshot:
+        """Write the micro-batch's tallies as the latest, unless an earlier attempt has done so."""
+        tallies = tally(records, [*self._totalled, *self._per_batch], self._settings.batch_seconds)
+        counted, aged = self._counted.snapshot(), {}
+        if counted.has(_LATEST):
+            aged[_EARLIER] = of_metrics(counted.read(_LATEST), self._per_batch)
+        counted.commit(step, merge=aged, replace={_LATEST: tallies})
+        return counted.latest()
+
+    def _metric_rows(self, counted: Snapshot) -> TableRows:
+        """What the latest tallies change in each metric's table."""
+        leaders = batch_leaders(_whole_batches(counted), self._per_batch)
+        totals = sum_totals(counted.read(_LATEST), "metric", "place")
+        return batch_rows(leaders, self._per_batch) | totals_rows(totals, self._totalled)
 
     def _keep_receipts(self, receipts: DataFrame, step: Step) -> None:
         RECEIPTS.append(self._settings.set_aside, receipts, step)
@@ -132,17 +138,13 @@ def start_archiving(spark: SparkSession, settings: Settings) -> StreamingQuery:
     return start_stream(batched, "archive", settings, Archive(spark, settings.archive).add)
 
 
-def _whole_batches(tallies: DataFrame, counted: Snapshot, step: Step) -> DataFrame:
-    """The tallies of the batches that a micro-batch adds to, with their earlier parts.
-
-    A top ten cannot be updated from the top ten alone, so uncut tallies are kept beside the
-    checkpoint. They lie in Parquet and not in Spark's state store because any batch may still get
-    a late record; the range of times lets the scan skip the batches that did not.
-    """
-    if _UNCUT.name not in counted.tables:
-        return tallies
-    first, last = tallies.selectExpr("min(time)", "max(time)").first()
-    in_range = counted.read(_UNCUT).where(F.col("time").between(first, last))
-    earlier = in_range.join(tallies.select("time").distinct(), "time", "left_semi")
-    unrecorded = tallies.limit(0) if counted.includes(step) else tallies
-    return sum_counts(unrecorded.unionByName(earlier), *_TALLY_KEY)
+def _whole_batches(counted: Snapshot) -> DataFrame:
+    """The tallies of the batches that the latest micro-batch adds to, with their earlier parts."""
+    latest = counted.read(_LATEST)
+    if not counted.has(_EARLIER):
+        return latest
+    # The range lets the scan skip the files of batches that got no record.
+    first, last = latest.selectExpr("min(time)", "max(time)").first()
+    in_range = counted.read(_EARLIER).where(F.col("time").between(first, last))
+    earlier = in_range.join(latest.select("time").distinct(), "time", "left_semi")
+    return sum_counts(latest.unionByName(earlier), *_TALLY_KEY)

@@ -50,10 +50,11 @@ CORRECTED_TOTALS = sums_table("corrected_totals", ["state"], ["incidents", "kill
 def seed_incidents(warehouse: Warehouse, archived: DataFrame) -> None:
     """Create ``CURRENT_INCIDENTS`` with each incident's last archived record, unless it exists."""
     tables = warehouse.snapshot()
-    if CURRENT_INCIDENTS.name in tables.tables:
+    if tables.has(CURRENT_INCIDENTS):
         return
     records = archived.dropna(subset="incident_id").select("*", _fingerprint(RECORD_FIELDS))
-    unpublished = greatest_per_key(records, "incident_id", [*_ARCHIVE_ORDER, "fingerprint"]).selectExpr(
+    latest = greatest_per_key(records, "incident_id", [*_ARCHIVE_ORDER, "fingerprint"])
+    unpublished = latest.selectExpr(
         "*", "CAST(NULL AS TIMESTAMP_NTZ) AS published_at", "CAST(NULL AS BIGINT) AS message_id"
     )
     tables.commit(replace={CURRENT_INCIDENTS: unpublished})

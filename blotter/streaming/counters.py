@@ -27,10 +27,8 @@ WINDOW_COUNTS = sums_table(
 )
 
 PUBLISHED_COUNTS = sums_table("published_counts", keys=["time", "state"], sums=["on_time", "late"])
-LATE_RECORDS = SideTable(
-    "late",
-    StructType([*columns(message_id="long", published_at="timestamp_ntz"), *RECEIVED_RECORD_SCHEMA]),
-)
+_ENVELOPE = columns(message_id="long", published_at="timestamp_ntz")
+LATE_RECORDS = SideTable("late", StructType([*_ENVELOPE, *RECEIVED_RECORD_SCHEMA]))
 
 FREQUENT_CITIES = Table("frequent_cities", FREQUENT_SUMMARY_SCHEMA)
 # With this many counters, no city's count is off by more than 0.05% of the stream.

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.metrics import key_counts
 from blotter.operators.totals import totals_of
 from blotter.settings import Settings
+from blotter.sources.streams import RecordFolder
 from blotter.storage.steps import Step
 from blotter.storage.tables import totals_rows, totals_tables
 from blotter.storage.warehouse import Warehouse
@@ -30,6 +31,8 @@ def start_distinct_totals(spark: SparkSession, settings: Settings) -> StreamingQ
 
     A message can come again after any time, so every message stays in the checkpointed state.
     """
+    if any(isinstance(source, RecordFolder) for source in settings.sources):
+        raise ValueError("typed records have no message id or payload to tell deliveries apart")
     metrics = key_counts(settings.metrics)
     warehouse = Warehouse(spark, settings.warehouse)
     warehouse.create(*totals_tables(metrics))

@@ -23,7 +23,7 @@ STATE_ALERTS = Table(
 
 @dataclass(frozen=True)
 class SpikeRule:
-    """A spike has ``min_count`` records and over ``factor`` times the mean of the batches before."""
+    """A spike has ``min_count`` records and over ``factor`` times the earlier batches' mean."""
 
     lookback_batches: int = 24
     factor: int = 3
@@ -31,13 +31,14 @@ class SpikeRule:
 
 
 def find_spikes(counts: DataFrame, rule: SpikeRule, batch_seconds: int) -> DataFrame:
-    """The rows of counts per ``state`` and ``time`` that are spikes, with their ``previous_count``."""
+    """Those counts per ``state`` and ``time`` that are spikes, with their ``previous_count``."""
     lookback = (
         Window.partitionBy("state")
         .orderBy(since_epoch(F.col("time").cast("timestamp_ntz")))
         .rangeBetween(-rule.lookback_batches * batch_seconds, -1)
     )
-    judged = counts.withColumn("previous_count", F.coalesce(F.sum("count").over(lookback), F.lit(0)))
+    previous = F.coalesce(F.sum("count").over(lookback), F.lit(0))
+    judged = counts.withColumn("previous_count", previous)
     is_far_above = F.col("count") * rule.lookback_batches > F.col("previous_count") * rule.factor
     return judged.where((F.col("count") >= rule.min_count) & is_far_above)
 
