@@ -1,14 +1,19 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
+import random
 from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from blotter.settings import Settings
+from blotter.sources import streams
+from blotter.storage.archive import Archive
+from blotter.storage.warehouse import Warehouse
 from tests.odd_feed import SCHEMAS, odd_tables
-from tests.support import write_rows
+from tests.support import deliver, write_rows
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +37,38 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def inbox(tmp_path: Path) -> Path:
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    return folder
+
+
+@pytest.fixture
+def settings(tmp_path: Path, inbox: Path) -> Settings:
+    """A new deployment that takes the messages in ``inbox``, one file per micro-batch."""
+    bus = streams.MessageBus(str(inbox), options={"maxFilesPerTrigger": "1"})
+    return Settings.under(str(tmp_path), sources=(bus,))
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, settings: Settings) -> Warehouse:
+    return Warehouse(spark, settings.warehouse)
+
+
+@pytest.fixture
+def archive(spark: SparkSession, settings: Settings) -> Archive:
+    return Archive(spark, settings.archive)
+
+
+@pytest.fixture
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Spread even a few rows over all shuffle partitions, as large data would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -50,6 +87,17 @@ def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def scattered_data(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> str:
+    """The awkward rows shuffled into three files per table, which streams take one at a time."""
+    monkeypatch.setattr(streams, "MAX_TRIGGER_BYTES_PER_CORE", 1)
+    for name, rows in odd_tables().items():
+        random.Random(name).shuffle(rows)
+        for part in range(3):
+            deliver(tmp_path / f"{name}.parquet", rows[part::3], SCHEMAS[name])
+    return str(tmp_path)
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("empty")

@@ -38,10 +38,13 @@ _MICROSECONDS = [0, 1, 1_799_999_999, 1_800_000_000, 3_599_999_999]
 
 # The last two sort one way by code point and the other way in UTF-16.
 _NAMES = [None, "", " ", "Ava", "ava", " Ava", "A  va", "A va", "NaNo", "null", "a/b=c", "O'Hare"]
-_NAMES += ["Ére", "Ére", "ｚ", "\U0001d4b5"]
+_NAMES += ["Ére", "E\u0301re", "\uff5a", "\U0001d4b5"]
 _VALUES = {
     "incident_id": [None, -5, 0, 2**53 + 1, *range(1, 40), *[7] * 20],
-    "date": [None, "", "2024-02-29", "2023-02-29", "2024-3-1", "2024-03-10", "2031-01-01", "1/2/24"],
+    "date": [
+        *("2024-02-29", "2024-03-10", "2031-01-01"),
+        *(None, "", "2023-02-29", "2024-3-1", "1/2/24"),
+    ],
     "state": [*_NAMES, *["Hot"] * 8],
     "city_or_county": [*_NAMES, *(f"Town {n}" for n in range(12)), *["Hot"] * 14],
     "n_killed": [None, -1, 0, 0, 1, 2, 2**31 - 1],
@@ -51,7 +54,7 @@ _VALUES = {
     "gun_stolen": [
         *(None, "", "0::Stolen", "0::Unknown", "0::Not-stolen", "0::Not-stolen||1::Unknown"),
         *("::Unknown", "0:Stolen", "0::unknown", "0::Unknown|1::x", "0::Stolen ", "Stolen"),
-        *("0::Stolen\n", "0::Stolen\r\n", "0::Stolen ", "0::Stolen\n\n", "0::a||0::Stolen||"),
+        *("0::Stolen\n", "0::Stolen\r\n", "0::Stolen\u2028", "0::Stolen\n\n", "0::a||0::Stolen||"),
     ],
     "gun_type": [None, "0::Handgun", "1::Revolver||0::Rifle", "0:Handgun|2:", "00::Handgun\n"],
     "incident_characteristics": [None, "", "|", "a", "a||b", "b|a|a", "a||b|| c", "d||b"],
@@ -60,10 +63,16 @@ _VALUES = {
     "location_description": [None, "", "bar", "park", "school"],
     "n_guns_involved": [None, "1.0", "2.0", "2", "10.0", "3.0", ""],
     "notes": [None, " ", 'a "NaN"\nb', "€" * 50],
-    "participant_age": [None, "0::17", "0::18||1::017", "0::1000", "0::2.5", "0:9", "1234567890::3"],
+    "participant_age": [
+        *(None, "0::17", "0::18||1::017"),
+        *("0::1000", "0::2.5", "0:9", "1234567890::3"),
+    ],
     "participant_age_group": [None, "0::Adult||1::Teen", "5::Child"],
     "participant_name": [None, "0::A::B||0::C", "x::y||1:::z"],
-    "participant_status": [None, "0::Killed", "0::Injured, Arrested||1::Killed", "0:Killed|1:Killed"],
+    "participant_status": [
+        *(None, "0::Killed"),
+        *("0::Injured, Arrested||1::Killed", "0:Killed|1:Killed"),
+    ],
     "participant_type": [None, "0::Victim||1::Suspect"],
     "sources": [*[None] * 20, "", " || ", "u|v", *(f" link{n} ||link{n + 1}" for n in range(30))],
 }
@@ -75,15 +84,17 @@ _BROKEN_TEXTS = [
     *('{"state": "A", "state": "B"}', '{"desk": {"state": "A"}, "State": "B", "n_injured": 2.0}'),
 ]
 _BROKEN_BYTES = [None, b"\xff\xfe", b'{"state": "A\xffva", "incident_id": 3}', b"\r\n"]
-_EXPORTED_NUMBERS = [None, "", " ", "NaN", "7", " 7.0 ", "-7", "2.7", "41,5", "n/a", "1e2", "9" * 20]
+_EXPORTED_NUMBERS = [None, "", " ", "NaN", "7", " 7.0 ", "-7", "2.7", "41,5", "n/a", "1e2"]
+_EXPORTED_NUMBERS += ["9" * 20]
 _EXPORTED_BOOLEANS = [None, "", "TRUE", " false", "yes", "1"]
 
 
 def odd_tables() -> dict[str, list[dict]]:
     """The rows of every table of a data folder; the same on each call."""
     chance = random.Random(7)
+    records = [_record(chance) | {"received_at": _moment(chance)} for _ in range(400)]
     return {
-        "incidents": _repeated([_record(chance) | {"received_at": _moment(chance)} for _ in range(400)]),
+        "incidents": _repeated(records),
         "feed_messages": _messages(chance),
         "feed_lines": _lines(chance),
         "incident_landing": _repeated([_exported(chance) for _ in range(60)]),
@@ -101,7 +112,8 @@ def _record(chance: random.Random) -> dict:
 
 
 def _moment(chance: random.Random) -> datetime:
-    return _START + timedelta(hours=chance.choice(_HOURS), microseconds=chance.choice(_MICROSECONDS))
+    hours, microseconds = chance.choice(_HOURS), chance.choice(_MICROSECONDS)
+    return _START + timedelta(hours=hours, microseconds=microseconds)
 
 
 def _repeated(rows: list[dict]) -> list[dict]:
@@ -118,7 +130,8 @@ def _messages(chance: random.Random) -> list[dict]:
     for number, payload in enumerate(payloads + payloads[:5]):
         sent = {"message_id": number, "published_at": _moment(chance), "payload": payload}
         for delay in chance.sample([-1, 0, 30, 60, 600], chance.choice([1, 1, 1, 3])):
-            deliveries.append(sent | {"received_at": sent["published_at"] + timedelta(minutes=delay)})
+            received_at = sent["published_at"] + timedelta(minutes=delay)
+            deliveries.append(sent | {"received_at": received_at})
     return _repeated(deliveries)
 
 

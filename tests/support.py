@@ -62,6 +62,14 @@ def deliver(inbox: Path | str, rows: Rows, schema: StructType = MESSAGE_SCHEMA)
     write_rows(Path(inbox) / f"{uuid.uuid4().hex}.parquet", rows, schema)
 
 
+def lose_last_progress(checkpoint: str) -> None:
+    """Leave a stream's checkpoint as a crash would that came just after its last writes."""
+    (commits,) = Path(checkpoint).glob("*/commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink()
+
+
 def read_rows(data_dir: str, table: str) -> list[dict]:
     """A table of a data folder, read without Spark."""
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
@@ -80,7 +88,8 @@ def query(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
-            database.read_parquet(str(path)).create_view(path.stem)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 

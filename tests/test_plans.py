@@ -12,6 +12,11 @@ STATEMENTS = {
     name: getattr(sys.modules[plan.__module__], f"{name.upper()}_SQL", None)
     for name, plan in PLANS.items()
 }
+STREAMED = [
+    *("calculate_batch_job", "calculate_all_job", "custom_metric_set"),
+    *("archive_feed_stream", "combined_sources_totals"),
+    *(name for name in PLANS if name.startswith("stream_")),
+]
 
 
 @pytest.mark.parametrize("folder", ["sample_data", "odd_data", "empty_data"])
@@ -21,6 +26,11 @@ def test_plan_returns_what_its_sql_says(spark, request, name, folder):
     assert_matches_sql(PLANS[name](spark, data_dir), data_dir, STATEMENTS[name])
 
 
+@pytest.mark.parametrize("name", STREAMED)
+def test_row_order_and_micro_batch_boundaries_do_not_matter(spark, scattered_data, name):
+    assert_matches_sql(PLANS[name](spark, scattered_data), scattered_data, STATEMENTS[name])
+
+
 @pytest.mark.parametrize("name", [name for name in PLANS if not STATEMENTS[name]])
 def test_plan_without_sql_finds_nothing_in_empty_tables(spark, empty_data, name):
     result = PLANS[name](spark, empty_data)
