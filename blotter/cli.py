@@ -126,6 +126,11 @@ def _expire(spark: SparkSession, settings: Settings, keep: int) -> DataFrame:
     return expire(Archive(spark, settings.archive), keep).where("NOT kept")
 
 
+def _list_unused(spark: SparkSession, settings: Settings, target: str) -> None:
+    """Write a list of the files that are no longer read, one path per line. Nothing is removed."""
+    audit.unused_files(spark, settings).write.text(target)
+
+
 def _plan(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame | None:
     """Run a ready-made plan over a data folder; print its result or write it as Parquet."""
     result = find_plans()[name](spark, data_dir)
@@ -164,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_drop_repeats, {"date": {"help": "as yyyy-MM-dd"}} | settings)
     add(_compact, target | one_day | settings)
     add(_expire, {"keep": {"type": int}} | settings)
+    add(_list_unused, target | settings)
     plan = {"name": {"choices": sorted(find_plans()), "metavar": "NAME", "help": "%(choices)s"}}
     add(_plan, plan | {"data_dir": {}, "--output": {"help": "a new folder"}})
     return parser

@@ -9,7 +9,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INDEXED_ENTRY = r"(?:\A|\|)(\d{1,9})::?([^|]*)"
+_ENTRY_INDEX = r"\|(\d{1,9}+):"
+_ENTRY_VALUE = r"\|\d{1,9}+::?+([^|]*+)"
 
 
 def status_pattern(*statuses: str) -> str:
@@ -35,12 +36,12 @@ def entries(field: Column) -> Column:
 
 def entry_indexes(field: Column) -> Column:
     """Indexes of the well-formed entries, in their order; empty for a null field."""
-    return _entry_parts(field, 1).cast("array<int>")
+    return _entry_parts(field, _ENTRY_INDEX).cast("array<int>")
 
 
 def entry_values(field: Column) -> Column:
     """Values of the well-formed entries, aligned with :func:`entry_indexes`."""
-    return _entry_parts(field, 2)
+    return _entry_parts(field, _ENTRY_VALUE)
 
 
 def labels(field: Column) -> Column:
@@ -53,5 +54,6 @@ def links(field: Column) -> Column:
     return F.array_remove(F.array_distinct(F.transform(entries(field), lambda x: F.trim(x))), "")
 
 
-def _entry_parts(field: Column, group: int) -> Column:
-    return F.regexp_extract_all(F.coalesce(field, F.lit("")), F.lit(_INDEXED_ENTRY), group)
+def _entry_parts(field: Column, pattern: str) -> Column:
+    each_after_a_bar = F.concat_ws("|", F.lit(""), field)
+    return F.regexp_extract_all(each_after_a_bar, F.lit(pattern), 1)

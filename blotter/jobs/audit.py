@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from blotter.metrics import STOLEN_OR_UNKNOWN, ConditionCount, key_counts
 from blotter.operators.counts import contributions
+from blotter.operators.joins import union_all
 from blotter.settings import Settings
 from blotter.storage.archive import Archive
 from blotter.storage.tables import batch_table, read_tallies, totals_table
 from blotter.storage.warehouse import Warehouse
-from blotter.streaming.calculate import RECEIPTS
+from blotter.streaming.calculate import RECEIPTS, working_tables
 
 
 def archived_batches(
@@ -47,3 +48,13 @@ def reconcile_totals(spark: SparkSession, settings: Settings) -> DataFrame:
     )
     sums = both.groupBy("metric", "place").agg(*(F.sum(x).alias(x) for x in ("stored", "archived")))
     return sums.selectExpr("*", "stored - archived AS difference")
+
+
+def unused_files(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The ``path`` of every file that may be removed once the jobs now reading have finished."""
+    stores = (
+        Archive(spark, settings.archive),
+        Warehouse(spark, settings.warehouse).snapshot(),
+        working_tables(spark, settings).snapshot(),
+    )
+    return union_all(store.unused_files() for store in stores)

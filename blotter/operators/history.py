@@ -105,6 +105,28 @@ def truncation_error(
     return compared
 
 
+def cut_coverage(
+    records: DataFrame, metrics: Sequence[KeyCount], cuts: Sequence[int], batch_seconds: int = HOUR
+) -> DataFrame:
+    """Per metric and ``top_n``: the ``stored_rows`` it costs and the ``stored_records`` it keeps.
+
+    Values with equal counts are interchangeable here, so only a batch's distinct counts are put in
+    order. Of these there are at most the square root of twice its records.
+    """
+    tallies = tally(records, metrics, batch_seconds)
+    tied = tallies.groupBy("metric", "time", "count").agg(F.count("*").alias("places"))
+    by_count = Window.partitionBy("metric", "time").orderBy(F.desc("count"))
+    ranked = tied.withColumn("ahead", F.sum("places").over(by_count) - F.col("places"))
+    tried = ranked.withColumn("top_n", F.explode(F.lit(list(cuts))))
+    kept = F.expr("least(greatest(top_n - ahead, 0), places)")
+    stored_records = F.sum(kept * F.col("count"))
+    return tried.groupBy("metric", "top_n").agg(
+        F.sum(kept).alias("stored_rows"),
+        stored_records.alias("stored_records"),
+        (stored_records / F.expr("sum(places * count)")).alias("stored_share"),
+    )
+
+
 def _best(entries: Column, size: int) -> Column:
     """The board of the ``size`` best names, each with its highest count."""
 

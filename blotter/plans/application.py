@@ -1,6 +1,7 @@
 """The application end to end: ``calculate`` in each mode, and ``show``."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,16 @@ from blotter.jobs.show import show
 from blotter.metrics import CITIES, STATES, STOLEN_OR_UNKNOWN, ConditionCount, KeyCount
 from blotter.operators.joins import union_all
 from blotter.plans import shared_sql as sql
+from blotter.plans.intake import RECOVER_QUARANTINED_MESSAGES_SQL
 from blotter.settings import Mode, Settings
 from blotter.sources.datasets import recorded_bus, recorded_incidents
+from blotter.sources.streams import Quarantine
 from blotter.storage.archive import Archive
 from blotter.storage.scratch import scratch_folder
 from blotter.storage.steps import Step
 from blotter.storage.tables import batch_table, read_tallies, totals_table
 from blotter.storage.warehouse import TableRows, Warehouse
+from blotter.streaming.calculate import REJECTED
 
 
 def calculate_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,17 +40,32 @@ SELECT metric, time, place, count FROM {sql.top_ten(sql.BUS_TALLIES, "metric, ti
 
 def calculate_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the messages; keep state and city totals and each batch's stolen-or-unknown count."""
-    tables = Warehouse(spark, _calculate(spark, data_dir, Mode.ALL).warehouse).snapshot()
-    totals = read_tallies(tables, totals_table, [STATES, CITIES])
-    statuses = read_tallies(tables, batch_table, [STOLEN_OR_UNKNOWN])
-    return totals.unionByName(statuses).select("metric", "place", "time", "count")
+    return _totals_and_statuses(spark, _calculate(spark, data_dir, Mode.ALL))
 
 
-CALCULATE_ALL_JOB_SQL = f"""
-WITH tallies AS {sql.BUS_TALLIES}
-SELECT metric, place, time, count FROM {sql.totals("tallies")}
-UNION ALL SELECT metric, place, time, count FROM tallies WHERE metric = 'gun_stolen'
-"""
+def _totals_and_statuses_sql(records: str) -> str:
+    return f"""
+    WITH tallies AS {sql.tallies(records)}
+    SELECT metric, place, time, count FROM {sql.totals("tallies")}
+    UNION ALL SELECT metric, place, time, count FROM tallies WHERE metric = 'gun_stolen'"""
+
+
+CALCULATE_ALL_JOB_SQL = _totals_and_statuses_sql(sql.BUS_RECORDS)
+
+
+def replay_quarantine_into_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calculate in all mode, and let the next run add what it can recover from the rejects."""
+    settings = _new_deployment(spark, data_dir)
+    quarantine = Quarantine(f"{settings.set_aside}/{REJECTED.name}")
+    settings = replace(settings, sources=(*settings.sources, quarantine))
+    for _ in range(2):
+        run(spark, Verb.CALCULATE, Mode.ALL, settings)
+    return _totals_and_statuses(spark, settings)
+
+
+REPLAY_QUARANTINE_INTO_TOTALS_SQL = _totals_and_statuses_sql(
+    f"(FROM {sql.BUS_RECORDS} UNION ALL BY NAME ({RECOVER_QUARANTINED_MESSAGES_SQL}))"
+)
 
 
 def calculate_status_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,3 +231,10 @@ def _calculate(spark: SparkSession, data_dir: str, mode: Mode) -> Settings:
     settings = _new_deployment(spark, data_dir)
     run(spark, Verb.CALCULATE, mode, settings)
     return settings
+
+
+def _totals_and_statuses(spark: SparkSession, settings: Settings) -> DataFrame:
+    tables = Warehouse(spark, settings.warehouse).snapshot()
+    totals = read_tallies(tables, totals_table, [STATES, CITIES])
+    statuses = read_tallies(tables, batch_table, [STOLEN_OR_UNKNOWN])
+    return totals.unionByName(statuses).select("metric", "place", "time", "count")

@@ -7,6 +7,8 @@ from blotter.operators import history
 from blotter.plans import shared_sql as sql
 from blotter.sources.datasets import read_incidents
 
+_CUTS = (1, 3, 10, 30, 100, 300, 1000)
+
 
 def status_count_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every hour's stolen-or-unknown count, 0 for silent hours, and its running sum."""
@@ -81,3 +83,19 @@ SELECT *, true_count - stored_count AS lost,
         AS stored_rank
 FROM compared
 """
+
+
+def top_n_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many rows a longer per-batch cut would store, and how many records it would keep."""
+    return history.cut_coverage(read_incidents(spark, data_dir), [STATES, CITIES], _CUTS)
+
+
+TOP_N_COVERAGE_SQL = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY metric, time ORDER BY count DESC) AS rank
+    FROM {sql.tallies("incidents")} WHERE metric <> 'gun_stolen')
+SELECT metric, top_n, count(*) FILTER (rank <= top_n) AS stored_rows,
+    (sum(count) FILTER (rank <= top_n))::BIGINT AS stored_records,
+    stored_records / sum(count) AS stored_share
+FROM (SELECT *, unnest({list(_CUTS)}) AS top_n FROM ranked) GROUP BY 1, 2
+"""

@@ -72,6 +72,8 @@ MESSAGE_SCHEMA = columns(
     message_id="long", published_at="timestamp_ntz", received_at="timestamp_ntz", payload="binary"
 )
 
+REJECTED_SCHEMA = StructType([*columns(source="string", reason="string"), *MESSAGE_SCHEMA])
+
 LINE_SCHEMA = columns(
     file_name="string", line_no="long", landed_at="timestamp_ntz", line_text="string"
 )

@@ -8,10 +8,10 @@ from typing import Any
 
 from blotter.functions.times import HOUR, MINUTE
 from blotter.metrics import STANDARD_METRICS, ConditionCount, KeyCount, Metric
-from blotter.sources.streams import LineLog, MessageBus, RecordFolder, Source, WatchedFolder
+from blotter.schema import RECORD_FIELDS
+from blotter.sources.streams import SOURCE_KINDS, Source
 
 _FOLDERS = ("warehouse", "archive", "set_aside", "checkpoint")
-_SOURCE_KINDS = {kind.name: kind for kind in (MessageBus, WatchedFolder, LineLog, RecordFolder)}
 
 
 class Mode(StrEnum):
@@ -72,6 +72,8 @@ class Settings:
             raise ValueError("slide_seconds must not exceed window_seconds")
         if not self.metrics:
             raise ValueError("at least one metric is needed")
+        if unknown := {metric.field for metric in self.metrics} - set(RECORD_FIELDS):
+            raise ValueError(f"records have no field {', '.join(sorted(unknown))}")
         for kind, entries in (("sources", self.sources), ("metrics", self.metrics)):
             if len({entry.name for entry in entries}) < len(entries):
                 raise ValueError(f"{kind} need distinct names")
@@ -85,8 +87,9 @@ class Settings:
     def from_file(cls, path: str) -> "Settings":
         """Read a TOML file whose keys are the attributes above; ``root`` stands for all folders.
 
-        Each ``[[sources]]`` has a ``kind`` (``bus``, ``folder``, ``lines`` or ``records``). Each
-        ``[[metrics]]`` is a condition count if it has a ``test``, and else a count per value.
+        Each ``[[sources]]`` has a ``kind``: ``bus``, ``folder``, ``lines``, ``records`` or
+        ``quarantine``. Each ``[[metrics]]`` is a condition count if it has a ``test``, and else a
+        count per value.
         """
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         values["sources"] = tuple(_source(**entry) for entry in values.get("sources", ()))
@@ -99,6 +102,6 @@ class Settings:
 
 
 def _source(kind: str, **attributes: Any) -> Source:
-    if kind not in _SOURCE_KINDS:
-        raise ValueError(f"source kind {kind!r} is not one of {', '.join(_SOURCE_KINDS)}")
-    return _SOURCE_KINDS[kind](**attributes)
+    if kind not in SOURCE_KINDS:
+        raise ValueError(f"source kind {kind!r} is not one of {', '.join(SOURCE_KINDS)}")
+    return SOURCE_KINDS[kind](**attributes)

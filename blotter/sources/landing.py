@@ -41,4 +41,4 @@ def recover_messages(quarantine: DataFrame) -> DataFrame:
     """
     mistyped = quarantine.where(F.col("reason") == WRONG_TYPE).drop("reason")
     as_text = parse_text(mistyped, decode_utf8(F.col("payload")), ALL_TEXT_SCHEMA)
-    return cast_export(as_text.drop("reason", "payload"))
+    return cast_export(as_text.drop("reason"))

@@ -19,8 +19,10 @@ from blotter.schema import (
     MESSAGE_SCHEMA,
     RECEIVED_RECORD_SCHEMA,
     RECORD_FIELDS,
+    REJECTED_SCHEMA,
     check_name,
 )
+from blotter.sources.landing import recover_messages
 from blotter.sources.parsing import parse_messages
 
 # A backlog is worked off in micro-batches of at most this much input per core of the cluster.
@@ -138,6 +140,28 @@ class RecordFolder(Source):
         )
 
 
+@dataclass(frozen=True)
+class Quarantine(Source):
+    """A second, lenient reading of the messages that were rejected for a mistyped value.
+
+    ``path`` is a job's table of rejected messages. As a source of that same job, it brings what one
+    micro-batch set aside back in a later one, as late records of their batches.
+    """
+
+    name: str = "quarantine"
+
+    def read(self, spark: SparkSession, fields: Sequence[str]) -> DataFrame:
+        # The table may not exist yet, and a replay writes a failed attempt's files under new names.
+        reader = self._files(spark).schema(REJECTED_SCHEMA).option("ignoreMissingFiles", True)
+        records = recover_messages(reader.parquet(f"{self.path}/step=*"))
+        return records.selectExpr(*MESSAGE_SCHEMA.names, "CAST(NULL AS STRING) AS reason", *fields)
+
+
+SOURCE_KINDS = {
+    kind.name: kind for kind in (MessageBus, WatchedFolder, LineLog, RecordFolder, Quarantine)
+}
+
+
 def read_deliveries(
     spark: SparkSession, sources: Sequence[Source], fields: Sequence[str] = RECORD_FIELDS
 ) -> DataFrame:

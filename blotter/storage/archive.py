@@ -7,8 +7,8 @@
 A batch can arrive spread over several micro-batches. Each writes its own ``step`` folder inside
 the batch, so a replay overwrites exactly what it wrote before and late records rewrite nothing.
 
-Retention deletes nothing. It enters batches in a log that :meth:`Archive.read` honours, and from
-which the storage's lifecycle rules can free the space.
+Retention deletes nothing. It enters batches in a log that :meth:`Archive.read` honours, and
+:meth:`Archive.unused_files` says what may then be removed.
 """
 
 import math
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from blotter.functions.times import date_of, hour_of
 from blotter.schema import RECEIVED_RECORD_SCHEMA, columns
 from blotter.storage import files
-from blotter.storage.parquet import no_rows, read_if_present, replace_partitions
+from blotter.storage.parquet import list_files, no_rows, read_if_present, replace_partitions
 from blotter.storage.steps import Step, append_once
 
 ARCHIVED_COLUMNS = (*RECEIVED_RECORD_SCHEMA.names, "time")
@@ -62,15 +62,8 @@ class Archive:
         path += f"/batch_hour={hour}" if hour else ""
         if not files.exists(self.spark, path):
             return no_rows(self.spark, _SCHEMA)
-        records = self.spark.read.schema(_SCHEMA).option("basePath", self.root).parquet(path)
-        if retired_until := self._retired_until():
-            records = records.where(F.col("time") > retired_until)
-        if files.exists(self.spark, self._superseded_log):
-            superseded = self.spark.read.schema(_SUPERSEDED_SCHEMA).parquet(self._superseded_log)
-            own_file = records.metadataColumn("_metadata")["file_path"]
-            is_listed = _within_archive(own_file) == _within_archive(superseded["file"])
-            records = records.join(superseded, is_listed, "left_anti")
-        return records
+        reader = self.spark.read.schema(_SCHEMA).option("basePath", self.root)
+        return self._current(reader.parquet(path))
 
     def whole_history(self) -> DataFrame:
         """All records ever archived, for a recount. It fails where that would come out too low."""
@@ -139,6 +132,24 @@ class Archive:
             replace_partitions(in_order, target, "batch_date")
         return read_if_present(self.spark, target, _DAY_SCHEMA)
 
+    def unused_files(self) -> DataFrame:
+        """The ``path`` of every file that readers skip, because it was retired or superseded."""
+        if not files.exists(self.spark, self.root):
+            return no_rows(self.spark, columns(path="string"))
+        listed = list_files(self.spark, self.root, "time")
+        return listed.select("path").subtract(self._current(listed).select("path"))
+
+    def _current(self, scan: DataFrame) -> DataFrame:
+        """A scan of the archive's folders without what the logs name."""
+        if retired_until := self._retired_until():
+            scan = scan.where(F.col("time") > retired_until)
+        if files.exists(self.spark, self._superseded_log):
+            superseded = self.spark.read.schema(_SUPERSEDED_SCHEMA).parquet(self._superseded_log)
+            own_file = scan.metadataColumn("_metadata")["file_path"]
+            is_listed = _within_archive(own_file) == _within_archive(superseded["file"])
+            scan = scan.join(superseded, is_listed, "left_anti")
+        return scan
+
     def _retired_until(self) -> str | None:
         if not files.exists(self.spark, self._retired_log):
             return None

@@ -6,6 +6,8 @@ from pyspark.sql.types import StructType
 
 from blotter.storage import files
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the named table lies in a folder."""
@@ -49,6 +51,12 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
     return no_rows(spark, schema)
 
 
+def list_files(spark: SparkSession, path: str, *partitions: str) -> DataFrame:
+    """The ``path`` and the given partition values of each file of a table. No file is opened."""
+    schema = ", ".join([_FILE_COLUMNS, *(f"{name} string" for name in partitions)])
+    return spark.read.schema(schema).load(path, "binaryFile").select("path", *partitions)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<{schema.simpleString()}>)) LIMIT 0")

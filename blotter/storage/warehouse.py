@@ -20,11 +20,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from blotter.parallel import side_by_side
+from blotter.schema import columns
 from blotter.storage import files
-from blotter.storage.parquet import no_rows
+from blotter.storage.parquet import list_files, no_rows
 from blotter.storage.steps import Step
 
 # A table's change folders are folded into one whenever this many of like size have gathered.
@@ -110,6 +111,17 @@ class Snapshot:
         """Whether that step's changes are already in the tables."""
         return self.steps.get(step.writer, -1) >= step.number
 
+    def unused_files(self) -> DataFrame:
+        """The ``path`` of every file that only readers of earlier snapshots could still need."""
+        unused, commit = no_rows(self.spark, columns(path="string")), F.col("commit")
+        for name, folders in self.tables.items():
+            if current := [x.split("commit=")[1] for x in folders.in_use if "commit=" in x]:
+                # A later folder may belong to a commit that is still being written.
+                is_outdated = ~commit.isin(current) & (commit < max(current))
+                listed = list_files(self.spark, f"{self.root}/{name}", "commit")
+                unused = unused.union(listed.where(is_outdated).select("path"))
+        return unused
+
     def latest(self) -> "Snapshot":
         """The tables as they are now."""
         # Versions have no gaps, so a few probes find the last one without listing them all.
@@ -208,7 +220,7 @@ class Snapshot:
         return self.spark.read.schema(table.schema).parquet(f"{self.root}/{folder}")
 
     def _read_changes(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*table.schema, StructField("commit", StringType())])
+        schema = StructType([*table.schema, *columns(commit="string")])
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
         return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
 

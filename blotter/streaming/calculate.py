@@ -10,20 +10,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from blotter.functions.times import batch_time
 from blotter.metrics import condition_counts, key_counts
-from blotter.operators.counts import batch_leaders, of_metrics, sum_counts, tally
+from blotter.operators.counts import batch_leaders, sum_counts, tally
 from blotter.operators.totals import sum_totals
 from blotter.parallel import side_by_side
-from blotter.schema import MESSAGE_SCHEMA, RECEIVED_RECORD_SCHEMA, columns
+from blotter.schema import RECEIVED_RECORD_SCHEMA, REJECTED_SCHEMA, columns
 from blotter.settings import Mode, Settings
 from blotter.sources.parsing import accepted, rejected
 from blotter.storage.archive import ARCHIVED_COLUMNS, Archive
 from blotter.storage.steps import SideTable, Step
-from blotter.storage.tables import batch_rows, batch_table, sums_table, totals_rows, totals_tables
-from blotter.storage.warehouse import Snapshot, Table, TableRows, Warehouse
+from blotter.storage.tables import batch_rows, batch_table, totals_rows, totals_tables
+from blotter.storage.warehouse import Table, TableRows, Warehouse
 from blotter.streaming.runner import (
     BatchHandler,
     cached,
@@ -35,20 +34,18 @@ from blotter.streaming.runner import (
 MetricWriter = Callable[[TableRows, Step], None]
 
 # Messages that are no records, with their original bytes.
-REJECTED = SideTable(
-    "rejected", StructType([*columns(source="string", reason="string"), *MESSAGE_SCHEMA])
-)
+REJECTED = SideTable("rejected", REJECTED_SCHEMA)
 # Deliveries that a live job has stored, and that the bus may therefore forget.
 RECEIPTS = SideTable(
     "receipts", columns(source="string", message_id="long", time="string", reason="string")
 )
 
-# A top ten cannot be updated from the top ten alone, so uncut tallies are kept beside the
-# checkpoint. They lie in Parquet and not in Spark's state store, because no watermark could ever
-# evict them: any batch may still get a late record.
-_TALLY_KEY = ("metric", "time", "place")
-_EARLIER = sums_table("earlier_tallies", keys=_TALLY_KEY, sums=["count"])
-_LATEST = Table("latest_tallies", _EARLIER.schema)
+# A top ten cannot be updated from the top ten alone, so each batch's tallies are also kept uncut.
+# Spark's state store is no place for them: no watermark could evict them, since any batch may still
+# get a late record, and they must outlive the checkpoint as the tables do.
+_UNCUT = Table(
+    "tallies", columns(step="string", metric="string", time="string", place="string", count="long")
+)
 
 
 class CalculateJob:
@@ -82,7 +79,7 @@ class CalculateJob:
         if not self._per_batch and not self._totalled:
             raise ValueError(f"mode {mode} stores none of the configured metrics")
         self._warehouse = Warehouse(spark, settings.warehouse)
-        self._counted = Warehouse(spark, f"{settings.checkpoint}/calculate/counted")
+        self._working = working_tables(spark, settings)
         self._write_archive = archive_writer or Archive(spark, settings.archive).add
         self._write_metrics = metric_writer or self._warehouse.merge
         self._acknowledge = acknowledge or (self._keep_receipts if settings.live else None)
@@ -106,31 +103,31 @@ class CalculateJob:
             _, metric_rows = side_by_side(
                 self._spark,
                 lambda: self._write_archive(records, step),
-                lambda: self._metric_rows(self._count(records, step)),
+                lambda: self._count(records, step),
             )
             self._write_metrics(metric_rows, step)
             if self._acknowledge:
                 self._acknowledge(deliveries.select(*RECEIPTS.schema.names), step)
 
-    def _count(self, records: DataFrame, step: Step) -> Snapshot:
-        """Write the micro-batch's tallies as the latest, unless an earlier attempt has done so."""
+    def _count(self, records: DataFrame, step: Step) -> TableRows:
+        """Keep the micro-batch's tallies, and return what they change in each metric's table."""
         tallies = tally(records, [*self._totalled, *self._per_batch], self._settings.batch_seconds)
-        counted, aged = self._counted.snapshot(), {}
-        if counted.has(_LATEST):
-            aged[_EARLIER] = of_metrics(counted.read(_LATEST), self._per_batch)
-        counted.commit(step, merge=aged, replace={_LATEST: tallies})
-        return counted.latest()
-
-    def _metric_rows(self, counted: Snapshot) -> TableRows:
-        """What the latest tallies change in each metric's table."""
-        leaders = batch_leaders(_whole_batches(counted), self._per_batch)
-        totals = sum_totals(counted.read(_LATEST), "metric", "place")
+        self._working.merge({_UNCUT: tallies.withColumn("step", F.lit(str(step)))}, step)
+        uncut, is_own = self._working.read(_UNCUT), F.col("step") == str(step)
+        batches = _whole_batches(uncut.where(is_own), earlier=uncut.where(~is_own))
+        leaders = batch_leaders(batches, self._per_batch)
+        totals = sum_totals(uncut.where(is_own), "metric", "place")
         return batch_rows(leaders, self._per_batch) | totals_rows(totals, self._totalled)
 
     def _keep_receipts(self, receipts: DataFrame, step: Step) -> None:
         RECEIPTS.append(self._settings.set_aside, receipts, step)
 
 
+def working_tables(spark: SparkSession, settings: Settings) -> Warehouse:
+    """Where the job keeps its uncut tallies."""
+    return Warehouse(spark, f"{settings.warehouse}/working")
+
+
 def start_archiving(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Only archive the feed's records, for a deployment that takes its metrics from the archive."""
     records = record_stream(spark, settings, *RECEIVED_RECORD_SCHEMA.names)
@@ -138,13 +135,12 @@ def start_archiving(spark: SparkSession, settings: Settings) -> StreamingQuery:
     return start_stream(batched, "archive", settings, Archive(spark, settings.archive).add)
 
 
-def _whole_batches(counted: Snapshot) -> DataFrame:
-    """The tallies of the batches that the latest micro-batch adds to, with their earlier parts."""
-    latest = counted.read(_LATEST)
-    if not counted.has(_EARLIER):
-        return latest
+def _whole_batches(tallies: DataFrame, earlier: DataFrame) -> DataFrame:
+    """A micro-batch's tallies, raised by what earlier ones counted for the same batches."""
     # The range lets the scan skip the files of batches that got no record.
-    first, last = latest.selectExpr("min(time)", "max(time)").first()
-    in_range = counted.read(_EARLIER).where(F.col("time").between(first, last))
-    earlier = in_range.join(latest.select("time").distinct(), "time", "left_semi")
-    return sum_counts(latest.unionByName(earlier), *_TALLY_KEY)
+    first, last = tallies.selectExpr("min(time)", "max(time)").first()
+    in_range = earlier.where(F.col("time").between(first, last))
+    if in_range.isEmpty():
+        return tallies
+    continued = in_range.join(tallies.select("time").distinct(), "time", "left_semi")
+    return sum_counts(tallies.unionByName(continued), "metric", "time", "place")

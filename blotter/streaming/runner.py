@@ -67,7 +67,8 @@ def start_stream(
         handle(micro_batch, Step(writer, number))
 
     return (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.queryName(f"{name}_{writer}")
+        .outputMode(output_mode)
         .foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger if settings.live else {"availableNow": True})

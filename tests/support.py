@@ -106,6 +106,11 @@ def data_files(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
 
 
+def local_paths(listed: DataFrame) -> set[Path]:
+    """The files that a one-column listing names."""
+    return {Path(path.removeprefix("file:")) for (path,) in listed.collect()}
+
+
 def _arrow(rows: Rows, schema: StructType) -> pa.Table:
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(named, to_arrow_schema(schema))

@@ -9,7 +9,7 @@ from blotter.plans.archive import archive_compact_days
 from blotter.storage.archive import ARCHIVED_COLUMNS, IncompleteArchiveError, files_per_day
 from blotter.storage.steps import Step
 from tests.odd_feed import odd_tables
-from tests.support import assert_matches_sql, at, bag, batch, data_files, frame
+from tests.support import assert_matches_sql, at, bag, batch, data_files, frame, local_paths
 
 
 @pytest.fixture
@@ -93,6 +93,15 @@ def test_expiry_hides_and_logs_old_batches_without_touching_a_file(archive, reco
     assert written.items() <= data_files(archive.root).items()
 
 
+def test_retired_and_superseded_files_are_unused(archive, records):
+    assert archive.unused_files().isEmpty()
+    archive.add(records(0, 24, 25))
+    archive.retire_all_but(2)
+    archive.rewrite_day("2024-11-06", lambda day: day.where("incident_id = 25"))
+    at_midnight = {path for path in data_files(archive.root) if "batch_hour=00" in path.parts}
+    assert len(at_midnight) == 2 and local_paths(archive.unused_files()) == at_midnight
+
+
 def test_recount_is_refused_where_records_are_missing(archive, records):
     with pytest.raises(IncompleteArchiveError, match="no archive"):
         archive.whole_history()

@@ -12,7 +12,7 @@ from blotter.jobs.audit import acknowledged_batches, reconcile_totals
 from blotter.metrics import CITIES, STATES, STOLEN_OR_UNKNOWN, KeyCount
 from blotter.plans.application import show_all_job, show_during_calculate
 from blotter.plans.shared_sql import BUS_RECORDS, IS_FLAGGED
-from blotter.sources.streams import MessageBus, WatchedFolder
+from blotter.sources.streams import MessageBus, Quarantine, WatchedFolder
 from blotter.storage.tables import NULL_KEY_COUNTS, batch_table, totals_table
 from blotter.streaming.calculate import REJECTED, CalculateJob
 from tests.support import at, bag, batch, data_files, deliver, lose_last_progress, message, query
@@ -87,7 +87,7 @@ def test_start_without_new_input_writes_nothing(spark, settings, inbox, tmp_path
     assert data_files(tmp_path) == written
 
 
-def test_new_checkpoint_does_not_take_new_input_for_a_replay(spark, settings, inbox, tmp_path):
+def test_job_with_a_new_checkpoint_adds_to_the_tables(spark, settings, inbox, warehouse, tmp_path):
     deliver(inbox, EARLY)
     run(spark, "calculate", "all", settings)
     other_bus = MessageBus(str(tmp_path / "other"))
@@ -96,6 +96,7 @@ def test_new_checkpoint_does_not_take_new_input_for_a_replay(spark, settings, in
     run(spark, "calculate", "all", moved)
     wanted = [("state", "A", 2, 2, 0), ("state", "B", 2, 2, 0)]
     assert bag(reconcile_totals(spark, settings)) == bag(wanted)
+    assert bag(warehouse.read(STATUS)) == bag([(1, batch(0)), (0, batch(1)), (0, batch(2))])
 
 
 def test_records_are_archived_then_counted_then_acknowledged(spark, settings, inbox):
@@ -164,6 +165,19 @@ def test_watched_folder_takes_each_file_once_also_after_a_stop(spark, settings,
     assert bag(REJECTED.read(spark, settings.set_aside).select("reason")) == bag([("blank",)])
 
 
+def test_recovered_message_counts_once_although_its_rejection_was_replayed(
+    spark, settings, inbox, warehouse
+):
+    quarantine = Quarantine(f"{settings.set_aside}/{REJECTED.name}")
+    recovering = replace(settings, sources=(*settings.sources, quarantine))
+    deliver(inbox, [message(1, 0, state="A"), message(2, 1, state="A", n_killed="2"), BROKEN])
+    run(spark, "calculate", "all", recovering)
+    lose_last_progress(settings.checkpoint)
+    for _ in range(3):
+        run(spark, "calculate", "all", recovering)
+    assert bag(warehouse.read(totals_table(STATES))) == bag([("A", 2, batch(1))])
+
+
 def test_any_connector_can_be_the_bus(spark, settings, warehouse):
     broker = MessageBus(
         format="rate-micro-batch",

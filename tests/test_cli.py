@@ -12,7 +12,7 @@ from blotter.settings import Settings
 from blotter.sources.streams import MessageBus, WatchedFolder
 from blotter.storage.tables import batch_table, staging_table, totals_table
 from blotter.streaming.corrections import read_current_incidents
-from tests.support import bag, batch, deliver, frame, message
+from tests.support import bag, batch, deliver, frame, local_paths, message
 
 
 @pytest.fixture
@@ -59,6 +59,7 @@ def test_named_folder_overrides_the_root(load):
         ("metrics = []", "at least one metric"),
         ('metrics = [{field = "state"}, {field = "state"}]', "distinct names"),
         ('metrics = [{field = "state; --"}]', "must be a letter"),
+        ('metrics = [{field = "county"}]', "no field county"),
         ('sources = [{kind = "pigeon"}]', "is not one of"),
         ("batch_secnds = 60", "batch_secnds"),
     ],
@@ -102,6 +103,9 @@ def test_archive_is_cleaned_counted_compacted_and_expired(spark, blotter, wareho
     assert read_current_incidents(warehouse).count() == 2
     assert "|2024-11-05|2|2|2|2|1|" in blotter("compact", tmp_path / "days")
     assert "|1|false|0|" in blotter("expire", 1)
+    blotter("list-unused", tmp_path / "unused")
+    (unused,) = local_paths(spark.read.text(str(tmp_path / "unused")))
+    assert "batch_hour=00" in unused.parts
 
 
 def test_plan_can_be_written_as_parquet(spark, sample_data, tmp_path):

@@ -8,7 +8,7 @@ from blotter.metrics import CITIES, STATES
 from blotter.storage.steps import Step
 from blotter.storage.tables import batch_table, totals_table
 from blotter.storage.warehouse import ConcurrentWriteError, MissingTableError, Table
-from tests.support import bag, batch, data_files, frame, write_rows
+from tests.support import bag, batch, data_files, frame, local_paths, write_rows
 
 TOTALS, BATCHES, CITY_TOTALS = totals_table(STATES), batch_table(STATES), totals_table(CITIES)
 
@@ -92,3 +92,15 @@ def test_many_merges_leave_few_folders_to_read(warehouse, rows, monkeypatch):
     assert bag(warehouse.read(TOTALS)) == bag([("A", 13, batch(12))])
     assert bag(warehouse.read(BATCHES)) == bag([("A", 12, batch(0)), ("A", 11, batch(1))])
     assert len(warehouse.snapshot().tables[TOTALS.name].in_use) == 3
+
+
+def test_only_files_of_outdated_commits_are_unused(warehouse, rows):
+    leave_behind(warehouse, BATCHES, ("Old", 1, batch(0)))
+    warehouse.create(BATCHES)
+    warehouse.merge(rows(TOTALS, ("A", 1, batch(0))))
+    outdated = set(data_files(Path(warehouse.root) / TOTALS.name))
+    warehouse.replace(rows(TOTALS, ("B", 1, batch(0))))
+    warehouse.merge(rows(TOTALS, ("B", 1, batch(1))))
+    seen = warehouse.snapshot()
+    warehouse.merge(rows(TOTALS, ("B", 1, batch(2))))
+    assert local_paths(seen.unused_files()) == outdated
