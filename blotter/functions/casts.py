@@ -28,14 +28,18 @@ def from_text(column: str, data_type: DataType) -> Column:
 
 def _whole_number(text: str, kind: str) -> Column:
     # Wholeness is read off the digits: a double or decimal would lose a fraction far to the right.
-    whole_part, fraction, exponent = (f"regexp_extract({text}, {_NUMBER}, {n})" for n in (1, 2, 3))
+    whole_part, fraction, exponent = (f"regexp_extract(number, {_NUMBER}, {n})" for n in (1, 2, 3))
     significant = f"length(trim(TRAILING '0' FROM {whole_part} || {fraction}))"
     before_point = f"bigint(length({whole_part})) + try_cast({exponent} AS INT)"
+    any_number = f"""CASE
+        WHEN {significant} = 0 THEN CAST(0 AS {kind})
+        WHEN {significant} <= {before_point}
+            THEN try_cast(try_cast(number AS DECIMAL(20, 0)) AS {kind})
+        END"""
+    # Inside a lambda the rare forms add nothing to the generated code. With them, that of a whole
+    # record would be too long for the JVM to compile, and run at less than half the speed.
     return F.expr(f"""CASE
         WHEN {text} RLIKE {_PLAIN_WHOLE_NUMBER}
             THEN try_cast(substring_index({text}, '.', 1) AS {kind})
-        WHEN {text} NOT RLIKE {_NUMBER} THEN NULL
-        WHEN {significant} = 0 THEN CAST(0 AS {kind})
-        WHEN {significant} <= {before_point}
-            THEN try_cast(try_cast({text} AS DECIMAL(20, 0)) AS {kind})
+        WHEN {text} RLIKE {_NUMBER} THEN transform(array({text}), number -> {any_number})[0]
         END""")

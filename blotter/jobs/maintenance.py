@@ -14,7 +14,7 @@ from blotter.operators.totals import folded_spellings, merge_totals, reunite_spe
 from blotter.parallel import side_by_side
 from blotter.sources.landing import cast_export
 from blotter.storage.archive import Archive
-from blotter.storage.parquet import read_if_present, replace_partitions, write_table
+from blotter.storage.parquet import read_if_present, rebalance_into, write_table
 from blotter.storage.scratch import materialize
 from blotter.storage.steps import Step
 from blotter.storage.tables import (
@@ -124,7 +124,7 @@ def fold_days(
     """Write the daily table for all days or for one, replacing only those; return all of it."""
     stored = read_tallies(warehouse.snapshot(), batch_table, metrics)
     days = daily_rollup(stored.where(F.col("time").startswith(date)) if date else stored)
-    replace_partitions(days.hint("rebalance", "batch_date"), path, "batch_date")
+    rebalance_into(days, path, "batch_date")
     # Spark reads the partition of an empty text back as null.
     return read_if_present(warehouse.spark, path, days.schema).fillna("", "batch_date")
 

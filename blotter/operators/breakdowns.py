@@ -50,8 +50,8 @@ def status_by_gun_type(guns: DataFrame) -> DataFrame:
 
 def leading_cities_per_state(records: DataFrame, n: int) -> DataFrame:
     """Each state's ``n`` most frequent cities, and how far states share their names."""
-    pairs = records.dropna(subset=["state", "city_or_county"]).groupBy("state", "city_or_county")
-    counts = pairs.count()
+    placed = records.where("state IS NOT NULL AND city_or_county IS NOT NULL")
+    counts = placed.groupBy("state", "city_or_county").count()
     names = counts.groupBy("city_or_county").agg(
         F.sum("count").alias("name_count"), F.count("*").alias("name_states")
     )

@@ -13,7 +13,7 @@ from blotter.storage.scratch import materialize
 
 def linked_incidents(records: DataFrame) -> DataFrame:
     """Each incident with the least id and the size of the group that shared links tie it into."""
-    members = records.dropna(subset="incident_id").select(
+    members = records.where("incident_id IS NOT NULL").select(
         F.col("incident_id").alias("node"), F.explode_outer(links(F.col("sources"))).alias("key")
     )
     incidents = connected_groups(members)

@@ -15,7 +15,7 @@ def reporting_lag(records: DataFrame, key: str, horizons: Sequence[int]) -> Data
     ``within_<n>_days`` counts those known after each of the ``horizons``. Key and date are those of
     the first report; an incident is left out if that date is not real or lies in the future.
     """
-    reports = records.dropna(subset="incident_id").select("incident_id", "received_at", "date", key)
+    reports = records.where("incident_id IS NOT NULL")
     firsts = top_per_group(reports, ["incident_id"], [*map(F.asc, ("received_at", "date", key))], 1)
     lag = F.datediff(F.col("received_at").cast("date"), parse_date(F.col("date")))
     lags = firsts.select(key, lag.alias("days")).where("days >= 0")
@@ -32,7 +32,7 @@ def field_corrections(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     Reports disagree if the least and the greatest hash of a field differ. So no report is compared
     with another, and no text is shuffled. Filling a null field is a change too.
     """
-    incidents = records.dropna(subset="incident_id").groupBy("incident_id")
+    incidents = records.where("incident_id IS NOT NULL").groupBy("incident_id")
     differences = incidents.agg(
         F.count("*").alias("reports"),
         *(F.expr(f"min(xxhash64({x})) < max(xxhash64({x})) AS {x}") for x in fields),

@@ -50,7 +50,7 @@ def daily_incident_sketches(records: DataFrame, key: str, log_buckets: int = 14)
 
     A HyperLogLog sketch with 2**14 buckets takes at most 16 kB and has a standard error under 1%.
     """
-    days = records.dropna(subset="incident_id").groupBy(
+    days = records.where("incident_id IS NOT NULL").groupBy(
         key, F.col("received_at").cast("date").alias("batch_date")
     )
     sketches = days.agg(

@@ -50,10 +50,9 @@ def without_replays(tallies: DataFrame) -> DataFrame:
 
 def daily_rollup(tallies: DataFrame) -> DataFrame:
     """Per metric, day and place: the summed ``count``, the ``batches`` and the last ``time``."""
-    return tallies.groupBy("metric", date_of("time").alias("batch_date"), "place").agg(
-        F.sum("count").alias("count"),
-        F.count_distinct("time").alias("batches"),
-        F.max("time").alias("time"),
+    batches = sum_counts(tallies, "metric", "time", "place")
+    return batches.groupBy("metric", date_of("time").alias("batch_date"), "place").agg(
+        F.sum("count").alias("count"), F.count("*").alias("batches"), F.max("time").alias("time")
     )
 
 
@@ -64,7 +63,7 @@ def count_bounds(stored: DataFrame, metric: KeyCount) -> DataFrame:
     A key's allowance is thus the sum of all these thresholds, less those of the ``batches`` that do
     list it, which avoids pairing every key with every batch.
     """
-    listed = sum_counts(stored.distinct(), "time", metric.field)
+    listed = materialize(sum_counts(stored.distinct(), "time", metric.field), "listed")
     threshold = F.when(F.count("*") >= metric.top_n, F.min("count")).otherwise(0)
     thresholds = materialize(listed.groupBy("time").agg(threshold.alias("threshold")), "thresholds")
     keys = (

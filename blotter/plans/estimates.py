@@ -12,7 +12,7 @@ from blotter.models.stolen_gun import StolenGunModel, stolen_label
 from blotter.operators import sketches
 from blotter.sources.datasets import read_incidents, read_messages
 from blotter.storage.parquet import read_if_present, replace_partitions
-from blotter.storage.scratch import scratch_folder
+from blotter.storage.scratch import materialize, scratch_folder
 from blotter.storage.tables import batch_table
 from blotter.storage.warehouse import Warehouse
 
@@ -32,7 +32,8 @@ def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_stolen_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every record that lists guns with the chance that one of them was stolen."""
-    records = read_incidents(spark, data_dir).dropna(subset=["incident_id", "gun_stolen"])
+    lists_guns = "incident_id IS NOT NULL AND gun_stolen IS NOT NULL"
+    records = read_incidents(spark, data_dir).where(lists_guns)
     model = StolenGunModel.fit(records.where(~_is_held_out()))
     return model.score(records).select(
         "incident_id",
@@ -54,8 +55,9 @@ def learn_missing_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_status_count(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
     """Forecast the stolen-or-unknown counts of the last days from the rhythm of the days before."""
     stored = Warehouse(spark, data_dir).read(batch_table(STOLEN_OR_UNKNOWN))
-    batches = stored.groupBy("time").agg(F.max("count").alias("actual"))
-    batches = batches.withColumn("moment", parse_time(F.col("time"))).dropna(subset="moment")
+    actuals = stored.groupBy("time").agg(F.max("count").alias("actual"))
+    timed = actuals.withColumn("moment", parse_time(F.col("time"))).dropna(subset="moment")
+    batches = materialize(timed, "batches")
     latest = batches.agg(F.max("time")).first()[0]
     is_held_out = F.col("time") > shift_time(latest, -days * DAY) if latest else F.lit(False)
     predicted = Rhythm.fit(batches.where(~is_held_out)).forecast(F.col("moment"))

@@ -21,8 +21,14 @@ from pyspark.sql.types import StructType
 from blotter.functions.times import date_of, hour_of
 from blotter.schema import RECEIVED_RECORD_SCHEMA, columns
 from blotter.storage import files
-from blotter.storage.parquet import list_files, no_rows, read_if_present, replace_partitions
-from blotter.storage.steps import Step, append_once
+from blotter.storage.parquet import (
+    list_files,
+    no_rows,
+    read_if_present,
+    rebalance_into,
+    replace_partitions,
+)
+from blotter.storage.steps import Step
 
 ARCHIVED_COLUMNS = (*RECEIVED_RECORD_SCHEMA.names, "time")
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -52,7 +58,7 @@ class Archive:
 
     def add(self, records: DataFrame, step: Step = _HISTORY) -> None:
         """Archive records under their batches, replacing what the same step wrote there before."""
-        append_once(_placed(records), self.root, step, *_BATCH_FOLDERS.names)
+        self._write(step.mark(records))
 
     def read(self, date: str | None = None, hour: str | None = None) -> DataFrame:
         """The records of all batches, or of one date or hour, whose folder alone is listed."""
@@ -84,9 +90,7 @@ class Archive:
         """
         before = self.read(date)
         old_files = set(before.inputFiles())
-        records = _placed(reprocess(before.selectExpr(*ARCHIVED_COLUMNS, "step")), "step")
-        folders = [*_BATCH_FOLDERS.names, "step"]
-        replace_partitions(records.hint("rebalance", *folders), self.root, *folders)
+        self._write(reprocess(before.selectExpr(*ARCHIVED_COLUMNS, "step")))
 
         # Spark overwrites only the folders that get a record. Readers must skip any others.
         if left_over := old_files.intersection(self.read(date).inputFiles()):
@@ -139,6 +143,11 @@ class Archive:
         listed = list_files(self.spark, self.root, "time")
         return listed.select("path").subtract(self._current(listed).select("path"))
 
+    def _write(self, records: DataFrame) -> None:
+        folders = {"batch_date": date_of("time"), "batch_hour": hour_of("time")}
+        placed = records.selectExpr(*ARCHIVED_COLUMNS, "step").withColumns(folders)
+        rebalance_into(placed, self.root, *_BATCH_FOLDERS.names, "step")
+
     def _current(self, scan: DataFrame) -> DataFrame:
         """A scan of the archive's folders without what the logs name."""
         if retired_until := self._retired_until():
@@ -169,8 +178,3 @@ def files_per_day(archived: DataFrame) -> DataFrame:
 def _within_archive(path: Column) -> Column:
     """The part of a file's path that stays the same when the archive is moved."""
     return F.substring_index(path, "/batch_date=", -1)
-
-
-def _placed(records: DataFrame, *others: str) -> DataFrame:
-    folders = {"batch_date": date_of("time"), "batch_hour": hour_of("time")}
-    return records.selectExpr(*ARCHIVED_COLUMNS, *others).withColumns(folders)

@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.session import session_defaults
 from blotter.storage import files
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
+# Spark sizes tasks by bytes, and would leave hundreds of small files to be opened by a single one.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the named table lies in a folder."""
@@ -44,6 +48,12 @@ def replace_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
     writer.partitionBy(*partitions).parquet(path)
 
 
+def rebalance_into(rows: DataFrame, path: str, *partitions: str) -> None:
+    """:func:`replace_partitions` with one file for a small partition and many for a large one."""
+    with session_defaults(rows.sparkSession, _SMALL_TASKS):
+        replace_partitions(rows.hint("rebalance", *partitions), path, *partitions)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table that may not have been written to yet."""
     if files.exists(spark, path):

@@ -19,14 +19,9 @@ class Step:
     def __str__(self) -> str:
         return f"{self.writer}-{self.number}"
 
-
-def append_once(rows: DataFrame, path: str, step: Step, *partitions: str) -> None:
-    """Append to a Parquet table under a ``step`` partition, which a replay overwrites.
-
-    Rows are rebalanced first: a small partition gets one file, a large one is split over tasks.
-    """
-    balanced = rows.hint("rebalance", *partitions)
-    replace_partitions(balanced.withColumn("step", F.lit(str(step))), path, *partitions, "step")
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``step``. As a partition, it lets a replay overwrite just its own rows."""
+        return rows.withColumn("step", F.lit(str(self)))
 
 
 @dataclass(frozen=True)
@@ -38,7 +33,8 @@ class SideTable:
 
     def append(self, folder: str, rows: DataFrame, step: Step) -> None:
         """Add the rows of one step, in place of those that it added before."""
-        append_once(rows.selectExpr(*self.schema.names), f"{folder}/{self.name}", step)
+        in_few_files = rows.selectExpr(*self.schema.names).hint("rebalance")
+        replace_partitions(step.mark(in_few_files), f"{folder}/{self.name}", "step")
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """All rows so far."""

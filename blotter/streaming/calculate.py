@@ -112,7 +112,7 @@ class CalculateJob:
     def _count(self, records: DataFrame, step: Step) -> TableRows:
         """Keep the micro-batch's tallies, and return what they change in each metric's table."""
         tallies = tally(records, [*self._totalled, *self._per_batch], self._settings.batch_seconds)
-        self._working.merge({_UNCUT: tallies.withColumn("step", F.lit(str(step)))}, step)
+        self._working.merge({_UNCUT: step.mark(tallies)}, step)
         uncut, is_own = self._working.read(_UNCUT), F.col("step") == str(step)
         batches = _whole_batches(uncut.where(is_own), earlier=uncut.where(~is_own))
         leaders = batch_leaders(batches, self._per_batch)

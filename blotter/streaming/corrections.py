@@ -52,7 +52,7 @@ def seed_incidents(warehouse: Warehouse, archived: DataFrame) -> None:
     tables = warehouse.snapshot()
     if tables.has(CURRENT_INCIDENTS):
         return
-    records = archived.dropna(subset="incident_id").select("*", _fingerprint(RECORD_FIELDS))
+    records = archived.where("incident_id IS NOT NULL").select("*", _fingerprint(RECORD_FIELDS))
     latest = greatest_per_key(records, "incident_id", [*_ARCHIVE_ORDER, "fingerprint"])
     unpublished = latest.selectExpr(
         "*", "CAST(NULL AS TIMESTAMP_NTZ) AS published_at", "CAST(NULL AS BIGINT) AS message_id"

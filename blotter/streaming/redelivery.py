@@ -1,14 +1,12 @@
 """Running totals in which a message counts once, however often the bus delivers it."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.metrics import key_counts
 from blotter.operators.totals import totals_of
+from blotter.session import session_defaults
 from blotter.settings import Settings
 from blotter.sources.streams import RecordFolder
 from blotter.storage.steps import Step
@@ -45,7 +43,7 @@ def start_distinct_totals(spark: SparkSession, settings: Settings) -> StreamingQ
 
     fields = [metric.field for metric in metrics]
     deliveries = record_stream(spark, settings, "message_id", "payload", "received_at", *fields)
-    with _state_on_disk(spark):
+    with session_defaults(spark, _STATE_ON_DISK):
         return start_stream(
             _first_deliveries(deliveries, fields), "distinct_totals", settings, store, "update"
         )
@@ -64,16 +62,3 @@ def _first_deliveries(deliveries: DataFrame, fields: list[str]) -> DataFrame:
         (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
     )
     return messages.where("is_new").select("received_at", *fields)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with their state outside the heap, unless the session has chosen otherwise."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

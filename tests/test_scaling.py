@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from blotter.operators.joins import join_summary
 from blotter.operators.ranking import greatest_per_key
 from blotter.plans import counts, deliveries, estimates, intake, unpack
+from blotter.sources.datasets import read_export
+from blotter.sources.landing import cast_export
+from blotter.storage.parquet import rebalance_into
 from blotter.storage.scratch import materialize
-from blotter.storage.steps import Step, append_once
 from tests.support import data_files
 
 
 @pytest.fixture
 def explain(capsys):
-    def explain(rows: DataFrame) -> str:
+    def explain(rows: DataFrame, mode: str = "formatted") -> str:
         capsys.readouterr()
-        rows.explain("formatted")
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -63,6 +65,11 @@ def test_filters_on_parsed_records_do_not_repeat_the_parse(spark, sample_data, e
     assert sum("from_json" in step for step in steps) == 1
 
 
+def test_code_for_typing_an_export_is_short_enough_to_be_compiled(spark, sample_data, explain):
+    code = explain(cast_export(read_export(spark, sample_data)), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_versions_of_a_hot_key_are_cut_before_the_shuffle(skewed, explain):
     plan = explain(greatest_per_key(skewed, "key", ["value"]))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit", plan)
@@ -76,10 +83,19 @@ def test_join_with_a_groups_summary_splits_the_hot_group(skewed, explain):
 
 def test_hot_partition_is_written_by_several_tasks(skewed, tmp_path):
     rows = skewed.withColumn("key", F.col("key") % 10)
-    append_once(rows, str(tmp_path / "table"), Step("a"), "key")
+    rebalance_into(rows, str(tmp_path / "table"), "key")
     assert len(data_files(tmp_path / "table" / "key=-1")) > 3
 
 
+def test_many_small_partitions_get_a_file_each_from_several_tasks(spark, tmp_path):
+    chosen = spark.conf.getAll
+    rows = spark.range(100_000).selectExpr("id % 20 AS key", "xxhash64(id) AS value")
+    rebalance_into(rows, str(tmp_path / "table"), "key")
+    written = data_files(tmp_path)
+    assert len(written) == 20 and len({path.name for path in written}) > 1
+    assert spark.conf.getAll == chosen
+
+
 def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     written = materialize(spark.range(3), "numbers").inputFiles()
