@@ -6,6 +6,7 @@ The master, memory and ``spark.checkpoint.dir`` are Spark's own settings and com
 
 import argparse
 import inspect
+import os
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -41,6 +42,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     command = arguments.pop("command")
     name = arguments.get("settings", Settings).app_name
+    # Only read without spark-submit: a local run has no use for Spark's web page and its port.
+    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--conf spark.ui.enabled=false pyspark-shell")
     result = command(SparkSession.builder.appName(name).getOrCreate(), **arguments)
     if result is not None:
         result.show(truncate=False)

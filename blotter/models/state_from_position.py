@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from blotter.functions.positions import grid_cell
 from blotter.storage.scratch import materialize
 
-CELLS_PER_DEGREE = 64
+# About 7 km. A finer grid costs more and predicts held-out records no better.
+CELLS_PER_DEGREE = 16
 
 # Enough doublings for the top cell to cover the globe, so that every position finds a state.
 _TOP_LEVEL = (360 * CELLS_PER_DEGREE).bit_length()

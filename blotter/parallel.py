@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_MAX_ACTIONS_AT_ONCE = 16
 # Beyond this, the pieces of one input split are too small to repay starting a task for each.
 _MAX_TASKS_PER_SPLIT = 8
 
@@ -20,7 +21,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     """
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 

@@ -13,15 +13,19 @@ Retention deletes nothing. It enters batches in a log that :meth:`Archive.read`
 
 import math
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.functions.times import date_of, hour_of
+from blotter.parallel import side_by_side
 from blotter.schema import RECEIVED_RECORD_SCHEMA, columns
+from blotter.session import session_defaults
 from blotter.storage import files
 from blotter.storage.parquet import (
+    UNSORTED_WRITES,
     list_files,
     no_rows,
     read_if_present,
@@ -31,7 +35,10 @@ from blotter.storage.parquet import (
 from blotter.storage.steps import Step
 
 ARCHIVED_COLUMNS = (*RECEIVED_RECORD_SCHEMA.names, "time")
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+# Within these bounds, compacted files are as large as they can be with every core writing one.
+_MIN_FILE_BYTES = 32 * 1024**2
+_MAX_FILE_BYTES = 256 * 1024**2
 
 _BATCH_FOLDERS = columns(batch_date="string", batch_hour="string", time="string")
 _DAY_SCHEMA = StructType([*RECEIVED_RECORD_SCHEMA, *_BATCH_FOLDERS])
@@ -114,26 +121,26 @@ class Archive:
         return read_if_present(self.spark, self._retired_log, _RETIRED_SCHEMA)
 
     def compact_into(
-        self, target: str, date: str | None = None, file_bytes: int = TARGET_FILE_BYTES
+        self, target: str, date: str | None = None, file_bytes: int | None = None
     ) -> DataFrame:
         """Copy all days, or one, into a folder per day under ``target``; return what lies there.
 
-        A day gets files of about ``file_bytes``, but never more than it had, and each file is
-        written by its own task. Only one row per day is collected to plan that.
+        A day gets files of about ``file_bytes``, but never more than it had. Each is written by the
+        task that reads its share of the day's files, so no record is shuffled or sorted. Only one
+        row per day is collected to plan that.
         """
         records = self.read(date)
-        slots, tasks = [], 0
-        for day in files_per_day(records).collect():
-            wanted = min(day["files"], math.ceil(day["bytes"] / file_bytes))
-            slots += [F.lit(day["batch_date"]), F.lit([tasks, wanted])]
-            tasks += wanted
-        if tasks:
-            slot = F.create_map(*slots)[F.col("batch_date")]
-            spread = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-            placed = records.withColumn("task", (slot[0] + F.pmod(spread, slot[1])).cast("int"))
-            by_task = placed.repartitionById(tasks, "task").selectExpr(*_DAY_SCHEMA.names)
-            in_order = by_task.sortWithinPartitions("batch_date", "time")
-            replace_partitions(in_order, target, "batch_date")
+        days = files_per_day(records).collect()
+        per_core = sum(day["bytes"] for day in days) / self.spark.sparkContext.defaultParallelism
+        size = file_bytes or min(max(per_core, _MIN_FILE_BYTES), _MAX_FILE_BYTES)
+
+        def copy(day: Row) -> None:
+            of_day = records.where(F.col("batch_date") == day["batch_date"])
+            in_few_tasks = of_day.coalesce(min(day["files"], math.ceil(day["bytes"] / size)))
+            replace_partitions(in_few_tasks.selectExpr(*_DAY_SCHEMA.names), target, "batch_date")
+
+        with session_defaults(self.spark, UNSORTED_WRITES):
+            side_by_side(self.spark, *(partial(copy, day) for day in days))
         return read_if_present(self.spark, target, _DAY_SCHEMA)
 
     def unused_files(self) -> DataFrame:

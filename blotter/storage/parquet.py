@@ -11,6 +11,8 @@ _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content b
 
 # Spark sizes tasks by bytes, and would leave hundreds of small files to be opened by a single one.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+# For tasks that write to one or two partitions, which Spark would otherwise sort all rows by.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -32,7 +34,8 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def write_apart(rows: DataFrame, is_faulty: Column, folder: str) -> tuple[DataFrame, DataFrame]:
     """In one pass, write the new tables ``table=clean`` and ``table=quarantine``; return them."""
     labelled = rows.withColumn("table", F.when(is_faulty, "quarantine").otherwise("clean"))
-    labelled.write.partitionBy("table").parquet(folder)
+    with session_defaults(rows.sparkSession, UNSORTED_WRITES):
+        labelled.write.partitionBy("table").parquet(folder)
     clean, quarantine = (
         read_if_present(rows.sparkSession, f"{folder}/table={name}", rows.schema)
         for name in ("clean", "quarantine")
@@ -42,16 +45,19 @@ def write_apart(rows: DataFrame, is_faulty: Column, folder: str) -> tuple[DataFr
 
 def replace_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
     """Write the partitions that ``rows`` holds and leave all others, so a rerun adds nothing."""
-    # Overwriting moves every partition a second time, which a table's first load can be spared.
-    mode = "overwrite" if files.exists(rows.sparkSession, path) else "append"
-    writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partitions).parquet(path)
 
 
 def rebalance_into(rows: DataFrame, path: str, *partitions: str) -> None:
     """:func:`replace_partitions` with one file for a small partition and many for a large one."""
-    with session_defaults(rows.sparkSession, _SMALL_TASKS):
-        replace_partitions(rows.hint("rebalance", *partitions), path, *partitions)
+    spark, balanced = rows.sparkSession, rows.hint("rebalance", *partitions)
+    with session_defaults(spark, _SMALL_TASKS):
+        if files.exists(spark, path):
+            replace_partitions(balanced, path, *partitions)
+        else:
+            # Overwriting moves every partition a second time, which a first load can be spared.
+            balanced.write.partitionBy(*partitions).parquet(path)
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
