@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.app import Verb, run
 from blotter.jobs import audit, maintenance
-from blotter.jobs.archive import compact, drop_repeats, expire
+from blotter.jobs.archive import compact, drop_repeats, expire, import_local_archive
 from blotter.metrics import KeyCount, key_counts
 from blotter.plans import find_plans
 from blotter.schema import LANDING_SCHEMA
@@ -81,8 +81,9 @@ def _backfill(spark: SparkSession, settings: Settings, date: str | None) -> None
 def _rebuild_totals(spark: SparkSession, settings: Settings) -> None:
     """Replace the running totals by a recount of the archive."""
     warehouse, archive = Warehouse(spark, settings.warehouse), Archive(spark, settings.archive)
+    records = audit.counted_records(archive, warehouse.snapshot())
     maintenance.rebuild_totals(
-        warehouse, archive.whole_history(), key_counts(settings.metrics), settings.batch_seconds
+        warehouse, records, key_counts(settings.metrics), settings.batch_seconds
     )
 
 
@@ -114,6 +115,11 @@ def _fold_days(spark: SparkSession, settings: Settings, target: str, date: str |
     maintenance.fold_days(Warehouse(spark, settings.warehouse), settings.metrics, target, date)
 
 
+def _import_archive(spark: SparkSession, settings: Settings, path: str, zone: str) -> None:
+    """Take over an archive whose batch folders are named in the local time of a zone."""
+    import_local_archive(Archive(spark, settings.archive), path, zone)
+
+
 def _drop_repeats(spark: SparkSession, settings: Settings, date: str) -> DataFrame:
     """Rewrite one day of the archive without its exact repeats, and list its batches."""
     return drop_repeats(Archive(spark, settings.archive), date).where("rewritten")
@@ -169,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_load_export, {"path": {}, "time": {"help": "as yyyy-MM-dd HH:mm:ss"}} | settings)
     add(_repair, settings)
     add(_fold_days, target | one_day | settings)
+    add(_import_archive, {"path": {}, "zone": {"help": "such as America/Chicago"}} | settings)
     add(_drop_repeats, {"date": {"help": "as yyyy-MM-dd"}} | settings)
     add(_compact, target | one_day | settings)
     add(_expire, {"keep": {"type": int}} | settings)

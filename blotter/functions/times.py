@@ -90,5 +90,13 @@ def in_zone(moment: Column, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), moment)
 
 
+def from_zone(wall_clock: Column, zone: str) -> Column:
+    """The UTC moment at which a zone's clocks show that time; the later, if they show it twice."""
+    first = F.convert_timezone(F.lit(zone), F.lit("UTC"), wall_clock)
+    next_day = F.timestamp_add("DAY", F.lit(1), first)
+    by_new_offset = wall_clock - (in_zone(next_day, zone) - next_day)
+    return F.when(in_zone(by_new_offset, zone) == wall_clock, by_new_offset).otherwise(first)
+
+
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -1,4 +1,6 @@
-"""Upkeep of the record archive. Each job reports what a reader of the archive finds afterwards."""
+"""Upkeep of the record archive, and the move from an archive that is named in local time."""
+
+import zlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,13 +9,16 @@ from blotter.functions.times import (
     HOUR,
     batch_start,
     date_of,
+    from_zone,
     hour_of,
     in_zone,
     since_epoch,
     time_text,
 )
+from blotter.schema import RECORD_SCHEMA
 from blotter.storage.archive import ARCHIVED_COLUMNS, Archive, files_per_day
 from blotter.storage.scratch import materialize
+from blotter.storage.steps import Step
 
 
 def drop_repeats(archive: Archive, date: str | None = None) -> DataFrame:
@@ -85,6 +90,19 @@ def paths_in_zone(records: DataFrame, zone: str, batch_seconds: int = HOUR) -> D
     return named.withColumn("clash", F.expr("count(*) OVER (PARTITION BY path) > 1"))
 
 
+def import_local_archive(archive: Archive, folder: str, zone: str) -> None:
+    """Take over an archive whose batches lie in ``<date>/<hour>/<local time>.parquet`` folders.
+
+    Its records count as received at their batch's time. Where clocks went back, the folder holds
+    the later of the two batches with that name. Importing the same folder again changes nothing.
+    """
+    records = archive.spark.read.schema(RECORD_SCHEMA).parquet(folder, recursiveFileLookup=True)
+    name = F.regexp_extract("_metadata.file_path", r"([^/]+)\.parquet/[^/]+$", 1)
+    received_at = from_zone(F.url_decode(name).cast("timestamp_ntz"), zone)
+    batched = records.withColumns({"received_at": received_at, "time": time_text(received_at)})
+    archive.add(batched, Step(f"import-{zlib.crc32(folder.rstrip('/').encode()):08x}"))
+
+
 def _without_repeats(records: DataFrame) -> DataFrame:
     """Equal records once, in the first step that had them."""
     return records.groupBy(*ARCHIVED_COLUMNS).agg(F.min("step").alias("step"))

@@ -9,7 +9,7 @@ from blotter.operators.joins import union_all
 from blotter.settings import Settings
 from blotter.storage.archive import Archive
 from blotter.storage.tables import batch_table, read_tallies, totals_table
-from blotter.storage.warehouse import Warehouse
+from blotter.storage.warehouse import Snapshot, Warehouse
 from blotter.streaming.calculate import RECEIPTS, working_tables
 
 
@@ -34,15 +34,26 @@ def acknowledged_batches(
     return counted.join(archived_batches(spark, settings, metric), "time", "left").fillna(0)
 
 
+def counted_records(archive: Archive, tables: Snapshot) -> DataFrame:
+    """The whole archive, less the micro-batches that a stream has still to add to the tables.
+
+    Records are archived before they are counted, so a running or failed job is ahead here.
+    """
+    records, step = archive.whole_history(), F.col("step")
+    number = F.substring_index(step, "-", -1).cast("long")
+    for writer, last_counted in tables.steps.items():
+        records = records.where(~step.startswith(f"{writer}-") | (number <= last_counted))
+    return records
+
+
 def reconcile_totals(spark: SparkSession, settings: Settings) -> DataFrame:
     """Per ``metric`` and ``place``: the ``stored`` total, the ``archived`` records, the difference.
 
-    Records are archived before they are counted, so a running job shows small negative differences
-    for a moment. Counts that the tables started with have no records and show as positive ones.
+    Counts that the tables started with have no records, and show as positive differences.
     """
-    metrics = key_counts(settings.metrics)
-    stored = read_tallies(Warehouse(spark, settings.warehouse).snapshot(), totals_table, metrics)
-    archived = contributions(Archive(spark, settings.archive).whole_history(), metrics)
+    metrics, tables = key_counts(settings.metrics), Warehouse(spark, settings.warehouse).snapshot()
+    stored = read_tallies(tables, totals_table, metrics)
+    archived = contributions(counted_records(Archive(spark, settings.archive), tables), metrics)
     both = stored.selectExpr("metric", "place", "count AS stored", "0L AS archived").union(
         archived.dropna().selectExpr("metric", "place", "0L AS stored", "count AS archived")
     )

@@ -85,7 +85,10 @@ class CalculateJob:
         self._acknowledge = acknowledge or (self._keep_receipts if settings.live else None)
 
     def start(self) -> StreamingQuery:
-        """Create the missing tables, then start the stream or resume it from its checkpoint."""
+        """Create the missing tables, then start the stream or resume it from its checkpoint.
+
+        Its progress reports say under ``deliveries`` how many were ``received`` and ``rejected``.
+        """
         self._warehouse.create(*map(batch_table, self._per_batch), *totals_tables(self._totalled))
         deliveries = delivery_stream(self._spark, self._settings).withColumns(
             {
@@ -93,7 +96,10 @@ class CalculateJob:
                 "payload": F.expr("IF(reason IS NULL, NULL, payload)"),
             }
         )
-        return start_stream(deliveries, "calculate", self._settings, self._store)
+        observed = deliveries.observe(
+            "deliveries", F.count("*").alias("received"), F.count("reason").alias("rejected")
+        )
+        return start_stream(observed, "calculate", self._settings, self._store)
 
     def _store(self, deliveries: DataFrame, step: Step) -> None:
         records = accepted(deliveries).selectExpr(*ARCHIVED_COLUMNS)

@@ -4,12 +4,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions.times import batch_time
-from blotter.jobs.archive import compact, drop_repeats, expire
+from blotter.jobs.archive import compact, drop_repeats, expire, import_local_archive
 from blotter.plans.archive import archive_compact_days
+from blotter.schema import columns
 from blotter.storage.archive import ARCHIVED_COLUMNS, IncompleteArchiveError, files_per_day
 from blotter.storage.steps import Step
 from tests.odd_feed import odd_tables
-from tests.support import assert_matches_sql, at, bag, batch, data_files, frame, local_paths
+from tests.support import (
+    assert_matches_sql,
+    at,
+    bag,
+    batch,
+    data_files,
+    deliver,
+    frame,
+    local_paths,
+)
 
 
 @pytest.fixture
@@ -51,6 +61,21 @@ def test_one_date_or_hour_is_read_without_the_rest(archive, records):
     assert archive.read("2024-11-07").isEmpty()
 
 
+def test_archive_in_local_time_is_imported_in_utc(archive, tmp_path):
+    in_utc = {
+        "2024-11-03 00:59:50": "2024-11-03 05:59:50",
+        "2024-11-03 01:00:00": "2024-11-03 07:00:00",
+        "2024-11-03 23:00:00": "2024-11-04 05:00:00",
+    }
+    for local in in_utc:
+        folder = tmp_path / "old" / local[:10] / local[11:13] / f"{local}.parquet"
+        deliver(folder, [(7, local)], columns(incident_id="integer", notes="string"))
+    for _ in range(2):
+        import_local_archive(archive, str(tmp_path / "old"), "America/Chicago")
+    found = archive.read().select("incident_id", "notes", "time")
+    assert bag(found) == bag([(7, local, utc) for local, utc in in_utc.items()])
+
+
 def test_dropping_repeats_touches_only_that_day(archive, records):
     archive.add(records(0, 0, 24, 24), Step("a", 0))
     archive.add(records(24, 25), Step("a", 1))

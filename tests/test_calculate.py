@@ -8,13 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from blotter.app import run
-from blotter.jobs.audit import acknowledged_batches, reconcile_totals
+from blotter.jobs.audit import acknowledged_batches, counted_records, reconcile_totals
+from blotter.jobs.maintenance import rebuild_totals
 from blotter.metrics import CITIES, STATES, STOLEN_OR_UNKNOWN, KeyCount
 from blotter.plans.application import show_all_job, show_during_calculate
 from blotter.plans.shared_sql import BUS_RECORDS, IS_FLAGGED
 from blotter.sources.streams import MessageBus, Quarantine, WatchedFolder
 from blotter.storage.tables import NULL_KEY_COUNTS, batch_table, totals_table
 from blotter.streaming.calculate import REJECTED, CalculateJob
+from blotter.streaming.runner import finish
 from tests.support import at, bag, batch, data_files, deliver, lose_last_progress, message, query
 
 STATUS = batch_table(STOLEN_OR_UNKNOWN)
@@ -79,6 +81,28 @@ def test_failure_at_any_point_loses_and_repeats_nothing(
         assert bag(unkeyed) == bag([("state", 1), ("city_or_county", 5)])
 
 
+def test_rebuild_leaves_a_half_stored_micro_batch_to_its_replay(
+    spark, settings, inbox, warehouse, archive
+):
+    deliver(inbox, EARLY)
+    run(spark, "calculate", "all", settings)
+    deliver(inbox, LATE)
+    with pytest.raises(StreamingQueryException, match="Outage"):
+        run(spark, "calculate", "all", settings, metric_writer=fail)
+    rebuild_totals(warehouse, counted_records(archive, warehouse.snapshot()), [STATES])
+    run(spark, "calculate", "all", settings)
+    wanted = [("A", 2, batch(2)), ("B", 2, batch(0))]
+    assert bag(warehouse.read(totals_table(STATES))) == bag(wanted)
+
+
+def test_progress_reports_the_rejected_deliveries(spark, settings, inbox):
+    deliver(inbox, EARLY)
+    stream = CalculateJob(spark, "status", settings).start()
+    finish(stream)
+    observed = stream.recentProgress[0].observedMetrics["deliveries"]
+    assert (observed["received"], observed["rejected"]) == (3, 1)
+
+
 def test_start_without_new_input_writes_nothing(spark, settings, inbox, tmp_path):
     deliver(inbox, EARLY)
     run(spark, "calculate", "all", settings)

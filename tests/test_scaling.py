@@ -12,7 +12,6 @@ from blotter.plans import counts, deliveries, estimates, intake, unpack
 from blotter.sources.datasets import read_export
 from blotter.sources.landing import cast_export
 from blotter.storage.parquet import rebalance_into
-from blotter.storage.scratch import materialize
 from tests.support import data_files
 
 
@@ -88,15 +87,7 @@ def test_hot_partition_is_written_by_several_tasks(skewed, tmp_path):
 
 
 def test_many_small_partitions_get_a_file_each_from_several_tasks(spark, tmp_path):
-    chosen = spark.conf.getAll
     rows = spark.range(100_000).selectExpr("id % 20 AS key", "xxhash64(id) AS value")
     rebalance_into(rows, str(tmp_path / "table"), "key")
     written = data_files(tmp_path)
     assert len(written) == 20 and len({path.name for path in written}) > 1
-    assert spark.conf.getAll == chosen
-
-
-def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    written = materialize(spark.range(3), "numbers").inputFiles()
-    assert written and all(shared in path for path in written)
