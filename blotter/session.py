@@ -1,22 +1,31 @@
-"""Spark settings that a single step of a job prefers."""
+"""Spark settings that a single step of a job prefers.
+
+Other threads of the session see them too, so they must only affect speed and never a result.
+"""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the time of the block, those settings that the session has left open.
-
-    Other threads of the session see them too, so they must only affect speed and never a result.
-    """
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the time of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager:
+    """Apply, for the time of the block, those settings that the session has left open."""
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return session_settings(spark, unset)

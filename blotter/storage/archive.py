@@ -129,6 +129,8 @@ class Archive:
         task that reads its share of the day's files, so no record is shuffled or sorted. Only one
         row per day is collected to plan that.
         """
+        if f"{target}/".startswith(f"{self.root.rstrip('/')}/"):
+            raise ValueError("the compacted copy must lie outside the archive")
         records = self.read(date)
         days = files_per_day(records).collect()
         per_core = sum(day["bytes"] for day in days) / self.spark.sparkContext.defaultParallelism

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.times import utc_moment
 from blotter.schema import RECORD_FIELDS
+from blotter.session import session_settings
 from blotter.settings import Settings
 from blotter.sources.parsing import accepted, stop_at_rejects
 from blotter.sources.streams import read_deliveries
@@ -24,6 +25,7 @@ _CACHE_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def delivery_stream(
@@ -59,12 +61,12 @@ def start_stream(
     checkpoint = f"{settings.checkpoint}/{name}"
     writer = _writer_id(stream.sparkSession, checkpoint)
     trigger = {"processingTime": f"{settings.batch_seconds} seconds"}
+    # A stream with state turns adaptive execution off, also for the plain queries of its handler.
+    as_chosen = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
 
     def process(micro_batch: DataFrame, number: int) -> None:
-        # This session is the stream's private copy; the caller's settings stay as they are.
-        for key, value in _CACHE_SETTINGS.items():
-            micro_batch.sparkSession.conf.set(key, value)
-        handle(micro_batch, Step(writer, number))
+        with session_settings(micro_batch.sparkSession, _CACHE_SETTINGS | as_chosen):
+            handle(micro_batch, Step(writer, number))
 
     return (
         stream.writeStream.queryName(f"{name}_{writer}")

@@ -144,6 +144,11 @@ def test_compaction_changes_no_record(archive, odd_records, tmp_path):
     assert {day["files"] for day in files_per_day(compacted).collect()} == {1}
 
 
+def test_archive_is_not_compacted_onto_itself(archive):
+    with pytest.raises(ValueError, match="outside the archive"):
+        archive.compact_into(archive.root)
+
+
 def test_large_day_is_compacted_by_several_tasks(archive, odd_records, tmp_path):
     archive.add(odd_records)
     before = files_per_day(archive.read("2024-03-10")).first()

@@ -13,7 +13,7 @@ from blotter.models.stolen_gun import StolenGunModel
 from blotter.plans import estimates
 from blotter.plans.streams import approx_frequent_cities
 from tests.odd_feed import SCHEMAS
-from tests.support import bag, frame, query, read_rows, write_rows
+from tests.support import at, bag, batch, frame, query, read_rows, write_rows
 
 
 @pytest.fixture(params=["large_sample_data", "scattered_data"])
@@ -79,6 +79,15 @@ def test_every_record_with_a_status_is_scored(spark, odd_data):
     assert bag(scored.drop("score")) == bag(query(odd_data, statement))
 
 
+def test_planted_sign_of_a_stolen_gun_is_learned(spark):
+    stolen = {"gun_stolen": "0::Not-stolen||1::Stolen", "incident_characteristics": "Hold-up||"}
+    others = {"gun_stolen": "0::Not-stolen", "incident_characteristics": "Accident"}
+    model = StolenGunModel.fit(frame(spark, [stolen, others] * 20 + [{}, {"gun_stolen": ""}]))
+    asked = frame(spark, [{"incident_characteristics": x} for x in ("Hold-up", None, "Accident")])
+    scores = dict(model.score(asked).select("incident_characteristics", "score").collect())
+    assert scores["Hold-up"] > 0.8 > scores[None] > 0.2 > scores["Accident"]
+
+
 def test_examples_of_one_kind_give_the_base_rate(spark):
     records = frame(spark, [{"gun_stolen": "0::Stolen"}] * 2 + [{"gun_stolen": "0::Unknown"}])
     assert bag(StolenGunModel.fit(records).score(records).select("score")) == bag([(0.75,)] * 3)
@@ -91,6 +100,21 @@ def test_held_out_records_mostly_get_their_own_state(spark, sample_data):
     assert (held_out["predicted_state"] == held_out["state"]).mean() >= 0.85
 
 
+def test_border_is_learned_despite_strays_and_bad_positions(spark, tmp_path):
+    def record(number: int | None, longitude: float | None, state: str | None) -> dict:
+        position = {"latitude": 40.0, "longitude": longitude}
+        return {"incident_id": number, "state": state, "received_at": at(0), **position}
+
+    known = [record(None, x / 50, "East" if x >= 0 else "West") for x in range(-50, 50)]
+    asked = [record(5, -0.05, "West"), *[record(1, 0.3, None)] * 2, record(-10, 0.9, "")]
+    unplaced = [record(5, longitude, None) for longitude in (None, math.nan, 181.0)]
+    rows = [*known, record(2, 0.3, "Stray"), *asked, *unplaced]
+    write_rows(tmp_path / "incidents.parquet", rows, SCHEMAS["incidents"])
+    predicted = estimates.learn_missing_state(spark, str(tmp_path)).drop("received_at")
+    wanted = [(5, "West", "West"), *[(1, None, "East")] * 2, (-10, "", "East")]
+    assert bag(predicted) == bag(wanted)
+
+
 def test_position_far_from_all_examples_still_gets_a_state(spark):
     schema = "latitude double, longitude double, state string"
     model = StateMap.fit(frame(spark, [(-90.0, -180.0, "A")], schema))
@@ -108,6 +132,16 @@ def test_forecast_beats_the_mean(spark, sample_data):
     assert (forecast["actual"] - forecast["predicted"]).abs().median() <= 0.8 * error_of_mean
 
 
+def test_planted_rhythm_is_forecast_despite_bursts_and_bad_times(spark, tmp_path):
+    moments = [at(hours) for hours in range(0, 42 * 24, 6)]
+    rhythm = {str(x): (10 + x.hour) * (3 if x.weekday() == 5 else 1) for x in moments}
+    rows = [(count, time) for time, count in rhythm.items()]
+    rows += [(10**6, batch(6)), (0, str(moments[-1])), (1, "2099-02-30 00:00:00"), (1, "later")]
+    write_rows(tmp_path / "gun_stolen_batch.parquet", rows, SCHEMAS["gun_stolen_batch"])
+    wanted = [(time, count, float(count)) for time, count in rhythm.items()][-14 * 4 :]
+    assert bag(estimates.forecast_status_count(spark, str(tmp_path))) == bag(wanted)
+
+
 def has_held_out_id(row: dict) -> bool:
     return row["incident_id"] is not None and row["incident_id"] % 5 == 0
 

@@ -35,6 +35,11 @@ def test_message_is_still_known_after_a_restart(feed, warehouse):
     assert bag(warehouse.read(totals_table(STATES))) == bag([("A", 3, batch(3))])
 
 
+def test_stream_with_state_writes_small_totals_as_one_file(feed, warehouse):
+    feed(start_distinct_totals, *(message(n, 0, state=f"State {n}") for n in range(50)))
+    assert len(warehouse.read(totals_table(STATES)).inputFiles()) == 1
+
+
 def test_typed_records_cannot_be_told_apart_as_deliveries(spark, settings, inbox):
     with pytest.raises(ValueError, match="typed records"):
         start_distinct_totals(spark, replace(settings, sources=(RecordFolder(str(inbox)),)))
