@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.app import Verb, run
 from blotter.jobs import audit, maintenance
 from blotter.jobs.archive import compact, drop_repeats, expire, import_local_archive
+from blotter.jobs.export import read_named
 from blotter.metrics import KeyCount, key_counts
 from blotter.plans import find_plans
 from blotter.schema import LANDING_SCHEMA
@@ -64,6 +65,13 @@ def _stream(spark: SparkSession, settings: Settings, job: str) -> None:
     finish(STREAMS[job](spark, settings))
 
 
+def _table(
+    spark: SparkSession, settings: Settings, name: str, output: str | None
+) -> DataFrame | None:
+    """Print a table of the warehouse, or write its current rows as plain Parquet."""
+    return _print_or_write(read_named(spark, settings, name), output)
+
+
 def _seed_incidents(spark: SparkSession, settings: Settings) -> None:
     """Start the table of current incidents from the archive, before the first upserts."""
     archived = Archive(spark, settings.archive).read()
@@ -142,7 +150,10 @@ def _list_unused(spark: SparkSession, settings: Settings, target: str) -> None:
 
 def _plan(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame | None:
     """Run a ready-made plan over a data folder; print its result or write it as Parquet."""
-    result = find_plans()[name](spark, data_dir)
+    return _print_or_write(find_plans()[name](spark, data_dir), output)
+
+
+def _print_or_write(result: DataFrame, output: str | None) -> DataFrame | None:
     if output is None:
         return result
     result.write.parquet(output)
@@ -164,9 +175,11 @@ def _parser() -> argparse.ArgumentParser:
     mode = {"mode": {"choices": [mode.value for mode in Mode]}}
     one_day = {"--date": {"help": "only this day, as yyyy-MM-dd"}}
     target = {"target": {"help": "folder to write to"}}
+    output = {"--output": {"help": "a new folder"}}
     add(_calculate, mode | settings)
     add(_show, mode | settings)
     add(_stream, {"job": {"choices": list(STREAMS)}} | settings)
+    add(_table, {"name": {"help": "such as state_totals"}} | output | settings)
     add(_seed_incidents, settings)
     add(_backfill, one_day | settings)
     add(_rebuild_totals, settings)
@@ -181,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_expire, {"keep": {"type": int}} | settings)
     add(_list_unused, target | settings)
     plan = {"name": {"choices": sorted(find_plans()), "metavar": "NAME", "help": "%(choices)s"}}
-    add(_plan, plan | {"data_dir": {}, "--output": {"help": "a new folder"}})
+    add(_plan, plan | {"data_dir": {}} | output)
     return parser
 
 

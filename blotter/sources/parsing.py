@@ -31,6 +31,7 @@ _SEALED_TEXT = f"""concat('{{"{_SEAL}":[', _text, ',{{"{_SEAL}":true}}]}}')"""
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
+    'maxNumLen', '100000',
     'columnNameOfCorruptRecord', 'error')"""
 
 # SQL on the ``parsed`` envelope.

@@ -11,6 +11,7 @@ from blotter.schema import LANDING_SCHEMA
 from blotter.settings import Settings
 from blotter.sources.streams import MessageBus, WatchedFolder
 from blotter.storage.tables import batch_table, staging_table, totals_table
+from blotter.storage.warehouse import MissingTableError
 from blotter.streaming.corrections import read_current_incidents
 from tests.support import bag, batch, deliver, frame, local_paths, message
 
@@ -108,6 +109,16 @@ def test_archive_is_cleaned_counted_compacted_and_expired(spark, blotter, wareho
     assert "batch_hour=00" in unused.parts
 
 
+def test_table_of_a_stream_is_printed_or_exported(spark, blotter, tmp_path):
+    blotter("stream", "corrected")
+    assert "|Ava|1|0|0|" in blotter("table", "corrected_totals")
+    blotter("stream", "windows")
+    blotter("table", "window_counts", "--output", tmp_path / "windows")
+    assert spark.read.parquet(str(tmp_path / "windows")).count() == 4
+    with pytest.raises(MissingTableError, match="there are: window_counts, corrected_totals"):
+        blotter("table", "state_totals")
+
+
 def test_plan_can_be_written_as_parquet(spark, sample_data, tmp_path):
     main(["plan", "stolen_or_unknown_count", sample_data, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["count", "without_id"]

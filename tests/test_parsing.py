@@ -59,6 +59,16 @@ def test_values_are_narrowed_to_their_field(spark, field, values):
     assert parse(spark, wanted, field) == wanted
 
 
+def test_number_of_thousands_of_digits_rejects_nothing(spark):
+    text = f'{{"incident_id": {"9" * 5000}, "n_killed": {"9" * 5000}, "state": "A"}}'
+    assert parse(spark, [text], "incident_id", "n_killed", "state")[text] == (None, None, None, "A")
+
+
+def test_long_text_is_kept_whole(spark):
+    notes = 'é"\n' * 100_000
+    assert [*parse(spark, [json.dumps({"notes": notes})], "notes").values()] == [(None, notes)]
+
+
 def test_last_of_a_repeated_name_counts(spark):
     wanted = {
         '{"n_killed": 1, "state": "A", "n_killed": 2, "state": null}': (None, 2, None),
