@@ -8,6 +8,7 @@ import argparse
 import inspect
 import os
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from blotter.storage.warehouse import Warehouse
 from blotter.streaming import calculate, corrections, counters, redelivery, spikes
 from blotter.streaming.runner import finish
 
+Arguments = dict[str, dict[str, Any]]
+
 STREAMS = {
     "archive": calculate.start_archiving,
     "windows": counters.start_window_counts,
@@ -164,21 +167,22 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="blotter")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Callable, arguments: dict[str, dict[str, Any]]) -> None:
-        name, about = command.__name__.strip("_").replace("_", "-"), inspect.getdoc(command)
-        options = commands.add_parser(name, help=about, description=about)
-        options.set_defaults(command=command)
-        for argument, details in arguments.items():
-            options.add_argument(argument, **details)
+    def add(command: Callable, arguments: Arguments) -> argparse.ArgumentParser:
+        name = command.__name__.strip("_").replace("_", "-")
+        choice = _add_choice(commands, name, command, arguments)
+        choice.set_defaults(command=command)
+        return choice
 
     settings = {"--settings": {"required": True, "type": _settings_file, "help": "a TOML file"}}
     mode = {"mode": {"choices": [mode.value for mode in Mode]}}
-    one_day = {"--date": {"help": "only this day, as yyyy-MM-dd"}}
+    one_day = {"--date": {"type": _day, "help": "only this day, as yyyy-MM-dd"}}
     target = {"target": {"help": "folder to write to"}}
     output = {"--output": {"help": "a new folder"}}
     add(_calculate, mode | settings)
     add(_show, mode | settings)
-    add(_stream, {"job": {"choices": list(STREAMS)}} | settings)
+    streams = add(_stream, {}).add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, start in STREAMS.items():
+        _add_choice(streams, name, start, settings)
     add(_table, {"name": {"help": "such as state_totals"}} | output | settings)
     add(_seed_incidents, settings)
     add(_backfill, one_day | settings)
@@ -189,15 +193,30 @@ def _parser() -> argparse.ArgumentParser:
     add(_repair, settings)
     add(_fold_days, target | one_day | settings)
     add(_import_archive, {"path": {}, "zone": {"help": "such as America/Chicago"}} | settings)
-    add(_drop_repeats, {"date": {"help": "as yyyy-MM-dd"}} | settings)
+    add(_drop_repeats, {"date": {"type": _day, "help": "as yyyy-MM-dd"}} | settings)
     add(_compact, target | one_day | settings)
     add(_expire, {"keep": {"type": int}} | settings)
     add(_list_unused, target | settings)
-    plan = {"name": {"choices": sorted(find_plans()), "metavar": "NAME", "help": "%(choices)s"}}
-    add(_plan, plan | {"data_dir": {}} | output)
+    plans = add(_plan, {}).add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, plan in find_plans().items():
+        _add_choice(plans, name, plan, {"data_dir": {}} | output)
     return parser
 
 
+def _add_choice(
+    choices: Any, name: str, function: Callable, arguments: Arguments
+) -> argparse.ArgumentParser:
+    about = inspect.getdoc(function)
+    choice = choices.add_parser(name, help=about.splitlines()[0], description=about)
+    for argument, details in arguments.items():
+        choice.add_argument(argument, **details)
+    return choice
+
+
+def _day(text: str) -> str:
+    return datetime.strptime(text, "%Y-%m-%d").date().isoformat()
+
+
 def _settings_file(path: str) -> Settings:
     try:
         return Settings.from_file(path)

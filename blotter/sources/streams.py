@@ -54,6 +54,8 @@ class Source(ABC):
         """The stream of deliveries, with these fields of the record."""
 
     def _files(self, spark: SparkSession) -> DataStreamReader:
+        if not self.path:
+            raise ValueError(f"source {self.name} needs a path")
         # Spark would silently skip a file that is moved in with a modification time a week old.
         defaults = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
         if "maxFilesPerTrigger" not in self.options:

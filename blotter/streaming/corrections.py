@@ -48,7 +48,7 @@ CORRECTED_TOTALS = sums_table("corrected_totals", ["state"], ["incidents", "kill
 
 
 def seed_incidents(warehouse: Warehouse, archived: DataFrame) -> None:
-    """Create ``CURRENT_INCIDENTS`` with each incident's last archived record, unless it exists."""
+    """Create ``current_incidents`` with each incident's last archived record, unless it exists."""
     tables = warehouse.snapshot()
     if tables.has(CURRENT_INCIDENTS):
         return
@@ -61,7 +61,10 @@ def seed_incidents(warehouse: Warehouse, archived: DataFrame) -> None:
 
 
 def start_upserts(spark: SparkSession, settings: Settings) -> StreamingQuery:
-    """Keep ``CURRENT_INCIDENTS``. A micro-batch writes only its own reports, never the table."""
+    """Keep ``current_incidents``: the latest report on every incident.
+
+    A micro-batch writes only its own reports, never the whole table.
+    """
     warehouse = Warehouse(spark, settings.warehouse)
     warehouse.create(CURRENT_INCIDENTS)
 
@@ -84,7 +87,7 @@ def read_current_incidents(warehouse: Warehouse) -> DataFrame:
 def start_corrected_totals(
     spark: SparkSession, settings: Settings, max_broadcast_ids: int = MAX_BROADCAST_IDS
 ) -> StreamingQuery:
-    """Keep ``CORRECTED_TOTALS``: incidents and casualties per state, by current versions only.
+    """Keep ``corrected_totals``: incidents and casualties per state, by current versions only.
 
     Where a micro-batch brings a newer report, the version counted so far is taken off the totals
     and the new one put on. Totals and versions are committed together.

@@ -36,7 +36,7 @@ FREQUENT_CITIES_CAPACITY = 2000
 
 
 def start_window_counts(spark: SparkSession, settings: Settings) -> StreamingQuery:
-    """Keep ``WINDOW_COUNTS``: all and stolen-or-unknown records per state and sliding window."""
+    """Keep ``window_counts``: all and stolen-or-unknown records per state and sliding window."""
 
     def count(records: DataFrame) -> DataFrame:
         return sliding_counts(
@@ -54,7 +54,7 @@ def source_totals_table(settings: Settings) -> Table:
 
 
 def start_source_totals(spark: SparkSession, settings: Settings) -> StreamingQuery:
-    """Keep :func:`source_totals_table` from all sources at once."""
+    """Keep ``state_source_totals``: state totals, with what each source has added to them."""
 
     def count(records: DataFrame) -> DataFrame:
         shares = [
@@ -71,7 +71,7 @@ def start_source_totals(spark: SparkSession, settings: Settings) -> StreamingQue
 
 
 def start_published_counts(spark: SparkSession, settings: Settings) -> StreamingQuery:
-    """Keep ``PUBLISHED_COUNTS`` by when messages were published, and set ``LATE_RECORDS`` aside.
+    """Keep ``published_counts`` by when messages were published, and set late records aside.
 
     Lateness is judged by a delivery's own two times. A watermark would judge it by what happened to
     be read before, and so give another answer for another order of rows.
@@ -103,7 +103,7 @@ def start_published_counts(spark: SparkSession, settings: Settings) -> Streaming
 def start_frequent_cities(
     spark: SparkSession, settings: Settings, capacity: int = FREQUENT_CITIES_CAPACITY
 ) -> StreamingQuery:
-    """Keep ``FREQUENT_CITIES``: at most ``capacity`` counters, for any number of names."""
+    """Keep ``frequent_cities``: the leading cities, in a fixed number of counters."""
     warehouse = Warehouse(spark, settings.warehouse)
     warehouse.create(FREQUENT_CITIES)
 

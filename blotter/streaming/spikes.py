@@ -46,7 +46,7 @@ def find_spikes(counts: DataFrame, rule: SpikeRule, batch_seconds: int) -> DataF
 def start_spike_alerts(
     spark: SparkSession, settings: Settings, rule: SpikeRule = SpikeRule()
 ) -> StreamingQuery:
-    """Keep ``STATE_ALERTS``, with one row per spike.
+    """Keep ``state_alerts``: one row for each spike in a state's count.
 
     A late record raises its own batch and the level that later batches are held against, so it can
     bring about, change or withdraw alerts. Each micro-batch therefore judges anew from its earliest

@@ -224,6 +224,12 @@ def test_unknown_verb_or_mode_is_refused(spark, settings, verb, mode):
         run(spark, verb, mode, settings)
 
 
+@pytest.mark.parametrize(("sources", "error"), [((), "no source"), ((WatchedFolder(),), "a path")])
+def test_job_without_anything_to_read_is_refused(spark, settings, sources, error):
+    with pytest.raises(ValueError, match=error):
+        run(spark, "calculate", "all", replace(settings, sources=sources))
+
+
 def test_show_prints_the_sections_in_order_and_writes_nothing(spark, odd_data, capsys):
     before = set(os.listdir(odd_data))
     show_all_job(spark, odd_data)

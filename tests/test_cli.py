@@ -76,6 +76,18 @@ def test_missing_settings_file_is_a_usage_error(tmp_path, capsys):
     assert "No such file" in capsys.readouterr().err
 
 
+def test_part_of_a_day_is_no_date(blotter, tmp_path):
+    with pytest.raises(SystemExit):
+        blotter("fold-days", tmp_path / "daily", "--date", "2024-11-05 01")
+
+
+@pytest.mark.parametrize(("command", "text"), [("plan", "rank the states"), ("stream", "spike")])
+def test_help_says_what_each_job_does(capsys, command, text):
+    with pytest.raises(SystemExit):
+        main([command, "--help"])
+    assert text in " ".join(capsys.readouterr().out.split())
+
+
 def test_totals_are_calculated_checked_and_rebuilt(spark, blotter, warehouse, tmp_path):
     blotter("calculate", "all")
     assert "|Ava|2|" in blotter("show", "all")
