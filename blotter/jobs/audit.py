@@ -37,7 +37,8 @@ def acknowledged_batches(
 def counted_records(archive: Archive, tables: Snapshot) -> DataFrame:
     """The whole archive, less the micro-batches that a stream has still to add to the tables.
 
-    Records are archived before they are counted, so a running or failed job is ahead here.
+    Records are archived before they are counted, so a running or failed job is ahead here. The
+    tables know of a stream only from its first complete micro-batch on.
     """
     records, step = archive.whole_history(), F.col("step")
     number = F.substring_index(step, "-", -1).cast("long")

@@ -41,7 +41,8 @@ def backfill_batches(
 ) -> DataFrame:
     """Store the per-batch rows of all batches in ``records``, and return them as ranked tallies.
 
-    They take the place of what the stream or an earlier backfill stored for the same batches.
+    They take the place of what the stream or an earlier backfill stored for the same batches. If
+    the stream later gets a record for one of them, it stores its own count of that batch again.
     """
     tallies = tally(records, metrics, batch_seconds)
     leaders = materialize(batch_leaders(tallies, metrics), "backfill")
