@@ -1,3 +1,10 @@
 """Blotter: archive a feed of incident reports, keep metrics on it and report them, on Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code that they run, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

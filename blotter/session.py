@@ -1,31 +1,51 @@
 """Spark settings that a single step of a job prefers.
 
-Other threads of the session see them too, so they must only affect speed and never a result.
+Other threads of the session see them too, so they must only affect speed and never a result. Blocks
+may overlap in any order: a setting goes back to what it was when the last one that holds it ends.
 """
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_CHANGING = threading.Lock()
+# Per session and setting, the values in the order they were asked for. The session's own is first.
+_claims: dict[tuple[str, str], dict[object, str | None]] = {}
+_OWN = object()
+
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def session_settings(
+    spark: SparkSession, settings: Mapping[str, str], only_unset: bool = False
+) -> Iterator[None]:
     """Apply settings for the time of the block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    block, session, held = object(), spark._jsparkSession.sessionUUID(), []
     try:
+        with _CHANGING:
+            for key, value in settings.items():
+                claims = _claims.get((session, key)) or {_OWN: spark.conf.get(key, None)}
+                if not only_unset or claims[_OWN] is None:
+                    spark.conf.set(key, value)
+                    _claims[session, key] = claims | {block: value}
+                    held.append(key)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _CHANGING:
+            for key in held:
+                del _claims[session, key][block]
+                *earlier, value = _claims[session, key].values()
+                if not earlier:
+                    del _claims[session, key]
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
-def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager:
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the time of the block, those settings that the session has left open."""
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    return session_settings(spark, unset)
+    with session_settings(spark, defaults, only_unset=True):
+        yield

@@ -44,6 +44,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     raise FileExistsError(path) if system.exists(target) else OSError(f"cannot write {path}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that the caller made itself, with all that it holds."""
+    system, target = _resolve(spark, path)
+    system.delete(target, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

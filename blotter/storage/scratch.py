@@ -2,11 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.session import session_defaults
+from blotter.storage import files
 from blotter.storage.parquet import write_table
 
+Store = Callable[[DataFrame], DataFrame]
+
+# Once a table is written, nothing reads the shuffles that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that no other run uses. Results are read from it lazily, so it is left in place."""
@@ -18,7 +28,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, and unlike ``checkpoint()`` it tells the planner the true size.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, label), label)
+    return _write(rows, scratch_folder(rows.sparkSession, label), label)
+
+
+@contextmanager
+def working_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Give a function like :func:`materialize`, whose tables are removed when the block ends."""
+    folder, numbers = scratch_folder(spark, label), count()
+    try:
+        yield lambda rows: _write(rows, folder, f"table-{next(numbers)}")
+    finally:
+        files.remove(spark, folder)
+
+
+def _write(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    with session_defaults(rows.sparkSession, _FREE_SHUFFLES):
+        return write_table(rows, folder, name)
 
 
 def _shared_root(spark: SparkSession) -> str:

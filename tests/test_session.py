@@ -1,12 +1,14 @@
 """How jobs use their session: its settings, its threads and its shared folder."""
 
 import time
+from contextlib import ExitStack
+from pathlib import Path
 
 import pytest
 
 from blotter.parallel import side_by_side, spread
 from blotter.session import session_defaults
-from blotter.storage.scratch import materialize, scratch_folder
+from blotter.storage.scratch import materialize, scratch_folder, working_tables
 
 CHOSEN, OPEN = "spark.sql.shuffle.partitions", "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -19,6 +21,24 @@ def test_defaults_yield_to_the_sessions_choice_and_end_with_their_block(spark):
     assert spark.conf.getAll == before
 
 
+def test_a_block_that_ends_first_leaves_the_setting_to_one_that_overlaps_it(spark):
+    first, second = ExitStack(), ExitStack()
+    first.enter_context(session_defaults(spark, {OPEN: "3"}))
+    second.enter_context(session_defaults(spark, {OPEN: "4"}))
+    first.close()
+    assert spark.conf.get(OPEN) == "4"
+    second.close()
+    assert spark.conf.get(OPEN, None) is None
+
+
+def test_working_tables_go_with_their_block_and_other_tables_stay(spark):
+    with working_tables(spark, "numbers") as store:
+        numbers = store(spark.range(3))
+        (file, *_), result = numbers.inputFiles(), materialize(numbers, "result")
+    assert not Path(file.removeprefix("file:")).exists()
+    assert result.count() == 3
+
+
 def test_failure_waits_for_the_actions_beside_it(spark):
     finished = []
 
