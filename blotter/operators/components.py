@@ -1,14 +1,11 @@
-"""Connected groups of nodes that share keys, through chains of any length.
+"""Connected groups of nodes, through chains of any length.
 
-Three stages keep this safe from long chains and from keys that a third of all nodes share:
-
-1. Each task joins up the rows it already holds, without a shuffle. Afterwards a key or node has
-   one row per chunk of input, however common it was, and no pairs were formed within a key.
-2. What still connects the local groups is contracted at random (Bögeholz, Brand and Todor,
-   "In-database connected component analysis", 2020). Each pass removes a constant share of the
-   nodes, so the number of passes is logarithmic even for one long chain.
-3. Once the remaining edges are counted to fit one chunk, a task finishes them as in stage 1.
+The graph is contracted at random until no edge is left (Bögeholz, Brand and Todor, "In-database
+connected component analysis", 2020). Each pass removes a constant share of the nodes, so the number
+of passes is logarithmic even for one long chain.
 
+Before every shuffle, each task joins up the rows that it already holds. A key or node then has one
+row per chunk of input, even if a third of all rows had it, and no pairs are formed within a key.
 Every pass is written to shared storage, so lineage stays short and executors can be lost.
 """
 
@@ -20,80 +17,96 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.storage.scratch import materialize
+from blotter.schema import columns
+from blotter.storage.parquet import no_rows
+from blotter.storage.scratch import Store, materialize, working_tables
 
-CHUNK_ROWS = 2_000_000
+# How many rows a task joins up at a time, which bounds its memory.
+CHUNK_ROWS = 1_000_000
 
 
-def connected_groups(members: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def connected_groups(members: DataFrame) -> DataFrame:
     """Give every ``node`` a ``label`` that it shares with exactly the nodes it is connected to.
 
     ``members`` has a BIGINT ``node`` and a text or integer ``key``. Nodes that have a key in common
-    are connected; a null key connects nothing. ``chunk_rows`` bounds what a task holds in memory.
+    are connected; a null key connects nothing.
     """
-    local = materialize(_join_up_chunks(members, chunk_rows), "local_groups")
-    least = F.min("label").over(Window.partitionBy("node", "key"))
-    edges = _proper_edges(local.select(F.col("label").alias("a"), least.alias("b")))
-    renamings = [local.dropna(subset="node").groupBy("node").agg(F.min("label").alias("label"))]
+    with working_tables(members.sparkSession, "contraction") as store:
+        local = store(_join_up_chunks(members, seed=-1))
+        least = F.min("label").over(Window.partitionBy("node", "key"))
+        merged = _contract(local.select(F.col("label").alias("a"), least.alias("b")), store)
+        nodes = local.dropna(subset="node").groupBy("node").agg(F.min("label").alias("label"))
+        return materialize(_rename(nodes, "label", merged).select("node", "label"), "labels")
 
-    while 2 * edges.count() > chunk_rows:
-        renamings.append(_random_neighbours(edges, seed=len(renamings)))
-        edges = _proper_edges(_rename(_rename(edges, "a", renamings[-1]), "b", renamings[-1]))
 
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("key"))
-    labels = _join_up_chunks(ends.coalesce(1), chunk_rows).dropna(subset="node")
+def linked_groups(edges: DataFrame) -> DataFrame:
+    """The same for edges between BIGINT nodes ``a`` and ``b``; a label is a node of its group.
+
+    A node that has no edge to another gets no row.
+    """
+    with working_tables(edges.sparkSession, "contraction") as store:
+        return materialize(_contract(edges, store).select("node", "label"), "labels")
+
+
+def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: for nodes ``0..size-1``, the least one that the edges lead to."""
+    least = np.arange(size)
+    while len(left):
+        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(further := least[least], least):
+            least = further
+        apart = least[left] != least[right]
+        left, right = least[left[apart]], least[right[apart]]
+    return least
+
+
+def _contract(edges: DataFrame, store: Store) -> DataFrame:
+    renamings = []
+    while not (edges := store(_proper_edges(edges))).isEmpty():
+        renamings.append(store(_random_neighbours(edges, seed=len(renamings))))
+        edges = _rename(_rename(edges, "a", renamings[-1]), "b", renamings[-1])
+    labels = no_rows(edges.sparkSession, columns(node="long", label="long"))
     for renaming in reversed(renamings):
         labels = _rename(renaming, "label", labels)
-    return materialize(labels.select("node", "label"), "labels")
-
-
-def _join_up_chunks(members: DataFrame, chunk_rows: int) -> DataFrame:
-    """Per chunk, a row for each node and key, labelled with the least node it reaches there."""
-
-    # The helpers are nested so that executors need not import this package.
-    def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        least = np.arange(size)
-        while len(left):
-            np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(further := least[least], least):
-                least = further
-            apart = least[left] != least[right]
-            left, right = least[left[apart]], least[right[apart]]
-        return least
-
-    def join_up(chunk: pa.Table) -> Iterator[pa.RecordBatch]:
-        nodes, node_numbers = np.unique(chunk["node"].to_numpy(), return_inverse=True)
-        encoded = chunk["key"].dictionary_encode().combine_chunks()
-        keys, key_numbers = encoded.dictionary, encoded.indices.fill_null(-1).to_numpy()
-        has_key, first_key = key_numbers >= 0, len(nodes)
-        left, right = node_numbers[has_key], first_key + key_numbers[has_key]
-        labels = nodes[least_reachable(len(nodes) + len(keys), left, right)]
-        no_keys, no_nodes = pa.nulls(len(nodes), keys.type), pa.nulls(len(keys), pa.int64())
-        yield pa.record_batch({"node": nodes, "key": no_keys, "label": labels[:first_key]})
-        yield pa.record_batch({"node": no_nodes, "key": keys, "label": labels[first_key:]})
+    return labels
+
+
+def _random_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Label each node with the first, in a random order, of those it reaches within any chunk."""
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("key"))
+    offers = _join_up_chunks(ends, seed).dropna(subset="node")
+    return offers.groupBy("node").agg(F.min_by("label", _lot("label", seed)).alias("label"))
+
+
+def _join_up_chunks(members: DataFrame, seed: int) -> DataFrame:
+    """Per chunk, a row for each node and key, labelled with the first node it reaches there."""
 
     def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
+        held = None
         for batch in batches:
-            held.append(batch)
-            rows += batch.num_rows
-            if rows >= chunk_rows:
-                yield from join_up(pa.Table.from_batches(held))
-                held, rows = [], 0
-        if rows:
-            yield from join_up(pa.Table.from_batches(held))
+            held = pa.Table.from_batches([*(held.to_batches() if held else ()), batch])
+            while held.num_rows >= CHUNK_ROWS:
+                yield from _join_up(held.slice(0, CHUNK_ROWS))
+                held = held.slice(CHUNK_ROWS)
+        if held:
+            yield from _join_up(held)
 
     key_type = members.schema["key"].dataType
     schema = StructType().add("node", "long").add("key", key_type).add("label", "long")
-    return members.select("node", "key").mapInArrow(by_chunk, schema)
+    drawn = members.select("node", "key", _lot("node", seed).alias("lot"))
+    return drawn.mapInArrow(by_chunk, schema)
 
 
-def _random_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Label each node with the first, in a random order, of itself and its neighbours."""
-    first_end = F.when(_lot("a", seed) < _lot("b", seed), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("label"))
-    chosen = offers.groupBy("node").agg(F.min_by("label", _lot("label", seed)).alias("label"))
-    return materialize(chosen, "contraction")
+def _join_up(chunk: pa.Table) -> Iterator[pa.RecordBatch]:
+    chunk = chunk.sort_by("lot")
+    nodes, keys = (chunk[name].combine_chunks().dictionary_encode() for name in ("node", "key"))
+    n_nodes, n_keys = len(nodes.dictionary), len(keys.dictionary)
+    key_numbers = keys.indices.fill_null(-1).to_numpy()
+    left, right = (x[key_numbers >= 0] for x in (nodes.indices.to_numpy(), n_nodes + key_numbers))
+    labels = nodes.dictionary.take(least_reachable(n_nodes + n_keys, left, right))
+    no_keys, no_nodes = pa.nulls(n_nodes, keys.dictionary.type), pa.nulls(n_keys, pa.int64())
+    yield pa.record_batch({"node": nodes.dictionary, "key": no_keys, "label": labels[:n_nodes]})
+    yield pa.record_batch({"node": no_nodes, "key": keys.dictionary, "label": labels[n_nodes:]})
 
 
 def _lot(node: str, seed: int) -> Column:
@@ -112,4 +125,4 @@ def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def _proper_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
+    return ordered.where(F.col("a") != F.col("b")).distinct()

@@ -6,8 +6,9 @@ from collections.abc import Hashable, Iterable
 
 import pytest
 
-from blotter.operators.components import connected_groups
-from blotter.operators.patterns import frequent_label_sets, hotspots
+from blotter.operators import components
+from blotter.operators.components import connected_groups, linked_groups
+from blotter.operators.patterns import frequent_label_sets, hotspots, linked_incidents
 from blotter.plans.patterns import link_incidents_by_source
 from tests.support import bag, frame, read_rows
 
@@ -42,17 +43,45 @@ def awkward_graph() -> list[tuple[int, int | None]]:
     return members
 
 
-@pytest.mark.parametrize("chunk_rows", [100, 100_000], ids=["contracted", "within_one_chunk"])
-def test_connected_groups_equal_those_of_a_search(spark, chunk_rows):
+@pytest.fixture
+def small_chunks(monkeypatch, many_partitions):
+    """No task sees more than a sliver of the graph, as on large data."""
+    monkeypatch.setattr(components, "CHUNK_ROWS", 100)
+
+
+def test_connected_groups_equal_those_of_a_search(spark, small_chunks):
     members = awkward_graph()
     rows = frame(spark, members, "node long, key long").repartition(7)
     groups = defaultdict(list)
-    for node, label in connected_groups(rows, chunk_rows).collect():
+    for node, label in connected_groups(rows).collect():
         groups[label].append(node)
     assert sum(map(len, groups.values())) == 1500
     assert set(map(frozenset, groups.values())) == groups_by_search(members)
 
 
+def test_loops_and_repeated_edges_link_nothing_more(spark):
+    edges = frame(spark, [(1, 2), (2, 1), (2, 3), (4, 4), (5, 6)], "a long, b long")
+    label = dict(linked_groups(edges).collect())
+    assert label.keys() == {1, 2, 3, 5, 6}
+    assert label[1] == label[2] == label[3] != label[5] == label[6]
+
+
+def test_incidents_are_linked_along_a_chain_and_by_a_hot_link(spark, small_chunks):
+    chain = [(n, f"link-{n}||link-{n + 1}") for n in range(300)]
+    hot = [(n, "front-page") for n in range(1000, 1200)]
+    records = frame(spark, chain + hot, "incident_id long, sources string").repartition(7)
+    wanted = [(n, 0, 300) for n, _ in chain] + [(n, 1000, 200) for n, _ in hot]
+    assert bag(linked_incidents(records)) == bag(wanted)
+
+
+def test_an_area_follows_a_long_road_through_a_hot_cell(spark, small_chunks):
+    road = [(10.5, east + 0.5) for east in range(-150, 150)]
+    positions = road + [(10.5, 0.5)] * 150 + [(40.5, 0.5)]
+    records = frame(spark, positions, "latitude double, longitude double").repartition(7)
+    areas = hotspots(records, 1, min_records=1).select("area_x", "area_cells", "area_records")
+    assert bag(areas) == bag([(-150, 300, 450)] * 300 + [(0, 1, 1)])
+
+
 @pytest.mark.parametrize("folder", ["sample_data", "odd_data"])
 def test_linked_incidents_equal_those_of_a_search(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
