@@ -28,8 +28,8 @@ from blotter.llm.training import SampleBound, labelled_sample, prior_logit, sigm
 HASH_BITS = 21
 # An n-gram that fewer training documents have tells nothing.
 _MIN_DOCUMENTS = 3
-_CALIBRATION_FOLDS = 3
-_MAX_EPOCHS, _TOLERANCE = 30, 0.05
+_CALIBRATION_FOLDS = 2
+_MAX_EPOCHS, _TOLERANCE = 20, 0.1
 _LOOKS = np.array([chr(x).isupper() + 2 * chr(x).isdigit() if x < 128 else 0 for x in range(256)])
 
 
