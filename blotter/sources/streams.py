@@ -6,7 +6,7 @@ A delivery has its ``source``, an envelope (``message_id``, ``published_at``, ``
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +53,18 @@ class Source(ABC):
     def read(self, spark: SparkSession, fields: Sequence[str]) -> DataFrame:
         """The stream of deliveries, with these fields of the record."""
 
+    def in_portions(self, spark: SparkSession) -> "Source":
+        """This source with micro-batches that fit the cluster, unless its options size them."""
+        if not self.path or "maxFilesPerTrigger" in self.options:
+            return self
+        limit = spark.sparkContext.defaultParallelism * MAX_TRIGGER_BYTES_PER_CORE
+        return replace(self, options={"maxBytesPerTrigger": str(limit), **self.options})
+
     def _files(self, spark: SparkSession) -> DataStreamReader:
         if not self.path:
             raise ValueError(f"source {self.name} needs a path")
         # Spark would silently skip a file that is moved in with a modification time a week old.
         defaults = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
-        if "maxFilesPerTrigger" not in self.options:
-            cores = spark.sparkContext.defaultParallelism
-            defaults["maxBytesPerTrigger"] = cores * MAX_TRIGGER_BYTES_PER_CORE
         return spark.readStream.options(**{**defaults, **self.options})
 
     def _parsed(self, messages: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -153,8 +157,8 @@ class Quarantine(Source):
     name: str = "quarantine"
 
     def read(self, spark: SparkSession, fields: Sequence[str]) -> DataFrame:
-        # The table may not exist yet, and a replay writes a failed attempt's files under new names.
-        reader = self._files(spark).schema(REJECTED_SCHEMA).option("ignoreMissingFiles", True)
+        # A pattern, as the table may not exist yet. A step's folder appears whole and then stays.
+        reader = self._files(spark).schema(REJECTED_SCHEMA)
         records = recover_messages(reader.parquet(f"{self.path}/step=*"))
         return records.selectExpr(*MESSAGE_SCHEMA.names, "CAST(NULL AS STRING) AS reason", *fields)
 

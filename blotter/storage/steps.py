@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.storage import files
 from blotter.storage.parquet import read_if_present, replace_partitions
 
 
@@ -32,7 +33,9 @@ class SideTable:
     schema: StructType
 
     def append(self, folder: str, rows: DataFrame, step: Step) -> None:
-        """Add the rows of one step, in place of those that it added before."""
+        """Add the rows of one step. A replay leaves them be, since a stream may have listed them."""
+        if files.exists(rows.sparkSession, f"{folder}/{self.name}/step={step}"):
+            return
         in_few_files = rows.selectExpr(*self.schema.names).hint("rebalance")
         replace_partitions(step.mark(in_few_files), f"{folder}/{self.name}", "step")
 

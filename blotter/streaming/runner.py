@@ -34,10 +34,14 @@ def delivery_stream(
     """The parsed deliveries of the configured sources, rejected ones included."""
     if not settings.sources:
         raise ValueError("the settings name no source")
-    deliveries = read_deliveries(spark, settings.sources, fields)
     if settings.live:
+        # Each trigger takes all that waits, since it is the trigger that decides a record's batch.
         # In a stream this clock is the micro-batch's logged time, so a replay gets the same one.
+        deliveries = read_deliveries(spark, settings.sources, fields)
         deliveries = deliveries.withColumn("received_at", utc_moment(F.current_timestamp()))
+    else:
+        sources = [source.in_portions(spark) for source in settings.sources]
+        deliveries = read_deliveries(spark, sources, fields)
     return stop_at_rejects(deliveries) if settings.strict else deliveries
 
 

@@ -13,6 +13,8 @@ from blotter.jobs.maintenance import rebuild_totals
 from blotter.metrics import CITIES, STATES, STOLEN_OR_UNKNOWN, KeyCount
 from blotter.plans.application import show_all_job, show_during_calculate
 from blotter.plans.shared_sql import BUS_RECORDS, IS_FLAGGED
+from blotter.settings import Settings
+from blotter.sources import streams
 from blotter.sources.streams import MessageBus, Quarantine, WatchedFolder
 from blotter.storage.tables import NULL_KEY_COUNTS, batch_table, totals_table
 from blotter.streaming.calculate import REJECTED, CalculateJob
@@ -170,6 +172,19 @@ def test_live_job_goes_by_the_clock_and_keeps_its_times_in_a_replay(spark, setti
     assert serve() == [first]
 
 
+def test_live_job_takes_all_waiting_input_into_one_batch(spark, settings, inbox, monkeypatch):
+    monkeypatch.setattr(streams, "MAX_TRIGGER_BYTES_PER_CORE", 1)
+    live = replace(settings, sources=(MessageBus(str(inbox)),), live=True, batch_seconds=1)
+    for number in range(3):
+        deliver(inbox, [message(number, 0, state="A")])
+    stream = CalculateJob(spark, "batch", live).start()
+    try:
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert bag(acknowledged_batches(spark, live).select("archived")) == bag([(3,)])
+
+
 def test_watched_folder_takes_each_file_once_also_after_a_stop(spark, settings, inbox, warehouse):
     def land(name: str, text: str, hours: float) -> None:
         (inbox / name).parent.mkdir(exist_ok=True)
@@ -202,6 +217,19 @@ def test_recovered_message_counts_once_although_its_rejection_was_replayed(
     assert bag(warehouse.read(totals_table(STATES))) == bag([("A", 2, batch(1))])
 
 
+def test_lost_quarantine_file_is_an_error(spark, settings, inbox, tmp_path):
+    deliver(inbox, [message(1, 0, state="A", n_killed="2")])
+    run(spark, "calculate", "status", settings)
+    quarantine = Quarantine(f"{settings.set_aside}/{REJECTED.name}")
+    recovering = Settings.under(str(tmp_path / "recovery"), sources=(quarantine,))
+    with pytest.raises(StreamingQueryException, match="Outage"):
+        run(spark, "calculate", "status", recovering, archive_writer=fail)
+    for path in data_files(quarantine.path):
+        path.unlink()
+    with pytest.raises(StreamingQueryException, match="(?i)not.exist|not.found"):
+        run(spark, "calculate", "status", recovering)
+
+
 def test_any_connector_can_be_the_bus(spark, settings, warehouse):
     broker = MessageBus(
         format="rate-micro-batch",
