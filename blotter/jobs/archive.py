@@ -17,6 +17,7 @@ from blotter.functions.times import (
 )
 from blotter.schema import RECORD_SCHEMA
 from blotter.storage.archive import ARCHIVED_COLUMNS, Archive, files_per_day
+from blotter.storage.parquet import list_files
 from blotter.storage.scratch import materialize
 from blotter.storage.steps import Step
 
@@ -48,8 +49,10 @@ def compact(archive: Archive, target: str, date: str | None = None) -> DataFrame
         F.count("*").alias("records"),
         F.count_distinct("incident_id").alias("incidents"),
     )
-    for name, records in (("files_before", archive.read(date)), ("files_after", compacted)):
-        files = files_per_day(records).select("batch_date", F.col("files").alias(name))
+    copied = list_files(archive.spark, target, "batch_date")
+    days = days.where(F.col("batch_date") == date) if date else days
+    for name, listed in (("files_before", archive.files_in_use()), ("files_after", copied)):
+        files = files_per_day(listed).select("batch_date", F.col("files").alias(name))
         days = days.join(files, "batch_date")
     return days
 
@@ -62,11 +65,9 @@ def expire(archive: Archive, newest: int) -> DataFrame:
     """
     archive.retire_all_but(newest)
     remaining = archive.batch_sizes().toDF("time", "remaining")
-    return remaining.join(archive.retired(), "time", "full").select(
-        "time",
-        F.coalesce("records", "remaining").alias("records"),
-        F.col("records").isNull().alias("kept"),
-        F.coalesce("remaining", F.lit(0)).alias("remaining"),
+    batches = remaining.join(archive.retired(), "time", "full").fillna(0)
+    return batches.selectExpr(
+        "time", "records + remaining AS records", "remaining > 0 AS kept", "remaining"
     )
 
 

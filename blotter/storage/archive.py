@@ -7,20 +7,20 @@
 A batch can arrive spread over several micro-batches. Each writes its own ``step`` folder inside
 the batch, so a replay overwrites exactly what it wrote before and late records rewrite nothing.
 
-Retention deletes nothing. It enters batches in a log that :meth:`Archive.read` honours, and
-:meth:`Archive.unused_files` says what may then be removed.
+Retention deletes nothing. It enters the steps of old batches in a log that :meth:`Archive.read`
+honours, and :meth:`Archive.unused_files` says what may then be removed. Only what is in that log is
+hidden: a record that reaches an old batch afterwards is read until an expiry logs it too.
 """
 
 import math
 from collections.abc import Callable
-from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.functions.times import date_of, hour_of
-from blotter.parallel import side_by_side
 from blotter.schema import RECEIVED_RECORD_SCHEMA, columns
 from blotter.session import session_defaults
 from blotter.storage import files
@@ -43,9 +43,8 @@ _MAX_FILE_BYTES = 256 * 1024**2
 _BATCH_FOLDERS = columns(batch_date="string", batch_hour="string", time="string")
 _DAY_SCHEMA = StructType([*RECEIVED_RECORD_SCHEMA, *_BATCH_FOLDERS])
 _SCHEMA = StructType([*_DAY_SCHEMA, *columns(step="string")])
-_RETIRED_SCHEMA = columns(time="string", records="long")
+_RETIRED_SCHEMA = columns(time="string", step="string", records="long")
 _SUPERSEDED_SCHEMA = columns(file="string")
-_FILES_SCHEMA = columns(batch_date="string", files="long", bytes="long")
 
 _HISTORY = Step("history")
 
@@ -105,51 +104,54 @@ class Archive:
             superseded.write.mode("append").parquet(self._superseded_log)
 
     def retire_all_but(self, newest: int) -> None:
-        """Keep that many of the latest batches, and log the older ones as retired.
-
-        Readers no longer scan anything up to the last retired batch, late arrivals included.
-        """
+        """Keep that many of the latest batches, and log what the older ones hold as retired."""
         if newest < 1:
             raise ValueError("retention must keep at least one batch")
-        sizes = self.batch_sizes()
-        if last_to_go := sizes.orderBy(F.desc("time")).offset(newest).first():
-            retired = sizes.where(F.col("time") <= last_to_go["time"])
-            retired.write.mode("append").parquet(self._retired_log)
+        records = self.read()
+        times = records.select("time").distinct()
+        if last_to_go := times.orderBy(F.desc("time")).offset(newest).first():
+            retired = records.where(F.col("time") <= last_to_go["time"]).groupBy("time", "step")
+            sizes = retired.agg(F.count("*").alias("records"))
+            sizes.write.mode("append").parquet(self._retired_log)
 
     def retired(self) -> DataFrame:
         """The log of retired batches: ``time``, and the ``records`` that went with it."""
-        return read_if_present(self.spark, self._retired_log, _RETIRED_SCHEMA)
+        return self._retired_steps().groupBy("time").agg(F.sum("records").alias("records"))
+
+    def files_in_use(self) -> DataFrame:
+        """``path``, ``length`` and ``batch_date`` of the files that readers open."""
+        listed = list_files(self.spark, self.root, "batch_date", "time", "step")
+        return self._current(listed).select("path", "length", "batch_date")
 
     def compact_into(
         self, target: str, date: str | None = None, file_bytes: int | None = None
     ) -> DataFrame:
         """Copy all days, or one, into a folder per day under ``target``; return what lies there.
 
-        A day gets files of about ``file_bytes``, but never more than it had. Each is written by the
-        task that reads its share of the day's files, so no record is shuffled or sorted. Only one
-        row per day is collected to plan that.
+        A day gets files of about ``file_bytes``, but never more than it had. One write does all
+        days, with a task per file. Planning it takes one row per day to the application.
         """
         if f"{target}/".startswith(f"{self.root.rstrip('/')}/"):
             raise ValueError("the compacted copy must lie outside the archive")
-        records = self.read(date)
-        days = files_per_day(records).collect()
-        per_core = sum(day["bytes"] for day in days) / self.spark.sparkContext.defaultParallelism
-        size = file_bytes or min(max(per_core, _MIN_FILE_BYTES), _MAX_FILE_BYTES)
-
-        def copy(day: Row) -> None:
-            of_day = records.where(F.col("batch_date") == day["batch_date"])
-            in_few_tasks = of_day.coalesce(min(day["files"], math.ceil(day["bytes"] / size)))
-            replace_partitions(in_few_tasks.selectExpr(*_DAY_SCHEMA.names), target, "batch_date")
-
-        with session_defaults(self.spark, UNSORTED_WRITES):
-            side_by_side(self.spark, *(partial(copy, day) for day in days))
+        days = files_per_day(self.files_in_use())
+        if days := (days.where(F.col("batch_date") == date) if date else days).collect():
+            per_core = sum(x["bytes"] for x in days) / self.spark.sparkContext.defaultParallelism
+            size = file_bytes or min(max(per_core, _MIN_FILE_BYTES), _MAX_FILE_BYTES)
+            n_files = [min(day["files"], math.ceil(day["bytes"] / size)) for day in days]
+            dates, firsts = [x["batch_date"] for x in days], [0, *accumulate(n_files)][:-1]
+            shares = pa.table({"batch_date": dates, "first_task": firsts, "n_tasks": n_files})
+
+            records = self.read(date).selectExpr("*", "xxhash64(time, _metadata.row_index) AS lot")
+            dealt = records.join(F.broadcast(self.spark.createDataFrame(shares)), "batch_date")
+            task = F.expr("int(first_task + pmod(lot, n_tasks))")
+            by_file = dealt.repartitionById(sum(n_files), task).selectExpr(*_DAY_SCHEMA.names)
+            with session_defaults(self.spark, UNSORTED_WRITES):
+                replace_partitions(by_file, target, "batch_date")
         return read_if_present(self.spark, target, _DAY_SCHEMA)
 
     def unused_files(self) -> DataFrame:
         """The ``path`` of every file that readers skip, because it was retired or superseded."""
-        if not files.exists(self.spark, self.root):
-            return no_rows(self.spark, columns(path="string"))
-        listed = list_files(self.spark, self.root, "time")
+        listed = list_files(self.spark, self.root, "time", "step")
         return listed.select("path").subtract(self._current(listed).select("path"))
 
     def _write(self, records: DataFrame) -> None:
@@ -160,7 +162,12 @@ class Archive:
     def _current(self, scan: DataFrame) -> DataFrame:
         """A scan of the archive's folders without what the logs name."""
         if retired_until := self._retired_until():
-            scan = scan.where(F.col("time") > retired_until)
+            # The range lets the scan skip the files of batches that are retired whole.
+            unlogged = self._not_retired(list_files(self.spark, self.root, "time", "step"))
+            newcomers = unlogged.where(F.col("time") <= retired_until)
+            first, last = newcomers.agg(F.min("time"), F.max("time")).first()
+            in_range = (F.col("time") > retired_until) | F.col("time").between(first, last)
+            scan = self._not_retired(scan.where(in_range)) if first else scan.where(in_range)
         if files.exists(self.spark, self._superseded_log):
             superseded = self.spark.read.schema(_SUPERSEDED_SCHEMA).parquet(self._superseded_log)
             own_file = scan.metadataColumn("_metadata")["file_path"]
@@ -168,20 +175,25 @@ class Archive:
             scan = scan.join(superseded, is_listed, "left_anti")
         return scan
 
+    def _not_retired(self, scan: DataFrame) -> DataFrame:
+        log = self._retired_steps().toDF("retired_time", "retired_step", "records")
+        # An entry that names no step stands for its whole batch.
+        is_logged = F.expr("time = retired_time AND step = nvl(retired_step, step)")
+        return scan.join(log, is_logged, "left_anti")
+
+    def _retired_steps(self) -> DataFrame:
+        return read_if_present(self.spark, self._retired_log, _RETIRED_SCHEMA)
+
     def _retired_until(self) -> str | None:
         if not files.exists(self.spark, self._retired_log):
             return None
-        return self.retired().agg(F.max("time")).first()[0]
+        return self._retired_steps().agg(F.max("time")).first()[0]
 
 
-def files_per_day(archived: DataFrame) -> DataFrame:
-    """``files`` and ``bytes`` per ``batch_date`` of an archive, or its compacted copy, as read."""
-    if not archived.inputFiles():
-        return no_rows(archived.sparkSession, _FILES_SCHEMA)
-    sizes = archived.select("batch_date", "_metadata.file_path", "_metadata.file_size").distinct()
-    return sizes.groupBy("batch_date").agg(
-        F.count("*").alias("files"), F.sum("file_size").alias("bytes")
-    )
+def files_per_day(listed: DataFrame) -> DataFrame:
+    """``files`` and ``bytes`` per ``batch_date``, from a listing of files."""
+    days = listed.groupBy("batch_date")
+    return days.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
 def _within_archive(path: Column) -> Column:

@@ -68,9 +68,11 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def list_files(spark: SparkSession, path: str, *partitions: str) -> DataFrame:
-    """The ``path`` and the given partition values of each file of a table. No file is opened."""
+    """The ``path``, ``length`` and given partition values of a table's files. None is opened."""
     schema = ", ".join([_FILE_COLUMNS, *(f"{name} string" for name in partitions)])
-    return spark.read.schema(schema).load(path, "binaryFile").select("path", *partitions)
+    if not files.exists(spark, path):
+        return no_rows(spark, StructType.fromDDL(schema)).select("path", "length", *partitions)
+    return spark.read.schema(schema).load(path, "binaryFile").select("path", "length", *partitions)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

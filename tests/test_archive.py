@@ -118,6 +118,17 @@ def test_expiry_hides_and_logs_old_batches_without_touching_a_file(archive, reco
     assert written.items() <= data_files(archive.root).items()
 
 
+def test_record_that_arrives_after_an_expiry_stays_until_one_logs_it(archive, records):
+    archive.add(records(5, 6, 7))
+    archive.retire_all_but(1)
+    logged = local_paths(archive.unused_files())
+    archive.add(records(1, 1, 5), Step("late"))
+    assert sizes(archive) == {batch(1): 2, batch(5): 1, batch(7): 1}
+    assert local_paths(archive.unused_files()) == logged
+    report = [(batch(1), 2, False, 0), (batch(5), 2, False, 0), (batch(6), 1, False, 0)]
+    assert bag(expire(archive, newest=1)) == bag([*report, (batch(7), 1, True, 1)])
+
+
 def test_retired_and_superseded_files_are_unused(archive, records):
     assert archive.unused_files().isEmpty()
     archive.add(records(0, 24, 25))
@@ -141,7 +152,7 @@ def test_compaction_changes_no_record(archive, odd_records, tmp_path):
     archive.compact_into(str(tmp_path / "days"))
     compacted = archive.compact_into(str(tmp_path / "days"), "2024-03-10")
     assert bag(compacted.select(*ARCHIVED_COLUMNS)) == bag(odd_records)
-    assert {day["files"] for day in files_per_day(compacted).collect()} == {1}
+    assert {len(data_files(day)) for day in (tmp_path / "days").glob("batch_date=*")} == {1}
 
 
 def test_archive_is_not_compacted_onto_itself(archive):
@@ -151,9 +162,20 @@ def test_archive_is_not_compacted_onto_itself(archive):
 
 def test_large_day_is_compacted_by_several_tasks(archive, odd_records, tmp_path):
     archive.add(odd_records)
-    before = files_per_day(archive.read("2024-03-10")).first()
-    compacted = archive.compact_into(str(tmp_path / "days"), "2024-03-10", before["bytes"] // 2)
-    assert 1 < files_per_day(compacted).first()["files"] < before["files"]
+    before = files_per_day(archive.files_in_use()).where("batch_date = '2024-03-10'").first()
+    archive.compact_into(str(tmp_path / "days"), "2024-03-10", before["bytes"] // 2)
+    assert 1 < len(data_files(tmp_path / "days")) < before["files"]
+
+
+def test_compaction_takes_no_more_jobs_for_more_days(spark, archive, records, tmp_path):
+    context, n_jobs = spark.sparkContext, []
+    for n_days in (2, 12):
+        archive.add(records(*range(0, 24 * n_days, 24)))
+        context.setJobGroup(group := f"compact {n_days} days", "")
+        archive.compact_into(str(tmp_path / "days"))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        n_jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    assert 0 < n_jobs[1] <= n_jobs[0] + 1
 
 
 def test_compaction_leaves_out_retired_and_emptied_batches(archive, records, tmp_path):
