@@ -22,11 +22,12 @@ def from_text(column: str, data_type: DataType) -> Column:
         value = f"try_cast({text} AS DOUBLE)"
         return F.expr(f"IF({text} RLIKE {_NUMBER} AND abs({value}) < double('inf'), {value}, NULL)")
     if isinstance(data_type, IntegralType):
-        return _whole_number(text, data_type.simpleString())
+        return F.expr(whole_number_sql(text, data_type.simpleString()))
     raise TypeError(f"no strict conversion from text to {data_type.simpleString()}")
 
 
-def _whole_number(text: str, kind: str) -> Column:
+def whole_number_sql(text: str, kind: str) -> str:
+    """SQL that converts a text to an integer type, if it is a whole number within that."""
     # Wholeness is read off the digits: a double or decimal would lose a fraction far to the right.
     whole_part, fraction, exponent = (f"regexp_extract(number, {_NUMBER}, {n})" for n in (1, 2, 3))
     significant = f"length(trim(TRAILING '0' FROM {whole_part} || {fraction}))"
@@ -38,8 +39,8 @@ def _whole_number(text: str, kind: str) -> Column:
         END"""
     # Inside a lambda the rare forms add nothing to the generated code. With them, that of a whole
     # record would be too long for the JVM to compile, and run at less than half the speed.
-    return F.expr(f"""CASE
+    return f"""CASE
         WHEN {text} RLIKE {_PLAIN_WHOLE_NUMBER}
             THEN try_cast(substring_index({text}, '.', 1) AS {kind})
         WHEN {text} RLIKE {_NUMBER} THEN transform(array({text}), number -> {any_number})[0]
-        END""")
+        END"""

@@ -4,11 +4,13 @@
 in an integer field for an error, and does not say what kind of error it met. So:
 
 * the text is parsed inside an envelope that closes properly only around exactly one object;
-* integers are read in a wider type and narrowed afterwards;
-* the few texts with an error are parsed a second time, with variants in place of numbers and
-  booleans. Variants take any JSON value and know its type, which tells the reasons apart.
+* integers are read as doubles and narrowed afterwards;
+* the few texts with an error, or with a number that a double would not give back digit for digit,
+  are parsed a second time. For that, numbers and booleans are first turned into marked strings, so
+  every value is judged by the very characters that were sent.
 """
 
+import re
 import secrets
 from collections.abc import Mapping, Sequence
 
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.functions.casts import whole_number_sql
 from blotter.functions.text import decode_utf8, nan_to_null
 from blotter.schema import RECORD_FIELDS, RECORD_SCHEMA
 
@@ -27,28 +30,32 @@ REASONS = (BLANK, MALFORMED, WRONG_TYPE)
 # Random, so that no message can close the envelope itself and hide text behind it.
 _SEAL = f"seal_{secrets.token_hex(8)}"
 
-_SEALED_TEXT = f"""concat('{{"{_SEAL}":[', _text, ',{{"{_SEAL}":true}}]}}')"""
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
-    'maxNumLen', '100000',
+    'maxNestingDepth', '2147483647',
+    'maxStringLen', '2147483647',
     'columnNameOfCorruptRecord', 'error')"""
 
-# SQL on the ``parsed`` envelope.
-_RECORD = f"get(parsed.{_SEAL}, 0)"
-_IS_ONE_OBJECT = f"""(
-    parsed.error IS NULL AND {_RECORD} IS NOT NULL AND get(parsed.{_SEAL}, 1).{_SEAL} IS TRUE)"""
-
-# The field types that a record can have, and the type in which each is read. A double holds every
-# 32-bit integer, but only a variant holds every 64-bit one.
+# The field types that a record can have, and the type in which each is read at first.
 _READ_AS = {
     "string": "string",
     "boolean": "boolean",
     "double": "double",
     "int": "double",
-    "bigint": "variant",
+    "bigint": "double",
 }
 
+# Patterns on JSON text. Those that begin with \G skip whole strings, so they never match in one.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LITERAL = r"true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_NEXT_LITERAL = rf'\G((?:{_STRING}|[^"\dtf-]++)*+)({_LITERAL})(?!\s*+:)'
+# Spark cannot be told to accept names this long, and no field has one.
+_LONG_NAME = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\[u]\p{XDigit}{4}){12000,}+"(?=\s*+:)'
+_NEXT_LONG_NAME = rf'\G((?:(?!{_LONG_NAME}){_STRING}|[^"]++)*+){_LONG_NAME}'
+# Numbers that a double holds exactly enough, and that Java prints as they were written.
+_PLAIN_NUMBER = r"(?:0|-?[1-9]\d{0,14}|-?(?!0\.000)\d{1,7}\.(?:0|\d{0,7}[1-9]))(?![\d.eE])"
+
 
 def parse_text(
     rows: DataFrame,
@@ -68,22 +75,27 @@ def parse_text(
         raise TypeError(f"record fields cannot be of type {', '.join(sorted(unknown))}")
     wanted = {name: types[name] for name in (schema.names if fields is None else fields)}
     checked = {name: kind for name, kind in types.items() if kind != "string"}
-    unchecked = {name: kind for name, kind in checked.items() if _READ_AS[kind] == "variant"}
-    read_as = {name: _READ_AS[kind] for name, kind in (wanted | checked).items()}
+    read = wanted | checked
 
+    marked = f"regexp_replace(_text, r'{_NEXT_LONG_NAME}', '$1\"\"')"
+    marked = f"regexp_replace({marked}, r'{_NEXT_LITERAL}', '$1\"{_SEAL}$2\"')"
     fault = rf"""CASE
-        WHEN {_IS_ONE_OBJECT} THEN IF({_is_mistyped(checked)}, '{WRONG_TYPE}', NULL)
+        WHEN record IS NOT NULL THEN IF({_is_mistyped(checked)}, '{WRONG_TYPE}', NULL)
         WHEN _text RLIKE '[^ \t\r\n]' THEN '{MALFORMED}'
         ELSE '{BLANK}' END"""
-    second_look = _parse(dict.fromkeys(checked, "variant"), fault)
-    reason = f"IF(NOT {_IS_ONE_OBJECT} OR {_is_mistyped(unchecked)}, {second_look}[0], NULL)"
+    exact = ", ".join([fault, *(_unmarked(*field) for field in wanted.items())])
+    second_look = _parse(marked, dict.fromkeys(read, "string"), f"struct({exact})")
+
+    quick = ", ".join(["string(NULL)", *(_narrowed(*field) for field in wanted.items())])
+    is_doubtful = f"record IS NULL OR _text RLIKE r'{_unusual_number(types)}'"
+    outcome = f"IF({is_doubtful}, {second_look}[0], struct({quick}))"
+    first_look = _parse("_text", {name: _READ_AS[kind] for name, kind in read.items()}, outcome)
     # A generator, because Spark would copy a plain expression, and with it the whole parse, into
     # every filter that is later put on the result.
-    judged = rows.withColumn("_text", nan_to_null(text)).selectExpr(
-        "*", f"inline({_parse(read_as, f'struct({reason}, {_RECORD})')}) AS (reason, _record)"
+    names = ", ".join(f"`{name}`" for name in ["reason", *wanted])
+    return rows.withColumn("_text", nan_to_null(text)).selectExpr(
+        "* EXCEPT (_text)", f"inline({first_look}) AS ({names})"
     )
-    values = [f"{_narrowed(name, kind)} AS `{name}`" for name, kind in wanted.items()]
-    return judged.selectExpr("* EXCEPT (_text, _record)", *values)
 
 
 def parse_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
@@ -107,34 +119,49 @@ def stop_at_rejects(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", F.when(F.col("reason").isNotNull(), error).cast("string"))
 
 
-def _parse(types: Mapping[str, str], outcome: str) -> str:
-    """SQL for an array of one ``outcome``, which may look at the ``parsed`` text many times."""
+def _parse(text: str, types: Mapping[str, str], outcome: str) -> str:
+    """SQL for an array of one ``outcome`` of the ``record``, which is null unless it is sound."""
     members = "".join(f"`{name}`: {kind}, " for name, kind in types.items())
     envelope = f"{_SEAL} array<struct<{members}{_SEAL}: boolean>>, error string"
-    parsed = f"from_json({_SEALED_TEXT}, '{envelope}', {_STRICT_JSON})"
-    return f"transform(array({parsed}), parsed -> {outcome})"
+    sealed = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
+    parsed = f"array(from_json({sealed}, '{envelope}', {_STRICT_JSON}))"
+    is_one_object = f"parsed.error IS NULL AND get(parsed.{_SEAL}, 1).{_SEAL}"
+    record = f"transform({parsed}, parsed -> IF({is_one_object}, get(parsed.{_SEAL}, 0), NULL))"
+    return f"transform({record}, record -> {outcome})"
+
+
+def _unusual_number(types: Mapping[str, str]) -> str:
+    """A pattern for numbers that are not plain, unless their field cannot tell the difference."""
+    doubles, integers = (
+        "|".join(re.escape(name) for name, kind in types.items() if kind in kinds)
+        for kinds in (["double"], ["int", "bigint"])
+    )
+    is_whole = rf'(?<="(?:{integers})":)\s*+-?\d{{1,15}}\.0(?![\deE])'
+    matters = rf'(?!\s*+{_PLAIN_NUMBER})(?<!"(?:{doubles})":)(?!{is_whole})'
+    return rf"[:,\[](?=\s*+-?\d){matters}\s*+(?:{_LITERAL})\s*+[,\]}}]"
 
 
 def _is_mistyped(types: Mapping[str, str]) -> str:
-    """SQL for whether one of these fields, read as variants, holds a value of another kind."""
+    """SQL for whether one of these fields holds anything but a marked value of its kind."""
     tests = [
-        f"schema_of_variant({_RECORD}.`{name}`) NOT RLIKE "
-        f"'^(VOID|{'BOOLEAN' if kind == 'boolean' else 'BIGINT|DECIMAL|DOUBLE'})'"
+        f"record.`{name}` NOT RLIKE '^{_SEAL}{'[tf]' if kind == 'boolean' else '[^tf]'}'"
         for name, kind in types.items()
     ]
     return " OR ".join(tests) or "false"
 
 
 def _narrowed(name: str, kind: str) -> str:
-    """SQL that brings a field from the type in which it was read to its own."""
-    value = f"_record.`{name}`"
-    if kind == "int":
-        return f"IF({value} = rint({value}), try_cast({value} AS INT), NULL)"
-    if kind == "bigint":
-        # A variant prints 2.0 as 2, so its text converts exactly. Only exponent forms are doubles.
-        double = f"try_cast({value} AS DOUBLE)"
-        return f"""coalesce(
-            try_cast(try_cast({value} AS STRING) AS BIGINT),
-            IF(schema_of_variant({value}) = 'DOUBLE' AND {double} = rint({double}),
-                try_cast(try_cast({double} AS DECIMAL(20, 0)) AS BIGINT), NULL))"""
-    return value
+    """SQL that brings a field from the type in which it was first read to its own."""
+    value = f"record.`{name}`"
+    if kind != _READ_AS[kind]:
+        value = f"IF({value} = rint({value}), try_cast({value} AS {kind}), NULL)"
+    return f"{value} AS `{name}`"
+
+
+def _unmarked(name: str, kind: str) -> str:
+    """SQL that brings a field from text with marked values to its own type."""
+    if kind == "string":
+        return f"""regexp_replace(record.`{name}`, '^{_SEAL}|"{_SEAL}([^"]*)"', '$1') AS `{name}`"""
+    sent = f"substring(record.`{name}`, {len(_SEAL) + 1})"
+    value = f"try_cast({sent} AS {kind})" if kind == _READ_AS[kind] else whole_number_sql(sent, kind)
+    return f"{value} AS `{name}`"

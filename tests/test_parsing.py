@@ -21,10 +21,12 @@ REASONS = {
     MALFORMED: [
         *("ping", "null", "NaN", "7", '"x"', "[]", "[{}]", "\u00a0", "\ufeff{}", '{"state": "A'),
         *("{} x", "{}{}", "{},{}", "{}]}", '{}], "x": [{}', "{'state': 'A'}", "{state: 1}"),
+        *("{1: 2}", "{true: 2}", '{"a": 1.}', '{"a": -}', '{"a": truex}', '{"a": 1.50 2}'),
         *('{"a": 1,}', '{"a": 01}', '{"a": Infinity}', '{"a": "\t"}', '{"n_killed": "7"} x'),
     ],
     WRONG_TYPE: [
         *('{"incident_id": "7"}', '{"incident_id": [7]}', '{"incident_id": true}'),
+        *('{"n_killed": {"a": 1, "a": 2}}', '{"state": 1.50, "n_killed": false}'),
         *('{"n_killed": ""}', '{"latitude": "Infinity"}', '{"longitude": {}}'),
         *('{"incident_url_fields_missing": "true"}', '{"incident_url_fields_missing": 0}'),
     ],
@@ -49,6 +51,9 @@ def test_reason_does_not_depend_on_the_fields_asked_for(spark, fields):
         ("n_killed", {"2": 2, "2.0": 2, "2e1": 20, "-0.0": 0, "2.5": None, "2147483648": None}),
         ("incident_id", {"9007199254740993": 2**53 + 1, "9007199254740993.0": 2**53 + 1}),
         ("incident_id", {"1e3": 1000, "7.5": None, "9223372036854775808": None, "1e400": None}),
+        ("n_killed", {"2.00000000000000000001": None, "1e-400": None, "2.50e1": 25, "-0": 0}),
+        ("incident_id", {"9007199254740993e0": 2**53 + 1, "123456789012345.0": 123456789012345}),
+        ("state", {x: x for x in ("12345678.5", "0.0001", "1.50", "1e400", "-0", '[1.0e1,"2"]')}),
         ("latitude", {"3": 3.0, "-1.5e1": -15.0, "null": None}),
         ("state", {'" A "': " A ", '"NaNo"': "nullo", r'"\u00e9\n"': "é\n", '""': ""}),
         ("state", {"5": "5", "2.0": "2.0", "true": "true", "[1,2]": "[1,2]", "NaN": None}),
@@ -64,6 +69,13 @@ def test_number_of_thousands_of_digits_rejects_nothing(spark):
     assert parse(spark, [text], "incident_id", "n_killed", "state")[text] == (None, None, None, "A")
 
 
+def test_no_size_or_depth_rejects_a_record(spark):
+    extras = [f'"n_killed": {"9" * 100_001}', f'"a": {"[" * 5000}{"]" * 5000}']
+    extras += [f'"{"n" * 60_000}": 1', f'"a": {{"{"é" * 60_000}": 1}}']
+    texts = [f'{{{extra}, "state": "A"}}' for extra in extras]
+    assert [*parse(spark, texts, "state").values()] == [(None, "A")] * 4
+
+
 def test_long_text_is_kept_whole(spark):
     notes = 'é"\n' * 100_000
     assert [*parse(spark, [json.dumps({"notes": notes})], "notes").values()] == [(None, notes)]
