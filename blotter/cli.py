@@ -22,6 +22,7 @@ from blotter.plans import find_plans
 from blotter.schema import LANDING_SCHEMA
 from blotter.settings import Mode, Settings
 from blotter.storage.archive import Archive
+from blotter.storage.steps import up_to
 from blotter.storage.warehouse import Warehouse
 from blotter.streaming import calculate, corrections, counters, redelivery, spikes
 from blotter.streaming.runner import finish
@@ -83,10 +84,9 @@ def _seed_incidents(spark: SparkSession, settings: Settings) -> None:
 
 def _backfill(spark: SparkSession, settings: Settings, date: str | None) -> None:
     """Recompute the per-batch tables from the archive, for all days or for one."""
-    warehouse, records = Warehouse(spark, settings.warehouse), Archive(spark, settings.archive)
-    maintenance.backfill_batches(
-        warehouse, records.read(date), settings.metrics, settings.batch_seconds
-    )
+    warehouse, archive = Warehouse(spark, settings.warehouse), Archive(spark, settings.archive)
+    records = up_to(archive.read(date), warehouse.snapshot().steps)
+    maintenance.backfill_batches(warehouse, records, settings.metrics, settings.batch_seconds)
 
 
 def _rebuild_totals(spark: SparkSession, settings: Settings) -> None:

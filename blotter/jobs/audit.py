@@ -8,9 +8,11 @@ from blotter.operators.counts import contributions
 from blotter.operators.joins import union_all
 from blotter.settings import Settings
 from blotter.storage.archive import Archive
+from blotter.storage.parquet import list_files
+from blotter.storage.steps import up_to
 from blotter.storage.tables import batch_table, read_tallies, totals_table
 from blotter.storage.warehouse import Snapshot, Warehouse
-from blotter.streaming.calculate import RECEIPTS, working_tables
+from blotter.streaming.calculate import RECEIPTS
 
 
 def archived_batches(
@@ -37,14 +39,9 @@ def acknowledged_batches(
 def counted_records(archive: Archive, tables: Snapshot) -> DataFrame:
     """The whole archive, less the micro-batches that a stream has still to add to the tables.
 
-    Records are archived before they are counted, so a running or failed job is ahead here. The
-    tables know of a stream only from its first complete micro-batch on.
+    Records are archived before they are counted, so a running or failed job is ahead here.
     """
-    records, step = archive.whole_history(), F.col("step")
-    number = F.substring_index(step, "-", -1).cast("long")
-    for writer, last_counted in tables.steps.items():
-        records = records.where(~step.startswith(f"{writer}-") | (number <= last_counted))
-    return records
+    return up_to(archive.whole_history(), tables.steps)
 
 
 def reconcile_totals(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -64,9 +61,11 @@ def reconcile_totals(spark: SparkSession, settings: Settings) -> DataFrame:
 
 def unused_files(spark: SparkSession, settings: Settings) -> DataFrame:
     """The ``path`` of every file that may be removed once the jobs now reading have finished."""
-    stores = (
-        Archive(spark, settings.archive),
-        Warehouse(spark, settings.warehouse).snapshot(),
-        working_tables(spark, settings).snapshot(),
-    )
-    return union_all(store.unused_files() for store in stores)
+    unused, commit = [Archive(spark, settings.archive).unused_files()], F.col("commit")
+    for name, folders in Warehouse(spark, settings.warehouse).snapshot().tables.items():
+        if current := [x.split("commit=")[1] for x in folders if x and "commit=" in x]:
+            # A later folder may belong to a commit that is still being written.
+            is_outdated = ~commit.isin(current) & (commit < max(current))
+            listed = list_files(spark, f"{settings.warehouse}/{name}", "commit")
+            unused.append(listed.where(is_outdated).select("path"))
+    return union_all(unused)

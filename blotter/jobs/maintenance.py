@@ -1,6 +1,7 @@
 """One-off work on the metric tables. Each job commits once, and is safe to run again."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from blotter.operators.totals import folded_spellings, merge_totals, reunite_spe
 from blotter.parallel import side_by_side
 from blotter.sources.landing import cast_export
 from blotter.storage.archive import Archive
+from blotter.storage.ledger import Ledger
 from blotter.storage.parquet import read_if_present, rebalance_into, write_table
 from blotter.storage.scratch import materialize
 from blotter.storage.steps import Step
@@ -30,10 +32,28 @@ from blotter.storage.tables import (
 from blotter.storage.warehouse import Snapshot, Table, TableRows, Warehouse
 
 
-def copy_tables(source: Warehouse, target: Warehouse, tables: Iterable[Table]) -> None:
-    """Give ``target`` the tables as they all stand at one moment in ``source``."""
-    snapshot = source.snapshot()
-    target.replace({table: snapshot.read(table) for table in tables})
+def copy_tables(
+    source: Warehouse, target: Warehouse, tables: Iterable[Table], fold_keys: bool = False
+) -> None:
+    """Give ``target`` the tables as they all stand at one moment in ``source``.
+
+    With ``fold_keys``, a key that totals hold twice becomes one row now, not with the first merge.
+    """
+    found = source.snapshot()
+    target.replace({x: x.merge(*found.parts(x)) if fold_keys else found.read(x) for x in tables})
+
+
+def restate(tables: Snapshot, contents: TableRows, step: Step | None = None) -> None:
+    """Give tables a new starting content. Their changes stay, folded into one folder."""
+    changed = [table for table in contents if tables.folders(table)[1:]]
+    tables.commit(step, replace=contents, merge={x: _folded(tables, x) for x in changed})
+
+
+def compact_tables(warehouse: Warehouse, tables: Iterable[Table]) -> None:
+    """Fold the folders that many merges have left each table into one, so readers open fewer."""
+    found = warehouse.snapshot()
+    if scattered := [table for table in tables if found.folders(table)[2:]]:
+        restate(found, {table: found.parts(table)[0] for table in scattered})
 
 
 def backfill_batches(
@@ -41,12 +61,22 @@ def backfill_batches(
 ) -> DataFrame:
     """Store the per-batch rows of all batches in ``records``, and return them as ranked tallies.
 
-    They take the place of what the stream or an earlier backfill stored for the same batches. If
-    the stream later gets a record for one of them, it stores its own count of that batch again.
+    They take the place of all that the tables held for these batches, whoever stored it. A record
+    that the stream gets for one of them afterwards is added to the recount.
     """
-    tallies = tally(records, metrics, batch_seconds)
-    leaders = materialize(batch_leaders(tallies, metrics), "backfill")
-    warehouse.merge(batch_rows(leaders, metrics))
+    tables = warehouse.snapshot()
+    tallies = materialize(tally(records, metrics, batch_seconds), "backfill")
+    leaders, times = batch_leaders(tallies, metrics), tallies.select("time").distinct()
+    changes, contents = batch_rows(leaders, metrics), {}
+    for table, rows in changes.items():
+        if tables.folders(table)[0]:
+            contents[table] = tables.parts(table)[0].join(times, "time", "anti")
+            changes[table] = _folded(tables, table).join(times, "time", "anti").unionByName(rows)
+    side_by_side(
+        warehouse.spark,
+        lambda: Ledger(warehouse.spark, warehouse.root).correct_to(tallies, tables.steps),
+        lambda: tables.commit(replace=contents, merge=changes),
+    )
     return leaders
 
 
@@ -92,7 +122,7 @@ def load_export(
     """
     moment = datetime.fromisoformat(time)
     step, batch = Step(f"export-{moment:%Y%m%d%H%M%S}"), F.lit(f"{moment:%Y-%m-%d %H:%M:%S}")
-    warehouse.create(*totals_tables(metrics))
+    warehouse.create(*totals_tables(metrics), writer=step.writer)
     tables = warehouse.snapshot()
     records = cast_export(export.limit(0) if tables.includes(step) else export).withColumns(
         {"time": batch, "received_at": batch.cast("timestamp_ntz")}
@@ -101,7 +131,7 @@ def load_export(
     _, merged = side_by_side(
         warehouse.spark,
         lambda: archive.add(records, step),
-        lambda: _merged_totals(tables, counts, metrics),
+        lambda: materialize(_merged_totals(tables, counts, metrics), "merged"),
     )
     tables.commit(step, merge=_null_key_rows(counts, metrics), replace=_keyed_rows(merged, metrics))
     return merged
@@ -110,12 +140,15 @@ def load_export(
 def repair_replays(source: Warehouse, target: Warehouse, metrics: Sequence[Metric]) -> DataFrame:
     """Write the per-batch rows left by earlier runs once each; return them with their ``copies``.
 
-    The source can be its own target. Batches that ``calculate`` has added since hold no replays and
-    are left alone, so that late records can still revise them.
+    The source can be its own target. Batches that ``calculate`` has added since hold no replays.
+    They are carried over as they are, and late records can still revise them.
     """
-    stored = read_tallies(source.snapshot().starting_content(), batch_table, metrics)
-    repaired = materialize(without_replays(stored), "repaired")
-    target.snapshot().commit(restate=batch_rows(repaired, metrics))
+    found, tables = source.snapshot(), [batch_table(metric) for metric in metrics]
+    at_start = replace(found, tables={name: own[:1] for name, own in found.tables.items()})
+    repaired = materialize(without_replays(read_tallies(at_start, batch_table, metrics)), "repaired")
+    added = {table: _folded(found, table) for table in tables if found.folders(table)[1:]}
+    into = found if source.root == target.root else target.snapshot()
+    into.commit(replace=batch_rows(repaired, metrics), merge=added)
     return repaired
 
 
@@ -140,10 +173,15 @@ def reunite_totals(warehouse: Warehouse, metric: KeyCount, folder: str) -> DataF
     return reunited
 
 
+def _folded(tables: Snapshot, table: Table) -> DataFrame:
+    """All changes of a table as one."""
+    stored, changes = tables.parts(table)
+    return table.merge(stored.limit(0), changes).select(*table.schema.names)
+
+
 def _merged_totals(tables: Snapshot, counts: DataFrame, metrics: Sequence[KeyCount]) -> DataFrame:
     stored = read_tallies(tables, totals_table, metrics)
-    merged = merge_totals(stored, counts.dropna(subset="place"), "metric", "place")
-    return materialize(merged, "merged")
+    return merge_totals(stored, counts.dropna(subset="place"), "metric", "place")
 
 
 def _keyed_rows(tallies: DataFrame, metrics: Sequence[KeyCount]) -> dict[Table, DataFrame]:

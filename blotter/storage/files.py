@@ -3,6 +3,7 @@
 import posixpath
 import threading
 import uuid
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -18,6 +19,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def last_in_series(spark: SparkSession, path_of: Callable[[int], str], known: int) -> int:
+    """The last number of a series of files without gaps, by a few probes beyond a known one."""
+    stride = 1
+    while stride:
+        if exists(spark, path_of(known + stride)):
+            known, stride = known + stride, stride * 2
+        else:
+            stride //= 2
+    return known
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, target = _resolve(spark, path)

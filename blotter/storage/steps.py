@@ -1,5 +1,6 @@
 """The unit of work that every writer in this package stores exactly once."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,14 @@ class Step:
         return rows.withColumn("step", F.lit(str(self)))
 
 
+def up_to(rows: DataFrame, last_steps: Mapping[str, int]) -> DataFrame:
+    """Marked rows, less those of steps that come after their writer's last."""
+    number = F.substring_index("step", "-", -1).cast("long")
+    for writer, last in last_steps.items():
+        rows = rows.where(~F.col("step").startswith(f"{writer}-") | (number <= last))
+    return rows
+
+
 @dataclass(frozen=True)
 class SideTable:
     """Rows that a stream sets aside: a plain Parquet table ``<folder>/<name>`` that only grows."""

@@ -15,22 +15,18 @@ earlier runs is the table's starting content. Nothing is ever changed or deleted
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.parallel import side_by_side
 from blotter.schema import columns
 from blotter.storage import files
-from blotter.storage.parquet import list_files, no_rows
+from blotter.storage.parquet import no_rows
 from blotter.storage.steps import Step
 
-# A table's change folders are folded into one whenever this many of like size have gathered.
-FOLD_EVERY = 8
-
 
 class MissingTableError(LookupError):
     """The table was neither created in this warehouse nor left there by earlier runs."""
@@ -63,166 +59,113 @@ class Table:
 TableRows = Mapping[Table, DataFrame]
 
 
-@dataclass(frozen=True)
-class Folders:
-    """Where a table's rows lie, relative to the root, and how many merges its changes hold."""
-
-    stored: str | None = None
-    changes: list[str] = field(default_factory=list)
-    merges: int = 0
-
-    @property
-    def in_use(self) -> list[str]:
-        """The folders that readers open. Others of the table are left over from earlier commits."""
-        return [self.stored, *self.changes] if self.stored else self.changes
-
-
 @dataclass(frozen=True)
 class Snapshot:
-    """All tables as one commit left them. Later commits do not change what it reads."""
+    """All tables as one commit left them. Later commits do not change what it reads.
+
+    ``tables`` lists for each the folder of its starting content, or None, and those of its changes.
+    """
 
     spark: SparkSession
     root: str
     version: int = 0
-    tables: Mapping[str, Folders] = field(default_factory=dict)
+    tables: Mapping[str, Sequence[str | None]] = field(default_factory=dict)
     steps: Mapping[str, int] = field(default_factory=dict)
 
     def has(self, table: Table) -> bool:
         """Whether the table was created here or left here by earlier runs."""
-        return table.name in self.tables or self._folders(table.name).stored is not None
+        return table.name in self.tables or any(self.folders(table))
+
+    def folders(self, table: Table) -> Sequence[str | None]:
+        """The table's entry in ``tables``, or the one that it would be created with."""
+        if table.name in self.tables:
+            return self.tables[table.name]
+        plain = f"{table.name}.parquet"
+        return [plain if files.exists(self.spark, f"{self.root}/{plain}") else None]
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a table."""
         if not self.has(table):
             raise MissingTableError(f"no table {table.name} in {self.root}")
-        folders = self._folders(table.name)
-        if len(folders.in_use) < 2:
-            return self._read_folder(table, *folders.in_use)
-        stored = self._read_folder(table, folders.stored)
-        merged = table.merge(stored, self._read_changes(table, folders.changes))
-        return merged.selectExpr(*table.schema.names)
-
-    def starting_content(self) -> "Snapshot":
-        """For reading only: the tables without the changes that were merged into them."""
-        tables = {name: Folders(folders.stored) for name, folders in self.tables.items()}
-        return Snapshot(self.spark, self.root, self.version, tables)
+        if len(in_use := [*filter(None, self.folders(table))]) < 2:
+            return self._scan(table.schema, in_use)
+        return table.merge(*self.parts(table)).selectExpr(*table.schema.names)
+
+    def parts(self, table: Table) -> tuple[DataFrame, DataFrame]:
+        """The table's starting content and its changes, as ``table.merge`` takes them."""
+        stored, *changes = self.folders(table)
+        schema = StructType([*table.schema, *columns(commit="string")])
+        changed = self._scan(schema, changes, basePath=f"{self.root}/{table.name}")
+        return self._scan(table.schema, [stored] if stored else []), changed
 
     def includes(self, step: Step) -> bool:
         """Whether that step's changes are already in the tables."""
-        return self.steps.get(step.writer, -1) >= step.number
-
-    def unused_files(self) -> DataFrame:
-        """The ``path`` of every file that only readers of earlier snapshots could still need."""
-        unused, commit = no_rows(self.spark, columns(path="string")), F.col("commit")
-        for name, folders in self.tables.items():
-            if current := [x.split("commit=")[1] for x in folders.in_use if "commit=" in x]:
-                # A later folder may belong to a commit that is still being written.
-                is_outdated = ~commit.isin(current) & (commit < max(current))
-                listed = list_files(self.spark, f"{self.root}/{name}", "commit")
-                unused = unused.union(listed.where(is_outdated).select("path"))
-        return unused
+        return step.writer in self.steps and self.steps[step.writer] >= step.number
 
     def latest(self) -> "Snapshot":
         """The tables as they are now."""
-        # Versions have no gaps, so a few probes find the last one without listing them all.
-        version, stride = self.version, 1
-        while stride:
-            if files.exists(self.spark, self._commit_path(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
+        version = files.last_in_series(self.spark, self._commit_path, self.version)
         if version == self.version:
             return self
         listed = json.loads(files.read_text(self.spark, self._commit_path(version)))
-        tables = {name: Folders(**folders) for name, folders in listed["tables"].items()}
+        tables = {name: [x["stored"], *x["changes"]] for name, x in listed["tables"].items()}
         return Snapshot(self.spark, self.root, version, tables, listed["steps"])
 
-    def create(self, *tables: Table) -> None:
-        """Create the tables that are missing, and keep those that exist."""
-        if missing := [table.name for table in tables if table.name not in self.tables]:
-            self._publish({name: self._folders(name) for name in missing}, step=None)
+    def create(self, *tables: Table, writer: str | None = None) -> None:
+        """Create the tables that are missing, and enter a new writer as having added nothing."""
+        missing = {x.name: self.folders(x) for x in tables if x.name not in self.tables}
+        step = Step(writer, -1) if writer and writer not in self.steps else None
+        if missing or step:
+            self._point_to(missing, step)
 
     def commit(
         self,
         step: Step | None = None,
         merge: TableRows | None = None,
         replace: TableRows | None = None,
-        restate: TableRows | None = None,
     ) -> None:
-        """Change several tables, all together or not at all.
+        """Replace some tables, then merge changes into some: all together, or not at all.
 
-        Args:
-            step: If it is already in the tables, nothing happens.
-            merge: Changes to merge into tables.
-            replace: The whole new content of tables.
-            restate: The new starting content of tables that keep the changes merged so far.
+        If the step is already in the tables, nothing happens.
         """
         if step and self.includes(step):
             return
-        name = f"{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        ways = [(self._merged, merge), (self._replaced, replace), (self._restated, restate)]
-        writes = {
-            table.name: partial(write, table, rows, name)
-            for write, tables in ways
-            for table, rows in (tables or {}).items()
-        }
-        self._publish(dict(zip(writes, side_by_side(self.spark, *writes.values()))), step)
-
-    def _replaced(self, table: Table, rows: DataFrame, commit: str) -> Folders:
-        return Folders(stored=self._write(table, rows, commit))
-
-    def _restated(self, table: Table, rows: DataFrame, commit: str) -> Folders:
-        before = self._folders(table.name)
-        return Folders(self._write(table, rows, commit), before.changes, before.merges)
-
-    def _merged(self, table: Table, changes: DataFrame, commit: str) -> Folders:
-        """Write only the changes, so the cost follows their size and not the table's."""
-        before = self._folders(table.name)
-        kept = len(before.changes) - _folders_to_fold(before.merges + 1)
-        if folded := before.changes[kept:]:
-            newest = changes.select(*table.schema.names, F.lit(commit).alias("commit"))
-            together = self._read_changes(table, folded).unionByName(newest)
-            changes = table.merge(no_rows(self.spark, table.schema), together)
-        folder = self._write(table, changes, commit)
-        return Folders(before.stored, [*before.changes[:kept], folder], before.merges + 1)
-
-    def _write(self, table: Table, rows: DataFrame, commit: str) -> str:
+        replace, merge = replace or {}, merge or {}
+        writes = (partial(self._write, *entry) for entry in [*replace.items(), *merge.items()])
+        written = iter(side_by_side(self.spark, *writes))
+        changed = {table.name: [next(written)] for table in replace}
+        for table in merge:
+            changed[table.name] = [*(changed.get(table.name) or self.folders(table)), next(written)]
+        self._point_to(changed, step)
+
+    def _write(self, table: Table, rows: DataFrame) -> str:
         def not_null(name: str) -> str:
             return f"nvl(`{name}`, raise_error('{table.name}.{name} must not be null')) AS `{name}`"
 
         checked = [f"`{x.name}`" if x.nullable else not_null(x.name) for x in table.schema]
-        folder = f"{table.name}/commit={commit}"
+        folder = f"{table.name}/commit={self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         rows.selectExpr(*checked).write.parquet(f"{self.root}/{folder}")
         return folder
 
-    def _publish(self, changed: Mapping[str, Folders], step: Step | None) -> None:
-        """Write the next commit file. Commits that others made to other tables are kept."""
+    def _point_to(self, changed: Mapping[str, Sequence[str | None]], step: Step | None) -> None:
+        """Write the next commit file. What other jobs did to other tables meanwhile is kept."""
         current = self.latest()
         if any(current.tables.get(name) != self.tables.get(name) for name in changed):
             raise ConcurrentWriteError(f"another writer changed {', '.join(changed)}")
-        tables = {name: asdict(folders) for name, folders in {**current.tables, **changed}.items()}
+        entries = {**current.tables, **changed}.items()
+        tables = {name: {"stored": own[0], "changes": own[1:]} for name, own in entries}
         steps = {**current.steps, step.writer: step.number} if step else current.steps
         text = json.dumps({"tables": tables, "steps": steps}, indent=1)
         try:
             files.publish_text(self.spark, self._commit_path(current.version + 1), text)
         except FileExistsError:
-            self._publish(changed, step)
-
-    def _folders(self, name: str) -> Folders:
-        if name in self.tables:
-            return self.tables[name]
-        plain = f"{name}.parquet"
-        return Folders(stored=plain if files.exists(self.spark, f"{self.root}/{plain}") else None)
+            self._point_to(changed, step)
 
-    def _read_folder(self, table: Table, folder: str | None = None) -> DataFrame:
-        if folder is None:
-            return no_rows(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(f"{self.root}/{folder}")
-
-    def _read_changes(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*table.schema, *columns(commit="string")])
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+    def _scan(self, schema: StructType, folders: Sequence[str], **options: str) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schema)
+        paths = (f"{self.root}/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).options(**options).parquet(*paths)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
@@ -243,9 +186,9 @@ class Warehouse:
         """The current rows of a table."""
         return self.snapshot().read(table)
 
-    def create(self, *tables: Table) -> None:
-        """Create the tables that are missing, and keep those that exist."""
-        self.snapshot().create(*tables)
+    def create(self, *tables: Table, writer: str | None = None) -> None:
+        """Create the tables that are missing, and enter a new writer as having added nothing."""
+        self.snapshot().create(*tables, writer=writer)
 
     def merge(self, changes: TableRows, step: Step | None = None) -> None:
         """Merge changes into several tables at once, unless the step is already in them."""
@@ -254,13 +197,3 @@ class Warehouse:
     def replace(self, contents: TableRows, step: Step | None = None) -> None:
         """Replace the content of several tables at once, unless the step is already in them."""
         self.snapshot().commit(step, replace=contents)
-
-
-def _folders_to_fold(merge_number: int) -> int:
-    """As with carrying in counting: every 8th merge takes in 7 folders, every 64th 7 more.
-
-    Readers thus open few folders, and no row is rewritten more than a few times.
-    """
-    if merge_number % FOLD_EVERY:
-        return 0
-    return FOLD_EVERY - 1 + _folders_to_fold(merge_number // FOLD_EVERY)

@@ -6,6 +6,7 @@ result is the same either way.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,22 +14,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.times import batch_time
 from blotter.metrics import condition_counts, key_counts
-from blotter.operators.counts import batch_leaders, sum_counts, tally
+from blotter.operators.counts import batch_leaders, of_metrics, tally
 from blotter.operators.totals import sum_totals
 from blotter.parallel import side_by_side
 from blotter.schema import RECEIVED_RECORD_SCHEMA, REJECTED_SCHEMA, columns
 from blotter.settings import Mode, Settings
 from blotter.sources.parsing import accepted, rejected
 from blotter.storage.archive import ARCHIVED_COLUMNS, Archive
+from blotter.storage.ledger import Ledger
 from blotter.storage.steps import SideTable, Step
 from blotter.storage.tables import batch_rows, batch_table, totals_rows, totals_tables
-from blotter.storage.warehouse import Table, TableRows, Warehouse
+from blotter.storage.warehouse import TableRows, Warehouse
 from blotter.streaming.runner import (
     BatchHandler,
     cached,
     delivery_stream,
     record_stream,
     start_stream,
+    writer_id,
 )
 
 MetricWriter = Callable[[TableRows, Step], None]
@@ -40,13 +43,6 @@ RECEIPTS = SideTable(
     "receipts", columns(source="string", message_id="long", time="string", reason="string")
 )
 
-# A top ten cannot be updated from the top ten alone, so each batch's tallies are also kept uncut.
-# Spark's state store is no place for them: no watermark could evict them, since any batch may still
-# get a late record, and they must outlive the checkpoint as the tables do.
-_UNCUT = Table(
-    "tallies", columns(step="string", metric="string", time="string", place="string", count="long")
-)
-
 
 class CalculateJob:
     """Per micro-batch: set rejects aside, archive the records, store the metrics, acknowledge.
@@ -79,7 +75,7 @@ class CalculateJob:
         if not self._per_batch and not self._totalled:
             raise ValueError(f"mode {mode} stores none of the configured metrics")
         self._warehouse = Warehouse(spark, settings.warehouse)
-        self._working = working_tables(spark, settings)
+        self._ledger = Ledger(spark, settings.warehouse)
         self._write_archive = archive_writer or Archive(spark, settings.archive).add
         self._write_metrics = metric_writer or self._warehouse.merge
         self._acknowledge = acknowledge or (self._keep_receipts if settings.live else None)
@@ -89,7 +85,8 @@ class CalculateJob:
 
         Its progress reports say under ``deliveries`` how many were ``received`` and ``rejected``.
         """
-        self._warehouse.create(*map(batch_table, self._per_batch), *totals_tables(self._totalled))
+        tables = [*map(batch_table, self._per_batch), *totals_tables(self._totalled)]
+        self._warehouse.create(*tables, writer=writer_id(self._spark, "calculate", self._settings))
         deliveries = delivery_stream(self._spark, self._settings).withColumns(
             {
                 "time": batch_time("received_at", self._settings.batch_seconds),
@@ -106,47 +103,42 @@ class CalculateJob:
         with cached(deliveries):
             # Being the first action, this parses the micro-batch for all that follow.
             REJECTED.append(self._settings.set_aside, rejected(deliveries), step)
-            _, metric_rows = side_by_side(
-                self._spark,
-                lambda: self._write_archive(records, step),
-                lambda: self._count(records, step),
-            )
-            self._write_metrics(metric_rows, step)
+            metrics = [*self._totalled, *self._per_batch]
+            tallies = tally(records, metrics, self._settings.batch_seconds)
+            self._store_tallies(tallies, step, lambda: self._write_archive(records, step))
             if self._acknowledge:
                 self._acknowledge(deliveries.select(*RECEIPTS.schema.names), step)
 
-    def _count(self, records: DataFrame, step: Step) -> TableRows:
-        """Keep the micro-batch's tallies, and return what they change in each metric's table."""
-        tallies = tally(records, [*self._totalled, *self._per_batch], self._settings.batch_seconds)
-        self._working.merge({_UNCUT: step.mark(tallies)}, step)
-        uncut, is_own = self._working.read(_UNCUT), F.col("step") == str(step)
-        batches = _whole_batches(uncut.where(is_own), earlier=uncut.where(~is_own))
-        leaders = batch_leaders(batches, self._per_batch)
-        totals = sum_totals(uncut.where(is_own), "metric", "place")
-        return batch_rows(leaders, self._per_batch) | totals_rows(totals, self._totalled)
+    def _store_tallies(self, tallies: DataFrame, step: Step, *first: Callable[[], None]) -> None:
+        """Work out what the tallies change while the ``first`` actions run, and then write that."""
+
+        def prepare() -> DataFrame:
+            per_batch = of_metrics(held.enter_context(cached(tallies)), self._per_batch)
+            changes = self._changes(tallies, self._ledger.whole_batches(per_batch, step))
+            held.enter_context(cached(changes)).write.format("noop").mode("append").save()
+            self._ledger.add(per_batch, step)
+            return changes
+
+        with ExitStack() as held:
+            changes, *_ = side_by_side(self._spark, prepare, *first)
+            rows = batch_rows(changes, self._per_batch) | totals_rows(changes, self._totalled)
+            self._write_metrics(rows, step)
+
+    def _changes(self, tallies: DataFrame, batches: DataFrame) -> DataFrame:
+        """The leaders of the whole batches, and what the tallies add to the totals."""
+        # A recount can have taken all of a value's records back.
+        is_condition = F.col("metric").isin([x.name for x in condition_counts(self._per_batch)])
+        counted = batches.where(is_condition | (F.col("count") > 0))
+        leaders = batch_leaders(counted, self._per_batch).drop("rank")
+        totals = sum_totals(of_metrics(tallies, self._totalled), "metric", "place")
+        return leaders.unionByName(totals) if self._totalled else leaders
 
     def _keep_receipts(self, receipts: DataFrame, step: Step) -> None:
         RECEIPTS.append(self._settings.set_aside, receipts, step)
 
 
-def working_tables(spark: SparkSession, settings: Settings) -> Warehouse:
-    """Where the job keeps its uncut tallies."""
-    return Warehouse(spark, f"{settings.warehouse}/working")
-
-
 def start_archiving(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Only archive the feed's records, for a deployment that takes its metrics from the archive."""
     records = record_stream(spark, settings, *RECEIVED_RECORD_SCHEMA.names)
     batched = records.withColumn("time", batch_time("received_at", settings.batch_seconds))
     return start_stream(batched, "archive", settings, Archive(spark, settings.archive).add)
-
-
-def _whole_batches(tallies: DataFrame, earlier: DataFrame) -> DataFrame:
-    """A micro-batch's tallies, raised by what earlier ones counted for the same batches."""
-    # The range lets the scan skip the files of batches that got no record.
-    first, last = tallies.selectExpr("min(time)", "max(time)").first()
-    in_range = earlier.where(F.col("time").between(first, last))
-    if in_range.isEmpty():
-        return tallies
-    continued = in_range.join(tallies.select("time").distinct(), "time", "left_semi")
-    return sum_counts(tallies.unionByName(continued), "metric", "time", "place")

@@ -63,7 +63,7 @@ def start_stream(
 ) -> StreamingQuery:
     """Hand each micro-batch to ``handle``, resuming where the stream of that name stopped."""
     checkpoint = f"{settings.checkpoint}/{name}"
-    writer = _writer_id(stream.sparkSession, checkpoint)
+    writer = writer_id(stream.sparkSession, name, settings)
     trigger = {"processingTime": f"{settings.batch_seconds} seconds"}
     # A stream with state turns adaptive execution off, also for the plain queries of its handler.
     as_chosen = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
@@ -100,10 +100,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _writer_id(spark: SparkSession, checkpoint: str) -> str:
-    # Micro-batch numbers start over with a new checkpoint. The id that lives and dies with the
-    # checkpoint keeps such new batches from being taken for replays.
-    path = f"{checkpoint}/writer_id"
+def writer_id(spark: SparkSession, name: str, settings: Settings) -> str:
+    """Who the stream of that name is in its steps.
+
+    Micro-batch numbers start over with a new checkpoint. An id that lives and dies with the
+    checkpoint keeps such new batches from being taken for replays.
+    """
+    path = f"{settings.checkpoint}/{name}/writer_id"
     if not files.exists(spark, path):
         files.publish_text(spark, path, f"s{uuid.uuid4().hex[:15]}")
     return files.read_text(spark, path)

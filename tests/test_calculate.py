@@ -9,17 +9,19 @@ from pyspark.errors import StreamingQueryException
 
 from blotter.app import run
 from blotter.jobs.audit import acknowledged_batches, counted_records, reconcile_totals
-from blotter.jobs.maintenance import rebuild_totals
+from blotter.jobs.maintenance import backfill_batches, rebuild_totals
 from blotter.metrics import CITIES, STATES, STOLEN_OR_UNKNOWN, KeyCount
 from blotter.plans.application import show_all_job, show_during_calculate
 from blotter.plans.shared_sql import BUS_RECORDS, IS_FLAGGED
 from blotter.settings import Settings
 from blotter.sources import streams
 from blotter.sources.streams import MessageBus, Quarantine, WatchedFolder
+from blotter.storage.ledger import Ledger
 from blotter.storage.tables import NULL_KEY_COUNTS, batch_table, totals_table
 from blotter.streaming.calculate import REJECTED, CalculateJob
 from blotter.streaming.runner import finish
-from tests.support import at, bag, batch, data_files, deliver, lose_last_progress, message, query
+from tests.support import at, bag, batch, data_files, deliver, frame, lose_last_progress, message
+from tests.support import query
 
 STATUS = batch_table(STOLEN_OR_UNKNOWN)
 
@@ -97,6 +99,31 @@ def test_rebuild_leaves_a_half_stored_micro_batch_to_its_replay(
     assert bag(warehouse.read(totals_table(STATES))) == bag(wanted)
 
 
+def test_rebuild_after_a_failed_first_micro_batch_counts_it_once(
+    spark, settings, inbox, warehouse, archive
+):
+    deliver(inbox, [message(1, 0, state="A")])
+    with pytest.raises(StreamingQueryException, match="Outage"):
+        run(spark, "calculate", "all", settings, metric_writer=fail)
+    rebuild_totals(warehouse, counted_records(archive, warehouse.snapshot()), [STATES])
+    run(spark, "calculate", "all", settings)
+    assert bag(warehouse.read(totals_table(STATES))) == bag([("A", 1, batch(0))])
+    uncut = spark.read.parquet(Ledger(spark, settings.warehouse).path)
+    assert bag(uncut.select("metric")) == bag([(STOLEN_OR_UNKNOWN.name,)])
+
+
+def test_late_record_is_added_to_a_backfilled_batch(spark, settings, inbox, warehouse):
+    settings = replace(settings, metrics=(STATES,))
+    deliver(inbox, [message(1, 0, state="A"), message(2, 0, state="Withdrawn")])
+    run(spark, "calculate", "batch", settings)
+    recounted = frame(spark, [{"state": "A", "received_at": at(0)}] * 5)
+    for _ in range(2):
+        backfill_batches(warehouse, recounted, [STATES])
+    deliver(inbox, [message(3, 0, state="B")])
+    run(spark, "calculate", "batch", settings)
+    assert bag(warehouse.read(batch_table(STATES))) == bag([("A", 5, batch(0)), ("B", 1, batch(0))])
+
+
 def test_progress_reports_the_rejected_deliveries(spark, settings, inbox):
     deliver(inbox, EARLY)
     stream = CalculateJob(spark, "status", settings).start()

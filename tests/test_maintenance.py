@@ -13,6 +13,7 @@ from blotter.storage.tables import (
     staging_table,
     totals_table,
 )
+from blotter.storage.warehouse import Warehouse
 from tests.support import at, bag, batch, data_files, frame
 
 BATCHES, TOTALS, STAGING = batch_table(CITIES), totals_table(CITIES), staging_table(CITIES)
@@ -37,6 +38,23 @@ def test_second_backfill_adds_no_rows(warehouse, records):
     assert bag(stored) == bag(ranked.select(*stored.columns))
 
 
+def test_backfill_replaces_its_batches_wherever_they_are_stored(warehouse, records, counts):
+    warehouse.replace({BATCHES: counts(("X", 1, batch(0)), ("Old", 3, batch(7)))})
+    warehouse.merge({BATCHES: counts(("Wrong", 9, batch(1)), ("New", 2, batch(8)))})
+    maintenance.backfill_batches(warehouse, records, [CITIES])
+    recounted = [("X", 1, batch(0)), ("X", 1, batch(1)), (None, 1, batch(1))]
+    others = [("Old", 3, batch(7)), ("New", 2, batch(8))]
+    assert bag(warehouse.read(BATCHES)) == bag(recounted + others)
+
+
+def test_repair_into_another_place_takes_the_merged_batches_along(warehouse, counts, tmp_path):
+    warehouse.replace({BATCHES: counts(("X", 1, batch(0)), ("X", 1, batch(0)))})
+    warehouse.merge({BATCHES: counts(("Y", 1, batch(1)))})
+    target = Warehouse(warehouse.spark, str(tmp_path / "repaired"))
+    maintenance.repair_replays(warehouse, target, [CITIES])
+    assert bag(target.read(BATCHES)) == bag([("X", 1, batch(0)), ("Y", 1, batch(1))])
+
+
 def test_rebuilding_replaces_the_totals_of_the_given_metrics_only(warehouse, records, counts):
     maintenance.rebuild_totals(warehouse, records, [STATES, CITIES])
     warehouse.merge({TOTALS: counts(("Wrong", 9, batch(0)))})

@@ -4,6 +4,8 @@ from pathlib import Path
 
 import pytest
 
+from blotter.jobs.audit import unused_files
+from blotter.jobs.maintenance import compact_tables
 from blotter.metrics import CITIES, STATES
 from blotter.storage.steps import Step
 from blotter.storage.tables import batch_table, totals_table
@@ -84,23 +86,24 @@ def test_writers_conflict_only_over_the_same_table(warehouse, rows):
     assert warehouse.read(TOTALS).count() == warehouse.read(CITY_TOTALS).count() == 1
 
 
-def test_many_merges_leave_few_folders_to_read(warehouse, rows, monkeypatch):
-    monkeypatch.setattr("blotter.storage.warehouse.FOLD_EVERY", 3)
+def test_compaction_leaves_few_folders_to_read_and_changes_no_result(warehouse, rows):
     for number in range(13):
         revised = ("A", number, batch(number % 2))
         warehouse.merge(rows(TOTALS, ("A", 1, batch(number))) | rows(BATCHES, revised))
+        if number == 11:
+            compact_tables(warehouse, [TOTALS, BATCHES])
     assert bag(warehouse.read(TOTALS)) == bag([("A", 13, batch(12))])
     assert bag(warehouse.read(BATCHES)) == bag([("A", 12, batch(0)), ("A", 11, batch(1))])
-    assert len(warehouse.snapshot().tables[TOTALS.name].in_use) == 3
+    assert len(warehouse.snapshot().folders(TOTALS)) == 3
 
 
-def test_only_files_of_outdated_commits_are_unused(warehouse, rows):
+def test_only_files_of_outdated_commits_are_unused(spark, settings, warehouse, rows):
     leave_behind(warehouse, BATCHES, ("Old", 1, batch(0)))
     warehouse.create(BATCHES)
     warehouse.merge(rows(TOTALS, ("A", 1, batch(0))))
     outdated = set(data_files(Path(warehouse.root) / TOTALS.name))
     warehouse.replace(rows(TOTALS, ("B", 1, batch(0))))
     warehouse.merge(rows(TOTALS, ("B", 1, batch(1))))
-    seen = warehouse.snapshot()
-    warehouse.merge(rows(TOTALS, ("B", 1, batch(2))))
-    assert local_paths(seen.unused_files()) == outdated
+    being_written = Path(warehouse.root) / TOTALS.name / "commit=0000000005-a" / "part-0.parquet"
+    write_rows(being_written, [("B", 1, batch(2))], TOTALS.schema)
+    assert local_paths(unused_files(spark, settings)) == outdated
