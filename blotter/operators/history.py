@@ -11,6 +11,8 @@ from blotter.operators.counts import batch_leaders, count_per_batch, tally
 from blotter.operators.ranking import most_frequent_first, number_rows, top_per_group
 from blotter.operators.timeline import Running, with_earlier
 
+_INTERVALS_AT_ONCE = 100_000
+
 
 def running_totals(records: DataFrame, field: str, batch_seconds: int = HOUR) -> DataFrame:
     """Each value's total after every batch that holds it.
@@ -71,9 +73,13 @@ def condition_history(
     )
     # Each batch also speaks for the silent intervals between its predecessor and itself.
     first = F.coalesce(F.col("earlier_start") + batch_seconds, "start")
-    intervals = with_earlier(batches, Running("count", F.sum), Running("start", F.max)).withColumn(
-        "second", F.explode(F.sequence(first, "start", F.lit(batch_seconds)))
-    )
+    batches = with_earlier(batches, Running("count", F.sum), Running("start", F.max))
+    # A gap is spelled out a stretch at a time, so that even centuries make no large array.
+    stretch = batch_seconds * _INTERVALS_AT_ONCE
+    stretches = batches.withColumn("from", F.explode(F.sequence(first, "start", F.lit(stretch))))
+    until = F.least(F.col("from") + stretch - batch_seconds, "start")
+    seconds = F.explode(F.sequence("from", until, F.lit(batch_seconds)))
+    intervals = stretches.withColumn("second", seconds)
     is_batch = F.col("second") == F.col("start")
     count = F.when(is_batch, F.col("count")).otherwise(0)
     return intervals.select(

@@ -17,14 +17,15 @@ from blotter.schema import MESSAGE_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
 from blotter.settings import Settings
 from blotter.storage.steps import SideTable, Step
 from blotter.storage.tables import sums_table
-from blotter.storage.warehouse import Table, Warehouse
+from blotter.storage.warehouse import Snapshot, Table, Warehouse
 from blotter.streaming.runner import cached, record_stream, start_stream
 
 _REPORT_ORDER = ("published_at", "message_id", "received_at")
 _ARCHIVE_ORDER = ("received_at", "n_killed", "n_injured", "state", "city_or_county", "gun_stolen")
 _COUNTED_FIELDS = ("incident_id", "state", "n_killed", "n_injured")
 
-# Up to this many ids, 8 bytes each, are sent to all executors to spare a shuffle of the table.
+# Up to this many ids, 8 bytes each, are sent to all executors to filter the stored versions where
+# they lie. A micro-batch with more is joined to the versions within its range of ids by a shuffle.
 MAX_BROADCAST_IDS = 2_000_000
 
 
@@ -98,17 +99,32 @@ def start_corrected_totals(
     def store(micro_batch: DataFrame, step: Step) -> None:
         tables = warehouse.snapshot()
         with cached(_latest_reports(micro_batch)) as reports:
-            ids = reports.select("incident_id")
-            if reports.count() <= max_broadcast_ids:
-                ids = F.broadcast(ids)
-            counted = tables.read(COUNTED_VERSIONS).join(ids, "incident_id", "left_semi")
-            difference = _difference(counted, reports)
-            tables.commit(step, merge={CORRECTED_TOTALS: difference, COUNTED_VERSIONS: reports})
+            difference = _difference(counted_versions(tables, reports, max_broadcast_ids), reports)
+            by_id = reports.orderBy("incident_id")
+            tables.commit(step, merge={CORRECTED_TOTALS: difference, COUNTED_VERSIONS: by_id})
 
     reports = _report_stream(spark, settings, _COUNTED_FIELDS).dropna(subset="incident_id")
     return start_stream(reports, CORRECTED_TOTALS.name, settings, store)
 
 
+def counted_versions(
+    tables: Snapshot, reports: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """The version that the totals hold of each incident in the reports.
+
+    Versions are stored in order of id, so the scan skips what lies outside the reports' range. The
+    rest is filtered by id before the latest is chosen, so other incidents are never sorted.
+    """
+    ids, incident = reports.select("incident_id"), F.col("incident_id")
+    n_ids, least, greatest = ids.agg(F.count("*"), F.min(incident), F.max(incident)).first()
+    ids = F.broadcast(ids) if n_ids <= max_broadcast_ids else ids
+    stored, changes = (
+        part.where(incident.between(least, greatest)).join(ids, "incident_id", "left_semi")
+        for part in tables.parts(COUNTED_VERSIONS)
+    )
+    return COUNTED_VERSIONS.merge(stored, changes)
+
+
 def read_corrected_totals(warehouse: Warehouse) -> DataFrame:
     """The totals of the states that still have an incident."""
     return warehouse.read(CORRECTED_TOTALS).where("incidents > 0")

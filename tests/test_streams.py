@@ -73,6 +73,18 @@ def test_correction_moves_an_incident_to_another_state(feed, warehouse, max_broa
     assert bag(corrections.read_corrected_totals(warehouse)) == bag([("B", 2, 1, 3)])
 
 
+def test_stored_versions_are_filtered_before_any_shuffle(spark, feed, warehouse, capsys):
+    for number in range(3):
+        feed(corrections.start_corrected_totals, message(number, number, incident_id=number % 2))
+    reports = frame(spark, [(0,)], "incident_id long")
+    counted = corrections.counted_versions(warehouse.snapshot(), reports)
+    counted.explain()
+    above, scan = capsys.readouterr().out.split("FileScan parquet")
+    assert "GreaterThanOrEqual(incident_id,0)" in scan
+    assert "Exchange" not in above.rsplit("BroadcastHashJoin", 1)[1]
+    assert bag(counted.select("message_id")) == bag([(2,)])
+
+
 def test_window_length_need_not_be_a_multiple_of_the_slide(feed, warehouse):
     windows = {"window_seconds": 90 * MINUTE, "slide_seconds": 60 * MINUTE}
     feed(counters.start_window_counts, message(1, 1.25), **windows)
