@@ -24,6 +24,7 @@ from blotter.schema import (
 )
 from blotter.sources.landing import recover_messages
 from blotter.sources.parsing import parse_messages
+from blotter.storage.steps import check_no_file_is_lost
 
 # A backlog is worked off in micro-batches of at most this much input per core of the cluster.
 MAX_TRIGGER_BYTES_PER_CORE = 64 * 1024**2
@@ -157,6 +158,7 @@ class Quarantine(Source):
     name: str = "quarantine"
 
     def read(self, spark: SparkSession, fields: Sequence[str]) -> DataFrame:
+        check_no_file_is_lost(spark, self.path)
         # A pattern, as the table may not exist yet. A step's folder appears whole and then stays.
         reader = self._files(spark).schema(REJECTED_SCHEMA)
         records = recover_messages(reader.parquet(f"{self.path}/step=*"))

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many data files lie in a folder, if it exists."""
+    system, pattern = _resolve(spark, f"{folder}/part-*")
+    return len(system.globStatus(pattern) or ())
+
+
 def last_in_series(spark: SparkSession, path_of: Callable[[int], str], known: int) -> int:
     """The last number of a series of files without gaps, by a few probes beyond a known one."""
     stride = 1

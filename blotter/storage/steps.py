@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.storage import files
-from blotter.storage.parquet import read_if_present, replace_partitions
+from blotter.storage.parquet import list_files, read_if_present, replace_partitions
+
+# Within a side table, a small file per complete step says how many files that step wrote.
+_COMPLETE = "_logs/complete"
 
 
 @dataclass(frozen=True)
@@ -42,12 +45,24 @@ class SideTable:
     schema: StructType
 
     def append(self, folder: str, rows: DataFrame, step: Step) -> None:
-        """Add the rows of one step. A replay leaves them be, since a stream may have listed them."""
-        if files.exists(rows.sparkSession, f"{folder}/{self.name}/step={step}"):
-            return
-        in_few_files = rows.selectExpr(*self.schema.names).hint("rebalance")
-        replace_partitions(step.mark(in_few_files), f"{folder}/{self.name}", "step")
+        """Add the rows of one step. A replay leaves them be, as a stream may have listed them."""
+        spark, path = rows.sparkSession, f"{folder}/{self.name}"
+        if not files.exists(spark, f"{path}/step={step}"):
+            in_few_files = rows.selectExpr(*self.schema.names).hint("rebalance")
+            replace_partitions(step.mark(in_few_files), path, "step")
+        n_files = files.count_files(spark, f"{path}/step={step}")
+        if n_files and not files.exists(spark, f"{path}/{_COMPLETE}/{step}"):
+            files.publish_text(spark, f"{path}/{_COMPLETE}/{step}", f"{step},{n_files}")
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """All rows so far."""
         return read_if_present(spark, f"{folder}/{self.name}", self.schema)
+
+
+def check_no_file_is_lost(spark: SparkSession, side_table: str) -> None:
+    """Fail if a complete step of the side table at that path has fewer files than it wrote."""
+    if files.exists(spark, f"{side_table}/{_COMPLETE}"):
+        written = spark.read.csv(f"{side_table}/{_COMPLETE}", "step string, written long")
+        present = list_files(spark, side_table, "step").groupBy("step").count()
+        if lost := written.join(present, "step", "left").where("nvl(count, 0) < written").first():
+            raise FileNotFoundError(f"files of {side_table}/step={lost['step']} are lost")
