@@ -4,6 +4,7 @@ from collections.abc import Callable
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.jobs.show import show
 from blotter.settings import Mode, Settings
@@ -35,3 +36,33 @@ def run(
         return show(Warehouse(spark, settings.warehouse).snapshot(), mode, settings)
     finish(CalculateJob(spark, mode, settings, **writers).start())
     return None
+
+
+def calculate_and_report(
+    spark: SparkSession, mode: Mode | str, settings: Settings, path: str, pause_seconds: float = 60
+) -> DataFrame:
+    """Run ``calculate`` on existing tables, while a second session runs ``show`` again and again.
+
+    The reader knows nothing of the writer, and may meet a commit in progress. Each report that
+    differs from the one before is added to the table at ``path``, which is returned. ``report``
+    numbers them: 0 is from before the job, and the last from after it.
+    """
+    reader, shown, number = spark.newSession(), None, 0
+
+    def report() -> None:
+        nonlocal shown, number
+        rows = run(reader, Verb.SHOW, mode, settings)
+        if (current := set(rows.collect())) != shown:
+            numbered = rows.select(F.lit(number).alias("report"), "*")
+            numbered.coalesce(1).write.mode("append").parquet(path)
+            shown, number = current, number + 1
+
+    report()
+    query = CalculateJob(spark, mode, settings).start()
+    try:
+        while not query.awaitTermination(pause_seconds):
+            report()
+    finally:
+        query.stop()
+    report()
+    return spark.read.parquet(path)

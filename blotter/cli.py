@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.app import Verb, run
 from blotter.jobs import audit, maintenance
 from blotter.jobs.archive import compact, drop_repeats, expire, import_local_archive
-from blotter.jobs.export import read_named
+from blotter.jobs.export import known_tables, read_named
+from blotter.jobs.take_over import take_over_tables
 from blotter.metrics import KeyCount, key_counts
 from blotter.plans import find_plans
 from blotter.schema import LANDING_SCHEMA
 from blotter.settings import Mode, Settings
 from blotter.storage.archive import Archive
 from blotter.storage.steps import up_to
+from blotter.storage.views import publish_tables
 from blotter.storage.warehouse import Warehouse
 from blotter.streaming import calculate, corrections, counters, redelivery, spikes
 from blotter.streaming.runner import finish
@@ -49,7 +51,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     name = arguments.get("settings", Settings).app_name
     # Only read without spark-submit: a local run has no use for Spark's web page and its port.
     os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--conf spark.ui.enabled=false pyspark-shell")
-    result = command(SparkSession.builder.appName(name).getOrCreate(), **arguments)
+    spark = SparkSession.builder.appName(name).getOrCreate()
+    result = command(spark, **arguments)
+    if command in _CHANGE_METRIC_TABLES:
+        publish_tables(spark, arguments["settings"])
     if result is not None:
         result.show(truncate=False)
 
@@ -126,9 +131,23 @@ def _fold_days(spark: SparkSession, settings: Settings, target: str, date: str |
     maintenance.fold_days(Warehouse(spark, settings.warehouse), settings.metrics, target, date)
 
 
-def _import_archive(spark: SparkSession, settings: Settings, path: str, zone: str) -> None:
+def _compact_tables(spark: SparkSession, settings: Settings) -> None:
+    """Fold the folders that merges have left each table into one, so that reports open fewer."""
+    maintenance.compact_tables(Warehouse(spark, settings.warehouse), known_tables(settings))
+
+
+def _take_over_tables(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Add the earlier warehouse's tables with their times in UTC; list the doubtful times."""
+    return take_over_tables(spark, settings).where("verdict != 'plain'")
+
+
+def _import_archive(
+    spark: SparkSession, settings: Settings, path: str | None, zone: str | None
+) -> None:
     """Take over an archive whose batch folders are named in the local time of a zone."""
-    import_local_archive(Archive(spark, settings.archive), path, zone)
+    if not (path := path or settings.earlier_archive):
+        raise ValueError("name the archive to take over, or set earlier_archive")
+    import_local_archive(Archive(spark, settings.archive), path, zone or settings.earlier_zone)
 
 
 def _drop_repeats(spark: SparkSession, settings: Settings, date: str) -> DataFrame:
@@ -156,6 +175,17 @@ def _plan(spark: SparkSession, name: str, data_dir: str, output: str | None) ->
     return _print_or_write(find_plans()[name](spark, data_dir), output)
 
 
+_CHANGE_METRIC_TABLES = (
+    _backfill,
+    _rebuild_totals,
+    _merge_staged,
+    _load_export,
+    _repair,
+    _compact_tables,
+    _take_over_tables,
+)
+
+
 def _print_or_write(result: DataFrame, output: str | None) -> DataFrame | None:
     if output is None:
         return result
@@ -192,7 +222,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_load_export, {"path": {}, "time": {"help": "as yyyy-MM-dd HH:mm:ss"}} | settings)
     add(_repair, settings)
     add(_fold_days, target | one_day | settings)
-    add(_import_archive, {"path": {}, "zone": {"help": "such as America/Chicago"}} | settings)
+    add(_compact_tables, settings)
+    add(_take_over_tables, settings)
+    earlier = {"nargs": "?", "help": "by default from the settings"}
+    add(_import_archive, {"path": earlier, "zone": earlier} | settings)
     add(_drop_repeats, {"date": {"type": _day, "help": "as yyyy-MM-dd"}} | settings)
     add(_compact, target | one_day | settings)
     add(_expire, {"keep": {"type": int}} | settings)

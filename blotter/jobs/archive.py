@@ -2,7 +2,7 @@
 
 import zlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.times import (
@@ -71,6 +71,12 @@ def expire(archive: Archive, newest: int) -> DataFrame:
     )
 
 
+def local_path(start: Column, zone: str) -> Column:
+    """Where an archive that is named in a zone's local time keeps the batch with that start."""
+    time = time_text(in_zone(start, zone))
+    return F.format_string("stream-data/%s/%s/%s.parquet", date_of(time), hour_of(time), time)
+
+
 def paths_in_zone(records: DataFrame, zone: str, batch_seconds: int = HOUR) -> DataFrame:
     """Each batch's ``path`` in an archive named in local time, and whether it is a ``clash``.
 
@@ -79,13 +85,12 @@ def paths_in_zone(records: DataFrame, zone: str, batch_seconds: int = HOUR) -> D
     """
     batches = records.groupBy(batch_start("received_at", batch_seconds).alias("start")).count()
     time = time_text(in_zone(F.col("start"), zone))
-    path = F.format_string("stream-data/%s/%s/%s.parquet", date_of(time), hour_of(time), time)
     named = batches.select(
         (since_epoch(F.col("start")) * 1000).alias("batch_ms"),
         date_of(time).alias("batch_date"),
         hour_of(time).alias("batch_hour"),
         time.alias("time"),
-        path.alias("path"),
+        local_path(F.col("start"), zone).alias("path"),
         F.col("count").alias("records"),
     )
     return named.withColumn("clash", F.expr("count(*) OVER (PARTITION BY path) > 1"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.metrics import key_counts
 from blotter.settings import Settings
 from blotter.storage.tables import batch_table, staging_table, totals_tables
-from blotter.storage.warehouse import MissingTableError, Warehouse
+from blotter.storage.warehouse import MissingTableError, Table, Warehouse
 from blotter.streaming import corrections, counters, spikes
 
 # Tables that hold more than their readers should see.
@@ -15,9 +15,9 @@ _READERS = {
 }
 
 
-def read_named(spark: SparkSession, settings: Settings, name: str) -> DataFrame:
-    """The current rows of the table of that name, whichever job keeps it."""
-    known = [
+def known_tables(settings: Settings) -> list[Table]:
+    """All tables that a job with these settings may keep."""
+    return [
         *map(batch_table, settings.metrics),
         *totals_tables(key_counts(settings.metrics)),
         *map(staging_table, key_counts(settings.metrics)),
@@ -26,10 +26,16 @@ def read_named(spark: SparkSession, settings: Settings, name: str) -> DataFrame:
         counters.FREQUENT_CITIES,
         counters.source_totals_table(settings),
         spikes.STATE_ALERTS,
+        spikes.STATE_LEVELS,
+        corrections.COUNTED_VERSIONS,
         *_READERS,
     ]
+
+
+def read_named(spark: SparkSession, settings: Settings, name: str) -> DataFrame:
+    """The current rows of the table of that name, whichever job keeps it."""
     warehouse = Warehouse(spark, settings.warehouse)
-    present = {table.name: table for table in filter(warehouse.snapshot().has, known)}
+    present = {x.name: x for x in filter(warehouse.snapshot().has, known_tables(settings))}
     if name not in present:
         raise MissingTableError(f"no table {name}; there are: {', '.join(present) or 'none'}")
     read = _READERS.get(present[name])

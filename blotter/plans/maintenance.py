@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.jobs import maintenance
+from blotter.jobs.take_over import take_over_tables
 from blotter.metrics import CITIES, STANDARD_METRICS, STATES
 from blotter.plans import shared_sql as sql
+from blotter.settings import Settings
 from blotter.sources.datasets import read_export, read_incidents
 from blotter.storage.archive import Archive
 from blotter.storage.scratch import scratch_folder
@@ -123,6 +125,44 @@ GROUP BY 1
 """
 
 
+def take_over_local_time_tables(
+    spark: SparkSession, data_dir: str, zone: str = "Australia/Sydney"
+) -> DataFrame:
+    """Take over metric tables whose times are local to a zone, and convert these to UTC."""
+    root = scratch_folder(spark, "take_over")
+    settings = Settings.under(root, earlier_warehouse=data_dir, earlier_zone=zone)
+    return take_over_tables(spark, settings)
+
+
+TAKE_OVER_LOCAL_TIME_TABLES_SQL = r"""
+WITH stored(table_name, place, count, local_time) AS (
+    SELECT 'state_batch', state, count, time FROM state_batch
+    UNION ALL SELECT 'city_or_county_batch', city_or_county, count, time FROM city_or_county_batch
+    UNION ALL SELECT 'gun_stolen_batch', NULL, count, time FROM gun_stolen_batch
+    UNION ALL SELECT 'state_totals', state, count, time FROM state_totals
+    UNION ALL SELECT 'city_or_county_totals', city_or_county, count, time FROM city_or_county_totals
+    UNION ALL
+    SELECT 'city_or_county_staging', city_or_county, count, time FROM city_or_county_staging),
+parsed AS (
+    SELECT *, try_strptime(local_time, '%Y-%m-%d %H:%M:%S') AS read,
+        if(strftime(read, '%Y-%m-%d %H:%M:%S') = local_time AND year(read) >= 1970, read, NULL) AS t
+    FROM stored),
+readings AS (
+    SELECT *,
+        timezone('UTC', timezone('Australia/Sydney', t - INTERVAL 1 DAY)) + INTERVAL 1 DAY AS early,
+        timezone('UTC', timezone('Australia/Sydney', t + INTERVAL 1 DAY)) - INTERVAL 1 DAY AS late,
+        timezone('Australia/Sydney', timezone('UTC', early)) = t AS early_fits,
+        timezone('Australia/Sydney', timezone('UTC', late)) = t AS late_fits
+    FROM parsed)
+SELECT table_name, place, count, local_time,
+    coalesce(strftime(if(late_fits AND NOT early_fits, late, early), '%Y-%m-%d %H:%M:%S'),
+        local_time) AS time,
+    CASE WHEN t IS NULL THEN 'invalid' WHEN NOT (early_fits OR late_fits) THEN 'skipped'
+        WHEN early_fits AND late_fits AND early <> late THEN 'ambiguous' ELSE 'plain' END AS verdict
+FROM readings
+"""
+
+
 def _working_copy(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> Warehouse:
     copy = Warehouse(spark, scratch_folder(spark, "tables"))
     maintenance.copy_tables(Warehouse(spark, data_dir), copy, tables)

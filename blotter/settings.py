@@ -8,7 +8,7 @@ from typing import Any
 
 from blotter.functions.times import HOUR, MINUTE
 from blotter.metrics import STANDARD_METRICS, ConditionCount, KeyCount, Metric
-from blotter.schema import RECORD_FIELDS
+from blotter.schema import RECORD_FIELDS, check_name
 from blotter.sources.streams import SOURCE_KINDS, Source
 
 _FOLDERS = ("warehouse", "archive", "set_aside", "checkpoint")
@@ -46,6 +46,10 @@ class Settings:
         window_seconds: Length of a sliding window.
         slide_seconds: Distance between the starts of sliding windows.
         lateness_seconds: How long after its batch's end a published message is still on time.
+        dataset: A database of Spark's catalog in which the metric tables are kept readable by name.
+        earlier_warehouse: Folder with the metric tables of an installation to take over.
+        earlier_archive: Folder with that installation's archive.
+        earlier_zone: The time zone in which that installation named its batches.
         app_name: Name of the Spark application that the command line starts.
     """
 
@@ -62,6 +66,10 @@ class Settings:
     window_seconds: int = 2 * HOUR
     slide_seconds: int = HOUR
     lateness_seconds: int = 30 * MINUTE
+    dataset: str | None = None
+    earlier_warehouse: str | None = None
+    earlier_archive: str | None = None
+    earlier_zone: str = "UTC"
     app_name: str = "blotter"
 
     def __post_init__(self) -> None:
@@ -70,6 +78,8 @@ class Settings:
                 raise ValueError(f"{name} must be at least 1")
         if self.slide_seconds > self.window_seconds:
             raise ValueError("slide_seconds must not exceed window_seconds")
+        if self.dataset is not None:
+            check_name(self.dataset)
         if not self.metrics:
             raise ValueError("at least one metric is needed")
         if unknown := {metric.field for metric in self.metrics} - set(RECORD_FIELDS):

@@ -5,6 +5,10 @@ as when a backlog is worked off, and one batch can be spread over many micro-bat
 result is the same either way.
 """
 
+import logging
+import threading
+import time
+from collections import defaultdict
 from collections.abc import Callable
 from contextlib import ExitStack
 
@@ -12,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.functions.times import batch_time
+from blotter.functions.times import batch_time, time_text, utc_moment
 from blotter.metrics import condition_counts, key_counts
 from blotter.operators.counts import batch_leaders, of_metrics, tally
 from blotter.operators.totals import sum_totals
@@ -24,6 +28,7 @@ from blotter.storage.archive import ARCHIVED_COLUMNS, Archive
 from blotter.storage.ledger import Ledger
 from blotter.storage.steps import SideTable, Step
 from blotter.storage.tables import batch_rows, batch_table, totals_rows, totals_tables
+from blotter.storage.views import publish_tables
 from blotter.storage.warehouse import TableRows, Warehouse
 from blotter.streaming.runner import (
     BatchHandler,
@@ -43,6 +48,9 @@ RECEIPTS = SideTable(
     "receipts", columns(source="string", message_id="long", time="string", reason="string")
 )
 
+# Per warehouse: a micro-batch and the watch over idle intervals take turns at the tables.
+_TURNS: dict[str, threading.Lock] = defaultdict(threading.Lock)
+
 
 class CalculateJob:
     """Per micro-batch: set rejects aside, archive the records, store the metrics, acknowledge.
@@ -84,9 +92,11 @@ class CalculateJob:
         """Create the missing tables, then start the stream or resume it from its checkpoint.
 
         Its progress reports say under ``deliveries`` how many were ``received`` and ``rejected``.
+        A live job also stores a count of 0 for each condition when an interval brings no record.
         """
         tables = [*map(batch_table, self._per_batch), *totals_tables(self._totalled)]
         self._warehouse.create(*tables, writer=writer_id(self._spark, "calculate", self._settings))
+        publish_tables(self._spark, self._settings)
         deliveries = delivery_stream(self._spark, self._settings).withColumns(
             {
                 "time": batch_time("received_at", self._settings.batch_seconds),
@@ -96,7 +106,31 @@ class CalculateJob:
         observed = deliveries.observe(
             "deliveries", F.count("*").alias("received"), F.count("reason").alias("rejected")
         )
-        return start_stream(observed, "calculate", self._settings, self._store)
+        query = start_stream(observed, "calculate", self._settings, self._store)
+        if self._settings.live and condition_counts(self._per_batch):
+            threading.Thread(target=self._watch_intervals, args=[query], daemon=True).start()
+        return query
+
+    def _watch_intervals(self, query: StreamingQuery) -> None:
+        """Give every interval in which the stream ran its row, as no micro-batch does when idle.
+
+        Each gets a tally of 0, which changes nothing where records were counted.
+        """
+        seconds = self._settings.batch_seconds
+        names = F.lit([metric.name for metric in condition_counts(self._per_batch)])
+        start = time_text(utc_moment(F.timestamp_seconds(F.col("id") * seconds)))
+        zeros = (F.explode(names), start, F.lit(None).cast("string"), F.lit(0).cast("long"))
+        first_open = int(time.time() // seconds)
+        while query.isActive:
+            if (current := int(time.time() // seconds)) > first_open:
+                ended = self._spark.range(first_open, current, numPartitions=1).select(*zeros)
+                try:
+                    tallies = ended.toDF("metric", "time", "place", "count")
+                    self._store_tallies(tallies, Step("idle", current * seconds))
+                    first_open = current
+                except Exception:
+                    logging.getLogger(__name__).exception("idle intervals are not stored yet")
+            time.sleep(1)
 
     def _store(self, deliveries: DataFrame, step: Step) -> None:
         records = accepted(deliveries).selectExpr(*ARCHIVED_COLUMNS)
@@ -119,10 +153,11 @@ class CalculateJob:
             self._ledger.add(per_batch, step)
             return changes
 
-        with ExitStack() as held:
+        with _TURNS[self._settings.warehouse], ExitStack() as held:
             changes, *_ = side_by_side(self._spark, prepare, *first)
             rows = batch_rows(changes, self._per_batch) | totals_rows(changes, self._totalled)
             self._write_metrics(rows, step)
+            publish_tables(self._spark, self._settings)
 
     def _changes(self, tallies: DataFrame, batches: DataFrame) -> DataFrame:
         """The leaders of the whole batches, and what the tallies add to the totals."""

@@ -1,27 +1,27 @@
 """``calculate`` and ``show``: late records, failures at every point, and the live mode."""
 
 import os
+import time
 from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from blotter.app import run
+from blotter.app import calculate_and_report, run
 from blotter.jobs.audit import acknowledged_batches, counted_records, reconcile_totals
 from blotter.jobs.maintenance import backfill_batches, rebuild_totals
 from blotter.metrics import CITIES, STATES, STOLEN_OR_UNKNOWN, KeyCount
-from blotter.plans.application import show_all_job, show_during_calculate
-from blotter.plans.shared_sql import BUS_RECORDS, IS_FLAGGED
+from blotter.plans.application import show_all_job
 from blotter.settings import Settings
 from blotter.sources import streams
 from blotter.sources.streams import MessageBus, Quarantine, WatchedFolder
 from blotter.storage.ledger import Ledger
 from blotter.storage.tables import NULL_KEY_COUNTS, batch_table, totals_table
+from blotter.storage.views import publish_tables
 from blotter.streaming.calculate import REJECTED, CalculateJob
 from blotter.streaming.runner import finish
 from tests.support import at, bag, batch, data_files, deliver, frame, lose_last_progress, message
-from tests.support import query
 
 STATUS = batch_table(STOLEN_OR_UNKNOWN)
 
@@ -253,7 +253,7 @@ def test_lost_quarantine_file_is_an_error(spark, settings, inbox, tmp_path):
         run(spark, "calculate", "status", recovering, archive_writer=fail)
     for path in data_files(quarantine.path):
         path.unlink()
-    with pytest.raises(StreamingQueryException, match="(?i)not.exist|not.found"):
+    with pytest.raises(FileNotFoundError, match="are lost"):
         run(spark, "calculate", "status", recovering)
 
 
@@ -294,11 +294,48 @@ def test_show_prints_the_sections_in_order_and_writes_nothing(spark, odd_data, c
     assert set(os.listdir(odd_data)) == before
 
 
-def test_reports_beside_a_running_job_advance_by_whole_micro_batches(spark, scattered_data):
-    reports = show_during_calculate(spark, scattered_data)
-    stored = show_all_job(spark, scattered_data)
-    assert bag(reports.where("report = 0").drop("report")) == bag(stored)
-    flagged = [row["count"] for row in reports.where("place IS NULL").orderBy("report").collect()]
-    fed = query(scattered_data, f"SELECT 1 FROM {BUS_RECORDS} WHERE {IS_FLAGGED}").num_rows
-    assert len(set(flagged)) == 4 and flagged == sorted(flagged)
-    assert flagged[-1] - flagged[0] == fed
+def test_reports_beside_a_running_job_show_whole_micro_batches_in_all_sections(
+    spark, settings, inbox, tmp_path
+):
+    record = {"incident_id": 1, "state": "A", "city_or_county": "X", "gun_stolen": "0::Stolen"}
+    for hour in range(5):
+        deliver(inbox, [message(hour, hour, **record)] * 3)
+        if hour == 0:
+            run(spark, "calculate", "all", settings)
+    reports = calculate_and_report(spark, "all", settings, str(tmp_path / "reports"), 0.01)
+    by_report = reports.groupBy("report").pivot("metric").sum("count").orderBy("report")
+    counts = [tuple(row[1:]) for row in by_report.collect()]
+    assert len(counts) > 2 and counts == sorted(counts)
+    assert (counts[0], counts[-1]) == ((3, 3, 3), (15, 15, 15))
+    assert set(counts) <= {(n, n, n) for n in range(3, 16, 3)}
+
+
+def test_tables_are_current_by_name_after_many_merges(spark, settings, inbox, warehouse):
+    named, reader = replace(settings, dataset="incident_metrics"), spark.newSession()
+    totals = totals_table(STATES)
+    for hour in range(8):
+        warehouse.merge({totals: frame(spark, [("A", 1, batch(hour))], totals.schema)})
+    publish_tables(spark, named)
+    assert bag(reader.table("incident_metrics.state")) == bag([("A", 8, batch(7))])
+    for _ in range(2):
+        deliver(inbox, EARLY[:1])
+    run(spark, "calculate", "all", named)
+    assert reader.table("incident_metrics.state").columns == totals.schema.names
+    assert bag(reader.table("incident_metrics.state")) == bag([("A", 10, batch(7))])
+    assert bag(reader.table("incident_metrics.gun_stolen_batch")) == bag([(2, batch(0))])
+    assert reader.table("incident_metrics.city_or_county").isEmpty()
+
+
+def test_idle_live_intervals_are_stored_as_zeros_without_a_pause(spark, settings, inbox, warehouse):
+    deliver(inbox, EARLY)
+    stream = CalculateJob(spark, "status", replace(settings, live=True, batch_seconds=1)).start()
+    try:
+        stream.processAllAvailable()
+        deadline = time.monotonic() + 60
+        while warehouse.read(STATUS).count() < 6 and time.monotonic() < deadline:
+            time.sleep(0.5)
+    finally:
+        stream.stop()
+    counts, times = zip(*warehouse.read(STATUS).orderBy("time").collect())
+    first, last = map(datetime.fromisoformat, (times[0], times[-1]))
+    assert sum(counts) == 1 and 6 <= len(set(times)) == len(times) == (last - first).seconds + 1

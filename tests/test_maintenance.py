@@ -1,8 +1,11 @@
 """Work on the metric tables: what each job writes, and that running it again is harmless."""
 
+from dataclasses import replace
+
 import pytest
 
 from blotter.jobs import maintenance
+from blotter.jobs.take_over import DOUBTFUL_TIMES, take_over_tables
 from blotter.metrics import CITIES, STANDARD_METRICS, STATES
 from blotter.schema import LANDING_SCHEMA
 from blotter.storage import files
@@ -14,7 +17,7 @@ from blotter.storage.tables import (
     totals_table,
 )
 from blotter.storage.warehouse import Warehouse
-from tests.support import at, bag, batch, data_files, frame
+from tests.support import at, bag, batch, data_files, frame, write_rows
 
 BATCHES, TOTALS, STAGING = batch_table(CITIES), totals_table(CITIES), staging_table(CITIES)
 
@@ -121,3 +124,23 @@ def test_every_spelling_is_mapped_to_the_most_used_one(spark, warehouse, counts,
     assert dict(reunited.select(CITIES.field, "count").collect()) == {"Port Ava": 4, "Pórt Ava": 1}
     spellings = dict(spark.read.parquet(str(tmp_path / "spellings.parquet")).collect())
     assert spellings == {"Port Ava": "Port Ava", "port  ava ": "Port Ava", "Pórt Ava": "Pórt Ava"}
+
+
+def test_local_times_are_taken_over_in_utc_once(spark, settings, warehouse, counts, tmp_path):
+    times = {
+        "2024-07-01 12:00:00": ("2024-07-01 02:00:00", "plain"),
+        "2024-10-06 02:30:00": ("2024-10-05 16:30:00", "skipped"),
+        "2024-10-06 03:30:00": ("2024-10-05 16:30:00", "plain"),
+        "2024-04-07 02:30:00": ("2024-04-06 15:30:00", "ambiguous"),
+        **{x: (x, "invalid") for x in ("2024-02-30 00:00:00", "1969-12-31 23:00:00", "2024-07-01")},
+    }
+    old = tmp_path / "old"
+    write_rows(old / f"{BATCHES.name}.parquet", [("X", 1, x) for x in times], BATCHES.schema)
+    warehouse.merge({BATCHES: counts(("New", 2, batch(0)))})
+    settings = replace(settings, earlier_warehouse=str(old), earlier_zone="Australia/Sydney")
+    for _ in range(2):
+        report = take_over_tables(spark, settings).select("local_time", "time", "verdict")
+    assert bag(report) == bag([(local, *outcome) for local, outcome in times.items()])
+    converted = [("X", 1, time) for time, _ in times.values()]
+    assert bag(warehouse.read(BATCHES)) == bag([*converted, ("New", 2, batch(0))])
+    assert DOUBTFUL_TIMES.read(spark, settings.set_aside).count() == 5
