@@ -10,7 +10,6 @@ import threading
 import time
 from collections import defaultdict
 from collections.abc import Callable
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,29 +143,26 @@ class CalculateJob:
                 self._acknowledge(deliveries.select(*RECEIPTS.schema.names), step)
 
     def _store_tallies(self, tallies: DataFrame, step: Step, *first: Callable[[], None]) -> None:
-        """Work out what the tallies change while the ``first`` actions run, and then write that."""
-
-        def prepare() -> DataFrame:
-            per_batch = of_metrics(held.enter_context(cached(tallies)), self._per_batch)
-            changes = self._changes(tallies, self._ledger.whole_batches(per_batch, step))
-            held.enter_context(cached(changes)).write.format("noop").mode("append").save()
-            self._ledger.add(per_batch, step)
-            return changes
-
-        with _TURNS[self._settings.warehouse], ExitStack() as held:
-            changes, *_ = side_by_side(self._spark, prepare, *first)
-            rows = batch_rows(changes, self._per_batch) | totals_rows(changes, self._totalled)
-            self._write_metrics(rows, step)
+        """Count the tallies once, beside the ``first`` actions; then feed all tables from them."""
+        with _TURNS[self._settings.warehouse], cached(tallies):
+            per_batch = of_metrics(tallies, self._per_batch)
+            batches = self._ledger.whole_batches(per_batch, step)
+            _, changes, *_ = side_by_side(
+                self._spark,
+                lambda: self._ledger.add(per_batch, step),
+                lambda: self._changes(tallies, batches),
+                *first,
+            )
+            self._write_metrics(changes, step)
             publish_tables(self._spark, self._settings)
 
-    def _changes(self, tallies: DataFrame, batches: DataFrame) -> DataFrame:
-        """The leaders of the whole batches, and what the tallies add to the totals."""
+    def _changes(self, tallies: DataFrame, batches: DataFrame) -> TableRows:
+        """The rows of the whole batches, and what the tallies add to the totals."""
+        keyed, conditions = key_counts(self._per_batch), condition_counts(self._per_batch)
         # A recount can have taken all of a value's records back.
-        is_condition = F.col("metric").isin([x.name for x in condition_counts(self._per_batch)])
-        counted = batches.where(is_condition | (F.col("count") > 0))
-        leaders = batch_leaders(counted, self._per_batch).drop("rank")
-        totals = sum_totals(of_metrics(tallies, self._totalled), "metric", "place")
-        return leaders.unionByName(totals) if self._totalled else leaders
+        changes = batch_rows(batch_leaders(batches.where("count > 0"), keyed), keyed)
+        totals = sum_totals(tallies, "metric", "place")
+        return changes | batch_rows(batches, conditions) | totals_rows(totals, self._totalled)
 
     def _keep_receipts(self, receipts: DataFrame, step: Step) -> None:
         RECEIPTS.append(self._settings.set_aside, receipts, step)
