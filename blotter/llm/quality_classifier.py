@@ -57,7 +57,7 @@ def train_quality_model(
     labels: DataFrame,
     label: str = "quality",
     cost: float = 1.0,
-    bound: SampleBound = SampleBound(),
+    bound: SampleBound = SampleBound(text_bytes=16 << 20),
 ) -> QualityModel:
     """Fit a model on a sample of the labelled documents; ``cost`` weighs the hinge loss.
 
