@@ -69,7 +69,7 @@ class MerkleTrees:
             parents = store(suspects.selectExpr("archive", "position AS parent", "holders"))
             children = level.withColumn("parent", F.expr(f"position DIV {span}"))
             visited = children.join(parents, ["archive", "parent"])
-            copy = F.struct(*(name for name in level.columns if name not in ("archive", "position")))
+            copy = F.struct(*level.drop("archive", "position").columns)
             compared = visited.groupBy("archive", "position", "holders").agg(
                 F.sort_array(F.collect_set(copy)).alias("records")
             )
@@ -133,8 +133,8 @@ def _hash_records(files: DataFrame) -> DataFrame:
             for file in zip(*batch.columns):
                 replica, archive, content = (value.as_py() for value in file)
                 leaves = [
-                    (start, hashlib.sha256(memoryview(content)[start:end]).digest(), end - start, *x)
-                    for start, end, *x in frames(content, archive.endswith(".gz"))
+                    (start, hashlib.sha256(content[start:end]).digest(), end - start, *header)
+                    for start, end, *header in frames(content, archive.endswith(".gz"))
                 ]
                 # An empty file has one empty leaf, so that it has a root as well.
                 leaves = leaves or [(0, hashlib.sha256().digest(), 0, None, None)]
@@ -180,7 +180,7 @@ def _name_findings(outvoted: DataFrame) -> DataFrame:
         outvoted = outvoted.withColumn(f"{side}_digest", F.col(f"{side}.digest"))
         outvoted = outvoted.join(marks, ["archive", "replica", f"{side}_digest"], "left")
     is_stray, is_lost = (
-        F.col(side).isNotNull() & F.col(f"{side}_shifted").isNull() for side in ("found", "expected")
+        F.isnotnull(side) & F.isnull(f"{side}_shifted") for side in ("found", "expected")
     )
     verdict = (
         F.when(~F.col("is_decided"), "disputed")

@@ -85,8 +85,9 @@ def judge_documents(docs: DataFrame, forest: Forest, rules: BaseRules = BaseRule
 
     def judge(texts: Texts) -> pa.Array:
         counts = statistics(texts)
-        is_repetitive = 100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"]
-        failed = (counts["n_words"] < rules.min_words) | is_repetitive
+        n_words, n_repeated = counts["n_words"], counts["n_repeat_words"]
+        is_repetitive = 100 * n_repeated > rules.max_repeat_percent * n_words
+        failed = (n_words < rules.min_words) | is_repetitive
         scores = forest.probabilities(_features(counts))
         verdict = {"base_failed": failed, "kept": ~failed & (scores >= 0.5), "score": scores}
         reported = {name: counts[name] for name in _REPORTED}

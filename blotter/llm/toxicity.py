@@ -163,7 +163,8 @@ def _association(n_marked: np.ndarray, n_documents: np.ndarray, marks: np.ndarra
     """The root of each term's G statistic: about how many standard deviations it is off chance."""
 
     def fit(hits: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return sum(x * np.log(np.maximum(x, 1) / np.maximum(total, 1)) for x in (hits, total - hits))
+        classes = (hits, total - hits)
+        return sum(n * np.log(np.maximum(n, 1) / np.maximum(total, 1)) for n in classes)
 
     apart = fit(n_marked, n_documents) + fit(marks.sum() - n_marked, len(marks) - n_documents)
     return np.sqrt(np.maximum(2 * (apart - fit(marks.sum(), len(marks))), 0))

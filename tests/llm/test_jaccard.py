@@ -38,9 +38,8 @@ def shingles(text: str | None, width: int) -> frozenset:
 
 def all_links(sets: list[frozenset], percent: int) -> set[tuple[int, int]]:
     overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
-    return {
-        (a, b) for a, b, n in overlaps if n and 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)
-    }
+    sizes = [len(own) for own in sets]
+    return {(a, b) for a, b, n in overlaps if n and 100 * n >= percent * (sizes[a] + sizes[b] - n)}
 
 
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])

@@ -42,10 +42,12 @@ def test_rates_equal_a_plain_fit_and_the_draw_follows_them(spark):
 
 
 def test_budget_repeats_documents_and_awkward_rows_have_a_rate(spark):
-    rows = [(1, "a", None, None, 10)] * 2 + [(None, None, None, None, 5), (2, "b", None, None, None)]
+    rows = [(1, "a", None, None, 10)] * 2
+    rows += [(None, None, None, None, 5), (2, "b", None, None, None)]
     docs, even = documents(spark, rows, CORPUS), [Marginal("source", exponent=0)]
-    mixed = draw_mix(docs, even, F.col("tokens"), token_budget=80).select("doc_id", "rate", "copies")
-    assert bag(mixed) == bag([(1, 2.0, 2), (1, 2.0, 2), (None, 8.0, 8), (2, 0.0, 0)])
+    mixed = draw_mix(docs, even, F.col("tokens"), token_budget=80)
+    wanted = [(1, 2.0, 2), (1, 2.0, 2), (None, 8.0, 8), (2, 0.0, 0)]
+    assert bag(mixed.select("doc_id", "rate", "copies")) == bag(wanted)
     assert draw_mix(docs.limit(0), even, F.col("tokens")).collect() == []
 
 

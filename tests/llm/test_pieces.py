@@ -38,9 +38,10 @@ def test_random_texts_get_the_ids_of_the_library(model_path, monkeypatch):
     monkeypatch.setattr(pieces, "_REMEMBERED_BYTES", 1000)
     encoder, chance = Encoder(Vocabulary.load(model_path)), random.Random(0)
     parts = [*encoder.vocabulary.ids, *[" ", "\n", "\t", "😀", "<s>", "\0", "-", "e"] * 2000]
+    library = SentencePieceProcessor(model_file=model_path)
     for _ in range(3):
         texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(300)]
-        assert encoded(encoder, texts) == SentencePieceProcessor(model_file=model_path).encode(texts)
+        assert encoded(encoder, texts) == library.encode(texts)
 
 
 def test_unigram_path_is_the_best_of_all_segmentations():
@@ -72,6 +73,7 @@ def test_awkward_texts_come_back_exactly(spark, model_path):
 
 
 def test_ids_that_spell_no_text(spark, model_path):
-    rows = frame(spark, [(None,), ([1, None, -5, 10**6, 2],), ([3 + 0xFF],)], "token_ids array<int>")
+    lists = [(None,), ([1, None, -5, 10**6, 2],), ([3 + 0xFF],)]
+    rows = frame(spark, lists, "token_ids array<int>")
     decoded = decode_texts(rows, Vocabulary.load(model_path))
     assert [row.text for row in decoded.collect()] == ["", "", "�"]

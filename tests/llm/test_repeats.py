@@ -72,7 +72,8 @@ def test_common_cores_are_searched_in_parts_without_loss(spark, monkeypatch):
     monkeypatch.setattr(repeats, "CORE_SEGMENTS", 12)
     monkeypatch.setattr(repeats, "BUCKET_SEGMENTS", 30)
     passage = prose(5, 30)
-    hot = [(n, prose(n % 70, 6) + passage[: 45 + n % 2 * 60] + prose(n, 9)) for n in range(100, 220)]
+    texts = [prose(n % 70, 6) + passage[: 45 + n % 2 * 60] + prose(n, 9) for n in range(100, 220)]
+    hot = list(enumerate(texts, 100))
     rows = patchwork(60) + hot + [(n, passage) for n in range(300, 450)]
     assert by_sorting(spark, rows, 60) == bag(by_counting(rows, 60))
 

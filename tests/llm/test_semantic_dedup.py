@@ -25,7 +25,8 @@ def test_tiles_of_a_hot_cell_count_every_link_once(spark):
     centres = chance.normal(size=(60, 16))[[*range(60)] * 4 + [0] * 160]
     vectors = centres + chance.normal(size=centres.shape) * chance.choice([0, 0.1, 0.25], (400, 1))
     rows = [(n, vector.tolist(), n % 7 // 5) for n, vector in enumerate(vectors)]
-    found = group_near_duplicates(documents(spark, rows, EMBEDDINGS), index=CellIndex(block_rows=25))
+    index = CellIndex(block_rows=25)
+    found = group_near_duplicates(documents(spark, rows, EMBEDDINGS), 0.93, index)
     assert bag(found) == bag(by_all_pairs(rows))
 
 
