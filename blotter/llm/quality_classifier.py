@@ -28,6 +28,8 @@ from blotter.llm.training import SampleBound, labelled_sample, prior_logit, sigm
 HASH_BITS = 21
 # An n-gram that fewer training documents have tells nothing.
 _MIN_DOCUMENTS = 3
+# Weaker ratios count as 0, or the many in a long text would drown its few telling ones.
+_MIN_RATIO = 1.0
 _CALIBRATION_FOLDS = 2
 _MAX_EPOCHS, _TOLERANCE = 20, 0.1
 _LOOKS = np.array([chr(x).isupper() + 2 * chr(x).isdigit() if x < 128 else 0 for x in range(256)])
@@ -119,6 +121,7 @@ def log_count_ratios(features: Ragged, is_good: np.ndarray, is_bad: np.ndarray)
     good_total, bad_total = good.sum() + 1.0, bad.sum() + 1.0
     floor = 1 / min(good_total, bad_total)
     ratios[known] = np.log((good[known] / good_total + floor) / (bad[known] / bad_total + floor))
+    ratios[np.abs(ratios) < _MIN_RATIO] = 0
     return ratios
 
 
