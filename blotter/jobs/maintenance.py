@@ -145,7 +145,8 @@ def repair_replays(source: Warehouse, target: Warehouse, metrics: Sequence[Metri
     """
     found, tables = source.snapshot(), [batch_table(metric) for metric in metrics]
     at_start = replace(found, tables={name: own[:1] for name, own in found.tables.items()})
-    repaired = materialize(without_replays(read_tallies(at_start, batch_table, metrics)), "repaired")
+    stored = read_tallies(at_start, batch_table, metrics)
+    repaired = materialize(without_replays(stored), "repaired")
     added = {table: _folded(found, table) for table in tables if found.folders(table)[1:]}
     into = found if source.root == target.root else target.snapshot()
     into.commit(replace=batch_rows(repaired, metrics), merge=added)

@@ -8,7 +8,6 @@ from blotter.app import Verb, run
 from blotter.functions.times import HOUR
 from blotter.jobs.audit import archived_batches, reconcile_totals
 from blotter.jobs.maintenance import copy_tables
-from blotter.jobs.show import show
 from blotter.metrics import CITIES, STATES, STOLEN_OR_UNKNOWN, ConditionCount, KeyCount
 from blotter.plans import shared_sql as sql
 from blotter.plans.intake import RECOVER_QUARANTINED_MESSAGES_SQL

@@ -163,5 +163,6 @@ def _unmarked(name: str, kind: str) -> str:
     if kind == "string":
         return f"""regexp_replace(record.`{name}`, '^{_SEAL}|"{_SEAL}([^"]*)"', '$1') AS `{name}`"""
     sent = f"substring(record.`{name}`, {len(_SEAL) + 1})"
-    value = f"try_cast({sent} AS {kind})" if kind == _READ_AS[kind] else whole_number_sql(sent, kind)
-    return f"{value} AS `{name}`"
+    if kind != _READ_AS[kind]:
+        return f"{whole_number_sql(sent, kind)} AS `{name}`"
+    return f"try_cast({sent} AS {kind}) AS `{name}`"
