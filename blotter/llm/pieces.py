@@ -8,7 +8,7 @@ scores only rank its merges. There a piece may follow another only if merging th
 gives them back. Exactly one path keeps that rule, and it is the BPE encoding (Berglund and van der
 Merwe, "Formalizing BPE tokenization", 2023), so the ids are those the model was trained with.
 
-Texts are first cut wherever no piece can span, and a task searches each distinct part only once.
+Texts are first cut wherever no piece can span, and a worker searches each distinct part once.
 """
 
 import math
@@ -28,8 +28,8 @@ from sentencepiece import sentencepiece_model_pb2
 
 from blotter.llm.texts import Ragged, Texts, chunks, text_bytes, with_fields
 
-# A task forgets its searches when their parts come to so many bytes.
-_REMEMBERED_BYTES = 5 << 20
+# An encoder forgets its searches when their parts come to so many bytes.
+_REMEMBERED_BYTES = 10 << 20
 _CHUNK_BYTES = 2 << 20
 _ROOT = 0
 
@@ -151,8 +151,9 @@ class Encoder:
         if self._searched_bytes > _REMEMBERED_BYTES:
             self._forget()
         distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._search(sorted(part for part in distinct if part not in self._searched))
-        found = [*map(self._searched.get, distinct)]
+        known = [*map(self._searched.get, distinct)]
+        self._search(sorted(part for part, ids in zip(distinct, known) if ids is None))
+        found = [ids or self._searched[part] for part, ids in zip(distinct, known)]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         by_part = Ragged.of_sizes(np.frombuffer(b"".join(found), np.int32), sizes)
         ids = by_part.take(parts.indices.to_numpy())
@@ -229,10 +230,12 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     sign U+2581, which SentencePiece itself would take for a space, is spelled in bytes and so
     survives. It is one scan without a shuffle.
     """
+    # A Python worker keeps a broadcast value from task to task, and so keeps its encoder.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
 
     @F.arrow_udf("token_ids array<int>, n_tokens long, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
+        encoder = per_worker.value.setdefault("encoder", Encoder(vocabulary))
         for batch in batches:
             for rows in chunks(pc.binary_length(batch), _CHUNK_BYTES):
                 ids = encoder.encode(texts := Texts.of(batch[rows]))
