@@ -13,6 +13,8 @@ _READERS = {
     corrections.CURRENT_INCIDENTS: corrections.read_current_incidents,
     corrections.CORRECTED_TOTALS: corrections.read_corrected_totals,
 }
+# Tables that only their own streams read.
+_WORKING = (spikes.STATE_LEVELS, corrections.COUNTED_VERSIONS)
 
 
 def known_tables(settings: Settings) -> list[Table]:
@@ -26,8 +28,7 @@ def known_tables(settings: Settings) -> list[Table]:
         counters.FREQUENT_CITIES,
         counters.source_totals_table(settings),
         spikes.STATE_ALERTS,
-        spikes.STATE_LEVELS,
-        corrections.COUNTED_VERSIONS,
+        *_WORKING,
         *_READERS,
     ]
 
@@ -35,7 +36,8 @@ def known_tables(settings: Settings) -> list[Table]:
 def read_named(spark: SparkSession, settings: Settings, name: str) -> DataFrame:
     """The current rows of the table of that name, whichever job keeps it."""
     warehouse = Warehouse(spark, settings.warehouse)
-    present = {x.name: x for x in filter(warehouse.snapshot().has, known_tables(settings))}
+    kept = filter(warehouse.snapshot().has, known_tables(settings))
+    present = {table.name: table for table in kept if table not in _WORKING}
     if name not in present:
         raise MissingTableError(f"no table {name}; there are: {', '.join(present) or 'none'}")
     read = _READERS.get(present[name])

@@ -147,9 +147,12 @@ def repair_replays(source: Warehouse, target: Warehouse, metrics: Sequence[Metri
     at_start = replace(found, tables={name: own[:1] for name, own in found.tables.items()})
     stored = read_tallies(at_start, batch_table, metrics)
     repaired = materialize(without_replays(stored), "repaired")
-    added = {table: _folded(found, table) for table in tables if found.folders(table)[1:]}
-    into = found if source.root == target.root else target.snapshot()
-    into.commit(replace=batch_rows(repaired, metrics), merge=added)
+    contents = batch_rows(repaired, metrics)
+    if source.root == target.root:
+        restate(found, {table: contents[table] for table in tables if found.folders(table)[0]})
+    else:
+        added = {table: _folded(found, table) for table in tables if found.folders(table)[1:]}
+        target.snapshot().commit(replace=contents, merge=added)
     return repaired
 
 

@@ -1,5 +1,8 @@
 """Plain Parquet tables, each at ``<folder>/<name>.parquet``."""
 
+from contextlib import suppress
+
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -70,9 +73,13 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
 def list_files(spark: SparkSession, path: str, *partitions: str) -> DataFrame:
     """The ``path``, ``length`` and given partition values of a table's files. None is opened."""
     schema = ", ".join([_FILE_COLUMNS, *(f"{name} string" for name in partitions)])
-    if not files.exists(spark, path):
-        return no_rows(spark, StructType.fromDDL(schema)).select("path", "length", *partitions)
-    return spark.read.schema(schema).load(path, "binaryFile").select("path", "length", *partitions)
+    if files.exists(spark, path):
+        listed = spark.read.schema(schema).load(path, "binaryFile")
+        # In a folder without files Spark finds no partitions, and refuses their columns.
+        with suppress(IllegalArgumentException):
+            if not listed.isEmpty():
+                return listed.select("path", "length", *partitions)
+    return no_rows(spark, StructType.fromDDL(schema)).select("path", "length", *partitions)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
