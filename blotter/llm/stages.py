@@ -1,7 +1,8 @@
 """The operators with their production settings, as stages from documents to documents.
 
 Each takes ``(spark, docs, data_dir)``. Documents have ``doc_id``, ``text``, ``lang``, ``source``
-and ``n_chars``, and the data folder holds their ``labels.parquet``.
+and ``n_chars``, and the data folder holds their ``labels.parquet``. Stages that run Python give the
+session a limit on the bytes of an Arrow batch, unless it has one.
 """
 
 import os
@@ -26,6 +27,8 @@ MIX = (
     Marginal("source", exponent=0.5),
 )
 PIECE_MODEL = "piece_bpe_32k.model"
+# An executor holds each batch several times outside its heap, and no operator needs more at once.
+ARROW_BATCH_BYTES = 8_000_000
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,6 +36,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     A null text is judged as an empty one, and each of several repeated rows on its own.
     """
+    _limit_arrow_batches(spark)
     model = train_quality_model(docs, training_labels(spark, data_dir))
     rows = docs.select("text", F.struct("*").alias("row"))
     return score_quality(rows, model).where(F.col("score") >= MIN_QUALITY).select("row.*")
@@ -43,6 +47,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     A repeated row stays once. Texts without words resemble nothing, and stay.
     """
+    _limit_arrow_batches(spark)
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
@@ -51,6 +56,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     All others, null and empty texts too, stay as they are. ``n_chars`` is counted anew.
     """
+    _limit_arrow_batches(spark)
     cut = drop_repeated_passages(docs, MIN_PASSAGE_BYTES)
     return cut.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
@@ -68,6 +74,7 @@ def tokenize(
 
     The model lies in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
     """
+    _limit_arrow_batches(spark)
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
     return encode_texts(docs, Vocabulary.load(path))
 
@@ -87,3 +94,10 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def is_in_fold(fold: int, n_folds: int) -> Column:
     """A split of documents that any tool can repeat: by the CRC-32 of ``doc_id`` as text."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """The limit stays set, because a stage's result is computed only when the caller writes it."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)

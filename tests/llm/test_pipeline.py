@@ -2,7 +2,10 @@
 
 import shutil
 
+import pytest
+
 import corpus_pipeline
+from blotter.llm import stages
 from blotter.schema import columns
 from blotter.storage.scratch import materialize
 from tests.llm.corpus import documents, odd_rows
@@ -50,3 +53,12 @@ def test_no_documents(spark, sample_data, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == [*SCHEMA.names, "token_ids", "n_tokens", "round_trip"]
     assert result.collect() == []
+
+
+@pytest.mark.parametrize("own_limit", [None, "1000"])
+def test_stages_limit_arrow_batches_unless_the_session_does(spark, sample_data, own_limit):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    if own_limit:
+        session.conf.set(setting, own_limit)
+    stages.tokenize(session, documents(session, []), sample_data)
+    assert session.conf.get(setting) == (own_limit or str(stages.ARROW_BATCH_BYTES))
