@@ -30,7 +30,6 @@ from blotter.llm.texts import Ragged, Texts, chunks, text_bytes, with_fields
 
 # An encoder forgets its searches when their parts come to so many bytes.
 _REMEMBERED_BYTES = 10 << 20
-_CHUNK_BYTES = 2 << 20
 _ROOT = 0
 
 
@@ -130,8 +129,9 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._searched_bytes = 0
-        self._searched: dict[bytes, bytes] = {}
+        # Flat arrays, which take a fraction of the memory of a dictionary of parts.
+        self._parts = pa.array([], pa.large_binary())
+        self._ids = Ragged.of_sizes(np.zeros(0, np.int32), [])
         self._may_follow: dict[str, dict[str, bool]] = defaultdict(dict)
 
     def encode(self, texts: Texts) -> Ragged:
@@ -148,18 +148,30 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
-        if self._searched_bytes > _REMEMBERED_BYTES:
-            self._forget()
-        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-        known = [*map(self._searched.get, distinct)]
-        self._search(sorted(part for part, ids in zip(distinct, known) if ids is None))
-        found = [ids or self._searched[part] for part, ids in zip(distinct, known)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        by_part = Ragged.of_sizes(np.frombuffer(b"".join(found), np.int32), sizes)
-        ids = by_part.take(parts.indices.to_numpy())
+        places = self._remember(parts.dictionary)
+        ids = self._ids.take(places).take(parts.indices.to_numpy())
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, bounds)])
 
-    def _search(self, parts: list[bytes]) -> None:
+    def _remember(self, parts: pa.Array) -> np.ndarray:
+        """Search those of the distinct parts that are new; return where each is remembered."""
+        if self._parts.total_values_length > _REMEMBERED_BYTES:
+            self._forget()
+        numbers = pc.index_in(self._parts, parts).fill_null(-1).to_numpy()
+        places = np.full(len(parts), -1)
+        places[numbers[numbers >= 0]] = np.flatnonzero(numbers >= 0)
+
+        new = np.flatnonzero(places < 0)
+        new = new[pc.sort_indices(parts.take(new)).to_numpy()]
+        places[new] = len(self._parts) + np.arange(len(new))
+        ids, ends = array("i"), array("q")
+        for path in self._search(parts.take(new).to_pylist()):
+            ids.extend(path)
+            ends.append(len(self._ids.values) + len(ids))
+        self._parts = pa.concat_arrays([self._parts, parts.take(new)])
+        self._ids = Ragged(np.append(self._ids.values, ids), np.append(self._ids.bounds, ends))
+        return places
+
+    def _search(self, parts: list[bytes]) -> Iterator[array]:
         """Find the best path through each part. The next takes over the prefix that it shares."""
         previous, states, best, last = "", [_ROOT], [0.0], [""]
         for part in parts:
@@ -167,8 +179,8 @@ class Encoder:
             shared = len(os.path.commonprefix((previous, text)))
             del states[shared + 1 :], best[shared + 1 :], last[shared + 1 :]
             self._advance(text[shared:], states, best, last)
-            self._searched[part], previous = self._trace_back(text, last), text
-        self._searched_bytes += sum(map(len, parts))
+            previous = text
+            yield self._trace_back(text, last)
 
     def _advance(self, text: str, states: list[int], best: list[float], last: list[str]) -> None:
         """Add per character the automaton's state, the best score, and the piece that gave it.
@@ -199,7 +211,7 @@ class Encoder:
             best.append(top)
             last.append(winner)
 
-    def _trace_back(self, text: str, last: list[str]) -> bytes:
+    def _trace_back(self, text: str, last: list[str]) -> array:
         """The ids along the best path, as 32-bit numbers."""
         ids, end = array("i"), len(text)
         while end:
@@ -209,7 +221,7 @@ class Encoder:
                 spelled = text[end - 1].encode(errors="surrogateescape")
                 ids.extend(self.vocabulary.byte_ids[byte] for byte in reversed(spelled))
             end -= len(piece) or 1
-        return ids[::-1].tobytes()
+        return ids[::-1]
 
     def _survive_merging(self, before: str, piece: str) -> bool:
         """Whether merging, best rank and leftmost first, turns their characters into these two."""
@@ -230,16 +242,17 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     sign U+2581, which SentencePiece itself would take for a space, is spelled in bytes and so
     survives. It is one scan without a shuffle.
     """
-    # A Python worker keeps a broadcast value from task to task, and so keeps its encoder.
-    per_worker = docs.sparkSession.sparkContext.broadcast({})
+    # A Python worker keeps a broadcast value from task to task, and so keeps its searches.
+    per_worker = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
 
     @F.arrow_udf("token_ids array<int>, n_tokens long, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = per_worker.value.setdefault("encoder", Encoder(vocabulary))
+        encoder = per_worker.value
         for batch in batches:
-            for rows in chunks(pc.binary_length(batch), _CHUNK_BYTES):
+            for rows in chunks(pc.binary_length(batch)):
                 ids = encoder.encode(texts := Texts.of(batch[rows]))
-                is_exact = [text == decoded for text, decoded in zip(texts, vocabulary.decode(ids))]
+                decoded = encoder.vocabulary.decode(ids)
+                is_exact = [text == again for text, again in zip(texts, decoded)]
                 found = {"token_ids": ids.to_lists(), "n_tokens": ids.sizes, "round_trip": is_exact}
                 yield pa.record_batch(found).to_struct_array()
 

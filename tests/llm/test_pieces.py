@@ -12,7 +12,7 @@ from blotter.llm.pieces import Encoder, Vocabulary, decode_texts, encode_texts
 from blotter.llm.plans import sentence_pieces
 from blotter.llm.stages import PIECE_MODEL
 from blotter.llm.texts import Texts
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import bag, frame, read_rows
 
 
@@ -44,6 +44,14 @@ def test_random_texts_get_the_ids_of_the_library(model_path, monkeypatch):
         assert encoded(encoder, texts) == library.encode(texts)
 
 
+def test_remembered_parts_give_the_same_ids_beside_new_ones(model_path):
+    encoder = Encoder(Vocabulary.load(model_path))
+    library = SentencePieceProcessor(model_file=model_path)
+    first, second = prose(1, 400), prose(2, 400)
+    for texts in ([first], [first], [""], [second, "", first], [f"{second} {first}"]):
+        assert encoded(encoder, texts) == library.encode(texts)
+
+
 def test_unigram_path_is_the_best_of_all_segmentations():
     chance = random.Random(1)
     names = {"a", "b", *("".join(chance.choices("ab", k=chance.randint(2, 5))) for _ in range(25))}
