@@ -7,30 +7,16 @@ Elsewhere the audit descends into just the branches that differ, down to the rec
 majority of replicas says which copy is wrong.
 """
 
-import hashlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from blotter.llm.warc import frames
+from blotter.llm.record_hashes import hash_contents, hash_stored
 from blotter.operators.joins import union_all
-from blotter.schema import columns
 from blotter.storage.scratch import Store, materialize, working_tables
 
-_LEAVES = columns(
-    replica="string",
-    archive="string",
-    position="long",
-    digest="binary",
-    length="long",
-    record_id="string",
-    target_uri="string",
-)
-
 
 @dataclass(frozen=True)
 class MerkleTrees:
@@ -44,11 +30,11 @@ class MerkleTrees:
     spans: Sequence[int]
 
     @classmethod
-    def of(cls, files: DataFrame, range_bytes: int, fanout: int, store: Store) -> "MerkleTrees":
+    def of(cls, leaves: DataFrame, range_bytes: int, fanout: int, store: Store) -> "MerkleTrees":
         if range_bytes < 1 or fanout < 2:
             raise ValueError("a range needs a byte, and a node two children")
-        levels, spans = [store(_hash_records(files))], []
-        last = levels[0].agg(F.max("position")).first()[0] or 0
+        levels, spans = [leaves], []
+        last = leaves.agg(F.max("position")).first()[0] or 0
         while last or not spans:
             spans.append(fanout if spans else range_bytes)
             levels.append(store(_hash_ranges(levels[-1], spans[-1])))
@@ -80,20 +66,38 @@ class MerkleTrees:
 
 
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The ``.warc`` and ``.warc.gz`` files under each named folder, as the audit takes them.
+    """The ``.warc`` and ``.warc.gz`` files under each named folder. Spark lists no empty ones.
 
-    A file goes by its name, which WARC writers keep unique. It must be smaller than 2 GB, and a
-    task needs the memory to hold it.
+    A file goes by its name as ``archive``, which WARC writers keep unique. It has a ``path`` and a
+    ``length``, and a ``content`` that is read only if it is selected and must then be under 2 GB.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     reader = reader.option("pathGlobFilter", "*.{warc,warc.gz}")
     archive = F.substring_index("path", "/", -1).alias("archive")
+    described = (archive, F.col("_metadata.file_path").alias("path"), "length", "content")
     return union_all(
-        reader.load(folder).select(F.lit(name).alias("replica"), archive, "content")
+        reader.load(folder).select(F.lit(name).alias("replica"), *described)
         for name, folder in folders.items()
     )
 
 
+def audit_folders(
+    spark: SparkSession,
+    folders: Mapping[str, str],
+    range_bytes: int = 1 << 16,
+    fanout: int = 32,
+    split_bytes: int = 256 << 20,
+) -> DataFrame:
+    """:func:`audit_replicas` for the files under each named folder, however large they are.
+
+    A task reads about ``split_bytes`` of a file, and holds a few megabytes at a time. The folders
+    must be on a file system that PyArrow can open. A file without bytes counts as ``absent``.
+    """
+    with working_tables(spark, "merkle") as store:
+        leaves = hash_stored(read_replicas(spark, folders), split_bytes, store)
+        return _report(MerkleTrees.of(leaves, range_bytes, fanout, store), list(folders), store)
+
+
 def audit_replicas(
     files: DataFrame, replicas: Sequence[str], range_bytes: int = 1 << 16, fanout: int = 32
 ) -> DataFrame:
@@ -114,34 +118,19 @@ def audit_replicas(
     """
     given = files.where(F.col("replica").isin(*replicas))
     with working_tables(files.sparkSession, "merkle") as store:
-        trees = MerkleTrees.of(given, range_bytes, fanout, store)
-        findings = _name_findings(store(_outvoted(trees.descend(store))))
-        named = F.explode(F.lit(sorted(set(replicas))).cast("array<string>")).alias("replica")
-        copies = trees.levels[-1].select("archive").distinct().select("archive", named)
-        roots = trees.levels[-1].select("archive", "replica", _hex("digest").alias("root_sha256"))
-        rooted = copies.join(roots, ["archive", "replica"], "left")
-        report = rooted.join(findings, ["archive", "replica"], "left")
-        verdict = F.expr("nvl(verdict, if(root_sha256 IS NULL, 'absent', 'intact'))")
-        return materialize(report.withColumn("verdict", verdict), "fixity_report")
-
-
-def _hash_records(files: DataFrame) -> DataFrame:
-    schema = to_arrow_schema(_LEAVES)
-
-    def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in zip(*batch.columns):
-                replica, archive, content = (value.as_py() for value in file)
-                leaves = [
-                    (start, hashlib.sha256(content[start:end]).digest(), end - start, *header)
-                    for start, end, *header in frames(content, archive.endswith(".gz"))
-                ]
-                # An empty file has one empty leaf, so that it has a root as well.
-                leaves = leaves or [(0, hashlib.sha256().digest(), 0, None, None)]
-                names = [[replica] * len(leaves), [archive] * len(leaves)]
-                yield pa.record_batch([*names, *map(list, zip(*leaves))], schema=schema)
-
-    return files.select("replica", "archive", "content").dropna().mapInArrow(hash_files, _LEAVES)
+        leaves = store(hash_contents(given))
+        return _report(MerkleTrees.of(leaves, range_bytes, fanout, store), replicas, store)
+
+
+def _report(trees: MerkleTrees, replicas: Sequence[str], store: Store) -> DataFrame:
+    findings = _name_findings(store(_outvoted(trees.descend(store))))
+    named = F.explode(F.lit(sorted(set(replicas))).cast("array<string>")).alias("replica")
+    copies = trees.levels[-1].select("archive").distinct().select("archive", named)
+    roots = trees.levels[-1].select("archive", "replica", _hex("digest").alias("root_sha256"))
+    rooted = copies.join(roots, ["archive", "replica"], "left")
+    report = rooted.join(findings, ["archive", "replica"], "left")
+    verdict = F.expr("nvl(verdict, if(root_sha256 IS NULL, 'absent', 'intact'))")
+    return materialize(report.withColumn("verdict", verdict), "fixity_report")
 
 
 def _hash_ranges(nodes: DataFrame, span: int) -> DataFrame:

@@ -1,15 +1,44 @@
-"""Cutting a WARC file into its records, so that even a damaged one is covered byte for byte."""
+"""Cutting a WARC file into its records, so that even a damaged one is covered byte for byte.
 
+A file is only looked at in slices of bounded size, so neither it nor a record has to fit in memory.
+"""
+
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
+from functools import lru_cache, partial
 from typing import NamedTuple
 
+import pyarrow as pa
+
+BLOCK_BYTES = 4 << 20
+
 _VERSION, _BLANK_LINE, _GZIP = b"WARC/1.", b"\r\n\r\n", b"\x1f\x8b\x08"
-_MAX_HEADER_BYTES = 1 << 16
+_MAX_HEADER_BYTES = _SLICE_BYTES = 1 << 16
 _FIELDS = re.compile(rb"\r\n(content-length|warc-record-id|warc-target-uri):[ \t]*([^\r\n]*)", re.I)
 
 
+class FileBytes:
+    """An open file that can be sliced like ``bytes``. It holds the last few blocks it has read."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._size = file.size()
+        self._block_at = lru_cache(4)(partial(file.read_at, BLOCK_BYTES))
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, wanted: slice) -> bytes:
+        start, end, _ = wanted.indices(self._size)
+        blocks = range(start - start % BLOCK_BYTES, end, BLOCK_BYTES)
+        return b"".join(self._block_at(at)[max(start - at, 0) : end - at] for at in blocks)
+
+
+Content = bytes | FileBytes
+
+
 class Frame(NamedTuple):
     """The bytes ``start:end`` of a file, and what their header says if it can be read."""
 
@@ -18,51 +47,62 @@ class Frame(NamedTuple):
     record_id: str | None
     target_uri: str | None
 
+    def sha256(self, content: Content) -> bytes:
+        digest = hashlib.sha256()
+        for at in range(self.start, self.end, _SLICE_BYTES):
+            digest.update(content[at : min(at + _SLICE_BYTES, self.end)])
+        return digest.digest()
+
 
-def frames(content: bytes, is_compressed: bool) -> Iterator[Frame]:
+def frames(
+    content: Content, is_compressed: bool, start: int = 0, stop: int | None = None
+) -> Iterator[Frame]:
     """The records of a plain file, or the gzip members of a compressed one, without gaps.
 
-    Where no sound record starts, the bytes up to the next sign of one make a frame of their own.
+    The first begins at ``start`` and the last before ``stop``. Where no sound record starts, the
+    bytes up to the next sign of one make a frame of their own.
     """
-    start = 0
-    while start < len(content):
+    while start < (len(content) if stop is None else stop):
         end, fields = (_member if is_compressed else _record)(content, start)
         yield Frame(start, end, fields.get(b"warc-record-id"), fields.get(b"warc-target-uri"))
         start = end
 
 
-def _record(content: bytes, start: int) -> tuple[int, dict[bytes, str]]:
-    body, fields = _header(content, start)
+def first_sign(content: Content, is_compressed: bool, start: int, stop: int) -> int:
+    """The first offset in that range at which a record seems to begin, or else ``stop``."""
+    sign = _GZIP if is_compressed else _VERSION
+    for at in range(start, stop, _SLICE_BYTES):
+        if (found := content[at : at + _SLICE_BYTES + len(sign) - 1].find(sign)) >= 0:
+            return min(at + found, stop)
+    return stop
+
+
+def _record(content: Content, start: int) -> tuple[int, dict[bytes, str]]:
+    header_bytes, fields = _header(content[start : start + _MAX_HEADER_BYTES])
     if re.fullmatch(r"[0-9]{1,18}", length := fields.get(b"content-length", "")):
-        end = body + int(length) + len(_BLANK_LINE)
-        is_closed = content.startswith(_BLANK_LINE, end - len(_BLANK_LINE))
-        if is_closed or end == len(content) or content.startswith(_VERSION, end):
+        end = start + header_bytes + int(length) + len(_BLANK_LINE)
+        is_closed = content[end - len(_BLANK_LINE) : end] == _BLANK_LINE
+        if is_closed or end == len(content) or content[end : end + len(_VERSION)] == _VERSION:
             return end, fields
-    return _next(content, _VERSION, start), fields
+    return first_sign(content, False, start + 1, len(content)), fields
 
 
-def _member(content: bytes, start: int) -> tuple[int, dict[bytes, str]]:
+def _member(content: Content, start: int) -> tuple[int, dict[bytes, str]]:
     inflater, head, end = zlib.decompressobj(wbits=31), b"", start
-    try:
+    with suppress(zlib.error):
         while not inflater.eof and end < len(content):
             head += inflater.decompress(content[end : end + 4096])[: _MAX_HEADER_BYTES - len(head)]
             end = min(end + 4096, len(content))
-    except zlib.error:
-        return _next(content, _GZIP, start), _header(head, 0)[1]
-    end = end - len(inflater.unused_data) if inflater.eof else _next(content, _GZIP, start)
-    return end, _header(head, 0)[1]
-
-
-def _header(content: bytes, start: int) -> tuple[int, dict[bytes, str]]:
-    """Where the record's block begins, and the header fields that an audit needs."""
-    end = content.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)
-    if end < 0 or not content.startswith(_VERSION, start):
-        return start, {}
-    found = _FIELDS.findall(content, start, end)
-    fields = {name.lower(): value.decode(errors="replace").strip() for name, value in found}
-    return end + len(_BLANK_LINE), fields
+    if inflater.eof:
+        return end - len(inflater.unused_data), _header(head)[1]
+    return first_sign(content, True, start + 1, len(content)), _header(head)[1]
 
 
-def _next(content: bytes, sign: bytes, start: int) -> int:
-    found = content.find(sign, start + 1)
-    return found if found >= 0 else len(content)
+def _header(head: bytes) -> tuple[int, dict[bytes, str]]:
+    """The size of the header with which these bytes begin, and the fields that an audit needs."""
+    end = head.find(_BLANK_LINE)
+    if end < 0 or not head.startswith(_VERSION):
+        return 0, {}
+    found = _FIELDS.findall(head, 0, end)
+    fields = {name.lower(): value.decode(errors="replace").strip() for name, value in found}
+    return end + len(_BLANK_LINE), fields

@@ -1,13 +1,17 @@
 """The fixity audit on WARC files whose content and damage are made up for the tests."""
 
 import gzip
+import hashlib
 import random
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 
-from blotter.llm.fixity import MerkleTrees, audit_replicas, read_replicas
-from blotter.llm.warc import frames
+from blotter.llm import warc
+from blotter.llm.fixity import MerkleTrees, audit_folders, audit_replicas, read_replicas
+from blotter.llm.record_hashes import hash_contents, hash_stored
+from blotter.llm.warc import FileBytes, frames
 from blotter.storage.scratch import working_tables
 from tests.llm.corpus import documents, prose
 from tests.support import bag
@@ -82,7 +86,8 @@ def test_descent_opens_one_branch_per_level(spark):
     rows = [(x, name, WHOLE) for x in "ab" for name in ("sound", "flipped")]
     rows[1] = ("a", "flipped", flipped(WHOLE, OFFSETS[21] + 90))
     with working_tables(spark, "trees") as store:
-        trees, opened = MerkleTrees.of(documents(spark, rows, FILES), 1000, 4, store), []
+        records = store(hash_contents(documents(spark, rows, FILES)))
+        trees, opened = MerkleTrees.of(records, 1000, 4, store), []
         leaves = trees.descend(lambda parents: opened.append(parents.count()) or store(parents))
         assert opened == [1, 1, 1]
         assert leaves.select("archive", "position").collect() == [("flipped", OFFSETS[21])]
@@ -95,7 +100,45 @@ def test_compressed_files_are_audited_in_their_folders(spark, tmp_path):
         (tmp_path / name).mkdir()
         own = flipped(content, offset + 150) if name == "c" else content
         (tmp_path / name / "crawl.warc.gz").write_bytes(own)
-    files = read_replicas(spark, {name: str(tmp_path / name) for name in "abc"})
-    report = audit_replicas(files, "abc").where("verdict != 'intact'")
+    folders = {name: str(tmp_path / name) for name in "abc"}
+    report = audit_folders(spark, folders, split_bytes=3000).where("verdict != 'intact'")
     assert report.select("replica", "offset", "record_id").collect() == [("c", offset, "<5>")]
-    assert audit_replicas(files.limit(0), "abc").collect() == []
+
+
+def test_no_files(spark, tmp_path):
+    assert audit_folders(spark, {"a": str(tmp_path)}).collect() == []
+    assert audit_replicas(documents(spark, [], FILES), "abc").collect() == []
+
+
+def test_file_read_in_blocks_has_the_frames_and_hashes_of_its_bytes(monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_BYTES", 1000)
+    content = WHOLE + record(40, b"x" * 200_000) + b"?" * 65_534 + WHOLE
+    file = FileBytes(pa.BufferReader(content))
+    found = list(frames(file, False))
+    assert found == list(frames(content, False)) and len(found) == 82
+    assert all(x.sha256(file) == hashlib.sha256(content[x.start : x.end]).digest() for x in found)
+
+
+def test_splits_find_the_records_of_one_pass_despite_quoted_records_and_damage(spark, tmp_path):
+    members = b"".join(gzip.compress(x, mtime=0) for x in RECORDS)
+    contents = {
+        "sound 100%.warc": WHOLE,
+        "quoting.warc": RECORDS[2] + record(50, WHOLE) + WHOLE,
+        "headless.warc": WHOLE.replace(b"WARC/1.", b"WARC/?.", 25),
+        "blank.warc": WHOLE + bytes(9000) + RECORDS[2],
+        "cut.warc": WHOLE[: OFFSETS[20] + 3],
+        "quoting.warc.gz": gzip.compress(record(50, members), 0, mtime=0) + flipped(members, 5000),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    files = read_replicas(spark, {"a": str(tmp_path)})
+    with working_tables(spark, "splits") as store:
+        assert bag(hash_stored(files, OFFSETS[20], store)) == bag(hash_contents(files))
+
+
+def test_file_that_changed_since_it_was_listed_is_an_error(spark, tmp_path):
+    (tmp_path / "open.warc").write_bytes(WHOLE)
+    listed = [("a", "open.warc", (tmp_path / "open.warc").as_uri(), OFFSETS[9])]
+    files = documents(spark, listed, "replica string, archive string, path string, length long")
+    with working_tables(spark, "splits") as store, pytest.raises(Exception, match="has changed"):
+        hash_stored(files, 1000, store)
