@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.llm.memory import release_memory
 from blotter.llm.texts import Ragged, Texts, chunks, starts_a_run
 from blotter.operators.joins import union_all
 from blotter.storage.scratch import Store
@@ -76,7 +77,9 @@ def map_with_counts(
         for number, overall in enumerate(sums):
             own = parcels.filter(pc.equal(parcels["tally"], number))["counts"].combine_chunks()
             totals.append(Totals(_from_varints(Texts.of(own).data), *overall))
-        return pa.table(finish(_unpack(block["rows"][0]), totals))
+        finished = finish(_unpack(block["rows"][0]), totals)
+        release_memory()
+        return pa.table(finished)
 
     parcels = answers.select("block", "tally", "shard", "counts").groupBy("block")
     return blocks.groupBy("block").cogroup(parcels).applyInArrow(answered, schema)
@@ -102,6 +105,7 @@ def _pack(rows: DataFrame) -> DataFrame:
                     writer.write_batch(batch[block])
                 size = pc.sum(sizes[block]).as_py()
                 yield pa.record_batch({"size": [size], "rows": [sink.getvalue().to_pybytes()]})
+        release_memory()
 
     packed = rows.mapInArrow(pack, "size long, rows binary")
     return packed.withColumn("block", F.monotonically_increasing_id())
@@ -129,6 +133,7 @@ def _count(blocks: DataFrame, tally: Tally, n_shards: int) -> DataFrame:
                     "counts": _as_varints(counts, cuts),
                 }
                 yield pa.record_batch(parcels)
+        release_memory()
 
     def answer(parcels: pa.Table) -> pa.Table:
         asked = Texts.of(parcels["keys"].combine_chunks())

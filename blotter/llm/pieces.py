@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from blotter.llm.memory import release_memory
 from blotter.llm.texts import Ragged, Texts, chunks, text_bytes, with_fields
 
 # An encoder forgets its searches when their parts come to so many bytes.
@@ -255,6 +256,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 is_exact = [text == again for text, again in zip(texts, decoded)]
                 found = {"token_ids": ids.to_lists(), "n_tokens": ids.sizes, "round_trip": is_exact}
                 yield pa.record_batch(found).to_struct_array()
+        release_memory()
 
     return with_fields(docs, encode(text_bytes()))
 

@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.memory import release_memory
 from blotter.llm.suffix_sort import sort_suffixes
 from blotter.llm.texts import (
     DOCUMENT_KEY_TYPE,
@@ -78,6 +79,7 @@ def remove_repeats(
         for texts, spans in batches:
             for chunk in chunks(pc.binary_length(texts)):
                 yield _cut_out(Texts.of(texts[chunk]), spans[chunk], whole_characters)
+        release_memory()
 
     marked = rows.join(spans, "doc", "left").select(F.col("row").withField("spans", F.col("spans")))
     return with_fields(marked.toDF("row").select("row.*"), cut(text_bytes(), "spans"))
@@ -139,6 +141,7 @@ def _find_anchors(texts: DataFrame, search: _Search) -> DataFrame:
                     columns["offset"] += begin - held.bounds[numbers]
                     named = owners.take(numbers)
                     yield pa.record_batch({"doc": named["doc"], "start": named["start"]} | columns)
+        release_memory()
 
     figures = "core long, offset long, size long, lead long, echo long"
     return texts.mapInArrow(find, f"{_DOC}, start int, {figures}")
@@ -211,6 +214,7 @@ def _cut_segments(texts: DataFrame, anchors: DataFrame) -> DataFrame:
                     "text": [held.data[at : at + size] for at, size in places],
                 }
                 yield pa.record_batch(columns | {name: wanted[name] for name in carried})
+        release_memory()
 
     carried = ("core", "n", "lead", "echo")
     wanted = F.collect_set(F.struct("offset", "size", *carried)).alias("wanted")
@@ -239,6 +243,7 @@ def _search_buckets(segments: DataFrame, search: _Search) -> DataFrame:
             "origin": origins,
             "text": encoded.dictionary.take(pa.array(numbers, mask=~goes_on)),
         }
+        release_memory()
         return pa.table(outcome).filter(goes_on | (ends > begins)[numbers])
 
     schema = f"{_DOC}, start long, end long, origin int, text binary"

@@ -10,6 +10,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.memory import release_memory
+
 CHUNK_BYTES = 1 << 20
 DOCUMENT_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
@@ -194,6 +196,7 @@ def per_text(compute: Callable[[Texts], pa.Array], result_type: str) -> Column:
         for batch in batches:
             for rows in chunks(pc.binary_length(batch)):
                 yield compute(Texts.of(batch[rows]))
+        release_memory()
 
     return by_chunk(text_bytes())
 
