@@ -87,13 +87,34 @@ def map_with_counts(
 
 def number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A position of each distinct key, in ascending order of keys, and each key's rank in that."""
-    order = np.argsort(keys)
-    is_new = starts_a_run(keys[order])
+    order, ascending = sort_keys(keys)
+    is_new = starts_a_run(ascending)
     ranks = np.empty(len(keys), np.int32)
     ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1
     return order[is_new], ranks
 
 
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of non-negative 64-bit keys, and the keys in that order.
+
+    Sorting numbers is much faster than sorting positions by them, so each position rides in the low
+    bits of its key. A second, almost idle sort settles keys that differ only in bits this drops.
+    """
+    position_bits = len(keys).bit_length()
+    dropped = max(int(keys.max(initial=0)).bit_length() + position_bits - 64, 0)
+    packed = keys.view(np.uint64) >> dropped
+    packed <<= position_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << position_bits) - 1
+    order = packed.view(np.int64)
+    ascending = keys[order]
+    if np.any(ascending[1:] < ascending[:-1]):
+        settled = np.argsort(ascending, kind="stable")
+        return order[settled], ascending[settled]
+    return order, ascending
+
+
 def _pack(rows: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.corpus_counts import Tally, Totals, map_with_counts, number_distinct
+from blotter.llm.corpus_counts import Tally, Totals, map_with_counts, number_distinct, sort_keys
 from blotter.llm.texts import Ragged, Texts, chain, ranges, text_bytes
 from blotter.storage.scratch import materialize, working_tables
 
@@ -202,7 +202,7 @@ def _build(
         weights.append(np.log10(chances[seen]))
         targets.append(reached[seen])
 
-    by_key = np.argsort(np.concatenate(keys))
-    arcs = (np.concatenate(column)[by_key] for column in (keys, weights, targets))
+    by_key, arc_keys = sort_keys(np.concatenate(keys))
+    arcs = (arc_keys, *(np.concatenate(column)[by_key] for column in (weights, targets)))
     failures = map(np.concatenate, (failure_weights, failure_targets))
     return BackoffAutomaton(len(totals), *arcs, *failures), first_state + ranks_below[0]
