@@ -14,7 +14,7 @@ _READERS = {
     corrections.CORRECTED_TOTALS: corrections.read_corrected_totals,
 }
 # Tables that only their own streams read.
-_WORKING = (spikes.STATE_LEVELS, corrections.COUNTED_VERSIONS)
+_WORKING = (spikes.FEED_START, spikes.STATE_LEVELS, corrections.COUNTED_VERSIONS)
 
 
 def known_tables(settings: Settings) -> list[Table]:

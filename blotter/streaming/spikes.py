@@ -12,12 +12,22 @@ from blotter.schema import columns
 from blotter.settings import Settings
 from blotter.storage.steps import Step
 from blotter.storage.tables import sums_table
-from blotter.storage.warehouse import Snapshot, Table, Warehouse
+from blotter.storage.warehouse import Snapshot, Table, Warehouse, append_rows
 from blotter.streaming.runner import cached, record_stream, start_stream
 
+
+def _net_alerts(signed: DataFrame) -> DataFrame:
+    """Sum alerts per state and time. One that is withdrawn has been entered again as negative."""
+    sums = (F.sum(name).alias(name) for name in ("count", "previous_count"))
+    return signed.groupBy("state", "time").agg(*sums).where("count != 0 OR previous_count != 0")
+
+
+FEED_START = Table("state_levels_start", columns(time="string"))
 STATE_LEVELS = sums_table("state_levels", keys=["state", "time"], sums=["count"])
 STATE_ALERTS = Table(
-    "state_alerts", columns(state="string", time="string", count="long", previous_count="long")
+    "state_alerts",
+    columns(state="string", time="string", count="long", previous_count="long"),
+    lambda stored, changes: _net_alerts(append_rows(stored, changes)),
 )
 
 
@@ -50,33 +60,45 @@ def start_spike_alerts(
 
     A late record raises its own batch and the level that later batches are held against, so it can
     bring about, change or withdraw alerts. Each micro-batch therefore judges anew from its earliest
-    batch on, using the stored counts per state and batch.
+    batch on, using the stored counts per state and batch, and writes only the alerts that differ.
     """
-    warehouse = Warehouse(spark, settings.warehouse)
+    warehouse, seconds = Warehouse(spark, settings.warehouse), settings.batch_seconds
     warehouse.create(STATE_LEVELS, STATE_ALERTS)
 
     def store(records: DataFrame, step: Step) -> None:
-        counted = count_per_batch(records, "state", settings.batch_seconds)
+        counted = count_per_batch(records, "state", seconds)
         counted = counted.select("state", time_text("start").alias("time"), "count")
         tables = warehouse.snapshot()
         with cached(counted) as counts:
             if changed_from := counts.agg(F.min("time")).first()[0]:
-                alerts = _revised(tables, counts, changed_from, rule, settings.batch_seconds)
-                tables.commit(step, merge={STATE_LEVELS: counts}, replace={STATE_ALERTS: alerts})
+                feed_start = min(changed_from, _stored_start(tables) or changed_from)
+                # Until the feed has run for a whole lookback, there is no level to compare with.
+                first_judged = shift_time(feed_start, rule.lookback_batches * seconds)
+                alerts = _changes(tables, counts, max(changed_from, first_judged), rule, seconds)
+                start = {FEED_START: spark.range(1).select(F.lit(feed_start).alias("time"))}
+                is_known = tables.has(FEED_START) and feed_start < changed_from
+                changes = {STATE_LEVELS: counts, STATE_ALERTS: alerts}
+                tables.commit(step, merge=changes, replace=None if is_known else start)
 
     stream = record_stream(spark, settings, "received_at", "state")
     return start_stream(stream, STATE_ALERTS.name, settings, store)
 
 
-def _revised(
-    before: Snapshot, counts: DataFrame, changed_from: str, rule: SpikeRule, batch_seconds: int
+def _stored_start(before: Snapshot) -> str | None:
+    """The earliest batch so far. The levels are searched for it only until it has been stored."""
+    times = before.read(FEED_START if before.has(FEED_START) else STATE_LEVELS)
+    return times.agg(F.min("time")).first()[0]
+
+
+def _changes(
+    before: Snapshot, counts: DataFrame, judged_from: str, rule: SpikeRule, batch_seconds: int
 ) -> DataFrame:
-    lookback = rule.lookback_batches * batch_seconds
+    """What the alerts from that batch on gain and lose. Both scans skip older batches."""
+    needed_from = shift_time(judged_from, -rule.lookback_batches * batch_seconds)
     levels = before.read(STATE_LEVELS).unionByName(counts)
-    # Until the feed has run for a whole lookback, there is no level to compare with.
-    feed_start = levels.agg(F.min("time")).first()[0]
-    judged_from = max(changed_from, shift_time(feed_start, lookback))
-    recent = levels.dropna().where(F.col("time") >= shift_time(judged_from, -lookback))
+    recent = levels.dropna().where(F.col("time") >= needed_from)
     spikes = find_spikes(sum_counts(recent, "state", "time"), rule, batch_seconds)
-    settled = before.read(STATE_ALERTS).where(F.col("time") < judged_from)
-    return settled.unionByName(spikes.where(F.col("time") >= judged_from))
+    withdrawn = before.read(STATE_ALERTS).selectExpr(
+        "state", "time", "-count AS count", "-previous_count AS previous_count"
+    )
+    return _net_alerts(spikes.unionByName(withdrawn).where(F.col("time") >= judged_from))

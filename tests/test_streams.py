@@ -109,6 +109,18 @@ def test_late_records_can_raise_and_withdraw_alerts(feed, warehouse):
     assert bag(warehouse.read(STATE_ALERTS)) == bag([("A", batch(2), 3, 0), ("B", batch(4), 4, 0)])
 
 
+def test_micro_batch_writes_only_the_alerts_that_it_changes(feed, warehouse):
+    start = partial(start_spike_alerts, rule=SpikeRule(lookback_batches=2))
+    feed(start, *[message(1, 2, state="A")] * 3, *[message(2, 5, state="B")] * 3)
+    # An earlier start of the feed gives the first batch a level to be held against.
+    feed(start, message(0, 0))
+    feed(start, message(3, 4, state="B"))
+    raised = [("A", batch(2), 3, 0), ("B", batch(5), 3, 0)]
+    _, written = warehouse.snapshot().parts(STATE_ALERTS)
+    assert bag(written.drop("commit")) == bag([*raised, ("B", batch(5), 0, 1)])
+    assert bag(warehouse.read(STATE_ALERTS)) == bag([raised[0], ("B", batch(5), 3, 1)])
+
+
 def test_frequent_cities_keep_their_bound_in_few_counters(feed, warehouse):
     start = partial(counters.start_frequent_cities, capacity=4)
     for stage in range(3):
