@@ -1,9 +1,10 @@
 """Near-duplicate embeddings, after Abbas and others, "SemDeDup" (2023).
 
-Spherical k-means cuts the sphere into cells, and vectors are compared only within a cell. Each goes
-into its few nearest cells, so that a close pair on two sides of a border still meets. A large cell
-is cut into blocks, and each two blocks are multiplied by a task of their own. That task returns a
-count and a group per vector, never pairs, and equal vectors take part only once.
+Spherical k-means cuts the sphere into cells. A vector resides in its nearest cell, and visits every
+other whose border is within half the distance of a link. Of two linked vectors on either side of a
+border, at least one is that near to it, so every link is found. A large cell is cut into blocks,
+and each block of residents is multiplied with each other block by a task of its own. That task
+returns a count and a group per vector, never pairs, and equal vectors take part only once.
 """
 
 import math
@@ -21,21 +22,23 @@ from blotter.storage.scratch import Store, materialize, working_tables
 
 # How many cosines a task holds at once while it looks for nearest centroids.
 _PRODUCTS_AT_ONCE = 1 << 21
+# Borders are widened by more than rounding can move them.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
 class CellIndex:
     """How vectors are dealt into cells. Every vector is indexed; only the centroids are sampled.
 
+    These settings change the cost, and never the result.
+
     Attributes:
-        probes: Into how many cells a vector goes. More find more links, and cost more.
-        cell_rows: There are as many cells as give the largest label about so many vectors in each,
-            but at most one for four sampled vectors.
+        cell_rows: There are as many cells as give the largest label about so many residents in
+            each, but at most one for four sampled vectors.
         block_rows: A larger cell is cut into blocks of about this size.
         sample_values: The centroids are fitted on as many vectors as hold this many numbers.
     """
 
-    probes: int = 4
     cell_rows: int = 500
     block_rows: int = 1000
     sample_values: int = 1 << 22
@@ -49,14 +52,16 @@ def group_near_duplicates(
 
     ``embeddings`` has a BIGINT ``vec_id``, an array ``embedding`` and a ``label``. Every row gives
     one: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least id that
-    links lead to) and ``kept`` (that id is its own). No link is false, and few are missed.
+    links lead to) and ``kept`` (that id is its own). No link is false, and none is missed. The
+    work is quadratic within a group of near copies, and nearly so in a label without clusters.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or has a
     null or non-finite number. Vectors of different lengths never link. Repeated rows link.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
-    vector = F.col("embedding").cast("array<double>")
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     rows = embeddings.select("vec_id", "label", vector.alias("vector"))
     kind = F.struct("label", F.size("vector").alias("width"))
     digest = F.array(*(F.xxhash64(F.lit(half), "label", "vector") for half in range(2)))
@@ -69,7 +74,8 @@ def group_near_duplicates(
         equal = rows.where("digest IS NOT NULL").groupBy("kind", "digest", "vector")
         points = equal.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
         points = store(points.withColumn("node", F.monotonically_increasing_id()))
-        cells = _nearest_cells(_fit_centroids(points, index), index.probes).alias("cells")
+        centroids = _thin_out(_fit_centroids(points, index), threshold)
+        cells = _cells_in_reach(centroids, threshold).alias("cells")
         placed = store(points.select("node", "kind", "vector", "copies", cells))
         tiles = _tiles(placed, index.block_rows, store).groupBy("kind", "cell", "low", "high")
         found = store(tiles.applyInArrow(compare, "a long, b long, n long"))
@@ -91,7 +97,7 @@ def spherical_kmeans(points: np.ndarray, n_cells: int, iterations: int) -> np.nd
     """Unit centroids for unit vectors in random order: assign by cosine, sum, and normalise."""
     centroids = points[:n_cells].copy()
     for _ in range(iterations):
-        nearest = _nearest(points, centroids, 1)[:, 0]
+        nearest = np.concatenate([(x @ centroids.T).argmax(1) for x in _runs(points, n_cells)])
         sums = np.column_stack([np.bincount(nearest, axis, n_cells) for axis in points.T])
         is_used = sums.any(axis=1)
         centroids[is_used] = _unit(sums[is_used])
@@ -115,75 +121,104 @@ def _fit_centroids(points: DataFrame, index: CellIndex) -> np.ndarray:
     vectors = drawn.orderBy(lot).limit(n_rows).select("vector").toArrow()["vector"]
     if not len(vectors):
         return np.ones((1, largest.width))
-    wanted = max(math.sqrt(largest["count"]), largest["count"] * index.probes / index.cell_rows)
-    n_cells = math.ceil(min(wanted, len(vectors) / 4))
-    sample = _unit(_matrix(vectors.combine_chunks(), largest.width)).astype(np.float32)
-    return spherical_kmeans(sample, n_cells, index.iterations)
-
+    n_cells = math.ceil(min(largest["count"] / index.cell_rows, len(vectors) / 4))
+    sample = _directions(vectors.combine_chunks(), largest.width).astype(np.float32)
+    return _unit(spherical_kmeans(sample, n_cells, index.iterations).astype(np.float64))
+
+
+def _thin_out(centroids: np.ndarray, threshold: float) -> np.ndarray:
+    """Keep the first of centroids that would link, since their residents would all visit."""
+    is_kept = np.ones(len(centroids), bool)
+    for number, centroid in enumerate(centroids):
+        if is_kept[number]:
+            is_kept[number + 1 :] &= centroids[number + 1 :] @ centroid < threshold
+    return centroids[is_kept]
+
+
+def _cells_in_reach(centroids: np.ndarray, threshold: float) -> Column:
+    """Per vector its own cell, followed by all that it visits."""
+    reach = math.sqrt(2 - 2 * threshold) / 2
+
+    def cells_of(points: np.ndarray) -> pa.Array:
+        cosines = points @ centroids.T
+        homes = cosines.argmax(axis=1)
+        # The distance to a border is the gap in cosines over the distance of the two centroids.
+        gaps = cosines.max(axis=1, keepdims=True) - cosines
+        apart = np.sqrt(np.maximum(2 - 2 * centroids[homes] @ centroids.T, 0))
+        visits = gaps <= reach * apart + _ROUNDING
+        visits[np.arange(len(points)), homes] = False
+        sizes = visits.sum(axis=1)
+        cells = np.insert(np.nonzero(visits)[1], np.cumsum(sizes) - sizes, homes)
+        return Ragged.of_sizes(cells.astype(np.int32), sizes + 1).to_lists()
 
-def _nearest_cells(centroids: np.ndarray, probes: int) -> Column:
     @F.arrow_udf("array<int>")
     def assign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
-            points = _unit(_matrix(vectors, centroids.shape[1])).astype(centroids.dtype)
-            cells = _nearest(points, centroids, probes).astype(np.int32)
-            yield Ragged(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1]).to_lists()
+            points = _directions(vectors, centroids.shape[1])
+            yield pa.concat_arrays([cells_of(run) for run in _runs(points, len(centroids))])
 
     return assign("vector")
 
 
 def _tiles(placed: DataFrame, block_rows: int, store: Store) -> DataFrame:
-    """Each vector once for every pair of blocks, ``low`` and ``high``, that its own is in."""
-    members = placed.withColumn("cell", F.explode("cells"))
-    sizes = members.groupBy("kind", "cell").count().where("count > 1")
-    sizes = store(sizes.select("kind", "cell", F.ceil(F.col("count") / block_rows).alias("blocks")))
+    """Each vector once for every pair of blocks, ``low`` and ``high``, that its own is in.
+
+    A cell's ``own`` blocks of residents come first. Visitors are not paired with each other.
+    """
+    members = placed.selectExpr("*", "cells[0] AS home", "explode(cells) AS cell")
+    sizes = members.groupBy("kind", "cell").agg(
+        F.ceil(F.expr("count_if(cell = home)") / block_rows).alias("own"),
+        F.ceil(F.expr("count_if(cell != home)") / block_rows).alias("visiting"),
+        F.count("*").alias("count"),
+    )
+    sizes = store(sizes.where("own > 0 AND count > 1").drop("count"))
     members = members.join(sizes, ["kind", "cell"]).selectExpr(
-        "*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other"
+        *("kind", "cell", "node", "vector", "copies", "home"),
+        "if(cell = home, cells, NULL) AS cells",
+        "if(cell = home, pmod(xxhash64(node), own), own + pmod(xxhash64(node), visiting)) AS block",
+        "explode(sequence(0, if(cell = home, own + visiting, own) - 1)) AS other",
     )
     return members.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     """Per vector ``a`` with links in this tile: their number ``n``, and ``b`` of its group."""
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+    nodes, copies, blocks, homes = (tile[x].to_numpy() for x in ("node", "copies", "block", "home"))
     cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
-    vectors, cells = (
-        tile[name].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        for name in ("vector", "cells")
-    )
+    numbers = tile["vector"].combine_chunks().flatten().to_numpy()
+    vectors = _unit(numbers.astype(np.float64).reshape(len(tile), -1))
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    is_close = _unit(vectors[left]) @ _unit(vectors[right]).T >= threshold
+    is_close = vectors[left] @ vectors[right].T >= threshold
+
+    # Two vectors that visit each other count in the first of their cells.
+    cells = Ragged.of_lists(tile["cells"].combine_chunks()).take(left)
+    visits = np.zeros((len(left), cell + 1), bool)
+    is_earlier = cells.values < cell
+    visits[cells.rows[is_earlier], cells.values[is_earlier]] = True
+    is_close &= ~visits[:, np.minimum(homes[right], cell)]
+
     rows, columns = np.nonzero(np.triu(is_close, 1) if low == high else is_close)
     left, right = left[rows], right[columns]
-
-    # A pair that shares several cells counts in the first of them.
-    is_new, theirs = np.ones(len(left), bool), cells[right]
-    for own in cells[left].T:
-        is_new &= (own >= cell) | (theirs != own[:, None]).all(axis=1)
-    left, right = left[is_new], right[is_new]
     ends, partners = np.append(left, right), np.append(right, left)
     counts = np.bincount(ends, copies[partners], len(tile)).astype(np.int64)
     groups = nodes[least_reachable(len(tile), left, right)]
     return pa.table({"a": nodes, "b": groups, "n": counts}).filter(counts > 0)
 
 
-def _nearest(points: np.ndarray, centroids: np.ndarray, n: int) -> np.ndarray:
-    n, step = min(n, len(centroids)), max(_PRODUCTS_AT_ONCE // len(centroids), 1)
-    nearest = np.empty((len(points), n), np.int64)
-    for start in range(0, len(points), step):
-        cosines = points[start : start + step] @ centroids.T
-        for place in range(n):
-            nearest[start : start + step, place] = best = cosines.argmax(axis=1)
-            cosines[np.arange(len(best)), best] = -np.inf
-    return nearest
+def _runs(points: np.ndarray, n_cells: int) -> list[np.ndarray]:
+    step = max(_PRODUCTS_AT_ONCE // n_cells, 1)
+    return np.split(points, range(step, len(points), step))
 
 
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Vectors as rows. One of another length wraps around or is padded, to find it a cell."""
+def _directions(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """Vectors as rows: at length 1, and then cut or padded, which moves no two further apart."""
     numbers = Ragged.of_lists(vectors)
-    axes = np.arange(len(numbers.values)) - np.repeat(numbers.bounds[:-1], numbers.sizes)
-    places = numbers.rows * width + axes % width
-    return np.bincount(places, numbers.values, len(numbers) * width).reshape(-1, width)
+    directions = np.zeros((len(numbers), width))
+    for size in np.unique(numbers.sizes):
+        rows = np.flatnonzero(numbers.sizes == size)
+        own = numbers.take(rows).values.astype(np.float64).reshape(-1, size)
+        directions[rows, :size] = _unit(own)[:, :width]
+    return directions
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -42,6 +42,30 @@ def test_recall_of_pairs_just_above_the_threshold_among_many_cells(spark):
     assert linked <= wanted and len(linked) >= 0.95 * len(wanted) == 1900
 
 
+def test_large_group_of_distinct_near_copies_has_all_its_links(spark):
+    chance = np.random.default_rng(2)
+    group = chance.normal(size=64) + 0.14 * chance.normal(size=(10_000, 64))
+    vectors = np.concatenate([group, chance.normal(size=(2000, 64))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = np.concatenate([(x @ vectors.T >= 0.93).sum(1) - 1 for x in np.split(vectors, 12)])
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]
+    found = group_near_duplicates(documents(spark, rows, EMBEDDINGS)).orderBy("vec_id").toPandas()
+    assert int(found.n_links.sum()) == int(wanted.sum())
+    assert found.n_links.tolist() == wanted.tolist()
+    assert found.component_id.tolist() == [0] * 10_000 + [*range(10_000, 12_000)]
+
+
+def test_no_link_is_lost_at_a_border_whatever_the_length_of_the_vectors(spark):
+    chance, rows, wanted = np.random.default_rng(3), [], []
+    for width, n_rows in [(8, 1500), (3, 200), (10, 1000)]:
+        vectors = chance.normal(size=(n_rows, width))
+        own = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors, len(rows))]
+        rows, wanted = rows + own, wanted + by_all_pairs(own)
+    index = CellIndex(cell_rows=20, block_rows=100)
+    found = group_near_duplicates(documents(spark, rows, EMBEDDINGS), 0.93, index)
+    assert bag(found) == bag(wanted)
+
+
 def test_awkward_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     alone = [(n, vector, 1) for n, vector in enumerate(unusable)]
