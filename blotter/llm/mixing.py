@@ -12,7 +12,7 @@ from functools import reduce
 from itertools import chain
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.storage.scratch import Store, materialize, working_tables
@@ -69,6 +69,7 @@ def draw_mix(
     seed: int = 0,
     tolerance: float = 1e-3,
     max_sweeps: int = 25,
+    scarce_share: float = 0.0,
 ) -> DataFrame:
     """Add to every row its calibrated ``rate``, and how many ``copies`` of it the mix takes.
 
@@ -77,9 +78,16 @@ def draw_mix(
     they survive a retry, and rows that share an id share their luck. Null or negative ``tokens``
     count as 0, and a cell without tokens has the rate 0.
 
+    That largest mix ends where its scarcest cell runs out, however tiny it is. A ``scarce_share``
+    sizes it by that share of all tokens instead, so that a cell has only as much say as it has
+    tokens. Cells that run out are then kept whole, and the others with their value of the last
+    marginal make up for them as far as they can. It has no effect beside a ``token_budget``.
+
     Raking ends when a sweep moves less than ``tolerance`` of the weight, or after ``max_sweeps``.
     Where no mix can meet all marginals, the last one is met.
     """
+    if not 0 <= scarce_share <= 1:
+        raise ValueError("a share lies between 0 and 1")
     # In a struct, a null value equals itself.
     levels = {
         f"level_{number}": F.struct(F.col(marginal.column).cast("string").alias("value"))
@@ -93,10 +101,13 @@ def draw_mix(
             cells = cells.where(marginal.weight(F.col(name)["value"], F.col("tokens")) > 0)
         raked = _rake(store(cells), dict(zip(levels, marginals)), tolerance, max_sweeps, store)
         per_token = F.col("weight") / F.col("tokens")
-        if token_budget is None:
-            rate = per_token / F.lit(raked.agg(F.max(per_token)).first()[0])
-        else:
+        if token_budget is not None:
             rate = per_token * token_budget
+        elif scarce_share:
+            raked = _fill(raked, _mix_size(raked, scarce_share), list(levels)[-1:])
+            rate = F.least(per_token * F.col("scale"), F.lit(1.0))
+        else:
+            rate = per_token / F.lit(raked.agg(F.max(per_token)).first()[0])
         rates = materialize(raked.select(*levels, rate.alias("rate")), "mixing_rates")
 
     rate = F.nvl("rate", F.lit(0.0))
@@ -106,6 +117,24 @@ def draw_mix(
     return rated.withColumn("copies", F.floor(F.col("rate") + luck).cast("int"))
 
 
+def _mix_size(raked: DataFrame, scarce_share: float) -> float:
+    """The size of mix at which a token's cell runs out, averaged over the scarcest tokens."""
+    tokens, lasts = F.col("tokens"), F.col("tokens") / F.col("weight")
+    edge = F.lit(raked.agg(F.percentile(lasts, float(scarce_share), F.ceil(tokens))).first()[0])
+    below = F.sum(tokens * F.greatest(edge - lasts, F.lit(0.0))) / (F.sum(tokens) * scarce_share)
+    return raked.agg(edge - below).first()[0] or 0.0
+
+
+def _fill(raked: DataFrame, size: float, levels: Sequence[str]) -> DataFrame:
+    """Add the ``scale`` at which rates of at most 1 give a value its part, or all that it has."""
+    value = Window.partitionBy(*levels)
+    ample = value.orderBy(F.col("weight") / F.col("tokens"))
+    # The scale if all scarcer cells are kept whole. Any wrong split understates it.
+    whole = F.sum("tokens").over(value) - F.sum("tokens").over(ample)
+    scale = (size * F.sum("weight").over(value) - whole) / F.sum("weight").over(ample)
+    return raked.withColumn("scale", scale).withColumn("scale", F.max("scale").over(value))
+
+
 def _rake(
     cells: DataFrame,
     marginals: Mapping[str, Marginal],

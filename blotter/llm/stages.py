@@ -26,6 +26,8 @@ MIX = (
     Marginal("lang", exponent=0.8),
     Marginal("source", exponent=0.5),
 )
+# The mix is sized by the scarcest twentieth of the tokens, so that no stray document decides it.
+SCARCE_SHARE = 0.05
 PIECE_MODEL = "piece_bpe_32k.model"
 # An executor holds each batch several times outside its heap, and no operator needs more at once.
 ARROW_BATCH_BYTES = 8_000_000
@@ -62,7 +64,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def sample_to_target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the largest sample that has the target mix; a null source or language is one more."""
+    """Sample to the target mix; a null source or language is one more.
+
+    What is too scarce to fill its share is kept whole.
+    """
     rows = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row"))
     return rate_for_target_mix(rows).where("copies > 0").select("row.*")
 
@@ -83,7 +88,7 @@ def rate_for_target_mix(docs: DataFrame) -> DataFrame:
     """Add each document's ``topic``, its words as ``n_tokens``, and its ``rate`` and ``copies``."""
     text = F.col("text")
     described = docs.withColumns({"topic": topic_of(text), "n_tokens": count_words(text)})
-    return draw_mix(described, MIX, F.col("n_tokens"))
+    return draw_mix(described, MIX, F.col("n_tokens"), scarce_share=SCARCE_SHARE)
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:

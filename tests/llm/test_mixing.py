@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from blotter.llm.mixing import Marginal, count_words, draw_mix, topic_of
 from blotter.llm.plans import source_mix
-from tests.llm.corpus import documents, odd_rows, words_of
-from tests.support import bag
+from blotter.llm.stages import sample_to_target_mix
+from blotter.storage.parquet import table_path
+from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tests.support import bag, frame
 
 CORPUS = "doc_id long, source string, lang string, topic string, tokens long"
 
@@ -58,6 +60,28 @@ def test_last_marginal_wins_where_they_contradict(spark):
     assert rates == pytest.approx({1: 1, 2: 0.25})
 
 
+def test_one_stray_document_barely_changes_how_many_are_kept(spark, large_sample_data):
+    docs = spark.read.parquet(table_path(large_sample_data, "documents"))
+    docs = docs.select("doc_id", "text", "lang", "source")
+    # A document without a source, made up for the test.
+    stray = frame(spark, [(-1, prose(0, 100), "en", None)], docs.schema)
+    clean, with_stray = (
+        {n for (n,) in sample_to_target_mix(spark, x, large_sample_data).select("doc_id").collect()}
+        for x in (docs, docs.union(stray))
+    )
+    assert len(with_stray) == pytest.approx(len(clean), rel=0.01)
+    assert -1 in with_stray and len(clean) > docs.count() / 2
+
+
+def test_cells_that_run_out_are_kept_whole_and_their_source_makes_up_for_them(spark):
+    docs = documents(spark, [(1, "a", "en", "x", 990), (2, "a", "de", "x", 10)], CORPUS)
+    marginals = [Marginal("lang", exponent=0), Marginal("source")]
+    mixed = draw_mix(docs, marginals, F.col("tokens"), scarce_share=0.0125)
+    size = (10 * 20 + 2.5 * 1980) / 12.5
+    rates = dict(mixed.select("doc_id", "rate").collect())
+    assert rates == pytest.approx({1: (size - 10) / 990, 2: 1})
+
+
 def test_words_and_topics_of_awkward_texts(spark):
     rows = [*odd_rows(), (1, "see the license at https://example.org")]
     text = F.col("text")
