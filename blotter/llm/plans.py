@@ -12,9 +12,10 @@ from blotter.llm.jaccard import similarity_groups
 from blotter.llm.language_model import score_texts
 from blotter.llm.quality_classifier import score_quality, train_quality_model
 from blotter.llm.quality_rules import judge_documents, train_rule_forest
-from blotter.llm.repeats import remove_repeats
+from blotter.llm.repeats import find_repeated_words, remove_repeats
 from blotter.llm.semantic_dedup import group_near_duplicates
 from blotter.llm.stages import is_in_fold, training_labels
+from blotter.llm.texts import document_key
 from blotter.llm.toxicity import score_toxicity, train_toxicity_model
 from blotter.parallel import spread
 from blotter.storage.parquet import table_path
@@ -46,10 +47,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what is removed and left when all repeated 400-byte strings are cut out."""
-    cut = remove_repeats(_documents(spark, data_dir).select("doc_id", "text"), min_bytes=400)
+    """Per document, what is removed and left when all repeated 400-byte strings are cut out.
+
+    ``n_repeated_words`` counts its words in repeated passages of over 50 words. Many of those have
+    fewer than 400 bytes, and so are not cut.
+    """
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    passages = find_repeated_words(docs, min_words=51)
+    words = passages.groupBy("doc").agg(F.sum(F.col("end") - F.col("start")).alias("n"))
+    cut = remove_repeats(docs, min_bytes=400).select("*", document_key())
     digests = ("bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256")
-    return cut.selectExpr("doc_id", "n_bytes", "n_removed", *digests)
+    figures = cut.selectExpr("doc", "doc_id", "n_bytes", "n_removed", *digests)
+    counted = figures.join(words, "doc", "left").withColumn("n_repeated_words", F.zeroifnull("n"))
+    return counted.drop("doc", "n")
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

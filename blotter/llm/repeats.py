@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.memory import release_memory
@@ -35,6 +35,7 @@ from blotter.llm.texts import (
     document_key,
     eight_bytes_at,
     mix,
+    per_text,
     ranges,
     starts_a_run,
     text_bytes,
@@ -51,6 +52,7 @@ PIECE_WINDOWS = 1 << 16
 
 _DOC = f"doc {DOCUMENT_KEY_TYPE}"
 _SPANS = "array<struct<start: long, end: long>>"
+_HASH_BYTES = 8
 
 
 def remove_repeats(
@@ -95,6 +97,41 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     return left.select(*(own | {"text": F.col("text")}).values())
 
 
+def find_repeated_words(docs: DataFrame, min_words: int) -> DataFrame:
+    """Find each word that lies in a sequence of ``min_words`` which also starts somewhere else.
+
+    The search is that of :func:`remove_repeats` over the 64-bit hashes of the words, so neither
+    their lengths nor the white space between them matter. Each longest run of such words is a row:
+    the key ``doc`` of its document, and its ``start`` and ``end`` as offsets in words.
+
+    A null text has no words. Repeated rows repeat all their words, and share one set of runs.
+    """
+    if min_words < 1:
+        raise ValueError("a repeat has at least one word")
+    hashes = per_text(_word_hashes, "binary")
+    texts = docs.select(document_key(), F.lit(0).alias("start"), hashes.alias("text"))
+    with working_tables(docs.sparkSession, "suffixes") as store:
+        found = _repeated_spans(texts, min_words * _HASH_BYTES, store)
+        # A match may reach by chance into the hashes of the different words around it.
+        start, end = F.ceil(F.col("start") / _HASH_BYTES), F.floor(F.col("end") / _HASH_BYTES)
+        words = found.withColumns({"start": start, "end": end}).where("end > start")
+        return materialize(_longest_runs(words), "repeated_words")
+
+
+def _word_hashes(texts: Texts) -> pa.Array:
+    words = texts.hashed()
+    return pa.array(list(Texts(words.values.tobytes(), words.bounds * _HASH_BYTES)), pa.binary())
+
+
+def _longest_runs(spans: DataFrame) -> DataFrame:
+    """Merge the spans of each ``doc`` that overlap or touch."""
+    in_order = Window.partitionBy("doc").orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = spans.withColumn("after_gap", F.col("start") > reached)
+    runs = gaps.withColumn("run", F.count_if("after_gap").over(in_order)).groupBy("doc", "run")
+    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+
+
 @dataclass(frozen=True)
 class _Search:
     """One round of the search: the length of windows and cores, and what orders the cores."""

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import string
 from collections import Counter
 from itertools import groupby, pairwise
 
@@ -12,7 +13,7 @@ import pytest
 from blotter.llm import repeats
 from blotter.llm.plans import repeated_passages
 from blotter.llm.suffix_sort import sort_suffixes
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.support import bag, read_rows
 
 
@@ -30,6 +31,20 @@ def by_counting(rows: list[tuple], size: int) -> list[tuple]:
     return result
 
 
+def passages_by_counting(rows: list[tuple], size: int) -> list[list[tuple[int, int]]]:
+    """Per row, the longest runs of words that lie in a repeated window of ``size`` words."""
+    texts = [words_of(text) for _, text in rows]
+    hashes = [[hash(tuple(x[n : n + size])) for n in range(len(x) - size + 1)] for x in texts]
+    counts, result = Counter(window for own in hashes for window in own), []
+    for words, own in zip(texts, hashes):
+        is_repeated = np.zeros(len(words), bool)
+        for start in (start for start, window in enumerate(own) if counts[window] > 1):
+            is_repeated[start : start + size] = True
+        edges = np.flatnonzero(np.diff(is_repeated, prepend=False, append=False)).tolist()
+        result.append(list(zip(edges[::2], edges[1::2])))
+    return result
+
+
 def by_sorting(spark, rows: list[tuple], size: int) -> Counter:
     cut = repeats.remove_repeats(documents(spark, rows), size)
     return bag(cut.selectExpr("doc_id", "n_bytes", "n_removed", "size(spans)", "sha2(kept, 256)"))
@@ -94,4 +109,27 @@ def test_no_documents(spark):
 
 def test_plan_equals_a_count_of_all_windows(spark, sample_data):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_data, "documents")]
-    assert bag(repeated_passages(spark, sample_data)) == bag(by_counting(rows, 400))
+    n_words = [sum(end - start for start, end in own) for own in passages_by_counting(rows, 51)]
+    wanted = [(*figures, n) for figures, n in zip(by_counting(rows, 400), n_words)]
+    assert bag(repeated_passages(spark, sample_data)) == bag(wanted)
+
+
+def test_plan_reports_passages_of_over_50_words_that_are_too_short_to_cut(spark, tmp_path):
+    shortest, fifty = " ".join(string.ascii_letters[:51]), " ".join(map(str, range(50)))
+    rows = [(1, f"one {shortest} two"), (None, shortest.replace(" ", "\n")), (3, None)]
+    rows += [(4, f"three {fifty} four"), (5, f"five {fifty} six"), *[(6, shortest[::-1])] * 2]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = repeated_passages(spark, str(tmp_path))
+    wanted = [(1, 0, 51), (None, 0, 51), (3, 0, 0), (4, 0, 0), (5, 0, 0), (6, 0, 51), (6, 0, 51)]
+    assert bag(found.select("doc_id", "n_removed", "n_repeated_words")) == bag(wanted)
+
+
+@pytest.mark.parametrize("size", [3, 51])
+def test_repeated_words_equal_those_of_a_count(spark, monkeypatch, size):
+    monkeypatch.setattr(repeats, "CORE_SEGMENTS", 100)
+    hot = [(n, f"{prose(n, 5)} {prose(7, size)} {prose(n + 1, 5)}") for n in range(100, 400)]
+    rows = patchwork(8 * size) + hot + odd_rows()
+    found = repeats.find_repeated_words(documents(spark, rows), size)
+    passages = dict(zip(rows, passages_by_counting(rows, size)))
+    wanted = [(doc_id, *run) for (doc_id, _), own in passages.items() for run in own]
+    assert bag(found.select("doc.doc_id", "start", "end")) == bag(wanted)
