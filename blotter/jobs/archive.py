take_over_old_archive: import batches without a shuffle

Symptom: Importing an old archive shuffled and sorted every record, although each old file already holds a single batch.
Evidence: On 500,000 records (0.03 GB) the import's rebalance wrote and read 149 of the query's 422 shuffle MB; the other 274 come from laying out the old archive.
Fix: The task that reads a file now writes it, four files or 16 MB at a time and unsorted. Only an archive that lies mostly in many tiny files per batch is still shuffled, to merge them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 767 -> 820 s, shuffle 4.26 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 2961 -> 2774 s, shuffle 25.51 -> 16.52 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 6.89 GB, longest task 57 -> 20 s, peak JVM execution memory of a task 352 -> 210 MB; with hot keys, at 1 GB of input CPU 667 -> 698 s, shuffle 4.25 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -2,7 +2,7 @@
 
 import zlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.times import (
@@ -21,6 +21,9 @@ from blotter.storage.parquet import list_files
 from blotter.storage.scratch import materialize
 from blotter.storage.steps import Step
 
+# A file below this size costs more to open than to read.
+_TINY_FILE_BYTES = 1024**2
+
 
 def drop_repeats(archive: Archive, date: str | None = None) -> DataFrame:
     """Rewrite a day, by default the latest, with records that are equal throughout only once.
@@ -101,12 +104,28 @@ def import_local_archive(archive: Archive, folder: str, zone: str) -> None:
 
     Its records count as received at their batch's time. Where clocks went back, the folder holds
     the later of the two batches with that name. Importing the same folder again changes nothing.
+
+    The records lie by batch already, so they are shuffled only where that merges many tiny files.
     """
     records = archive.spark.read.schema(RECORD_SCHEMA).parquet(folder, recursiveFileLookup=True)
-    name = F.regexp_extract("_metadata.file_path", r"([^/]+)\.parquet/[^/]+$", 1)
+    name = _folder_name("_metadata.file_path")
     received_at = from_zone(F.url_decode(name).cast("timestamp_ntz"), zone)
     batched = records.withColumns({"received_at": received_at, "time": time_text(received_at)})
-    archive.add(batched, Step(f"import-{zlib.crc32(folder.rstrip('/').encode()):08x}"))
+    step = Step(f"import-{zlib.crc32(folder.rstrip('/').encode()):08x}")
+    archive.add(batched, step, grouped=not _is_scattered(archive.spark, folder))
+
+
+def _folder_name(path: str) -> Column:
+    return F.regexp_extract(path, r"([^/]+)\.parquet/[^/]+$", 1)
+
+
+def _is_scattered(spark: SparkSession, folder: str) -> bool:
+    """Whether merging each batch's tiny files would leave under half of all. None is opened."""
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    listed = listed.select("path", "length").coalesce(spark.sparkContext.defaultParallelism)
+    batch_of_tiny = F.when(F.col("length") < _TINY_FILE_BYTES, _folder_name("path"))
+    n_spared = F.count(batch_of_tiny) - F.count_distinct(batch_of_tiny)
+    return listed.agg(2 * n_spared > F.count("*")).first()[0]
 
 
 def _without_repeats(records: DataFrame) -> DataFrame:

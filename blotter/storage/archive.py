@@ -63,9 +63,12 @@ class Archive:
         self._retired_log = f"{root}/_logs/retired"
         self._superseded_log = f"{root}/_logs/superseded"
 
-    def add(self, records: DataFrame, step: Step = _HISTORY) -> None:
-        """Archive records under their batches, replacing what the same step wrote there before."""
-        self._write(step.mark(records))
+    def add(self, records: DataFrame, step: Step = _HISTORY, grouped: bool = False) -> None:
+        """Archive records under their batches, replacing what the same step wrote there before.
+
+        ``grouped`` spares the shuffle for records that are read from files of one batch each.
+        """
+        self._write(step.mark(records), grouped)
 
     def read(self, date: str | None = None, hour: str | None = None) -> DataFrame:
         """The records of all batches, or of one date or hour, whose folder alone is listed."""
@@ -155,10 +158,10 @@ class Archive:
         listed = list_files(self.spark, self.root, "time", "step")
         return listed.select("path").subtract(self._current(listed).select("path"))
 
-    def _write(self, records: DataFrame) -> None:
+    def _write(self, records: DataFrame, grouped: bool = False) -> None:
         folders = {"batch_date": date_of("time"), "batch_hour": hour_of("time")}
         placed = records.selectExpr(*ARCHIVED_COLUMNS, "step").withColumns(folders)
-        rebalance_into(placed, self.root, *_BATCH_FOLDERS.names, "step")
+        rebalance_into(placed, self.root, *_BATCH_FOLDERS.names, "step", grouped=grouped)
 
     def _current(self, scan: DataFrame) -> DataFrame:
         """A scan of the archive's folders without what the logs name."""

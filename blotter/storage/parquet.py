@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.session import session_defaults
+from blotter.session import session_defaults, session_settings
 from blotter.storage import files
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
@@ -16,6 +16,12 @@ _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content b
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
 # For tasks that write to one or two partitions, which Spark would otherwise sort all rows by.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+# A task reads four files at most and may keep more than that open, so it never has to sort.
+_FILE_BY_FILE = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "4m",
+    "spark.sql.maxConcurrentOutputFileWriters": "5",
+}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -52,10 +58,19 @@ def replace_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
     writer.partitionBy(*partitions).parquet(path)
 
 
-def rebalance_into(rows: DataFrame, path: str, *partitions: str) -> None:
-    """:func:`replace_partitions` with one file for a small partition and many for a large one."""
-    spark, balanced = rows.sparkSession, rows.hint("rebalance", *partitions)
-    with session_defaults(spark, _SMALL_TASKS):
+def rebalance_into(rows: DataFrame, path: str, *partitions: str, grouped: bool = False) -> None:
+    """:func:`replace_partitions` with one file for a small partition and many for a large one.
+
+    Rows are ``grouped`` if they are read from files that each belong to one partition. Those need
+    no shuffle: the task that reads a file, or a part of a large one, writes it.
+    """
+    spark = rows.sparkSession
+    if grouped:
+        balanced, tuning = rows, session_settings(spark, _FILE_BY_FILE)
+    else:
+        balanced = rows.hint("rebalance", *partitions)
+        tuning = session_defaults(spark, _SMALL_TASKS)
+    with tuning:
         if files.exists(spark, path):
             replace_partitions(balanced, path, *partitions)
         else:

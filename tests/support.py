@@ -4,7 +4,8 @@ import json
 import math
 import uuid
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -111,6 +112,20 @@ def local_paths(listed: DataFrame) -> set[Path]:
     return {Path(path.removeprefix("file:")) for (path,) in listed.collect()}
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds, after the block, the physical plan of each query that ran in it."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [listed.apply(number) for number in range(listed.size())]
+
+    plans, earlier = [], {x.executionId() for x in executions()}
+    yield plans
+    plans += [x.physicalPlanDescription() for x in executions() if x.executionId() not in earlier]
+
+
 def _arrow(rows: Rows, schema: StructType) -> pa.Table:
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(named, to_arrow_schema(schema))

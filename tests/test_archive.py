@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions.times import batch_time
 from blotter.jobs.archive import compact, drop_repeats, expire, import_local_archive
 from blotter.plans.archive import archive_compact_days
-from blotter.schema import columns
+from blotter.schema import RECORD_FIELDS, RECORD_SCHEMA, columns
 from blotter.storage.archive import ARCHIVED_COLUMNS, IncompleteArchiveError, files_per_day
 from blotter.storage.steps import Step
 from tests.odd_feed import odd_tables
@@ -17,6 +17,7 @@ from tests.support import (
     batch,
     data_files,
     deliver,
+    executed_plans,
     frame,
     local_paths,
 )
@@ -76,6 +77,33 @@ def test_archive_in_local_time_is_imported_in_utc(archive, tmp_path):
     assert bag(found) == bag([(7, local, utc) for local, utc in in_utc.items()])
 
 
+def test_import_writes_odd_records_without_a_shuffle(spark, archive, odd_records, tmp_path):
+    fields = odd_records.select(*RECORD_FIELDS)
+    rows = fields.toArrow().to_pylist()
+    for hour, part in [(0, rows), (0, rows), (1, []), *((n, [{}, {}]) for n in range(2, 9))]:
+        deliver(tmp_path / "old" / f"{batch(hour)}.parquet", part, RECORD_SCHEMA)
+    with executed_plans(spark) as plans:
+        for _ in range(2):
+            import_local_archive(archive, str(tmp_path / "old"), "UTC")
+    writes = [plan for plan in plans if "WriteFiles" in plan]
+    assert len(writes) == 2 and not any("Exchange" in plan or "Sort" in plan for plan in writes)
+    assert sizes(archive) == {batch(0): 2 * len(rows)} | {batch(n): 2 for n in range(2, 9)}
+    assert bag(archive.read("2024-11-05", "00").select(*RECORD_FIELDS)) == bag(fields.union(fields))
+
+
+def test_import_merges_batches_that_lie_in_many_tiny_files(archive, tmp_path):
+    for number in range(12):
+        folder = tmp_path / "old" / f"{batch(number % 2)}.parquet"
+        deliver(folder, [{"incident_id": number}], RECORD_SCHEMA)
+    import_local_archive(archive, str(tmp_path / "old"), "UTC")
+    assert sizes(archive) == {batch(0): 6, batch(1): 6} and len(data_files(archive.root)) == 2
+
+
+def test_import_of_an_empty_folder_adds_nothing(archive, inbox):
+    import_local_archive(archive, str(inbox), "UTC")
+    assert archive.read().isEmpty()
+
+
 def test_dropping_repeats_touches_only_that_day(archive, records):
     archive.add(records(0, 0, 24, 24), Step("a", 0))
     archive.add(records(24, 25), Step("a", 1))
