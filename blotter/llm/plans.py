@@ -12,7 +12,7 @@ from blotter.llm.jaccard import similarity_groups
 from blotter.llm.language_model import score_texts
 from blotter.llm.quality_classifier import score_quality, train_quality_model
 from blotter.llm.quality_rules import judge_documents, train_rule_forest
-from blotter.llm.repeats import find_repeated_words, remove_repeats
+from blotter.llm.repeats import BucketedDocuments, find_repeated_words, remove_repeats
 from blotter.llm.semantic_dedup import group_near_duplicates
 from blotter.llm.stages import is_in_fold, training_labels
 from blotter.llm.texts import document_key
@@ -53,9 +53,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     fewer than 400 bytes, and so are not cut.
     """
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    passages = find_repeated_words(docs, min_words=51)
+    bucketed = BucketedDocuments.of(docs)
+    passages = find_repeated_words(bucketed, min_words=51)
     words = passages.groupBy("doc").agg(F.sum(F.col("end") - F.col("start")).alias("n"))
-    cut = remove_repeats(docs, min_bytes=400).select("*", document_key())
+    cut = remove_repeats(bucketed, min_bytes=400).select("*", document_key())
     digests = ("bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256")
     figures = cut.selectExpr("doc", "doc_id", "n_bytes", "n_removed", *digests)
     counted = figures.join(words, "doc", "left").withColumn("n_repeated_words", F.zeroifnull("n"))

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.memory import release_memory
@@ -42,7 +42,7 @@ from blotter.llm.texts import (
     with_fields,
 )
 from blotter.operators.joins import union_all
-from blotter.storage.scratch import Store, materialize, working_tables
+from blotter.storage.scratch import Store, materialize, materialize_in_buckets, working_tables
 
 # The segments of an average bucket, and those of one core beyond which it is searched in parts.
 BUCKET_SEGMENTS = 12_000
@@ -55,8 +55,22 @@ _SPANS = "array<struct<start: long, end: long>>"
 _HASH_BYTES = 8
 
 
+@dataclass(frozen=True)
+class BucketedDocuments:
+    """A copy of the documents for several searches, which then shuffle none of them whole.
+
+    A search joins the texts with what it has found. Here they lie by the key of those joins.
+    """
+
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, docs: DataFrame) -> "BucketedDocuments":
+        return cls(materialize_in_buckets(_keyed(docs), "doc", "documents"))
+
+
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, whole_characters: bool = False
+    docs: DataFrame | BucketedDocuments, min_bytes: int = 400, whole_characters: bool = False
 ) -> DataFrame:
     """Find each byte that lies in a string of ``min_bytes`` which also starts somewhere else.
 
@@ -69,10 +83,9 @@ def remove_repeats(
     """
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")
-    rows = docs.select(document_key(), F.struct("*").alias("row"))
-    texts = docs.select(document_key(), F.lit(0).alias("start"), text_bytes().alias("text"))
-    with working_tables(docs.sparkSession, "suffixes") as store:
-        found = _repeated_spans(texts, min_bytes, store)
+    rows = _keyed(docs)
+    with working_tables(rows.sparkSession, "suffixes") as store:
+        found = _repeated_spans(rows, text_bytes(), min_bytes, store)
         listed = found.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         spans = materialize(listed, "repeated_spans")
 
@@ -97,7 +110,7 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     return left.select(*(own | {"text": F.col("text")}).values())
 
 
-def find_repeated_words(docs: DataFrame, min_words: int) -> DataFrame:
+def find_repeated_words(docs: DataFrame | BucketedDocuments, min_words: int) -> DataFrame:
     """Find each word that lies in a sequence of ``min_words`` which also starts somewhere else.
 
     The search is that of :func:`remove_repeats` over the 64-bit hashes of the words, so neither
@@ -108,16 +121,22 @@ def find_repeated_words(docs: DataFrame, min_words: int) -> DataFrame:
     """
     if min_words < 1:
         raise ValueError("a repeat has at least one word")
-    hashes = per_text(_word_hashes, "binary")
-    texts = docs.select(document_key(), F.lit(0).alias("start"), hashes.alias("text"))
-    with working_tables(docs.sparkSession, "suffixes") as store:
-        found = _repeated_spans(texts, min_words * _HASH_BYTES, store)
+    rows, hashes = _keyed(docs), per_text(_word_hashes, "binary")
+    with working_tables(rows.sparkSession, "suffixes") as store:
+        found = _repeated_spans(rows, hashes, min_words * _HASH_BYTES, store)
         # A match may reach by chance into the hashes of the different words around it.
         start, end = F.ceil(F.col("start") / _HASH_BYTES), F.floor(F.col("end") / _HASH_BYTES)
         words = found.withColumns({"start": start, "end": end}).where("end > start")
         return materialize(_longest_runs(words), "repeated_words")
 
 
+def _keyed(docs: DataFrame | BucketedDocuments) -> DataFrame:
+    """Each document's key ``doc``, and all its columns as ``row``."""
+    if isinstance(docs, BucketedDocuments):
+        return docs.rows
+    return docs.select(document_key(), F.struct("*").alias("row"))
+
+
 def _word_hashes(texts: Texts) -> pa.Array:
     words = texts.hashed()
     return pa.array(list(Texts(words.values.tobytes(), words.bounds * _HASH_BYTES)), pa.binary())
@@ -144,16 +163,18 @@ class _Search:
         return _Search(self.window, self.window - (self.window - self.core) // 5, self.seed + 1)
 
 
-def _repeated_spans(texts: DataFrame, min_bytes: int, store: Store) -> DataFrame:
-    """Spans that may overlap. Each row of ``texts`` is a part of a ``doc`` from ``start`` on."""
+def _repeated_spans(rows: DataFrame, as_bytes: Column, min_bytes: int, store: Store) -> DataFrame:
+    """Spans that may overlap, within what ``as_bytes`` makes of each document's ``text``."""
+    # Each row of ``texts`` is a part of a ``doc`` from ``start`` on; at first, the whole of it.
+    texts, keys = rows.select("doc", F.lit(0).alias("start"), "row.text"), ["doc"]
     search, found = _Search(min_bytes, min(32, (min_bytes + 1) // 2)), []
     while True:
-        anchors = store(_find_anchors(texts, search))
+        anchors = store(_find_anchors(texts.withColumn("text", as_bytes), search))
         counts = anchors.groupBy("core").agg(F.count("*").alias("n"), F.max("echo").alias("echo"))
         cores = store(counts.where("n > 1 OR echo > 0").drop("echo"))
         n_segments, most = cores.selectExpr("nvl(sum(n), 0)", "nvl(max(n), 0)").first()
 
-        segments = _cut_segments(texts, anchors.join(cores, "core"))
+        segments = _cut_segments(texts, as_bytes, anchors.join(cores, "core"), keys)
         part = F.pmod(F.xxhash64("doc", "start"), F.ceil(F.col("n") / CORE_SEGMENTS))
         bucket = F.pmod(F.xxhash64("core") % 2**40 + part, n_segments // BUCKET_SEGMENTS + 1)
         outcome = store(_search_buckets(segments.withColumn("bucket", bucket), search))
@@ -161,7 +182,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, store: Store) -> DataFrame
         if most <= CORE_SEGMENTS:
             return union_all(found)
         texts = outcome.where("text IS NOT NULL").selectExpr("doc", "origin AS start", "text")
-        search = search.narrower()
+        search, as_bytes, keys = search.narrower(), F.col("text"), ["doc", "start"]
 
 
 def _find_anchors(texts: DataFrame, search: _Search) -> DataFrame:
@@ -234,7 +255,9 @@ def _leftmost_least(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & LOW_BYTES[4]).view(np.int64)
 
 
-def _cut_segments(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+def _cut_segments(
+    texts: DataFrame, as_bytes: Column, anchors: DataFrame, keys: list[str]
+) -> DataFrame:
     """Give each segment its bytes as ``text``, and its ``start`` in the document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,7 +278,8 @@ def _cut_segments(texts: DataFrame, anchors: DataFrame) -> DataFrame:
 
     carried = ("core", "n", "lead", "echo")
     wanted = F.collect_set(F.struct("offset", "size", *carried)).alias("wanted")
-    listed = texts.join(anchors.groupBy("doc", "start").agg(wanted), ["doc", "start"])
+    # The bytes are made after the join: Spark forgets how rows are bucketed once Python has run.
+    listed = anchors.groupBy(*keys).agg(wanted).join(texts, keys).withColumn("text", as_bytes)
     schema = f"{_DOC}, start int, text binary, core long, n long, lead long, echo long"
     return listed.mapInArrow(cut, schema)
 

@@ -31,6 +31,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write(rows, scratch_folder(rows.sparkSession, label), label)
 
 
+def materialize_in_buckets(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """Like :func:`materialize`, but shuffled by ``key`` once, so that no join on it does so again.
+
+    There is a bucket for each shuffle partition. Spark writes buckets only through its catalog, so
+    the table is entered there for a moment. Dropping the entry leaves the files and the frame.
+    """
+    spark, name = rows.sparkSession, f"blotter_{uuid.uuid4().hex}"
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
+    try:
+        with session_defaults(spark, _FREE_SHUFFLES):
+            writer.saveAsTable(name, "parquet", path=scratch_folder(spark, label))
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @contextmanager
 def working_tables(spark: SparkSession, label: str) -> Iterator[Store]:
     """Give a function like :func:`materialize`, whose tables are removed when the block ends."""

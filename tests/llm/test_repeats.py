@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import string
 from collections import Counter
 from itertools import groupby, pairwise
@@ -14,7 +15,7 @@ from blotter.llm import repeats
 from blotter.llm.plans import repeated_passages
 from blotter.llm.suffix_sort import sort_suffixes
 from tests.llm.corpus import documents, odd_rows, prose, words_of
-from tests.support import bag, read_rows
+from tests.support import bag, executed_plans, read_rows
 
 
 def by_counting(rows: list[tuple], size: int) -> list[tuple]:
@@ -114,6 +115,22 @@ def test_plan_equals_a_count_of_all_windows(spark, sample_data):
     assert bag(repeated_passages(spark, sample_data)) == bag(wanted)
 
 
+@pytest.mark.parametrize("rows", [patchwork(400) + odd_rows(), []], ids=["odd", "none"])
+def test_plan_shuffles_whole_texts_only_once(spark, monkeypatch, tmp_path, rows):
+    monkeypatch.setattr(repeats, "CORE_SEGMENTS", 20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    documents(session, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    tables = session.catalog.listTables()
+    with executed_plans(session) as plans:
+        found = bag(repeated_passages(session, str(tmp_path)))
+    n_words = [sum(end - start for start, end in own) for own in passages_by_counting(rows, 51)]
+    assert found == bag([(*figures, n) for figures, n in zip(by_counting(rows, 400), n_words)])
+    by_document = r"Exchange\nInput .*\b(text|row)#.*\nArguments: hashpartitioning\(doc#\d+, \d+\)"
+    assert sum(bool(re.search(by_document, plan)) for plan in plans) == 1
+    assert session.catalog.listTables() == tables
+
+
 def test_plan_reports_passages_of_over_50_words_that_are_too_short_to_cut(spark, tmp_path):
     shortest, fifty = " ".join(string.ascii_letters[:51]), " ".join(map(str, range(50)))
     rows = [(1, f"one {shortest} two"), (None, shortest.replace(" ", "\n")), (3, None)]
