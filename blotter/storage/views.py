@@ -11,20 +11,22 @@ from blotter.settings import Settings
 from blotter.storage.tables import batch_table, totals_table
 from blotter.storage.warehouse import Snapshot, Table, Warehouse
 
-# On ``parts``: all rows of a table, with the ``commit`` that changed them or null.
+# On a table's ``starting`` rows, whose ``commit`` is null, and the ``changes`` that commits made.
 _BATCHES = """
-    SELECT {columns} FROM (SELECT *, max(commit) OVER (PARTITION BY time) AS latest FROM parts)
-    WHERE commit IS NULL OR commit = latest"""
+    SELECT {columns} FROM starting UNION ALL
+    SELECT {columns} FROM (SELECT *, max(commit) OVER (PARTITION BY time) AS latest FROM changes)
+    WHERE commit = latest"""
 _TOTALS = """
     SELECT {key}, sum(count) AS count,
         coalesce(max(time) FILTER (WHERE commit IS NOT NULL), max(time)) AS time
-    FROM parts GROUP BY {key}"""
+    FROM (SELECT * FROM starting UNION ALL SELECT * FROM changes) GROUP BY {key}"""
 
 
 def publish_tables(spark: SparkSession, settings: Settings) -> None:
     """Point the views of the settings' ``dataset``, if there is one, at the tables as they are.
 
     ``<dataset>.<metric>`` has the running totals, and ``<dataset>.<metric>_batch`` the batches.
+    A view that is current is left alone, since defining it lists its folders and opens their files.
     """
     if settings.dataset is None:
         return
@@ -37,8 +39,15 @@ def publish_tables(spark: SparkSession, settings: Settings) -> None:
         if tables.has(table):
             names = [f"`{column}`" for column in table.schema.names]
             current = statement.format(columns=", ".join(names), key=names[0])
-            query = f"WITH parts AS ({_parts(tables, table)}) {current}"
-            spark.sql(f"CREATE OR REPLACE VIEW `{settings.dataset}`.`{name}` AS {query}")
+            view, query = f"`{settings.dataset}`.`{name}`", f"{_parts(tables, table)} {current}"
+            if not _is_defined_as(spark, view, query):
+                spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+
+def _is_defined_as(spark: SparkSession, view: str, query: str) -> bool:
+    if not spark.catalog.tableExists(view):
+        return False
+    return spark.sql(f"SHOW CREATE TABLE {view}").first()[0].rstrip().endswith(f"AS {query}")
 
 
 def _parts(tables: Snapshot, table: Table) -> str:
@@ -47,13 +56,13 @@ def _parts(tables: Snapshot, table: Table) -> str:
         typed = (f"CAST(`{x.name}` AS {x.dataType.simpleString()})" for x in table.schema)
         return f"SELECT {', '.join(typed)}, {commit} FROM parquet.`{path}`"
 
-    # The first part has no rows. It gives the columns their names, even where no file does.
+    # This part has no rows. It gives the columns their names, even where no file does.
     nulls = (f"CAST(NULL AS {x.dataType.simpleString()}) AS `{x.name}`" for x in table.schema)
-    parts = [f"SELECT {', '.join(nulls)}, string(NULL) AS commit WHERE false"]
+    starting = changed = f"SELECT {', '.join(nulls)}, string(NULL) AS commit WHERE false"
     stored, *changes = tables.folders(table)
     if stored:
-        parts.append(scan(stored, "NULL"))
+        starting += f" UNION ALL {scan(stored, 'NULL')}"
     if changes:
         commits = ", ".join(f"'{folder.split('commit=')[1]}'" for folder in changes)
-        parts.append(f"{scan(table.name, 'commit')} WHERE commit IN ({commits})")
-    return " UNION ALL ".join(parts)
+        changed += f" UNION ALL {scan(table.name, 'commit')} WHERE commit IN ({commits})"
+    return f"WITH starting AS ({starting}), changes AS ({changed})"
